@@ -1,0 +1,21 @@
+"""Cutting a table's history into batches, to build or catch up a table that is merged into."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.stored import Batch
+
+
+def yearly_batches(rows: DataFrame, time: str) -> Iterator[tuple[Batch, DataFrame]]:
+    """The rows of each calendar year of ``time``, oldest first; rows without a time come first.
+
+    A batch is named for its year and a table takes it once, so merge a year when it is complete.
+    """
+    year = F.year(time)
+    years = [found[0] for found in rows.select(year).distinct().collect()]
+    for number in sorted(years, key=lambda number: (number is not None, number)):
+        yield Batch(f"year {number}"), rows.where(year.eqNullSafe(number))
