@@ -1,0 +1,3 @@
+SELECT * FROM series
+UNION ALL
+VALUES (-1, 'Unknown series', 'Unknown'), (-2, 'No series given', NULL)
