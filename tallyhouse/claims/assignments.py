@@ -79,7 +79,7 @@ def examiner_history(claim_log: DataFrame) -> DataFrame:
 def changes_by_assigned_examiner(
     reserve: DataFrame, claimant: DataFrame, claim_log: DataFrame
 ) -> DataFrame:
-    """Each reserve change with the examiner who then held the claim, and whether they entered it."""
+    """Each reserve change with the examiner who then held the claim, and if they entered it."""
     claims = claimant.select("claimant_id", "claim_id")
     changes = skew_join(reserve, claims, ["claimant_id"], spread_by=["reserve_id"]).select(
         "reserve_id", "claim_id", "entered_on", "entered_by"

@@ -7,19 +7,19 @@ than its column allows is set aside, and can be found with ``StoredTable.read_re
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
-from tallyhouse.claims.terms import FATALITY_TYPE, claimant_totals, codes, with_claim
+from tallyhouse.claims.terms import ESTIMATES, FATALITY_TYPE, claimant_totals, codes, with_claim
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import joined
 from tallyhouse.operators.changes import update_from
 from tallyhouse.operators.inserts import SessionTable, insert, insert_values
 from tallyhouse.operators.integrity import require_foreign_key, require_primary_key
-from tallyhouse.plans.checkpoints import Scratch
+from tallyhouse.plans.checkpoints import Scratch, materialize
 from tallyhouse.sources.schemas import DOUBLE, ID, INTEGER, MOMENT, TEXT, declare
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.sources.tables import check_schemas, read_tables
@@ -74,9 +74,9 @@ def patient_totals(incurred: DataFrame) -> DataFrame:
 
 def largest_publishes(reserving_tool: DataFrame, k: int = 5) -> DataFrame:
     """The rows for ``LARGEST_PUBLISHES``. A worksheet that lacks an amount has no total."""
-    parts = ("medical_amount", "td_amount", "pd_amount", "expense_amount")
-    total = sum(F.col(part) for part in parts).alias("total")
-    return (
+    total = sum(F.col(estimate) for estimate in ESTIMATES).alias("total")
+    # On its own the limit needs no sort; folded into the plan of a later write, it may get one.
+    return materialize(
         reserving_tool.where("is_published")
         .select("reserving_tool_id", "claim_number", "entered_on", total)
         .orderBy(F.desc_nulls_last("total"), "reserving_tool_id")
@@ -107,7 +107,10 @@ def with_best_case(cases: DataFrame) -> DataFrame:
 
 
 def backfill_best_case(cases: StoredTable, reserving_tool: DataFrame) -> None:
-    """Give the stored medical cases a ``best_case`` of half their worksheet's estimate."""
+    """Give the stored medical cases a ``best_case`` of half their worksheet's estimate.
+
+    That is a quarter of the worst case, and so more hopeful than ``with_best_case``.
+    """
     cases.add_column("best_case", DOUBLE)
     best_case = {"best_case": F.col("medical_amount") * BEST_CASE_FACTOR}
     cases.replace(update_from(cases.read(), reserving_tool, ["reserving_tool_id"], best_case))
@@ -144,32 +147,28 @@ def build_all(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     check_schemas(spark, input_dir, *inputs)
     reserve, claimant, claim, reserving_tool = read_tables(spark, input_dir, *inputs).values()
 
-    with Scratch(spark) as scratch:
-
-        @cache
-        def incurred() -> DataFrame:
-            rows = scratch.save(incurred_by_claimant(reserve, claimant, claim))
-            require_primary_key(rows, ["claimant_id"])
-            return rows
+    cases = store_medical_cases(reserving_tool, f"{output_dir}/medical_cases")
+    largest = StoredTable.create(spark, f"{output_dir}/largest_publishes", LARGEST_PUBLISHES)
+    if not largest.has_batch(_FILL):
+        insert(largest, largest_publishes(reserving_tool), batch=_FILL)
 
-        tables = {"medical_cases": store_medical_cases(reserving_tool, f"{output_dir}/medical_cases")}
-        for name, schema, compute in [
-            ("largest_publishes", LARGEST_PUBLISHES, lambda: largest_publishes(reserving_tool)),
-            ("total_incurred", TOTAL_INCURRED, lambda: total_incurred(incurred())),
-            ("patient_totals", PATIENT_TOTALS, lambda: patient_totals(incurred())),
-        ]:
-            tables[name] = StoredTable.create(spark, f"{output_dir}/{name}", schema)
-            if not tables[name].has_batch(_FILL):
-                insert(tables[name], compute(), batch=_FILL)
+    totals = StoredTable.create(spark, f"{output_dir}/total_incurred", TOTAL_INCURRED)
+    patients = StoredTable.create(spark, f"{output_dir}/patient_totals", PATIENT_TOTALS)
+    if not (totals.has_batch(_FILL) and patients.has_batch(_FILL)):
+        with Scratch(spark) as scratch:
+            incurred = scratch.save(incurred_by_claimant(reserve, claimant, claim))
+            require_primary_key(incurred, ["claimant_id"])
+            insert(totals, total_incurred(incurred), batch=_FILL)
+            insert(patients, patient_totals(incurred), batch=_FILL)
 
-    return reduce(DataFrame.union, (_control_totals(*entry) for entry in tables.items()))
+    return reduce(DataFrame.union, map(_control_totals, [totals, patients, cases, largest]))
 
 
-def _control_totals(name: str, table: StoredTable) -> DataFrame:
+def _control_totals(table: StoredTable) -> DataFrame:
     """A table's row count and the sum of its amount, added up exactly so that reruns agree."""
     amount = next(field.name for field in table.schema if field.dataType == DOUBLE)
     return table.read().agg(
-        F.lit(name).alias("table_name"),
+        F.lit(table.name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.sum(F.col(amount).cast("decimal(38,4)")).cast(DOUBLE).alias("amount_total"),
     )

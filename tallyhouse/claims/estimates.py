@@ -10,7 +10,9 @@ from tallyhouse.claims.terms import bucketed
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def amount_quantiles(reserve: DataFrame, claim_codes: DataFrame, accuracy: int = 4_000) -> DataFrame:
+def amount_quantiles(
+    reserve: DataFrame, claim_codes: DataFrame, accuracy: int = 4_000
+) -> DataFrame:
     """The median, 90th and 99th percentile of the changes in each bucket.
 
     Each is an amount that occurs, at a rank within ``1 / accuracy`` of the rows from the true one.
@@ -35,7 +37,9 @@ def distinct_claimants(reserve: DataFrame, precision: int = 14) -> DataFrame:
     monthly = (
         reserve.where(F.col("claimant_id").isNotNull() & F.col("entered_on").isNotNull())
         .groupBy(F.year("entered_on").alias("year"), F.month("entered_on").alias("month"))
-        .agg(F.count("*").alias("changes"), F.hll_sketch_agg("claimant_id", precision).alias("seen"))
+        .agg(
+            F.count("*").alias("changes"), F.hll_sketch_agg("claimant_id", precision).alias("seen")
+        )
     )
     period = (
         F.when(F.col("year").isNull(), "all")

@@ -14,8 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.claims.terms import publishes, with_claim
-from tallyhouse.claims.worksheets import PUBLISH_ORDER
+from tallyhouse.claims.terms import ESTIMATES, PUBLISH_ORDER, publishes, with_claim
 from tallyhouse.functions.dates import as_date
 from tallyhouse.functions.numbers import or_zero, signed_log
 from tallyhouse.operators.effects import Effect, fit_effects
@@ -33,7 +32,7 @@ def medical_forecast(reserving_tool: DataFrame, learn_before: date | str) -> Dat
     A ridge regression learns the logarithm of the growth from first to last. Predicted growth is
     kept within the range that was learned from, so an absurd worksheet gets a finite forecast.
     """
-    worksheet = F.struct(*PUBLISH_ORDER, "medical_amount", "td_amount", "pd_amount", "expense_amount")
+    worksheet = F.struct(*PUBLISH_ORDER, *ESTIMATES)
     first_amount, last_amount = F.col("first.medical_amount"), F.col("last.medical_amount")
     cases = materialize(
         publishes(reserving_tool)

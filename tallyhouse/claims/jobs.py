@@ -10,6 +10,7 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.claims import (
     anomalies,
@@ -25,9 +26,9 @@ from tallyhouse.claims import (
     worksheets,
 )
 from tallyhouse.claims.terms import FATALITY_TYPE
+from tallyhouse.operators.batches import yearly_batches
 from tallyhouse.operators.inserts import stage
 from tallyhouse.plans.checkpoints import output_folder
-from tallyhouse.sources.batches import yearly_batches
 from tallyhouse.sources.stored import Batch, store
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -280,8 +281,9 @@ def total_incurred_upsert(
     """Merge each year's deliveries of reserve changes into stored claimant totals, once."""
     path = f"{output_folder(spark, output_dir)}/claimant_totals"
     totals = ledger.open_claimant_totals(spark, path)
-    for batch, changes in yearly_batches(read_table(spark, data_dir, "reserve"), "loaded_at"):
-        ledger.merge_claimant_totals(totals, changes, batch)
+    reserve, year = read_table(spark, data_dir, "reserve"), F.year("loaded_at").alias("year")
+    for batch, delivered in yearly_batches(ledger.delivery_totals(reserve, year)):
+        ledger.merge_claimant_totals(totals, delivered, batch)
     return totals.read()
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.claims.terms import codes, money_sum
+from tallyhouse.claims.terms import descriptions, money_sum
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.sizing import broadcast_if_small
@@ -39,7 +39,7 @@ def load_ledger(
     if ledger.has_batch(batch):
         return
     claimants = claimant.select("claimant_id", F.lit(True).alias("has_claimant"))
-    types = codes(claim_codes, "reserve_type").select("reserve_type_id", F.lit(True).alias("has_type"))
+    types = descriptions(claim_codes, "reserve_type").withColumn("has_type", F.lit(True))
     users = staff.select(F.col("user_name").alias("entered_by"), F.lit(True).alias("has_user"))
     parents = {"claimant_id": "claimant", "reserve_type_id": "type", "entered_by": "user"}
     problems = (
@@ -48,7 +48,7 @@ def load_ledger(
     )
     checked = (
         skew_join(reserve, claimants, ["claimant_id"], "left", spread_by=["reserve_id"])
-        .join(broadcast_if_small(types), "reserve_type_id", "left")
+        .join(types, "reserve_type_id", "left")
         .join(broadcast_if_small(users), "entered_by", "left")
         .select(
             *reserve.columns,
@@ -74,14 +74,24 @@ def open_claimant_totals(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable.create(spark, path, CLAIMANT_TOTALS, key=["claimant_id"])
 
 
-def merge_claimant_totals(totals: StoredTable, changes: DataFrame, batch: Batch) -> None:
-    """Add a delivery of changes to the totals. Only the claimants in it are read and written."""
-    if totals.has_batch(batch):
-        return
-    delivered = changes.where(F.col("claimant_id").isNotNull())
-    stored = totals.read(matching=delivered.select("claimant_id").distinct())
+def delivery_totals(changes: DataFrame, *deliveries: Column) -> DataFrame:
+    """Reserve changes in the form of ``CLAIMANT_TOTALS``, kept apart by any further columns."""
+    return (
+        changes.where(F.col("claimant_id").isNotNull())
+        .groupBy("claimant_id", *deliveries)
+        .agg(
+            money_sum("reserve_amount").alias("total_incurred_amount"),
+            F.count("*").alias("change_count"),
+            F.max("entered_on").alias("last_entered_on"),
+        )
+    )
+
+
+def merge_claimant_totals(totals: StoredTable, delivered: DataFrame, batch: Batch) -> None:
+    """Add one batch's ``delivery_totals``. Only the claimants in it are reconciled and written."""
     merged = (
-        stored.union(delivered.select("claimant_id", "reserve_amount", F.lit(1), "entered_on"))
+        totals.read(matching=delivered.select("claimant_id"))
+        .unionByName(delivered)
         .groupBy("claimant_id")
         .agg(
             money_sum("total_incurred_amount").alias("total_incurred_amount"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.claims.review import REPORTING_LINE
 from tallyhouse.claims.terms import (
+    REPORTING_LINE,
     bucketed,
     claim_totals,
     codes,
@@ -81,6 +81,7 @@ def office_subtotals(
     claims of the upper levels without a distinct aggregation.
     """
     sums = money_sum("amount").alias("amount"), F.sum("changes").alias("changes")
+    first_bucket = F.min("bucket").over(Window.partitionBy("claim_id"))
     per_claim = (
         bucketed(reserve, claim_codes)
         .groupBy("claimant_id", "bucket")
@@ -88,7 +89,7 @@ def office_subtotals(
         .join(claimant, "claimant_id")
         .groupBy("claim_id", "bucket")
         .agg(*sums)
-        .withColumn("is_first", F.col("bucket") == F.min("bucket").over(Window.partitionBy("claim_id")))
+        .withColumn("is_first", F.col("bucket") == first_bucket)
     )
     level = F.when(F.grouping("office_id") == 1, "all").when(F.grouping("bucket") == 1, "office")
     claims = F.when(F.grouping("bucket") == 1, F.count_if("is_first")).otherwise(F.count("*"))

@@ -12,6 +12,7 @@ from tallyhouse.operators.inserts import insert
 from tallyhouse.operators.integrity import TOO_MANY_ROWS, Rule
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.pivot import pivot_sum
+from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.sources.schemas import COUNT, ID, MONEY_TOTAL, TEXT, declare
 from tallyhouse.sources.stored import StoredTable
 
@@ -75,9 +76,12 @@ def reserve_statement(reserve: DataFrame, totals: StoredTable) -> DataFrame:
 def _numbered_totals(
     reserve: DataFrame, claimant: DataFrame, claim: DataFrame, claim_number: str | None
 ) -> DataFrame:
-    if claim_number is not None:
-        claim = claim.where(F.col("claim_number") == claim_number)
     numbers = with_claim(claimant, claim, "claim_number").select("claimant_id", "claim_number")
+    if claim_number is not None:
+        # Once its size is known, a short list of claimants filters the changes without a shuffle.
+        numbers = materialize(numbers.where(F.col("claim_number") == claim_number))
+        key = ["claimant_id"]
+        reserve = skew_join(reserve, numbers, key, "left_semi", spread_by=["reserve_id"])
     return claimant_totals(reserve).join(numbers, "claimant_id")
 
 

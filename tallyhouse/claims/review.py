@@ -10,15 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.claims.reserves import bucket_pivot
-from tallyhouse.claims.terms import BUCKETS, codes, descriptions, is_open, money_sum, with_claim
+from tallyhouse.claims.terms import (
+    BUCKETS,
+    REPORTING_LINE,
+    codes,
+    descriptions,
+    is_open,
+    money_sum,
+    with_claim,
+)
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import joined, matches
 from tallyhouse.operators.groups import repeat_rows
 from tallyhouse.operators.hierarchy import with_ancestors
 from tallyhouse.plans.sizing import broadcast_if_small
 
-REPORTING_LINE = ("examiner", "supervisor", "manager")
-
 # What tells two report lines apart. Every other descriptive column follows from the examiner.
 _LINE_KEYS = (
     "claim_number",

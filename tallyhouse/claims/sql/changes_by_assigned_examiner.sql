@@ -8,7 +8,9 @@ instants AS (
     SELECT claim_id, assigned_date, max(examiner) AS examiner FROM assignments GROUP BY ALL
 ),
 changes AS (
-    SELECT reserve_id, claim_id, entered_on, entered_by FROM reserve JOIN claimant USING (claimant_id)
+    SELECT reserve_id, claim_id, entered_on, entered_by
+    FROM reserve
+    JOIN claimant USING (claimant_id)
 )
 SELECT c.reserve_id, c.claim_id, i.examiner AS assigned_examiner,
        coalesce(c.entered_by = i.examiner, false) AS entered_by_examiner

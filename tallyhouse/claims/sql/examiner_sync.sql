@@ -9,7 +9,9 @@ candidates AS (
     FROM assignments
     QUALIFY assigned_date = max(assigned_date) OVER (PARTITION BY claim_id)
 ),
-verdicts AS (SELECT claim_id, count(*) AS choices, max(examiner) AS named FROM candidates GROUP BY ALL)
+verdicts AS (
+    SELECT claim_id, count(*) AS choices, max(examiner) AS named FROM candidates GROUP BY ALL
+)
 SELECT claim_id, claim_number, if(choices = 1, named, c.examiner_code) AS examiner_code, opened_on,
        CASE
            WHEN choices IS NULL THEN 'no_entry'

@@ -24,6 +24,13 @@ EXCLUDED_REOPENING_REASON = 3
 # The field under which the change log records who handles a claim.
 EXAMINER_FIELD = "ExaminerCode"
 
+# The people who answer for a claim, each the supervisor of the one before.
+REPORTING_LINE = ("examiner", "supervisor", "manager")
+
+# The amounts on a worksheet, and the order in which the worksheets of a claim follow each other.
+ESTIMATES = ("medical_amount", "td_amount", "pd_amount", "expense_amount")
+PUBLISH_ORDER = ("entered_on", "reserving_tool_id")
+
 
 def codes(claim_codes: DataFrame, kind: str) -> DataFrame:
     """One lookup list, with its id and description named ``<kind>_id`` and ``<kind>_desc``."""

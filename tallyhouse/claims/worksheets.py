@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.claims.terms import (
     MEDICAL_BUCKET,
+    PUBLISH_ORDER,
     assignments,
     bucketed,
     claim_totals,
@@ -23,8 +24,6 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.sources.schemas import ID, MOMENT, MONEY_TOTAL, TEXT, declare
 
-PUBLISH_ORDER = ("entered_on", "reserving_tool_id")
-
 LAST_PUBLISHES = declare(claim_number=TEXT, last_published_date=MOMENT)
 LAST_ASSIGNMENTS = declare(claim_id=ID, examiner_assigned_date=MOMENT)
 
@@ -115,7 +114,9 @@ def as_of_snapshot(
     day = as_date(as_of)
     published = publishes(reserving_tool).where(F.col("entered_on").cast("date") <= day)
     assigned = assignments(claim_log).where(F.col("assigned_date").cast("date") <= day)
-    last_publishes = stage(published.groupBy("claim_number").agg(F.max("entered_on")), LAST_PUBLISHES)
+    last_publishes = stage(
+        published.groupBy("claim_number").agg(F.max("entered_on")), LAST_PUBLISHES
+    )
     last_assignments = stage(
         assigned.groupBy("claim_id").agg(F.max("assigned_date")), LAST_ASSIGNMENTS
     )

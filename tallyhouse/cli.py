@@ -46,4 +46,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         else:
             parsing = {"type": _OPTION_TYPES.get(parameter.annotation, str)}
         flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+        note = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(flag, default=parameter.default, help=note, **parsing)

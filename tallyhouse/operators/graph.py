@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.groups import numbered, repeat_rows, top_k_per_group
-from tallyhouse.operators.joins import salted_join, skew_join
+from tallyhouse.operators.groups import numbered, repeat_rows, top_k_per_group, with_group_values
+from tallyhouse.operators.joins import RepeatedJoin, skew_join
 from tallyhouse.plans.checkpoints import Scratch, materialize
-from tallyhouse.plans.hot_keys import PIECES, find_hot_keys, find_wide_groups
+from tallyhouse.plans.hot_keys import PIECES, find_wide_groups
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each vertex with its ``component``: the lowest id that it reaches, ignoring direction.
+    """Each vertex with the lowest id in its ``component`` and its ``size``, ignoring direction.
 
     Each pass merges every vertex into the neighbour with the lowest hash and keeps only the edges
     between different merged vertices. That shrinks any graph by a constant factor, so even a long
@@ -35,10 +35,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         for step in reversed(steps):
             onward = roots.toDF("target", "root")
             resolved = skew_join(step, onward, ["target"], "left", spread_by=["id"])
-            roots = scratch.save(resolved.select("id", F.coalesce("root", "target").alias("target")))
-
-        lowest = roots.groupBy("target").agg(F.min("id").alias("component"))
-        return materialize(skew_join(roots, lowest, ["target"], spread_by=["id"]).drop("target"))
+            roots = resolved.select("id", F.coalesce("root", "target").alias("target"))
+        roots = materialize(roots)
+    measures = {"component": F.min("id"), "size": F.count("*")}
+    return with_group_values(roots, ["target"], ["id"], **measures).drop("target")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -58,8 +58,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    moved = skew_join(edges, targets.toDF("src", "new_src"), ["src"], spread_by=["dst"])
-    moved = skew_join(moved, targets.toDF("dst", "new_dst"), ["dst"], spread_by=["src"], probe=edges)
+    moved = edges
+    for end in edges.columns:
+        new_ends = targets.toDF(end, f"new_{end}")
+        moved = skew_join(moved, new_ends, [end], spread_by=edges.columns, probe=edges)
     return moved.select("new_src", "new_dst").toDF("src", "dst")
 
 
@@ -74,20 +76,19 @@ def page_rank(
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save(edges.select("src", "dst"))
-        shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-        hot = find_hot_keys(edges, ["src"])
-        links = scratch.save(salted_join(edges, shares, ["src"], hot=hot, spread_by=["dst"]))
-
+        links = with_group_values(edges, ["src"], ["dst"], share=damping / F.count("*"))
         vertex_count = max(vertices.count(), 1)
         received = vertices.select("id", F.lit(0.0).alias("received")).limit(0)
         score = F.lit(1 / vertex_count)
-        for _ in range(iterations):
-            senders = received.withColumnRenamed("id", "src")
-            flows = salted_join(links, senders, ["src"], "left", hot=hot, spread_by=["dst"])
-            inflow = F.sum(score * F.col("share")).alias("received")
-            received = scratch.save(flows.groupBy(F.col("dst").alias("id")).agg(inflow))
-            unreceived = 1 - received.agg(or_zero(F.sum("received"))).scalar()
-            score = or_zero("received") + unreceived / vertex_count
+        with RepeatedJoin(scratch.save(links), ["src"], spread_by=["dst"]) as outgoing:
+            for _ in range(iterations):
+                received = scratch.save(
+                    outgoing.left_join(received.withColumnRenamed("id", "src"))
+                    .groupBy(F.col("dst").alias("id"))
+                    .agg(F.sum(score * F.col("share")).alias("received"))
+                )
+                unreceived = 1 - received.agg(or_zero(F.sum("received"))).scalar()
+                score = or_zero("received") + unreceived / vertex_count
         return materialize(vertices.join(received, "id", "left").select("id", score.alias("score")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,10 +66,15 @@ def insert_values(
 ) -> None:
     """Append the given rows, all or none. Columns left out of ``columns`` are null."""
     schema = storage_schema(table.schema)
-    names = schema.names if columns is None else columns
-    given = table.spark.createDataFrame(values, StructType([schema[name] for name in names]))
-    complete = given.select(*(name if name in names else F.lit(None) for name in schema.names))
-    insert(table, complete.coalesce(1), strict=True, batch=batch)
+    names = schema.names if columns is None else [schema[name].name for name in columns]
+
+    def typed_row(row: tuple) -> Column:
+        given = dict(zip(names, row, strict=True))
+        return F.struct(*(F.lit(given.get(field.name)).cast(field.dataType) for field in schema))
+
+    if values:
+        rows = F.inline(F.array(*(typed_row(row) for row in values)))
+        insert(table, table.spark.range(1).select(rows), strict=True, batch=batch)
 
 
 def insert_outcomes(table: StoredTable) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.hot_keys import PIECES, HotKeys, find_hot_keys
 from tallyhouse.plans.sizing import shuffle_partitions, will_broadcast
 
+_SALT = "_salt"
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -32,28 +33,40 @@ def skew_join(
     Unless the lookup is small enough to broadcast, this looks for hot keys at once: in ``rows``, or
     in ``probe`` if given, which should have much the same keys and cost less to read.
     """
-    hot = None if will_broadcast(lookup) else find_hot_keys(rows if probe is None else probe, keys)
-    return salted_join(rows, lookup, keys, how, hot=hot, spread_by=spread_by)
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    hot: HotKeys | None,
-    spread_by: Sequence[str],
-) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for rows whose ``hot`` keys are already known."""
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"a {how} join cannot be salted; use one of {_SALTABLE_JOINS}")
+    hot = None if will_broadcast(lookup) else find_hot_keys(rows if probe is None else probe, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    pieces = F.coalesce(PIECES, F.lit(1))
-    spread = hot.tag(rows).withColumn("_salt", _one_salt(spread_by, pieces)).drop(PIECES)
-    repeated = hot.tag(lookup).withColumn("_salt", _every_salt(pieces)).drop(PIECES)
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = _salted(rows, hot, spread_by)
+    return salted.join(_repeated(lookup, hot), [*keys, _SALT], how).drop(_SALT)
+
+
+class RepeatedJoin:
+    """Rows that are salted, shuffled and cached once, to be joined with one lookup after another.
+
+    Each join then shuffles only its lookup. The cache is released when the ``with`` block ends.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> None:
+        self._hot = find_hot_keys(rows, keys)
+        self._on = [*keys, _SALT] if self._hot else list(keys)
+        salted = _salted(rows, self._hot, spread_by) if self._hot else rows
+        placed = salted.repartition(shuffle_partitions(rows), *self._on)
+        self._rows = placed.sortWithinPartitions(*self._on)
+
+    def __enter__(self) -> RepeatedJoin:
+        # The planner learns how a cache is partitioned only once it has been filled.
+        self._rows.persist().count()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._rows.unpersist()
+
+    def left_join(self, lookup: DataFrame) -> DataFrame:
+        """All the rows, with the columns of the lookup where it has their key."""
+        lookup = _repeated(lookup, self._hot) if self._hot else lookup
+        return self._rows.join(lookup, self._on, "left").drop(_SALT)
 
 
 def grid_join(
@@ -69,7 +82,7 @@ def grid_join(
     """
     on, partitions = list(keys), shuffle_partitions(left)
     if hot is not None:
-        width = F.ceil(F.sqrt(F.coalesce(PIECES, F.lit(1)))).cast("int")
+        width = F.ceil(F.sqrt(_pieces()))
 
         def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
             placed = hot.tag(rows).withColumn(own, _one_salt(rows.columns, width))
@@ -84,8 +97,20 @@ def grid_join(
     )
 
 
+def _salted(rows: DataFrame, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:
+    return hot.tag(rows).withColumn(_SALT, _one_salt(spread_by, _pieces())).drop(PIECES)
+
+
+def _repeated(lookup: DataFrame, hot: HotKeys) -> DataFrame:
+    return hot.tag(lookup).withColumn(_SALT, _every_salt(_pieces())).drop(PIECES)
+
+
+def _pieces() -> Column:
+    return F.coalesce(PIECES, F.lit(1))
+
+
 def _one_salt(spread_by: Sequence[str], salts: Column) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), salts).cast("int")
+    return F.pmod(F.xxhash64(*spread_by), salts)
 
 
 def _every_salt(salts: Column) -> Column:

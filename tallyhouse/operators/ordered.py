@@ -12,14 +12,16 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import add_known
 from tallyhouse.plans.checkpoints import materialize
-from tallyhouse.plans.hot_keys import DRAWS_PER_PIECE, PIECES, HotKeys, find_hot_keys
+from tallyhouse.plans.hot_keys import DRAWS_PER_PIECE, PIECES, HotKeys, attach, find_hot_keys
 
 _SLICE = "_slice"
+_FIRST_SLICE = "_first_slice"
 _CARRY = "_carry"
 
 
@@ -57,7 +59,7 @@ class OrderedGroups:
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.rows.drop(_SLICE)
+        return self.rows.drop(_SLICE, _FIRST_SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later calculations see only those."""
@@ -126,18 +128,14 @@ class OrderedGroups:
         """
         rows = self.rows.withColumn(name, own)
         if self.sliced:
-            slice_id = F.struct(*self.keys, _SLICE)
             carries = (
-                self.rows.where(F.col(_SLICE).isNotNull())
-                .groupBy(*self.keys, _SLICE)
+                self.rows.where(F.col(_FIRST_SLICE).isNotNull())
+                .groupBy(_FIRST_SLICE, _SLICE)
                 .agg(summary.alias(_CARRY))
-                .select(slice_id.alias("_slice_id"), carried.alias(_CARRY))
-            )
-            rows = (
-                rows.join(F.broadcast(carries), slice_id == F.col("_slice_id"), "left")
-                .withColumn(name, result)
-                .drop("_slice_id", _CARRY)
+                .select(_SLICE, carried.alias(_CARRY))
             )
+            rows = rows.join(F.broadcast(carries), _SLICE, "left")
+            rows = rows.withColumn(name, result).drop(_CARRY)
         return dataclasses.replace(self, rows=rows)
 
     def _window(self) -> WindowSpec:
@@ -148,7 +146,7 @@ class OrderedGroups:
         return self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return Window.partitionBy(_FIRST_SLICE).orderBy(_SLICE)
 
     def _slices_before(self) -> WindowSpec:
         return self._slices().rowsBetween(Window.unboundedPreceding, -1)
@@ -157,38 +155,39 @@ class OrderedGroups:
 def _with_slices(
     rows: DataFrame, probe: DataFrame, hot: HotKeys, order: Sequence[str]
 ) -> DataFrame:
-    """Number the slices of each hot key along ``order``. Other rows get a null slice."""
-    key, position = F.struct(*hot.keys), F.struct(*order)
-    cuts = F.broadcast(_cut_points(probe, hot, order))
-    rows = rows.join(cuts, key == F.col("_cut_key"), "left")
-    rows = rows.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    # A binary search for the number of cut points that lie at or before the row.
-    for power in reversed(range(max(hot.pieces).bit_length())):
+    """Number the slices of all hot keys, each key's along ``order``. Other rows get null."""
+    cuts, most_cuts = _cut_points(probe, hot, order), max(hot.pieces)
+    first_slices = pa.array([index * (most_cuts + 1) for index in range(len(cuts))], pa.int64())
+    rows = attach(rows, cuts.append_column(_FIRST_SLICE, first_slices), hot.keys)
+    # A binary search for the number of cut points at or before the row. Never filter on its result:
+    # the optimizer would push the filter down by inlining every step into the next.
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**power
-        reached = F.try_element_at("_cuts", further) <= position
+        reached = F.try_element_at("_cuts", further) <= F.struct(*order)
         rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return rows.drop("_cut_key", "_cuts")
+    return rows.withColumn(_SLICE, F.col(_FIRST_SLICE) + F.col(_SLICE)).drop("_cuts")
 
 
-def _cut_points(probe: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+def _cut_points(probe: DataFrame, hot: HotKeys, order: Sequence[str]) -> pa.Table:
     """For each hot key, the sorted positions at which its slices start.
 
     They are quantiles of a few dozen rows drawn for each slice, so slices come out even when most
     of a key's rows share a day or an instant. They are fetched and handed back as constants, since
     every use of the slices, and every repeated task, must see the same ones.
     """
-    by_key = Window.partitionBy("_cut_key").orderBy("_cut")
-    cuts = (
+    by_key = Window.partitionBy(*hot.keys).orderBy("_cut")
+    return (
         hot.tag(probe.sample(min(1.0, DRAWS_PER_PIECE / hot.piece_size), seed=2))
         .where(F.col(PIECES).isNotNull())
-        .select(F.struct(*hot.keys).alias("_cut_key"), F.struct(*order).alias("_cut"), PIECES)
+        .select(*hot.keys, F.struct(*order).alias("_cut"), PIECES)
         .withColumn(_SLICE, F.ceil(F.cume_dist().over(by_key) * F.col(PIECES)))
-        .groupBy("_cut_key", _SLICE)
+        .groupBy(*hot.keys, _SLICE)
         .agg(F.min("_cut").alias("_cut"))
-        .groupBy("_cut_key")
+        .groupBy(*hot.keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .toArrow()
     )
-    return probe.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
 
 
 def as_of_join(

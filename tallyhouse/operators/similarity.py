@@ -41,7 +41,9 @@ def _reaches(shared: Column, either: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= either * threshold.numerator
 
 
-def _prefixes(members: DataFrame, threshold: Fraction, min_size: int, scratch: Scratch) -> DataFrame:
+def _prefixes(
+    members: DataFrame, threshold: Fraction, min_size: int, scratch: Scratch
+) -> DataFrame:
     """The rarest elements of each set, with how many elements are ``left`` from each one on."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("element"), F.lit(64)))
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
@@ -53,9 +55,8 @@ def _prefixes(members: DataFrame, threshold: Fraction, min_size: int, scratch: S
         )
     )
     counted = numbered(rated, ["owner"], ["rarity", "element"], "left")
-    sized = skew_join(
-        counted, sets.where(F.col("size") >= min_size), ["owner"], spread_by=["element"], probe=rated
-    )
+    large_enough = sets.where(F.col("size") >= min_size)
+    sized = skew_join(counted, large_enough, ["owner"], spread_by=["element"], probe=rated)
     return sized.where(_reaches(F.col("left"), F.col("size"), threshold)).drop("rarity")
 
 

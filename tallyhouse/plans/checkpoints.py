@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import DisposableFolder
+from tallyhouse.sources.files import DisposableFolder, Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +53,17 @@ class Scratch:
         """Compute rows once, and return them as read back."""
         return _written(rows, f"{self._folder.path}/{uuid4().hex}", self._spark)
 
+    def save_split(self, rows: DataFrame, column: str) -> dict[str, DataFrame]:
+        """Compute rows once, and return those of each value of a whole-number ``column`` apart."""
+        path, prefix = f"{self._folder.path}/{uuid4().hex}", f"{column}="
+        rows.write.parquet(path, partitionBy=column)
+        reader = self._spark.read.schema(rows.drop(column).schema)
+        return {
+            name.removeprefix(prefix): reader.parquet(f"{path}/{name}")
+            for name in Folder(self._spark, path).names()
+            if name.startswith(prefix)
+        }
+
 
 def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)

@@ -47,11 +47,7 @@ class HotKeys:
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add the column ``PIECES``, which is null for rows whose key is not hot."""
-        listing = self.values.append_column(PIECES, pa.array(self.pieces, pa.int32()))
-        # Compared as structs, null keys match too.
-        key = F.struct(*self.keys)
-        hot = rows.sparkSession.createDataFrame(listing).select(key.alias("_hot_key"), PIECES)
-        return rows.join(F.broadcast(hot), key == F.col("_hot_key"), "left").drop("_hot_key")
+        return attach(rows, self.values.append_column(PIECES, [self.pieces]), self.keys)
 
     def without_heaviest(self, count: int) -> HotKeys | None:
         """The remaining hot keys, if there are any."""
@@ -60,6 +56,20 @@ class HotKeys:
         return HotKeys(self.values.slice(count), self.pieces[count:], self.piece_size)
 
 
+def attach(rows: DataFrame, listing: pa.Table, keys: Sequence[str]) -> DataFrame:
+    """Add the other columns of a listing with one entry for each hot key, null keys included."""
+    aliases = {key: f"_hot_{key}" for key in keys}
+    listed = rows.sparkSession.createDataFrame(listing).withColumnsRenamed(aliases)
+
+    def same(key: str) -> Column:
+        # Plain equality is much faster to look up, so nulls are matched only where one is listed.
+        own, other = F.col(key), F.col(aliases[key])
+        return own.eqNullSafe(other) if listing[key].null_count else own == other
+
+    joined = rows.join(F.broadcast(listed), [same(key) for key in keys], "left")
+    return joined.drop(*aliases.values())
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with too many rows, null keys included, estimated in one pass over their columns."""
     min_rows = _min_rows(rows)

@@ -13,6 +13,7 @@ from tallyhouse.operators.effects import Effect, fit_effects
 from tallyhouse.operators.groups import numbered, repeat_rows, top_k_per_group
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import materialize
+from tallyhouse.plans.sizing import broadcast_if_small
 from tallyhouse.ratings.terms import review_rows, reviews
 
 # How good a series is, how generous a reviewer is, and how much they like a genre beyond that.
@@ -20,6 +21,8 @@ _QUALITY = Effect(["series_id"], shrinkage=2)
 _GENEROSITY = Effect(["user_id"], shrinkage=1.5)
 _TASTE = Effect(["user_id", "shelf"], shrinkage=3)
 
+_BEST_FIRST = ("shortfall", "series_id")
+
 
 def predict_ratings(activity: DataFrame, learn_before: date | str) -> DataFrame:
     """Predict each rating given from ``learn_before`` on, using only the ratings before it.
@@ -30,7 +33,8 @@ def predict_ratings(activity: DataFrame, learn_before: date | str) -> DataFrame:
     is_past = F.col("created_at").cast("date") < as_date(learn_before)
     past = rated.where(is_past)
     lowest, highest = past.agg(F.min("rating"), F.max("rating")).first()
-    model = fit_effects(past, "rating", "event_id", {"quality": _QUALITY, "generosity": _GENEROSITY})
+    effects = {"quality": _QUALITY, "generosity": _GENEROSITY}
+    model = fit_effects(past, "rating", "event_id", effects)
     later = rated.where(~is_past & F.lit(lowest is not None))
     predicted = F.greatest(F.lit(lowest), F.least("expected", F.lit(highest)))
     return model.predict(later, "event_id").select(
@@ -62,23 +66,24 @@ def recommend(
     effects = {"quality": _QUALITY, "generosity": _GENEROSITY, "taste": _TASTE}
     model = fit_effects(seen, "rating", "event_id", effects)
 
-    shortfall = (-or_zero("quality")).alias("shortfall")
     graded = catalogue.join(model.tables["quality"], "series_id", "left")
-    graded = graded.select("shelf", "series_id", shortfall)
-    shelves = materialize(numbered(graded, ["shelf"], ["shortfall", "series_id"], "depth"))
-
-    reaches = materialize(_reaches(users, seen, shelves, model.tables["taste"], k))
-    candidates = skew_join(
-        repeat_rows(reaches, "depth"), shelves, ["shelf", "depth"], spread_by=["user_id"]
-    ).select("user_id", "series_id", (F.col("taste") - F.col("shortfall")).alias("appeal"))
-    unseen = candidates.join(
-        seen.select("user_id", "series_id").distinct(), ["user_id", "series_id"], "left_anti"
+    graded = graded.select("shelf", "series_id", (-or_zero("quality")).alias("shortfall"))
+    shelves = materialize(numbered(graded, ["shelf"], _BEST_FIRST, "depth"))
+    known = materialize(
+        seen.groupBy("user_id", "shelf")
+        .agg(F.count_distinct("series_id").alias("reviewed"))
+        .join(model.tables["taste"], ["user_id", "shelf"], "left")
+        .join(users, "user_id", "left_semi")
     )
-    best = top_k_per_group(unseen, ["user_id"], [F.desc("appeal"), "series_id"], k)
+    candidates = _from_known_genres(known, shelves, seen, k).unionByName(
+        _from_other_genres(users, known, shelves, k)
+    )
+    best = top_k_per_group(candidates, ["user_id"], [F.desc("appeal"), "series_id"], k)
     score = (F.col("appeal") + or_zero("generosity") + model.mean).alias("score")
-    scored = best.join(model.tables["generosity"], "user_id", "left")
-    return skew_join(scored, catalogue, ["series_id"], spread_by=["user_id"]).select(
-        "user_id", "place", "series_id", "title", "genre", score
+    return (
+        best.join(model.tables["generosity"], "user_id", "left")
+        .join(catalogue, "series_id")
+        .select("user_id", "place", "series_id", "title", "genre", score)
     )
 
 
@@ -87,30 +92,29 @@ def _shelf() -> Column:
     return F.coalesce(F.concat(F.lit(":"), "genre"), F.lit("")).alias("shelf")
 
 
-def _reaches(
-    users: DataFrame, seen: DataFrame, shelves: DataFrame, tastes: DataFrame, k: int
-) -> DataFrame:
-    """How deep into each genre's ranking an account's top ``k`` can lie, and its taste for it.
+def _from_known_genres(known: DataFrame, shelves: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """At least the best ``k`` unseen series of each genre that an account has reviewed."""
+    wanted = repeat_rows(known.withColumn("depth", F.col("reviewed") + k), "depth")
+    return (
+        wanted.join(shelves, ["shelf", "depth"])
+        .join(seen.select("user_id", "series_id").distinct(), ["user_id", "series_id"], "left_anti")
+        .select("user_id", "series_id", (or_zero("taste") - F.col("shortfall")).alias("appeal"))
+    )
 
-    In a genre that the account knows, that is ``k`` plus what it has reviewed there. The genres it
-    does not know are all alike to it, so each takes one place from those whose best series is worse.
+
+def _from_other_genres(users: DataFrame, known: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """At least an account's best ``k`` series among all the genres that it has not reviewed.
+
+    Those genres are alike to it, so one ranking serves everyone. It holds ``k`` series of each
+    genre, and so each genre that the account does know pushes the others down ``k`` places at most.
     """
-    known = (
-        seen.groupBy("user_id", "shelf")
-        .agg(F.count_distinct("series_id").alias("reviewed"))
-        .join(users, "user_id", "left_semi")
-    )
-    known = materialize(known.join(tastes, ["user_id", "shelf"], "left"))
-    known_counts = known.groupBy("user_id").agg(F.count("*").alias("known"))
-    standings = numbered(shelves.where("depth = 1"), [], ["shortfall", "series_id"], "standing")
-    standings = materialize(standings.select("standing", "shelf"))
-
-    wanted = F.least(or_zero("known") + k, F.lit(standings.count()))
-    outlooks = users.join(known_counts, "user_id", "left").withColumn("standing", wanted)
-    places_taken = F.greatest(F.col("standing") - 1 - or_zero("known"), F.lit(0))
-    unknown = (
-        skew_join(repeat_rows(outlooks, "standing"), standings, ["standing"], spread_by=["user_id"])
+    ranking = materialize(numbered(shelves.where(F.col("depth") <= k), [], _BEST_FIRST, "standing"))
+    known_genres = known.groupBy("user_id").count()
+    reach = F.least((or_zero("count") + 1) * k, ranking.agg(F.count("*")).scalar())
+    wanted = users.join(known_genres, "user_id", "left").select("user_id", reach.alias("standing"))
+    return (
+        repeat_rows(wanted, "standing")
+        .join(broadcast_if_small(ranking), "standing")
         .join(known, ["user_id", "shelf"], "left_anti")
-        .select("user_id", "shelf", F.lit(0.0).alias("taste"), (k - places_taken).alias("depth"))
+        .select("user_id", "series_id", (-F.col("shortfall")).alias("appeal"))
     )
-    return unknown.union(known.select("user_id", "shelf", or_zero("taste"), F.col("reviewed") + k))

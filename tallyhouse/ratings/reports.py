@@ -59,7 +59,7 @@ def _with_name(rows: DataFrame, accounts: DataFrame, activity: DataFrame) -> Dat
 
 def unreviewed(series: DataFrame, activity: DataFrame) -> DataFrame:
     """The title of each series without reviews, and once more for every review without a rating."""
-    # Rated reviews only need to be noticed, so they collapse to one row a series before the shuffle.
+    # Rated reviews need only be noticed, so they collapse to one row a series before the shuffle.
     unrated_event = F.when(F.col("rating").isNull(), F.col("event_id"))
     unrated = (
         review_rows(activity)
@@ -97,7 +97,7 @@ def genre_average(series: DataFrame, activity: DataFrame) -> DataFrame:
 def top_per_genre(
     series: DataFrame, activity: DataFrame, k: int = 5, min_ratings: int = 10
 ) -> DataFrame:
-    """Each genre's ``k`` best-rated series among those with enough ratings, ties to the lower id."""
+    """Each genre's ``k`` best series among those with enough ratings, ties to the lower id."""
     rated = (
         _series_totals(series, activity)
         .where(F.col("rating_count") >= min_ratings)

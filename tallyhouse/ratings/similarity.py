@@ -42,7 +42,6 @@ def similar_series(activity: DataFrame, min_reviewers: int = 5) -> DataFrame:
 
 def _scaled_covariance(x: str, y: str) -> Column:
     """The covariance times the squared number of reviewers, exact until the final conversion."""
-    count, products, xs, ys = (
-        F.col(name).cast("decimal(18,0)") for name in ("shared", f"sum_{x}{y}", f"sum_{x}", f"sum_{y}")
-    )
+    moments = "shared", f"sum_{x}{y}", f"sum_{x}", f"sum_{y}"
+    count, products, xs, ys = (F.col(name).cast("decimal(18,0)") for name in moments)
     return (count * products - xs * ys).cast("double")

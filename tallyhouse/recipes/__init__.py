@@ -1,6 +1,6 @@
 """Small, runnable reports that each show how one everyday SQL construct is written here.
 
 They are the starting points for moving a hand-written SQL script to Spark. Where a single Spark
-call does the work, the recipe uses it directly; where nulls, ties or hot keys need care, it uses the
-operator made for that.
+call does the work, the recipe uses it directly; where nulls, ties or hot keys need care, it uses
+the operator made for that.
 """

@@ -49,7 +49,8 @@ def patients_repeated_on_claims(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unlisted_reserve_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """``FOREIGN KEY`` as a check: the reserve types that are booked on but not listed."""
-    types, key = codes(read_table(spark, data_dir, "claim_codes"), "reserve_type"), ["reserve_type_id"]
+    types = codes(read_table(spark, data_dir, "claim_codes"), "reserve_type")
+    key = ["reserve_type_id"]
     return orphans(read_table(spark, data_dir, "reserve"), key, types, key)
 
 

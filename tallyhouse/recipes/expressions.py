@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.claims.terms import with_claim
+from tallyhouse.claims.terms import ESTIMATES, with_claim
 from tallyhouse.functions.dates import midnights_between, weekday_name
 from tallyhouse.functions.numbers import or_zero, ratio
 from tallyhouse.functions.text import first_token, joined
 from tallyhouse.sources.tables import read_table
 
-_ESTIMATES = ("medical_amount", "td_amount", "pd_amount", "expense_amount")
 _NAMES = ("last_name", "first_name", "middle_name")
 
 
 def estimates_without_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ISNULL`` or ``IFNULL``: worksheets with 0 for each missing estimate."""
-    filled = (or_zero(name).alias(name) for name in _ESTIMATES)
+    filled = (or_zero(name).alias(name) for name in ESTIMATES)
     return read_table(spark, data_dir, "reserving_tool").select("reserving_tool_id", *filled)
 
 
@@ -63,7 +62,7 @@ def username_stems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worksheet_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """``+``, ``-`` and ``*``: figures derived from each worksheet, null if an operand is."""
-    medical, td, pd, expense = (F.col(name) for name in _ESTIMATES)
+    medical, td, pd, expense = (F.col(name) for name in ESTIMATES)
     return read_table(spark, data_dir, "reserving_tool").select(
         "reserving_tool_id",
         (medical + td + pd + expense).alias("total_amount"),
@@ -88,9 +87,11 @@ def days_to_reopening(spark: SparkSession, data_dir: str) -> DataFrame:
     """``DATEDIFF(day, ...)``: the midnights from a claim's opening to each reopening."""
     reopened = read_table(spark, data_dir, "claimant").where(F.col("reopened_date").isNotNull())
     dated = with_claim(reopened, read_table(spark, data_dir, "claim"), "opened_on")
-    return dated.select("claimant_id", midnights_between("opened_on", "reopened_date").alias("days"))
+    days = midnights_between("opened_on", "reopened_date").alias("days")
+    return dated.select("claimant_id", days)
 
 
 def posting_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """``DAYNAME``: the day of the week on which each photo was posted, spelled out."""
-    return read_table(spark, data_dir, "photos").select("id", weekday_name("created_at").alias("day"))
+    day = weekday_name("created_at").alias("day")
+    return read_table(spark, data_dir, "photos").select("id", day)

@@ -16,7 +16,8 @@ from tallyhouse.sources.tables import read_table
 def worksheets_with_disability(spark: SparkSession, data_dir: str) -> DataFrame:
     """``SELECT t.*, ... AS``: every worksheet column, and both disability estimates as one more."""
     disability = (F.col("td_amount") + F.col("pd_amount")).alias("disability_amount")
-    return read_table(spark, data_dir, "reserving_tool").alias("sheet").select("sheet.*", disability)
+    worksheets = read_table(spark, data_dir, "reserving_tool").alias("sheet")
+    return worksheets.select("sheet.*", disability)
 
 
 def mid_sized_changes(
@@ -69,7 +70,9 @@ def claimants_by_change_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_claimant.groupBy("changes").agg(F.count("*").alias("claimants"))
 
 
-def claims_opened_by(spark: SparkSession, data_dir: str, as_of: date | str = "1/1/2019") -> DataFrame:
+def claims_opened_by(
+    spark: SparkSession, data_dir: str, as_of: date | str = "1/1/2019"
+) -> DataFrame:
     """A typed variable: claims opened up to a date that is bound to the SQL, not pasted into it."""
     return spark.sql(
         "SELECT claim_id, opened_on FROM {claim} WHERE CAST(opened_on AS DATE) <= :as_of",

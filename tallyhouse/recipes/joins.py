@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.claims.review import REPORTING_LINE
 from tallyhouse.claims.terms import (
     BUCKETS,
+    REPORTING_LINE,
     assignments,
     bucketed,
     codes,
@@ -27,8 +27,9 @@ from tallyhouse.sources.tables import read_table
 def photos_with_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """``INNER JOIN``: each photo of a known account with its owner's name."""
     photos = read_table(spark, data_dir, "photos").select("id", "user_id")
-    owners = read_table(spark, data_dir, "accounts").select(F.col("id").alias("user_id"), "username")
-    return skew_join(photos, owners, ["user_id"], spread_by=["id"]).select("id", "user_id", "username")
+    owners = read_table(spark, data_dir, "accounts").selectExpr("id AS user_id", "username")
+    owned = skew_join(photos, owners, ["user_id"], spread_by=["id"])
+    return owned.select("id", "user_id", "username")
 
 
 def claims_with_examiner_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def claimant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_escalation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self-joins up a hierarchy: the supervisor and manager that each claim escalates to."""
-    staff = read_table(spark, data_dir, "staff").select(F.col("user_name").alias("code"), "supervisor")
+    staff = read_table(spark, data_dir, "staff").selectExpr("user_name AS code", "supervisor")
     lines = broadcast_if_small(with_ancestors(staff, "code", "supervisor", REPORTING_LINE), staff)
     claims = read_table(spark, data_dir, "claim").join(lines, "examiner_code")
     return claims.select("claim_id", "examiner_code", "supervisor_code", "manager_code")
@@ -73,9 +74,10 @@ def assignments_of_stored_examiners(spark: SparkSession, data_dir: str) -> DataF
 
 def published_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """``IN (SELECT ...)``: the claims with a publish, once each however many they have."""
-    numbers = publishes(read_table(spark, data_dir, "reserving_tool")).select("claim_number")
-    claim = read_table(spark, data_dir, "claim").select("claim_number", "claim_id")
-    return skew_join(claim, numbers.distinct(), ["claim_number"], "left_semi", spread_by=["claim_id"])
+    key = ["claim_number"]
+    published = publishes(read_table(spark, data_dir, "reserving_tool")).select(*key).distinct()
+    claim = read_table(spark, data_dir, "claim").select(*key, "claim_id")
+    return skew_join(claim, published, key, "left_semi", spread_by=["claim_id"])
 
 
 def claims_without_claimants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def reopenings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``INSERT ... SELECT``: openings and publishes go into one table, by position and converted."""
+    """``INSERT ... SELECT``: openings and publishes go into one table, converted by position."""
     schema = declare(claim_number=CLAIM_NUMBER, milestone=TEXT, reached_on=DATE)
     table = StoredTable.create(spark, output_folder(spark), schema)
     opened = read_table(spark, data_dir, "claim")
@@ -51,7 +51,8 @@ def catalogue_with_placeholders(spark: SparkSession, data_dir: str) -> DataFrame
 
 def often_republished(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table variable: publishes are counted once, then read twice to find those above average."""
-    counts = publishes(read_table(spark, data_dir, "reserving_tool")).groupBy("claim_number").count()
+    published = publishes(read_table(spark, data_dir, "reserving_tool"))
+    counts = published.groupBy("claim_number").count()
     staged = stage(counts, declare(claim_number=TEXT, publish_count=COUNT))
     average = staged.read().agg(F.avg("publish_count")).scalar()
     return staged.read().where(F.col("publish_count") > average)

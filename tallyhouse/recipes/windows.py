@@ -14,8 +14,9 @@ from tallyhouse.sources.tables import read_table
 
 def changes_with_claimant_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """``MIN`` and ``MAX OVER (PARTITION BY)``: each change with its claimant's first and last."""
-    reserve = read_table(spark, data_dir, "reserve").select("reserve_id", "claimant_id", "entered_on")
-    groups = OrderedGroups.of(reserve, ["claimant_id"], ["reserve_id"])
+    reserve = read_table(spark, data_dir, "reserve")
+    changes = reserve.select("reserve_id", "claimant_id", "entered_on")
+    groups = OrderedGroups.of(changes, ["claimant_id"], ["reserve_id"])
     return groups.with_range("first_entered_on", "last_entered_on", F.col("entered_on")).to_frame()
 
 
@@ -46,5 +47,5 @@ def changes_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_changes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """``TOP`` or ``LIMIT``: the largest changes. Each task keeps ``k`` rows and nothing is sorted."""
+    """``TOP`` or ``LIMIT``: the largest changes. Each task keeps ``k`` rows, with no full sort."""
     return changes_by_amount(spark, data_dir).limit(k)

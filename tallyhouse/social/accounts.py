@@ -23,7 +23,7 @@ ENGAGEMENT_COUNTS = (
 
 
 def oldest_users(accounts: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` earliest sign-ups. An unknown time counts as earliest, and ties go to the lower id."""
+    """The ``k`` earliest sign-ups, ties to the lower id. An unknown time counts as earliest."""
     return accounts.orderBy(F.asc_nulls_first("created_at"), "id").limit(k).select("id", "username")
 
 

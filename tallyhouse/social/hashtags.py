@@ -22,7 +22,7 @@ def top_hashtags(photos: DataFrame, k: int = 5) -> DataFrame:
 
 
 def tag_pairs(photos: DataFrame, min_photos: int = 3) -> DataFrame:
-    """Tags that share enough photos, with their ``lift``: how many times more often than by chance."""
+    """Tags that share enough photos, and their ``lift``: how many times more than by chance."""
     pairs = co_occurrences(photos.select("id", each_tag()), "id", "tag_name", min_photos)
     totals = _tag_totals(photos)
     tagged_photos = photos.agg(F.count_if(F.exists("tags", lambda tag: tag.isNotNull()))).scalar()

@@ -7,12 +7,13 @@ shared folder. A job that was stopped can be run again with the same ``output_di
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.batches import yearly_batches
 from tallyhouse.operators.inserts import insert, insert_outcomes
 from tallyhouse.plans.checkpoints import output_folder
 from tallyhouse.social import accounts, follows, hashtags, likes, network, rules, segments
 from tallyhouse.social.terms import follow_events
-from tallyhouse.sources.batches import yearly_batches
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.sources.tables import read_table, read_tables
@@ -149,7 +150,7 @@ def follows_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge each year's follows and unfollows into the stored follow table, once."""
     table = follows.open_follows(spark, f"{output_folder(spark, output_dir)}/follows")
     events = follow_events(read_table(spark, data_dir, "activity"))
-    for batch, yearly_events in yearly_batches(events, "created_at"):
+    for batch, yearly_events in yearly_batches(events.withColumn("year", F.year("created_at"))):
         follows.merge_follows(table, yearly_events, batch)
     return table.read()
 

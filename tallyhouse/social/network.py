@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components, page_rank, second_degree_top_k
-from tallyhouse.operators.groups import with_group_values
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.social.terms import PAIR, follow_events, live_follows
 
@@ -24,8 +23,7 @@ def follow_suggestions(activity: DataFrame, k: int = 5) -> DataFrame:
 def follow_components(accounts: DataFrame, activity: DataFrame) -> DataFrame:
     """Each account's community, named for its lowest id, and that community's size."""
     components = connected_components(accounts, _edges_between_accounts(accounts, activity))
-    members = components.select("id", "component").toDF("user_id", "component_id")
-    return with_group_values(members, ["component_id"], ["user_id"], component_size=F.count("*"))
+    return components.toDF("user_id", "component_id", "component_size")
 
 
 def influence_rank(accounts: DataFrame, activity: DataFrame, iterations: int = 20) -> DataFrame:

@@ -35,8 +35,8 @@ def no_self_follow() -> Rule:
 
 def follow_requests(activity: DataFrame) -> DataFrame:
     """Each follow event once, before any rule is applied, in the form of ``FOLLOW_REQUESTS``."""
-    follows = activity.where(F.col("kind") == "follow")
-    return follows.select("event_id", F.col("user_id").alias("follower_id"), "followee_id").distinct()
+    follows = activity.where(F.col("kind") == "follow").withColumnRenamed("user_id", "follower_id")
+    return follows.select(*FOLLOW_REQUESTS.names).distinct()
 
 
 def purge_minors(

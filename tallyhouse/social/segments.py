@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -34,17 +36,19 @@ def account_segments(
     )
     coverage = F.col("likes_given") / max(photos.count(), 1)
     features = _standardized(profiles, [*(F.log1p(habit) for habit in HABITS), coverage])
-
     # Most accounts share their habits with many others, so the model learns from weighted kinds.
-    kinds = materialize(profiles.groupBy(*HABITS).count().orderBy(*HABITS))
-    if kinds.isEmpty():
-        return profiles.select("user_id", F.lit(0).alias("cluster"), F.lit("").alias("segment"), *HABITS)
-    means = KMeans(k=clusters, seed=1, weightCol="count", predictionCol="cluster", tol=0.01)
-    model = means.fit(kinds.withColumn("features", features))
+    kinds = materialize(profiles.groupBy(*HABITS).count())
+    kinds, profiles = (rows.withColumn("features", features) for rows in (kinds, profiles))
+    with_cluster = _fit_clusters(kinds, clusters)
+    segment = _segment_of_cluster(with_cluster(kinds), coverage)
+    return with_cluster(profiles).select("user_id", segment.alias("segment"), "cluster", *HABITS)
 
-    segment = _segment_of_cluster(model.transform(kinds.withColumn("features", features)), coverage)
-    clustered = model.transform(profiles.withColumn("features", features))
-    return clustered.select("user_id", "cluster", segment.alias("segment"), *HABITS)
+
+def _fit_clusters(kinds: DataFrame, clusters: int) -> Callable[[DataFrame], DataFrame]:
+    if kinds.count() < 2:
+        return lambda rows: rows.withColumn("cluster", F.lit(0))
+    means = KMeans(k=clusters, seed=1, weightCol="count", predictionCol="cluster", tol=0.01)
+    return means.fit(kinds).transform
 
 
 def _standardized(rows: DataFrame, measures: list[Column]) -> Column:
@@ -59,10 +63,10 @@ def _segment_of_cluster(kinds: DataFrame, coverage: Column) -> Column:
     def mean(value: Column) -> Column:
         return F.sum(value * F.col("count")) / F.sum("count")
 
-    actions = sum(F.col(habit) for habit in HABITS)
-    summary = kinds.groupBy("cluster").agg(mean(coverage).alias("coverage"), mean(actions).alias("actions"))
-    clusters = sorted(summary.collect(), key=lambda row: row.actions)
-    human = [row.cluster for row in clusters if row.coverage < _AUTOMATED_COVERAGE]
+    actions = mean(sum(F.col(habit) for habit in HABITS)).alias("actions")
+    summaries = kinds.groupBy("cluster").agg(actions, mean(coverage).alias("coverage")).collect()
+    summaries.sort(key=lambda summary: summary.actions)
+    human = [summary.cluster for summary in summaries if summary.coverage < _AUTOMATED_COVERAGE]
     cluster = F.col("cluster")
     return (
         F.when(~cluster.isin(human), "automated")

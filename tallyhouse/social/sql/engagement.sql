@@ -8,7 +8,9 @@ live AS (
     GROUP BY user_id, followee_id
     HAVING last(kind ORDER BY created_at, event_id) = 'follow'
 ),
-liked AS (SELECT l.user_id AS giver, p.user_id AS owner FROM likes l JOIN photos p ON p.id = photo_id),
+liked AS (
+    SELECT l.user_id AS giver, p.user_id AS owner FROM likes l JOIN photos p ON p.id = photo_id
+),
 mutual AS (FROM live INTERSECT SELECT followee_id, follower_id FROM live)
 SELECT a.id AS user_id,
        (SELECT count(*) FROM photos p WHERE p.user_id = a.id) AS photo_count,

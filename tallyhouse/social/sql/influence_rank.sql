@@ -15,7 +15,8 @@ ranks (step, user_id, score) AS (
     UNION ALL
     SELECT r.step + 1, r.user_id,
            0.85 * coalesce(inflow.received, 0)
-               + (0.15 + 0.85 * sum(if(f.follower_id IS NULL, r.score, 0)) OVER ()) / count(*) OVER ()
+               + (0.15 + 0.85 * sum(if(f.follower_id IS NULL, r.score, 0)) OVER ())
+               / count(*) OVER ()
     FROM ranks r
     LEFT JOIN (SELECT DISTINCT follower_id FROM links) f ON f.follower_id = r.user_id
     LEFT JOIN (

@@ -88,6 +88,11 @@ class StoredTable:
             table._require_columns(table.schema, schema)
         return table
 
+    @property
+    def name(self) -> str:
+        """The name of the table's folder."""
+        return self.path.rpartition("/")[2]
+
     @property
     def schema(self) -> StructType:
         """The declared columns, with their text lengths."""
@@ -146,11 +151,17 @@ class StoredTable:
         if not self._current().key:
             raise ValueError(f"{self.path} has no key; use append")
         if len(self._current().folders) >= MAX_UPSERT_FOLDERS:
-            self.replace(self.read())
+            self.compact()
         if delete_when is not None:
             rows = rows.select(*self.schema.names, delete_when.alias("_deleted"))
         self._commit(rows, batch, None, keep_folders=True)
 
+    def compact(self) -> None:
+        """Rewrite a keyed table as one folder, so that reading it needs no shuffle."""
+        version = self._current()
+        if version.key and len(version.folders) > 1:
+            self.replace(self.read())
+
     def add_column(self, name: str, kind: DataType) -> None:
         """Add a column unless it is there. Stored rows read it as null and are not rewritten."""
         schema = self.schema

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.claims.terms import (
+    PUBLISH_ORDER,
     assignments,
     bucketed,
     claimant_totals,
@@ -14,14 +15,15 @@ from tallyhouse.claims.terms import (
     publishes,
     with_claim,
 )
-from tallyhouse.claims.worksheets import PUBLISH_ORDER
 from tallyhouse.functions.dates import midnights_between
 from tallyhouse.operators.groups import with_group_values
 from tallyhouse.sources.schemas import FLAG, ID, MOMENT, MONEY_TOTAL, TEXT, declare
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.feed import Feed
 
-INCURRED = declare(claimant_id=ID, claim_number=TEXT, total_incurred_amount=MONEY_TOTAL, at_limit=FLAG)
+INCURRED = declare(
+    claimant_id=ID, claim_number=TEXT, total_incurred_amount=MONEY_TOTAL, at_limit=FLAG
+)
 CURRENT_EXAMINERS = declare(claim_id=ID, current_examiner=TEXT, assigned_date=MOMENT)
 
 # A change normally comes with the next night's extract, one calendar day after it was entered.
@@ -62,11 +64,11 @@ def daily_buckets(reserve: DataFrame, claim_codes: DataFrame, path: str) -> Feed
         )
     )
     table = StoredTable.create(reserve.sparkSession, path, days.schema, key=["entry_day", "bucket"])
-    return Feed(days, table, table.upsert)
+    return Feed(days, table, table.upsert, writes_through=True)
 
 
 def first_last_publish(reserving_tool: DataFrame, path: str) -> Feed:
-    """Each claim number's first and last published estimate. A late publish may become the first."""
+    """Each claim number's first and last published estimate. A late one may become the first."""
     estimate = F.struct(*PUBLISH_ORDER, "medical_amount")
     ends = (
         publishes(reserving_tool)
@@ -82,11 +84,11 @@ def first_last_publish(reserving_tool: DataFrame, path: str) -> Feed:
         )
     )
     table = StoredTable.create(reserving_tool.sparkSession, path, ends.schema, key=["claim_number"])
-    return Feed(ends, table, table.upsert)
+    return Feed(ends, table, table.upsert, writes_through=True)
 
 
 def current_examiner(claim_log: DataFrame, path: str) -> Feed:
-    """The distinct examiners at each claim's latest assignment time. The table is the only state."""
+    """The distinct examiners at each claim's latest assignment. The table is the only state."""
     key = ["claim_id", "current_examiner"]
     table = StoredTable.create(claim_log.sparkSession, path, CURRENT_EXAMINERS, key=key)
 
@@ -96,7 +98,7 @@ def current_examiner(claim_log: DataFrame, path: str) -> Feed:
             stored.withColumn("is_stored", F.lit(True))
             .unionByName(logged.withColumn("is_stored", F.lit(False)))
             .groupBy(*key)
-            .agg(F.max("assigned_date").alias("assigned_date"), F.max("is_stored").alias("is_stored"))
+            .agg(*(F.max(name).alias(name) for name in ("assigned_date", "is_stored")))
         )
         judged = with_group_values(contenders, ["claim_id"], key, latest=F.max("assigned_date"))
         superseded = F.col("assigned_date") < F.col("latest")

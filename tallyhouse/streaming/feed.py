@@ -25,16 +25,18 @@ _STATE_DEFAULTS = {
 class Feed:
     """A stream of new or updated rows, and the way each batch of them changes a table.
 
-    Spark's checkpoint, kept inside the table's folder, repeats a batch that was cut short. ``apply``
-    passes the ``Batch`` on to every write, so that a table which already took it skips it.
+    Spark's checkpoint, kept in the table's folder, repeats a batch that was cut short. ``apply``
+    passes the ``Batch`` on to every write, so that a table which already took it skips it. Set
+    ``writes_through`` if ``apply`` does nothing but write the rows, which spares saving them first.
     """
 
     changes: DataFrame
     table: StoredTable
     apply: Callable[[DataFrame, Batch], None]
+    writes_through: bool = False
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run every ``interval``, such as ``"1 minute"``, or without one until the input is read."""
+        """Run every ``interval``, such as ``"1 minute"``, or else until the input is read."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.changes.writeStream.outputMode("update")
@@ -51,10 +53,14 @@ class Feed:
         return self.table.read()
 
     def _apply_batch(self, rows: DataFrame, number: int) -> None:
-        # Saving the batch advances the stream's state exactly once, however often ``apply`` reads
-        # it, and lets the merge be planned adaptively, which a streaming query is not.
+        batch = Batch("stream", number)
+        if self.writes_through and not self.table.has_batch(batch):
+            self.apply(rows, batch)
+            return
+        # The stream's state advances by reading the batch, which must happen once and in full.
+        # Saving it sees to that, and lets merges be planned adaptively, as a stream is not.
         with Scratch(self.table.spark) as scratch:
-            self.apply(scratch.save(rows), Batch("stream", number))
+            self.apply(scratch.save(rows), batch)
 
 
 @contextmanager

@@ -28,7 +28,9 @@ from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.feed import Feed
 
 FOLLOWER_COUNTS = declare(followee_id=ID, followers=COUNT)
-LATEST_EVENTS = declare(follower_id=ID, followee_id=ID, created_at=MOMENT, event_id=ID, is_follow=FLAG)
+LATEST_EVENTS = declare(
+    follower_id=ID, followee_id=ID, created_at=MOMENT, event_id=ID, is_follow=FLAG
+)
 SELF_FOLLOWS = declare(event_id=ID, follower_id=ID, followee_id=ID, sql_state=TEXT, message=TEXT)
 LIKE_COUNTS = declare(photo_id=ID, total_likes=COUNT, first_day_likes=COUNT)
 FIRST_LIKES = declare(photo_id=ID, user_id=ID, liked_at=MOMENT)
@@ -43,7 +45,7 @@ def signup_guard(accounts: DataFrame, path: str) -> Feed:
     def apply(sign_ups: DataFrame, batch: Batch) -> None:
         insert(users, sign_ups, [adults_only()], batch=batch)
 
-    return Feed(accounts, users, apply)
+    return Feed(accounts, users, apply, writes_through=True)
 
 
 def follower_counts(activity: DataFrame, path: str) -> Feed:
@@ -68,7 +70,8 @@ def follower_counts(activity: DataFrame, path: str) -> Feed:
         is_news = F.col("old").isNull() | (F.col("new") > F.col("old"))
         with Scratch(spark) as scratch:
             news = scratch.save(latest.join(stored, list(PAIR), "left").where(is_news))
-            _adjust(counts, ["followee_id"], news.select("followee_id", gain.alias("followers")), batch)
+            gains = news.select("followee_id", gain.alias("followers"))
+            _adjust(counts, ["followee_id"], gains, batch)
             pairs.upsert(news.select(*PAIR, "new.*"), batch)
 
     relevant = activity.where(F.col("kind").isin("follow", "unfollow"))
@@ -130,7 +133,8 @@ def _adjust(counts: StoredTable, key: Sequence[str], gains: DataFrame, batch: Ba
     """Add gains, which may be negative, to stored counts. A key whose counts reach 0 is deleted."""
     names = [name for name in gains.columns if name not in key]
     stored = counts.read(matching=gains.select(*key).distinct())
-    totals = stored.unionByName(gains).groupBy(*key).agg(*(F.sum(name).alias(name) for name in names))
+    sums = (F.sum(name).alias(name) for name in names)
+    totals = stored.unionByName(gains).groupBy(*key).agg(*sums)
     counts.upsert(totals, batch, delete_when=sum(F.col(name) for name in names) == 0)
 
 
@@ -139,7 +143,8 @@ def weekly_hashtags(photos: DataFrame, path: str, k: int = 5) -> Feed:
 
     Totals only grow, so a week's new leaders are among its old leaders and the tags just used.
     """
-    table = StoredTable.create(photos.sparkSession, path, WEEKLY_HASHTAGS, key=["week_start", "place"])
+    key = ["week_start", "place"]
+    table = StoredTable.create(photos.sparkSession, path, WEEKLY_HASHTAGS, key=key)
     totals = (
         photos.where(F.col("created_at").isNotNull())
         .select(week_start("created_at").alias("week_start"), each_tag())
@@ -151,6 +156,7 @@ def weekly_hashtags(photos: DataFrame, path: str, k: int = 5) -> Feed:
         leaders = table.read(matching=risen.select("week_start").distinct()).drop("place")
         contenders = leaders.unionByName(risen).groupBy("week_start", "tag_name")
         current = contenders.agg(F.max("total").alias("total"))
-        table.upsert(top_k_per_group(current, ["week_start"], [F.desc("total"), "tag_name"], k), batch)
+        ranked = top_k_per_group(current, ["week_start"], [F.desc("total"), "tag_name"], k)
+        table.upsert(ranked, batch)
 
     return Feed(totals, table, apply)

@@ -1,5 +1,8 @@
 WITH likes AS (
-    SELECT user_id, photo_id, min(created_at) AS liked_at FROM activity WHERE kind = 'like' GROUP BY ALL
+    SELECT user_id, photo_id, min(created_at) AS liked_at
+    FROM activity
+    WHERE kind = 'like'
+    GROUP BY ALL
 )
 SELECT l.photo_id, count(*) AS total_likes,
        count(*) FILTER (liked_at >= p.created_at AND liked_at < p.created_at + INTERVAL 24 HOURS)
