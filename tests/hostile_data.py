@@ -132,7 +132,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             claim_number=_NUMBERS,
             entered_on=_TIMES,
             is_published=[True, True, False],
-            **dict.fromkeys(["medical_amount", "td_amount", "pd_amount", "expense_amount"], _AMOUNTS),
+            **{f"{part}_amount": _AMOUNTS for part in ("medical", "td", "pd", "expense")},
         ),
         "school_results": [{**row, "school_year": some(["2017-18", "2018-19"])} for row in results],
         "series": records("id", range(18), title=_NAMES, genre=["Crime", "crime", "Drama"]),

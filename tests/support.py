@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,10 @@ AS_IF_HUGE = {
 }
 
 
+class Crash(Exception):
+    """Stands in for a job being killed."""
+
+
 def at(**offset: float) -> datetime:
     """A moment, as an offset from noon on Monday, 1 January 2018."""
     return datetime(2018, 1, 1, 12) + timedelta(**offset)
@@ -79,7 +84,9 @@ def write_tables(folder: Path, **records: Sequence[dict]) -> str:
         location.mkdir(parents=True, exist_ok=True)
         number = len(list(location.iterdir()))
         if name in records or not number:
-            pq.write_table(_arrow(schema, records.get(name, [])), location / f"{number}.parquet")
+            # A running stream must not see the file before it is complete.
+            pq.write_table(_arrow(schema, records.get(name, [])), location / "_unfinished")
+            (location / "_unfinished").rename(location / f"{number}.parquet")
     return str(folder)
 
 
@@ -98,6 +105,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_partition_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = Counter(rows(result.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
