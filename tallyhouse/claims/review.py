@@ -25,10 +25,12 @@ from tallyhouse.operators.groups import repeat_rows
 from tallyhouse.operators.hierarchy import with_ancestors
 from tallyhouse.plans.sizing import broadcast_if_small
 
+# What the policy needs to know about an examiner.
+_AUTHORITY = ("examiner_code", "office_desc", "reserve_limit")
 # What tells two report lines apart. Every other descriptive column follows from the examiner.
 _LINE_KEYS = (
     "claim_number",
-    "examiner_code",
+    *_AUTHORITY,
     "claim_status_desc",
     "claimant_name",
     "reopened_date",
@@ -101,30 +103,30 @@ def reserve_review(
     Turn ``repeat_per_claimant`` off to get each line once.
 
     The reserve changes are reduced to one row a claimant before any join, and the wide staff
-    columns are attached after the last aggregation.
+    columns are attached after the last shuffle.
     """
-    lines = _reporting_lines(staff, claim_codes).where(policy.covers_office())
-    lines = broadcast_if_small(lines, staff, claim_codes)
+    chains = _reporting_lines(staff, claim_codes).where(policy.covers_office())
+    authorities = broadcast_if_small(chains.select(*_AUTHORITY), staff, claim_codes)
     name = joined(", ", "last_name", F.trim(joined(" ", "first_name", "middle_name")))
     eligible = (
         with_claim(claimant.where(is_open()), claim, "claim_number", "examiner_code")
-        .join(lines, "examiner_code", "left_semi")
+        .join(authorities, "examiner_code")
         .join(descriptions(claim_codes, "claimant_type"), "claimant_type_id")
         .join(descriptions(claim_codes, "claim_status"), "claim_status_id")
         .withColumn("claimant_name", name)
     )
-    report = (
+    lines = (
         bucket_pivot(reserve, claim_codes)
         .join(eligible, "claimant_id")
         .groupBy(*_LINE_KEYS)
         .agg(*(money_sum(bucket).alias(bucket) for bucket in BUCKETS.values()))
-        .join(lines, "examiner_code")
         .where(policy.needs_review())
     )
     if repeat_per_claimant:
         headcounts = _claimants_per_number(claimant, claim)
-        report = repeat_rows(report.join(headcounts, "claim_number"), "claimants")
-    return report.select(*_REPORT_COLUMNS)
+        lines = repeat_rows(lines.join(headcounts, "claim_number"), "claimants")
+    people = broadcast_if_small(chains.drop("office_desc", "reserve_limit"), staff, claim_codes)
+    return lines.join(people, "examiner_code").select(*_REPORT_COLUMNS)
 
 
 def _reporting_lines(staff: DataFrame, claim_codes: DataFrame) -> DataFrame:

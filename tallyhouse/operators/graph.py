@@ -12,7 +12,10 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.groups import numbered, repeat_rows, top_k_per_group, with_group_values
 from tallyhouse.operators.joins import RepeatedJoin, skew_join
 from tallyhouse.plans.checkpoints import Scratch, materialize
-from tallyhouse.plans.hot_keys import PIECES, find_wide_groups
+from tallyhouse.plans.hot_keys import PIECES, HotKeys, find_wide_groups
+
+# Serving a source from a hub's ranking costs about as much as listing this many paths a place.
+_HUB_COST_PER_PLACE = 8
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def second_degree_top_k(edges: DataFrame, k: int) -> DataFrame:
     """
     edges = materialize(edges.select("src", "dst"))
     first_steps, second_steps = edges.toDF("src", "via"), edges.toDF("via", "dst")
-    hubs = find_wide_groups(second_steps, ["via"])
+    hubs = _find_hubs(edges, k)
     if hubs is None:
         paths = _count_paths(first_steps, second_steps)
     else:
@@ -112,6 +115,14 @@ def second_degree_top_k(edges: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(new, ["src"], [F.desc("paths"), "dst"], k)
 
 
+def _find_hubs(edges: DataFrame, k: int) -> HotKeys | None:
+    """The vertices through which so many paths lead that ranking them once beats listing them."""
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "via"))
+    outgoing, incoming = (F.count_if(F.col("end") == end).cast("double") for end in (0, 1))
+    spared_paths = incoming * F.greatest(outgoing - _HUB_COST_PER_PLACE * k, F.lit(0))
+    return find_wide_groups(ends, ["via"], spared_paths)
+
+
 def _count_paths(first_steps: DataFrame, second_steps: DataFrame) -> DataFrame:
     walks = skew_join(first_steps, second_steps, ["via"], spread_by=["src"])
     return walks.groupBy("src", "dst").agg(F.count("*").alias("paths"))

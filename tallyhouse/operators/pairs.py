@@ -26,8 +26,8 @@ def co_occurrences(
     """The pairs ``item_a < item_b`` that are in at least ``min_shared`` groups together.
 
     ``members`` lists each item once for each of its groups, without nulls. The result counts the
-    groups in ``shared``. Each entry of ``sums`` adds a column that totals a function of the two
-    items' ``value`` over those groups.
+    groups with both items in ``shared``, and those with each in ``groups_a`` and ``groups_b``. Each
+    entry of ``sums`` adds the total of a function of the items' ``value`` over the shared groups.
 
     Pairing is quadratic in the size of a group, so three exact steps keep it down:
 
@@ -42,9 +42,9 @@ def co_occurrences(
         F.col(item).alias("item"),
         (F.lit(1) if value is None else value).alias("value"),
     )
-    frequent = members.groupBy("item").count().where(F.col("count") >= min_shared).select("item")
-    kept = skew_join(members, frequent, ["item"], "left_semi", spread_by=["group"])
-    members = materialize(kept.select(*members.columns))
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_shared)
+    kept = skew_join(members, frequent, ["item"], spread_by=["group"])
+    members = materialize(kept.select(*members.columns, "count"))
 
     wide = find_wide_groups(members, ["group"])
     spared = wide.values["group"].to_pylist()[: min_shared - 1] if wide else []
@@ -53,17 +53,18 @@ def co_occurrences(
         paired = members.where(~F.col("group").isin(spared))
         wide = wide.without_heaviest(len(spared))
 
-    left, right = paired.toDF("group", "item_a", "a"), paired.toDF("group", "item_b", "b")
+    left, right = (paired.toDF("group", f"item_{side}", side, f"groups_{side}") for side in "ab")
+    counts = (F.max(name).alias(name) for name in ("groups_a", "groups_b"))
     totals = (F.sum(measure(F.col("a"), F.col("b"))).alias(name) for name, measure in sums.items())
     pairs = (
         grid_join(left, right, ["group"], hot=wide)
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"), *totals)
+        .agg(F.count("*").alias("shared"), *counts, *totals)
     )
     if spared:
         pairs = _with_spared_groups(pairs, members, spared, sums)
-    return pairs.where(F.col("shared") >= min_shared).select("item_a", "item_b", "shared", *sums)
+    return pairs.where(F.col("shared") >= min_shared)
 
 
 def _with_spared_groups(
@@ -83,4 +84,5 @@ def _with_spared_groups(
         pairs.join(held.toDF("item_a", "a"), "item_a", "left")
         .join(held.toDF("item_b", "b"), "item_b", "left")
         .withColumns({name: F.col(name) + total(measure) for name, measure in measures.items()})
+        .select(*pairs.columns)
     )

@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.sizing import estimated_bytes, shuffle_partitions
 
+# A key with fewer rows than this fits one task, whatever its share.
 MIN_ROWS_SETTING = "spark.tallyhouse.hotKey.minRows"
 DEFAULT_MIN_ROWS = 50_000
 
 PIECES = "_pieces"
-DRAWS_PER_PIECE = 50
 _PIECES_PER_PARTITION = 4
+# Estimates the size of a piece to within about 15%.
+DRAWS_PER_PIECE = 50
+# Lets a tiny input be judged by its size, without reading it.
 _MIN_BYTES_PER_ROW = 4
+# A pair is formed in memory, and so many of them cost about as much as shuffling one row.
 _PAIRS_PER_ROW = 20
 
 
@@ -73,17 +77,19 @@ def attach(rows: DataFrame, listing: pa.Table, keys: Sequence[str]) -> DataFrame
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with too many rows, null keys included, estimated in one pass over their columns."""
     min_rows = _min_rows(rows)
-    key_values = rows.select(F.struct(*keys).alias("key"))
+    key_values = rows.select(*keys)
     if estimated_bytes(key_values) < min_rows * _MIN_BYTES_PER_ROW:
         return None
     rate = min(1.0, DRAWS_PER_PIECE / min_rows)
     return _heaviest(key_values.sample(rate, seed=1), keys, F.count("*") / rate, min_rows)
 
 
-def find_wide_groups(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys that yield too many pairs when their rows are joined with each other."""
-    sizes = rows.groupBy(*keys).count().select(F.struct(*keys).alias("key"), "count")
-    return _heaviest(sizes, keys, F.sum(F.pow("count", 2)), _min_rows(rows) * _PAIRS_PER_ROW)
+def find_wide_groups(
+    rows: DataFrame, keys: Sequence[str], pairs: Column | None = None
+) -> HotKeys | None:
+    """The keys that yield too many ``pairs``: an aggregate, by default the squared row count."""
+    pairs = F.pow(F.count("*"), 2) if pairs is None else pairs
+    return _heaviest(rows, keys, pairs, _min_rows(rows) * _PAIRS_PER_ROW)
 
 
 def _min_rows(rows: DataFrame) -> int:
@@ -91,20 +97,17 @@ def _min_rows(rows: DataFrame) -> int:
 
 
 def _heaviest(rows: DataFrame, keys: Sequence[str], work: Column, min_work: int) -> HotKeys | None:
-    max_keys = _PIECES_PER_PARTITION * shuffle_partitions(rows)
-    # The rollup adds the total as the row without a key, and that row is sorted to the front.
+    loads = rows.groupBy(*keys).agg(work.alias("_work"))
+    even_piece = F.sum("_work") / (_PIECES_PER_PARTITION * shuffle_partitions(rows))
+    piece_size = loads.agg(F.greatest(even_piece, F.lit(min_work))).scalar()
     found = (
-        rows.rollup("key")
-        .agg(work.alias("_work"))
-        .where(F.col("_work") > min_work)
-        .orderBy(F.col("key").isNotNull(), F.desc("_work"))
-        .limit(max_keys + 1)
-        .select("key.*", "_work")
+        loads.withColumn("_piece_size", piece_size)
+        .where(F.col("_work") > F.col("_piece_size"))
         .toArrow()
+        .sort_by([("_work", "descending")])
     )
-    if found.num_rows < 2:
+    if not found.num_rows:
         return None
-    total, *loads = found["_work"].to_pylist()
-    piece_size = max(min_work, total / max_keys)
-    pieces = [ceil(load / piece_size) for load in loads if load > piece_size]
-    return HotKeys(found.select(keys).slice(1, len(pieces)), pieces, piece_size) if pieces else None
+    size = found["_piece_size"][0].as_py()
+    pieces = [ceil(load / size) for load in found["_work"].to_pylist()]
+    return HotKeys(found.select(keys), pieces, size)

@@ -17,27 +17,18 @@ def each_tag() -> Column:
 
 def top_hashtags(photos: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` tags on the most photos, ties to the lower name."""
-    ranked = _tag_totals(photos).orderBy(F.desc("total"), "tag_name")
-    return ranked.limit(k).select("total", "tag_name")
+    totals = photos.select(each_tag()).groupBy("tag_name").agg(F.count("*").alias("total"))
+    return totals.orderBy(F.desc("total"), "tag_name").limit(k).select("total", "tag_name")
 
 
 def tag_pairs(photos: DataFrame, min_photos: int = 3) -> DataFrame:
     """Tags that share enough photos, and their ``lift``: how many times more than by chance."""
     pairs = co_occurrences(photos.select("id", each_tag()), "id", "tag_name", min_photos)
-    totals = _tag_totals(photos)
     tagged_photos = photos.agg(F.count_if(F.exists("tags", lambda tag: tag.isNotNull()))).scalar()
-    observed = F.col("photo_count").cast("double") * tagged_photos
-    by_chance = F.col("total_a").cast("double") * F.col("total_b")
-    return (
-        pairs.toDF("tag_a", "tag_b", "photo_count")
-        .join(totals.toDF("tag_a", "total_a"), "tag_a")
-        .join(totals.toDF("tag_b", "total_b"), "tag_b")
-        .select("tag_a", "tag_b", "photo_count", (observed / by_chance).alias("lift"))
-    )
-
-
-def _tag_totals(photos: DataFrame) -> DataFrame:
-    return photos.select(each_tag()).groupBy("tag_name").agg(F.count("*").alias("total"))
+    observed = F.col("shared").cast("double") * tagged_photos
+    by_chance = F.col("groups_a").cast("double") * F.col("groups_b")
+    lifted = pairs.select("item_a", "item_b", "shared", observed / by_chance)
+    return lifted.toDF("tag_a", "tag_b", "photo_count", "lift")
 
 
 def hashtag_reach(photos: DataFrame, activity: DataFrame, precision: int = 14) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tallyhouse.plans.sizing import will_broadcast
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import COUNT, FLAG, TEXT, declare, storage_schema
 from tallyhouse.sources.tables import SchemaMismatch
@@ -105,21 +106,17 @@ class StoredTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the result.
 
-        ``matching`` holds values of some key columns. Only their rows are read back, which spares
-        a merge from reconciling the rest of the table.
+        ``matching`` holds values of some key columns, and only their rows are returned. If it is
+        small, the other rows are dropped at the scan, so a merge shuffles just what it changes.
         """
         version = self._current()
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan(version, schema, "kept")
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if version.key and len(version.folders) > 1:
-            values = [name for name in [*schema.names, "_deleted"] if name not in version.key]
-            newest = [F.max_by(name, "_version").alias(name) for name in values]
-            rows = rows.groupBy(*version.key).agg(*newest)
-        if version.key:
-            rows = rows.where(~F.col("_deleted").eqNullSafe(True))
-        return rows.select(*schema.names)
+        rows = self._scan(version, StructType.fromJson(version.schema), "kept")
+        if matching is None:
+            return _reconciled(rows, version)
+        if will_broadcast(matching):
+            return _reconciled(rows.join(matching, matching.columns, "left_semi"), version)
+        current = _reconciled(rows, version)
+        return current.join(matching, matching.columns, "left_semi").select(*current.columns)
 
     def read_rejected(self) -> DataFrame:
         """The rows that were set aside by the writes that make up the table."""
@@ -245,6 +242,18 @@ class StoredTable:
         self._known = version
 
 
+def _reconciled(rows: DataFrame, version: _Version) -> DataFrame:
+    """The declared columns of the written rows; of each key's newest, unless that deletes it."""
+    names = StructType.fromJson(version.schema).names
+    if version.key and len(version.folders) > 1:
+        values = [name for name in [*names, "_deleted"] if name not in version.key]
+        newest = (F.max_by(name, "_version").alias(name) for name in values)
+        rows = rows.groupBy(*version.key).agg(*newest)
+    if version.key:
+        rows = rows.where(~F.col("_deleted").eqNullSafe(True))
+    return rows.select(*names)
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 

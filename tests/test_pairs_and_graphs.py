@@ -35,13 +35,13 @@ def test_co_occurrences_count_wide_groups_in_full(spark, as_if_huge, min_shared)
     value, sums = F.col("owner") + F.col("element"), {"product": lambda a, b: a * b}
     found = co_occurrences(memberships(spark, sets), "owner", "element", min_shared, value, sums)
     expected = [(*pair, n, products[pair]) for pair, n in shared.items() if n >= min_shared]
-    assert bag(found) == bag(expected)
+    assert bag(found.drop("groups_a", "groups_b")) == bag(expected)
 
 
 def test_a_group_with_every_item_is_never_paired_up(spark):
     everything = spark.range(200_000).select(F.lit(0).cast("long"), "id")
     members = memberships(spark, {1: [5, 6], 2: [5, 6, 7]}).union(everything)
-    assert rows(co_occurrences(members, "owner", "element", 3)) == [(5, 6, 3)]
+    assert rows(co_occurrences(members, "owner", "element", 3)) == [(5, 6, 3, 3, 3)]
 
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.6", "1"])
@@ -92,8 +92,8 @@ def test_page_rank_hands_out_the_score_of_dead_ends(spark):
 
 def test_second_degree_neighbours_through_several_hubs(spark, as_if_huge):
     chance = random.Random(9)
-    degrees = [38, 30, 25, *(chance.randint(0, 3) for _ in range(37))]
-    out = {src: set(chance.sample(range(40), degree)) for src, degree in enumerate(degrees)}
+    degrees = [78, 60, 45, *(chance.randint(0, 3) for _ in range(77))]
+    out = {src: set(chance.sample(range(80), degree)) for src, degree in enumerate(degrees)}
     out = {src: (dsts | set(chance.sample(range(5), 2))) - {src} for src, dsts in out.items()}
     expected = []
     for src, firsts in out.items():

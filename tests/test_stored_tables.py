@@ -90,6 +90,13 @@ def test_upserts_insert_overwrite_delete_and_revive(keyed, notes):
     assert rows(keyed.read(matching=notes((2, ""), (3, "")).select("id"))) == [(3, "back")]
 
 
+def test_a_few_matching_keys_are_picked_before_the_shuffle(keyed, notes):
+    keyed.upsert(notes((1, "a")))
+    keyed.upsert(notes((1, "b")))
+    plan = physical_plan(keyed.read(matching=materialize(notes((1, "")).select("id"))))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_many_upserts_are_compacted_without_changing_the_rows(keyed, notes, monkeypatch):
     monkeypatch.setattr(stored, "MAX_UPSERT_FOLDERS", 3)
     for number in range(5):
