@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VarcharType
+from pyspark.sql.types import StructType, VarcharType
 
 from tallyhouse.claims.terms import ESTIMATES, FATALITY_TYPE, claimant_totals, codes, with_claim
 from tallyhouse.functions.numbers import or_zero
@@ -92,15 +92,19 @@ def total_incurred_table(spark: SparkSession, name: str, path: str | None = None
 def store_medical_cases(reserving_tool: DataFrame, path: str) -> StoredTable:
     """Store each worksheet's worst-case medical reserve, unless ``path`` already has them."""
     table = StoredTable.create(reserving_tool.sparkSession, path, MEDICAL_CASES)
-    if not table.has_batch(_FILL):
-        key = ["reserving_tool_id"]
-        worst_case = F.col("medical_amount") * WORST_CASE_FACTOR
-        cases = reserving_tool.select(*key, "claim_number", worst_case)
-        require_foreign_key(cases, key, reserving_tool, key)
-        insert(table, cases, batch=_FILL)
+    _fill_medical_cases(table, reserving_tool)
     return table
 
 
+def _fill_medical_cases(table: StoredTable, reserving_tool: DataFrame) -> None:
+    if table.has_batch(_FILL):
+        return
+    key = ["reserving_tool_id"]
+    cases = reserving_tool.select(*key, "claim_number", F.col("medical_amount") * WORST_CASE_FACTOR)
+    require_foreign_key(cases, key, reserving_tool, key)
+    insert(table, cases, batch=_FILL)
+
+
 def with_best_case(cases: DataFrame) -> DataFrame:
     """The medical cases with a ``best_case`` of half the worst case, computed on read."""
     return cases.withColumn("best_case", F.col("worst_case") / 2)
@@ -147,13 +151,18 @@ def build_all(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     check_schemas(spark, input_dir, *inputs)
     reserve, claimant, claim, reserving_tool = read_tables(spark, input_dir, *inputs).values()
 
-    cases = store_medical_cases(reserving_tool, f"{output_dir}/medical_cases")
-    largest = StoredTable.create(spark, f"{output_dir}/largest_publishes", LARGEST_PUBLISHES)
+    def output(name: str, schema: StructType) -> StoredTable:
+        return StoredTable.create(spark, f"{output_dir}/{name}", schema, deferred=True)
+
+    cases = output("medical_cases", MEDICAL_CASES)
+    _fill_medical_cases(cases, reserving_tool)
+
+    largest = output("largest_publishes", LARGEST_PUBLISHES)
     if not largest.has_batch(_FILL):
         insert(largest, largest_publishes(reserving_tool), batch=_FILL)
 
-    totals = StoredTable.create(spark, f"{output_dir}/total_incurred", TOTAL_INCURRED)
-    patients = StoredTable.create(spark, f"{output_dir}/patient_totals", PATIENT_TOTALS)
+    totals = output("total_incurred", TOTAL_INCURRED)
+    patients = output("patient_totals", PATIENT_TOTALS)
     if not (totals.has_batch(_FILL) and patients.has_batch(_FILL)):
         with Scratch(spark) as scratch:
             incurred = scratch.save(incurred_by_claimant(reserve, claimant, claim))

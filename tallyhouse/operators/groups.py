@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.joins import grid_join, skew_join
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.checkpoints import materialize
-from tallyhouse.plans.hot_keys import find_wide_groups
+from tallyhouse.plans.hot_keys import attach, find_wide_groups
 from tallyhouse.plans.sizing import shuffle_partitions
 
 _COPIES_PER_BLOCK = 10_000
@@ -106,12 +107,23 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 1 in ascending ``order``; without keys, number all rows."""
-    if not keys:
-        return numbered(rows.withColumn("_all", F.lit(True)), ["_all"], order, name).drop("_all")
+    """Number each key's rows from 1 in ascending ``order``."""
     return OrderedGroups.of(rows, keys, order).with_running_total(name, F.lit(1)).to_frame()
 
 
+def numbered_overall(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``. Each task numbers one range, offset by those before."""
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    # Ranges come from a sample, so they must be written down before they can be used twice.
+    ranged = materialize(ranged)
+    sizes = ranged.groupBy("_range").count().toArrow().sort_by("_range")
+    earlier = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = sizes.select(["_range"]).append_column("_earlier", earlier)
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    number = (F.col("_earlier") + within).alias(name)
+    return attach(ranged, offsets, ["_range"]).select(*rows.columns, number)
+
+
 def top_k_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

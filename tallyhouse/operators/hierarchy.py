@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.checkpoints import Scratch, materialize
+from tallyhouse.plans.checkpoints import materialize
 
 
 def with_ancestors(nodes: DataFrame, node: str, parent: str, levels: Sequence[str]) -> DataFrame:
@@ -41,11 +41,10 @@ def ancestry(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         .withColumn("steps", F.lit(1))
     )
     paths, reach = selves.unionByName(parents), 1
-    with Scratch(nodes.sparkSession) as scratch:
-        while True:
-            paths, reach = scratch.save(_doubled(paths, reach)), reach * 2
-            if paths.where(F.col("steps") == reach).isEmpty():
-                return materialize(paths)
+    while True:
+        paths, reach = materialize(_doubled(paths, reach)), reach * 2
+        if paths.where(F.col("steps") == reach).isEmpty():
+            return paths
 
 
 def _doubled(paths: DataFrame, reach: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.hot_keys import PIECES, HotKeys, find_hot_keys
-from tallyhouse.plans.sizing import shuffle_partitions, will_broadcast
+from tallyhouse.plans.sizing import partitions_for, shuffle_partitions, will_broadcast
 
 _SALT = "_salt"
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -52,7 +52,7 @@ class RepeatedJoin:
         self._hot = find_hot_keys(rows, keys)
         self._on = [*keys, _SALT] if self._hot else list(keys)
         salted = _salted(rows, self._hot, spread_by) if self._hot else rows
-        placed = salted.repartition(shuffle_partitions(rows), *self._on)
+        placed = salted.repartition(partitions_for(rows), *self._on)
         self._rows = placed.sortWithinPartitions(*self._on)
 
     def __enter__(self) -> RepeatedJoin:

@@ -69,7 +69,9 @@ class OrderedGroups:
         """Add the sum of ``value`` up to and including each row."""
         own = F.sum(value).over(self._so_far())
         carried = F.sum(_CARRY).over(self._slices_before())
-        return self._add(name, own, F.sum(value), carried, add_known(F.col(name), F.col(_CARRY)))
+        # Adding decimals widens them, but the type must not depend on whether a key was hot.
+        total = add_known(F.col(name), F.col(_CARRY)).cast(self.rows.select(own).schema[0].dataType)
+        return self._add(name, own, F.sum(value), carried, total)
 
     def with_last_known(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null ``value`` up to and including each row."""

@@ -19,6 +19,7 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.plans.sizing import estimated_bytes, shuffle_partitions
 
@@ -61,9 +62,11 @@ class HotKeys:
 
 
 def attach(rows: DataFrame, listing: pa.Table, keys: Sequence[str]) -> DataFrame:
-    """Add the other columns of a listing with one entry for each hot key, null keys included."""
+    """Look up each row's keys, even null ones, in a short listing, and add its other columns."""
     aliases = {key: f"_hot_{key}" for key in keys}
-    listed = rows.sparkSession.createDataFrame(listing).withColumnsRenamed(aliases)
+    # Left to itself, Spark would read wall-clock times as instants in the session's time zone.
+    schema = from_arrow_schema(listing.schema, prefer_timestamp_ntz=True)
+    listed = rows.sparkSession.createDataFrame(listing, schema).withColumnsRenamed(aliases)
 
     def same(key: str) -> Column:
         # Plain equality is much faster to look up, so nulls are matched only where one is listed.

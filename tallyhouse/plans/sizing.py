@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+_MIN_PARTITION_BYTES = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,3 +33,8 @@ def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session is set up to give one shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the rows would hardly fill them."""
+    return min(shuffle_partitions(rows), estimated_bytes(rows) // _MIN_PARTITION_BYTES + 2)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import as_date
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.effects import Effect, fit_effects
-from tallyhouse.operators.groups import numbered, repeat_rows, top_k_per_group
+from tallyhouse.operators.groups import numbered, numbered_overall, repeat_rows, top_k_per_group
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.plans.sizing import broadcast_if_small
@@ -108,13 +108,14 @@ def _from_other_genres(users: DataFrame, known: DataFrame, shelves: DataFrame, k
     Those genres are alike to it, so one ranking serves everyone. It holds ``k`` series of each
     genre, and so each genre that the account does know pushes the others down ``k`` places at most.
     """
-    ranking = materialize(numbered(shelves.where(F.col("depth") <= k), [], _BEST_FIRST, "standing"))
+    heads = materialize(shelves.where(F.col("depth") <= k))
+    ranking = broadcast_if_small(numbered_overall(heads, _BEST_FIRST, "standing"), heads)
     known_genres = known.groupBy("user_id").count()
-    reach = F.least((or_zero("count") + 1) * k, ranking.agg(F.count("*")).scalar())
+    reach = F.least((or_zero("count") + 1) * k, heads.agg(F.count("*")).scalar())
     wanted = users.join(known_genres, "user_id", "left").select("user_id", reach.alias("standing"))
     return (
         repeat_rows(wanted, "standing")
-        .join(broadcast_if_small(ranking), "standing")
+        .join(ranking, "standing")
         .join(known, ["user_id", "shelf"], "left_anti")
         .select("user_id", "series_id", (-F.col("shortfall")).alias("appeal"))
     )

@@ -43,6 +43,6 @@ def mean_rating() -> Column:
 
 
 def rounded_mean_rating() -> Column:
-    """The mean of ``rating_totals`` to two places. Decimals make an exact half round upwards."""
+    """The mean of ``rating_totals`` to two places. In decimals, an exact half always goes up."""
     exact = F.try_divide(F.col("tenths").cast("decimal(19,0)"), F.col("rating_count") * 10)
     return F.round(exact, 2).cast("decimal(3,2)")

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Capturing a Python stack trace for every column expression slows down building a plan.

@@ -65,8 +65,7 @@ class StoredTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._versions = Folder(spark, f"{self.path}/versions")
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        self._known = self._load(published[-1]) if published else None
+        self._known = self._find_latest()
 
     @classmethod
     def create(
@@ -76,17 +75,21 @@ class StoredTable:
         schema: StructType,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        deferred: bool = False,
     ) -> StoredTable:
         """Create an empty table, or open the one that an earlier run left at ``path``.
 
-        A table with a ``key`` is changed by ``upsert``, and one without by ``append``.
+        A table with a ``key`` is changed by ``upsert``, and one without by ``append``. A
+        ``deferred`` table does not exist for anyone else until its first write is complete.
         """
         table = cls(spark, path)
-        if table._known is None:
-            columns = schema.jsonValue()
-            table._publish(_Version(0, columns, columns, list(key), list(partition_by), [], {}))
-        else:
+        if table._known is not None:
             table._require_columns(table.schema, schema)
+            return table
+        columns = schema.jsonValue()
+        table._known = _Version(0, columns, columns, list(key), list(partition_by), [], {})
+        if not deferred:
+            table._publish(table._known)
         return table
 
     @property
@@ -224,12 +227,17 @@ class StoredTable:
             raise SchemaMismatch(f"{self.path} needs the columns {', '.join(lacking)}")
 
     def _current(self) -> _Version:
+        self._known = self._known or self._find_latest()
         if self._known is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         while self._versions.contains(newer := _file_name(self._known.number + 1)):
             self._known = self._load(newer)
         return self._known
 
+    def _find_latest(self) -> _Version | None:
+        published = [name for name in self._versions.names() if name.endswith(".json")]
+        return self._load(published[-1]) if published else None
+
     def _load(self, name: str) -> _Version:
         return _Version(**json.loads(self._versions.read_text(name)))
 
@@ -260,6 +268,6 @@ def _file_name(number: int) -> str:
 
 def store(rows: DataFrame, path: str, batch: Batch | None = None) -> DataFrame:
     """Make ``rows`` the next state of the table at ``path``, and read that state back."""
-    table = StoredTable.create(rows.sparkSession, path, rows.schema)
+    table = StoredTable.create(rows.sparkSession, path, rows.schema, deferred=True)
     table.replace(rows, batch)
     return table.read()

@@ -64,7 +64,7 @@ def signup_guard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Load sign-ups into the user table as they come, diverting minors."""
-    path = f"{output_folder(spark, output_dir)}/users"
+    path = f"{output_folder(spark, output_dir)}/admitted_users"
     return social.signup_guard(stream_table(spark, data_dir, "accounts"), path).run(interval)
 
 

@@ -33,7 +33,8 @@ def test_a_resumed_run_keeps_its_finished_tables(spark, hostile_dir, tmp_path, c
     crash_before("patient_totals", 1)
     with pytest.raises(Crash):
         jobs.batch_run(spark, hostile_dir, tmp_path)
-    assert rows(StoredTable(spark, tmp_path / "patient_totals").read()) == []
+    with pytest.raises(FileNotFoundError):
+        StoredTable(spark, tmp_path / "patient_totals").read()
     before = set(tmp_path.rglob("*.parquet"))
     jobs.batch_run(spark, hostile_dir, tmp_path)
     added = set(tmp_path.rglob("*.parquet")) - before

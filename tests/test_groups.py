@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import groups
 from tallyhouse.operators.hierarchy import ancestry, with_ancestors
 from tallyhouse.operators.pivot import parent_bucket, pivot_sum
-from tests.support import bag, frame, physical_plan, rows
+from tests.support import bag, frame, physical_plan, rows, settings
 
 READINGS = "key string, time int, value int"
 
@@ -37,11 +37,11 @@ def test_rows_that_ask_for_no_copies_disappear(spark):
     assert bag(groups.repeat_rows(wishes, "n")) == bag([("a", 1), ("a", 2)])
 
 
-def test_all_rows_can_be_numbered_without_a_single_partition(spark, as_if_huge):
-    countdown = spark.range(200).select((199 - F.col("id")).alias("value"))
-    places = groups.numbered(countdown, [], ["value"], "place")
+def test_all_rows_can_be_numbered_without_a_single_partition(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        places = groups.numbered_overall(spark.range(200), [F.desc("id")], "place")
     assert "SinglePartition" not in physical_plan(places)
-    assert bag(places) == bag([(value, value + 1) for value in range(200)])
+    assert bag(places) == bag([(value, 200 - value) for value in range(200)])
 
 
 def test_top_k_is_trimmed_before_the_shuffle(spark):

@@ -1,25 +1,44 @@
 """Every job returns what the SQL beside it says, and does so with a plan that can scale."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import all_jobs, equivalent_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, settings
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_realistic_data(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_sql(result, equivalent_sql(JOBS[name]), sample_dir)
+def compare(job, spark, data_dir):
+    result = job(spark, data_dir)
+    assert_matches_sql(result, equivalent_sql(job), data_dir)
     plan = physical_plan(result)
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, hostile_dir):
+    """Starts the selected comparisons side by side, as one small job leaves most cores idle."""
+    splitting = spark.newSession()
+    setups = {"realistic": (spark, sample_dir), "hostile_and_split": (splitting, hostile_dir)}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.function is test_job_agrees_with_its_sql
+    ]
+    with settings(splitting, AS_IF_HUGE), ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, data): pool.submit(compare, JOBS[name], *setups[data]) for name, data in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["realistic", "hostile_and_split"])
 @pytest.mark.parametrize("name", JOBS)
-def test_hostile_data_with_every_hot_key_split(spark, hostile_dir, as_if_huge, name):
-    assert_matches_sql(JOBS[name](spark, hostile_dir), equivalent_sql(JOBS[name]), hostile_dir)
+def test_job_agrees_with_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 def test_only_models_estimates_and_imports_go_without_sql():

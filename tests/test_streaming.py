@@ -27,7 +27,7 @@ def event(event_id, kind, user_id, moment, **target):
         (jobs.current_examiner, ["claim_log"], "current_examiners"),
         (jobs.first_last_publish, ["reserving_tool"], "first_last_publish"),
         (jobs.series_ratings, ["activity"], "series_ratings"),
-        (jobs.signup_guard, ["accounts"], "users"),
+        (jobs.signup_guard, ["accounts"], "admitted_users"),
         (jobs.follower_counts, ["activity"], "pairs"),
         (jobs.photo_likes, ["activity", "photos"], "photos"),
         (jobs.weekly_hashtags, ["photos"], "weekly_top_5_hashtags"),
