@@ -22,7 +22,7 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import materialize
 
 _RIDGE = 0.001
-_TYPE_RATE = Effect(["claimant_type_id"], shrinkage=10)
+_TYPE_RATE = Effect(["claimant_type_id"], shrinkage=10, few_groups=True)
 _RATE_MARGIN = 0.001
 
 

@@ -56,7 +56,9 @@ def load_ledger(
             F.coalesce(*problems).alias("reason"),
         )
     )
-    ledger.append(checked, batch, reject_when=F.col("reason").isNotNull())
+    # Rebalancing gathers each month into few files, and still splits a month that is very large.
+    by_month = checked.hint("rebalance", "entry_month")
+    ledger.append(by_month, batch, reject_when=F.col("reason").isNotNull())
 
 
 def ledger_control_totals(ledger: StoredTable) -> DataFrame:

@@ -65,11 +65,14 @@ def claim_escalation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assignments_of_stored_examiners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A join on two keys and a constant: the log entries that name a claim's stored examiner."""
-    logged = assignments(read_table(spark, data_dir, "claim_log"))
-    claim = read_table(spark, data_dir, "claim").withColumnRenamed("examiner_code", "examiner")
-    matched = skew_join(logged, claim, ["claim_id", "examiner"], spread_by=["assigned_date"])
-    return matched.select("claim_id", "claim_number", "examiner", "assigned_date")
+    """A join on two keys and a constant: how often the log names a claim's stored examiner."""
+    logged = (
+        assignments(read_table(spark, data_dir, "claim_log"))
+        .groupBy("claim_id", F.col("examiner").alias("examiner_code"))
+        .agg(F.count("*").alias("entries"), F.max("assigned_date").alias("last_assigned"))
+    )
+    matched = read_table(spark, data_dir, "claim").join(logged, ["claim_id", "examiner_code"])
+    return matched.select("claim_id", "claim_number", "examiner_code", "entries", "last_assigned")
 
 
 def published_claims(spark: SparkSession, data_dir: str) -> DataFrame:

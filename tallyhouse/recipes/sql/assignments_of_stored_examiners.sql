@@ -1,4 +1,5 @@
-SELECT claim_id, claim_number, new_value AS examiner, entry_date AS assigned_date
+SELECT claim_id, claim_number, examiner_code, count(*) AS entries, max(entry_date) AS last_assigned
 FROM claim
 JOIN claim_log ON pk = claim_id AND new_value = examiner_code
     AND lower(rtrim(field_name, ' ')) = 'examinercode' AND entry_date IS NOT NULL
+GROUP BY ALL

@@ -206,9 +206,6 @@ class StoredTable:
         self._require_columns(rows.schema, StructType.fromJson(version.schema))
         folder = f"_version={version.number + 1}/_attempt={uuid4().hex}"
         target = f"{self.path}/data/{folder}"
-        if version.partition_by:
-            # Gathers each partition into few files, and still splits one that is very large.
-            rows = rows.hint("rebalance", *version.partition_by)
         if reject_when is None:
             rows.write.parquet(f"{target}/_side=kept", partitionBy=version.partition_by or None)
         else:

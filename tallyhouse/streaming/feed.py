@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.checkpoints import Scratch
@@ -63,6 +64,22 @@ class Feed:
             self.apply(scratch.save(rows), batch)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, for a ``Feed``, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges
+    them before the shuffle. It remembers in which batches a row came by their timestamps, which
+    Spark logs and reuses when it repeats a batch.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a query copies them."""

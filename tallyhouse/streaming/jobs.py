@@ -57,7 +57,8 @@ def series_ratings(
     path = f"{output_folder(spark, output_dir)}/series_ratings"
     activity = stream_table(spark, data_dir, "activity")
     series = read_table(spark, data_dir, "series")
-    return ratings.series_ratings(activity, series, path).run(interval)
+    statistics = ratings.series_ratings(activity, series, path).run(interval)
+    return statistics.select("series_id", "title", "review_count", "avg_rating")
 
 
 def signup_guard(

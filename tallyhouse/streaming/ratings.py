@@ -5,29 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ratings.terms import mean_rating, rating_totals, review_rows
+from tallyhouse.ratings.terms import mean_rating, merged_totals, rating_totals, review_rows
 from tallyhouse.sources.schemas import COUNT, DOUBLE, ID, TEXT, declare
 from tallyhouse.sources.stored import Batch, StoredTable
-from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.feed import Feed, first_deliveries
 
-SERIES_RATINGS = declare(series_id=ID, title=TEXT, review_count=COUNT, avg_rating=DOUBLE)
+# The last two columns are what the mean is carried forward with.
+SERIES_RATINGS = declare(
+    series_id=ID,
+    title=TEXT,
+    review_count=COUNT,
+    avg_rating=DOUBLE,
+    rating_count=COUNT,
+    tenths=COUNT,
+)
 
 
 def series_ratings(activity: DataFrame, series: DataFrame, path: str) -> Feed:
     """Each series' reviews and mean rating. A review counts once, however late its copy comes."""
     table = StoredTable.create(activity.sparkSession, path, SERIES_RATINGS, key=["series_id"])
     titles = series.select(F.col("id").alias("series_id"), "title")
-    totals = (
-        review_rows(activity)
-        .where(F.col("series_id").isNotNull())
-        .select("event_id", "series_id", "rating")
-        .dropDuplicates(["event_id"])
-        .groupBy("series_id")
-        .agg(*rating_totals())
-    )
-
-    def apply(changed: DataFrame, batch: Batch) -> None:
-        rows = changed.join(titles, "series_id").withColumn("avg_rating", mean_rating())
-        table.upsert(rows.select(*SERIES_RATINGS.names), batch)
-
-    return Feed(totals, table, apply)
+
+    def apply(reviews: DataFrame, batch: Batch) -> None:
+        added = reviews.groupBy("series_id").agg(*rating_totals())
+        totals = (
+            table.read(matching=added.select("series_id"))
+            .select(*added.columns)
+            .union(added)
+            .groupBy("series_id")
+            .agg(*merged_totals())
+            .join(titles, "series_id")
+        )
+        table.upsert(totals.withColumn("avg_rating", mean_rating()), batch)
+
+    delivered = review_rows(activity).where(F.col("series_id").isNotNull())
+    return Feed(first_deliveries(delivered.select("event_id", "series_id", "rating")), table, apply)
