@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from tallyhouse.catalog import Job, all_jobs
 from tallyhouse.session import build_session
+from tallyhouse.views import run_sql
 
 _OPTION_TYPES = {"int": int, "float": float}
 
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=main.__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in {**all_jobs(), "sql": run_sql}.items():
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
@@ -41,6 +42,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+            continue
         if parameter.annotation == "bool":
             parsing = {"action": argparse.BooleanOptionalAction}
         else:

@@ -135,22 +135,16 @@ def _with_hub_paths(paths: DataFrame, to_hubs: DataFrame, edges: DataFrame, k: i
     source reaches only through hubs can win only from the head of that ranking: ``k`` places, plus
     one for each vertex that is not new to the source.
     """
-    hub_set = F.sha2(F.to_json(F.sort_array(F.collect_list("via"))), 256).alias("hub_set")
-    sources = materialize(to_hubs.groupBy("src").agg(hub_set))
-    examples = sources.groupBy("hub_set").agg(F.min("src").alias("src"))
-    hubs_of_set = to_hubs.join(examples, "src").select("hub_set", "via")
+    sources = _hub_sets(to_hubs)
+    leaders = sources.where(F.col("src") == F.col("hub_set"))
+    hubs_of_set = to_hubs.join(leaders, "src").select("hub_set", "via")
     reach = materialize(
         skew_join(edges.toDF("via", "dst"), hubs_of_set, ["via"], spread_by=["dst"])
         .groupBy("hub_set", "dst")
         .agg(F.count("*").alias("hub_paths"))
     )
-    by_merit = reach.select("hub_set", (-F.col("hub_paths")).alias("deficit"), "dst")
-    ranking = numbered(by_merit, ["hub_set"], ["deficit", "dst"], "rank")
-    depths = edges.groupBy("src").agg((F.count("*") + 1 + k).alias("rank"))
-    wanted = materialize(repeat_rows(sources.join(depths, "src"), "rank"))
-    heads = skew_join(wanted, ranking, ["hub_set", "rank"], spread_by=["src"])
     candidates = (
-        paths.unionByName(heads.select("src", "dst", F.lit(0).alias("paths")))
+        paths.unionByName(_ranking_heads(sources, reach, edges, k).withColumn("paths", F.lit(0)))
         .groupBy("src", "dst")
         .agg(F.sum("paths").alias("paths"))
     )
@@ -159,3 +153,20 @@ def _with_hub_paths(paths: DataFrame, to_hubs: DataFrame, edges: DataFrame, k: i
     )
     complete = skew_join(placed, reach, ["hub_set", "dst"], "left", spread_by=["src"])
     return complete.select("src", "dst", (F.col("paths") + or_zero("hub_paths")).alias("paths"))
+
+
+def _hub_sets(to_hubs: DataFrame) -> DataFrame:
+    """Each source's ``hub_set``, named for the lowest source with edges to just the same hubs."""
+    digest = F.sha2(F.to_json(F.sort_array(F.collect_list("via"))), 256).alias("digest")
+    digests = to_hubs.groupBy("src").agg(digest)
+    named = with_group_values(digests, ["digest"], ["src"], hub_set=F.min("src"))
+    return materialize(named.drop("digest"))
+
+
+def _ranking_heads(sources: DataFrame, reach: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    """For each ``src``, enough of the best ``dst`` of its hub set to hold ``k`` new ones."""
+    by_merit = reach.select("hub_set", (-F.col("hub_paths")).alias("deficit"), "dst")
+    ranking = numbered(by_merit, ["hub_set"], ["deficit", "dst"], "rank")
+    depths = edges.groupBy("src").agg((F.count("*") + 1 + k).alias("rank"))
+    wanted = materialize(repeat_rows(sources.join(depths, "src"), "rank"))
+    return skew_join(wanted, ranking, ["hub_set", "rank"], spread_by=["src"]).select("src", "dst")

@@ -40,7 +40,8 @@ def insert(
 ) -> None:
     """Append rows by column position, under ``rules`` and the table's declared text lengths.
 
-    Rows that break a rule go to ``table.read_rejected()`` with its ``sql_state`` and ``message``.
+    Rows that break a rule go to ``table.read_rejected()`` with its ``sql_state`` and ``message``,
+    and no row becomes part of the table until the whole batch has been judged.
     With ``strict``, one such row raises ``IntegrityError`` instead, before anything is written.
     With ``overwrite``, the rows take the place of those that the table has.
     """
@@ -106,12 +107,13 @@ class SessionTable:
         path: str | None = None,
     ) -> None:
         self.name = name
+        self._quoted_name = "`" + name.replace("`", "``") + "`"
         self._spark = spark
         self._primary_key = primary_key
         self._table = StoredTable.create(spark, output_folder(spark, path), schema)
 
     def __enter__(self) -> SessionTable:
-        self._table.read().createTempView(self.name)
+        self._table.read().createTempView(self._quoted_name)
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -124,11 +126,11 @@ class SessionTable:
                 rows = scratch.save(by_position(rows, self._table.schema))
                 require_primary_key(self._table.read().unionByName(rows), self._primary_key)
             insert(self._table, rows)
-        self._table.read().createOrReplaceTempView(self.name)
+        self._table.read().createOrReplaceTempView(self._quoted_name)
 
     def read(self) -> DataFrame:
         """The rows as of now."""
-        return self._spark.table(self.name)
+        return self._spark.table(self._quoted_name)
 
     def read_rejected(self) -> DataFrame:
         """The rows whose text was longer than declared."""

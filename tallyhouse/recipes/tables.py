@@ -11,7 +11,7 @@ from tallyhouse.claims.derived import CLAIM_NUMBER
 from tallyhouse.claims.terms import publishes
 from tallyhouse.operators.inserts import SessionTable, insert, insert_values, stage
 from tallyhouse.plans.checkpoints import output_folder
-from tallyhouse.sources.schemas import COUNT, DATE, ID, MOMENT, SCHEMAS, TEXT, declare
+from tallyhouse.sources.schemas import COUNT, DATE, ID, INTEGER, MOMENT, TEXT, declare
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
 
@@ -41,12 +41,14 @@ def claim_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def catalogue_with_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``INSERT ... VALUES``: the series, plus the two rows that stand in for a missing one."""
-    table = stage(read_table(spark, data_dir, "series"), SCHEMAS["series"])
-    insert_values(table, [(-1, "Unknown series", "Unknown")])
-    insert_values(table, [("No series given", -2)], columns=["title", "id"])
-    return table.read()
+def applicants_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``INSERT ... VALUES``: a lookup of grade names is typed in, and applicants counted by it."""
+    grades = StoredTable.create(spark, output_folder(spark), declare(grade=INTEGER, name=TEXT))
+    insert_values(grades, [(0, "Kindergarten"), (1, "First"), (2, "Second"), (3, "Third")])
+    insert_values(grades, [("Not given",)], columns=["name"])
+    counts = read_table(spark, data_dir, "school_results").groupBy("entering_grade_level").count()
+    named = counts.join(grades.read(), F.col("entering_grade_level").eqNullSafe(F.col("grade")))
+    return named.select("name", "count").toDF("grade_name", "applicants")
 
 
 def often_republished(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tallyhouse.sources.tables import SchemaMismatch
 
 _BOOKKEEPING = declare(_deleted=FLAG, _version=COUNT, _attempt=TEXT, _side=TEXT)
 
-# A keyed table is rewritten as one folder once reading it means reconciling this many.
+# Once a keyed table has this many folders, the later ones are folded into one.
 MAX_UPSERT_FOLDERS = 16
 
 
@@ -57,6 +57,10 @@ class _Version:
     folders: list[str]
     batches: dict[str, int]
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class StoredTable:
     """A lasting, typed table with all-or-nothing, exactly-once writes."""
@@ -85,6 +89,8 @@ class StoredTable:
         table = cls(spark, path)
         if table._known is not None:
             table._require_columns(table.schema, schema)
+            if table._known.key != list(key):
+                raise SchemaMismatch(f"{path} already has the key {table._known.key}")
             return table
         columns = schema.jsonValue()
         table._known = _Version(0, columns, columns, list(key), list(partition_by), [], {})
@@ -100,7 +106,7 @@ class StoredTable:
     @property
     def schema(self) -> StructType:
         """The declared columns, with their text lengths."""
-        return StructType.fromJson(self._current().schema)
+        return self._current().columns
 
     def has_batch(self, batch: Batch | None) -> bool:
         """Whether the table already holds this batch."""
@@ -113,7 +119,7 @@ class StoredTable:
         small, the other rows are dropped at the scan, so a merge shuffles just what it changes.
         """
         version = self._current()
-        rows = self._scan(version, StructType.fromJson(version.schema), "kept")
+        rows = self._scan(version, version.columns, "kept")
         if matching is None:
             return _reconciled(rows, version)
         if will_broadcast(matching):
@@ -148,19 +154,21 @@ class StoredTable:
         self, rows: DataFrame, batch: Batch | None = None, delete_when: Column | None = None
     ) -> None:
         """Insert, overwrite or delete by key, writing only the given rows: one for each key."""
-        if not self._current().key:
+        version = self._current()
+        if not version.key:
             raise ValueError(f"{self.path} has no key; use append")
-        if len(self._current().folders) >= MAX_UPSERT_FOLDERS:
-            self.compact()
+        if len(version.folders) >= MAX_UPSERT_FOLDERS:
+            self._fold_upserts(version)
         if delete_when is not None:
-            rows = rows.select(*self.schema.names, delete_when.alias("_deleted"))
+            rows = rows.select(*version.columns.names, delete_when.alias("_deleted"))
         self._commit(rows, batch, None, keep_folders=True)
 
     def compact(self) -> None:
-        """Rewrite a keyed table as one folder, so that reading it needs no shuffle."""
+        """Rewrite the whole table as one folder, which can be read without a shuffle."""
         version = self._current()
-        if version.key and len(version.folders) > 1:
-            self.replace(self.read())
+        rejected = self.read_rejected().withColumn("_side", F.lit("rejected"))
+        rows = self.read().unionByName(rejected, allowMissingColumns=True)
+        self._advance(version, folders=[self._write(version, rows, F.col("_side").isNotNull())])
 
     def add_column(self, name: str, kind: DataType) -> None:
         """Add a column unless it is there. Stored rows read it as null and are not rewritten."""
@@ -188,6 +196,13 @@ class StoredTable:
             .where(F.col("_side") == side)
         )
 
+    def _fold_upserts(self, version: _Version) -> None:
+        """Merge all folders but the first, so that the bulk of the table is not rewritten."""
+        first, *later = version.folders
+        upserts = self._scan(dataclasses.replace(version, folders=later), version.columns, "kept")
+        folded = self._write(version, _newest(upserts, version), None)
+        self._advance(version, folders=[first, folded])
+
     def _commit(
         self, rows: DataFrame, batch: Batch | None, reject_when: Column | None, keep_folders: bool
     ) -> None:
@@ -203,7 +218,7 @@ class StoredTable:
         self._advance(version, **changes)
 
     def _write(self, version: _Version, rows: DataFrame, reject_when: Column | None) -> str:
-        self._require_columns(rows.schema, StructType.fromJson(version.schema))
+        self._require_columns(rows.schema, version.columns)
         folder = f"_version={version.number + 1}/_attempt={uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         if reject_when is None:
@@ -247,16 +262,19 @@ class StoredTable:
         self._known = version
 
 
+def _newest(rows: DataFrame, version: _Version) -> DataFrame:
+    """The row last written for each key, which may be its deletion."""
+    values = [name for name in [*version.columns.names, "_deleted"] if name not in version.key]
+    newest = (F.max_by(name, "_version").alias(name) for name in values)
+    return rows.groupBy(*version.key).agg(*newest)
+
+
 def _reconciled(rows: DataFrame, version: _Version) -> DataFrame:
-    """The declared columns of the written rows; of each key's newest, unless that deletes it."""
-    names = StructType.fromJson(version.schema).names
-    if version.key and len(version.folders) > 1:
-        values = [name for name in [*names, "_deleted"] if name not in version.key]
-        newest = (F.max_by(name, "_version").alias(name) for name in values)
-        rows = rows.groupBy(*version.key).agg(*newest)
+    """The written rows that still stand, with their declared columns."""
     if version.key:
+        rows = _newest(rows, version) if len(version.folders) > 1 else rows
         rows = rows.where(~F.col("_deleted").eqNullSafe(True))
-    return rows.select(*names)
+    return rows.select(*version.columns.names)
 
 
 def _file_name(number: int) -> str:

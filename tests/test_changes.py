@@ -104,16 +104,16 @@ def test_staging_again_replaces_the_rows(pairs, tmp_path):
 
 
 def test_a_session_table_enforces_its_key_and_its_rows_outlive_it(spark, pairs):
-    with inserts.SessionTable(spark, "pairs", pairs.schema, primary_key=["a"]) as table:
+    with inserts.SessionTable(spark, "A&B 1-2", pairs.schema, primary_key=["a"]) as table:
         assert rows(table.read()) == []
         table.insert(pairs.where("a = 1"))
         for clashing in (pairs.where("a is not null"), pairs.where("a is null")):
             with pytest.raises(IntegrityError, match="primary key"):
                 table.insert(clashing)
-        queried = spark.sql("SELECT * FROM pairs")
+        queried = spark.sql("SELECT * FROM `A&B 1-2`")
     assert rows(queried) == [(1, 10)]
     with pytest.raises(AnalysisException):
-        spark.table("pairs")
+        spark.table("`A&B 1-2`")
 
 
 def test_keys_with_any_null_part_are_reported_together(spark):

@@ -5,6 +5,8 @@ import pytest
 from tallyhouse.catalog import all_jobs
 from tallyhouse.cli import main
 from tallyhouse.operators.integrity import IntegrityError
+from tallyhouse.views import register_views
+from tests.support import rows, table
 
 
 def test_help_lists_every_job(capsys):
@@ -29,3 +31,15 @@ def test_a_result_is_shown_or_explained(spark, hostile_dir, capsys):
     assert "tag_name" in capsys.readouterr().out
     main(["social.top_hashtags", hostile_dir, "--explain"])
     assert "TakeOrderedAndProject" in capsys.readouterr().out
+
+
+def test_own_sql_sees_the_derived_views(spark, hostile_dir, capsys):
+    main(["sql", hostile_dir, "SELECT count(*) AS offices FROM office"])
+    assert "|      6|" in capsys.readouterr().out
+
+
+def test_views_cover_just_the_tables_that_a_folder_has(spark, tmp_path):
+    tagged = table(spark, "photos", {"id": 1, "tags": ["sun", "sun", None]})
+    tagged.write.parquet(str(tmp_path / "photos.parquet"))
+    assert register_views(spark, str(tmp_path)) == ["photos", "photo_tags"]
+    assert rows(spark.table("photo_tags")) == [(1, "sun")]

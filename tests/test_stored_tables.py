@@ -97,17 +97,31 @@ def test_a_few_matching_keys_are_picked_before_the_shuffle(keyed, notes):
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
-def test_many_upserts_are_compacted_without_changing_the_rows(keyed, notes, monkeypatch):
+def test_many_upserts_are_folded_without_rewriting_the_first_load(keyed, notes, monkeypatch):
     monkeypatch.setattr(stored, "MAX_UPSERT_FOLDERS", 3)
+    keyed.upsert(notes((8, "stays"), (9, "goes")))
+    (first_load,) = keyed.live_folders()
+    keyed.upsert(notes((9, None)), delete_when=F.lit(True))
     for number in range(5):
         keyed.upsert(notes((number % 2, str(number))), Batch("stream", number))
-    assert len(keyed.live_folders()) <= 3
+    expected = bag([(0, "4"), (1, "3"), (8, "stays")])
+    assert len(keyed.live_folders()) <= 3 and first_load in keyed.live_folders()
+    assert bag(keyed.read()) == expected
+
     keyed.compact()
     keyed.upsert(notes((0, "replayed")), Batch("stream", 2))
-    assert bag(keyed.read()) == bag([(0, "4"), (1, "3")])
+    assert bag(keyed.read()) == expected
     assert "Exchange" not in physical_plan(keyed.read())
 
 
+def test_compaction_keeps_rejected_rows_apart(plain, notes):
+    for note in (None, "a"):
+        plain.append(notes((1, note)), reject_when=F.col("note").isNull())
+    plain.compact()
+    assert len(plain.live_folders()) == 1
+    assert (rows(plain.read()), rows(plain.read_rejected())) == ([(1, "a")], [(1, None)])
+
+
 def test_adding_a_column_rewrites_nothing(plain, notes):
     plain.append(notes((1, "a")))
     folders = plain.live_folders()
