@@ -31,17 +31,20 @@ def import_sheets(
     """Replace the table at ``path`` with the sheets in ``sheets_dir``, partitioned by school year.
 
     Unreadable rows go to ``read_rejected()`` with their ``problem`` and ``raw_cells``. Wrong
-    headers fail the import, and neither they nor a folder without sheets change the table.
+    headers, or a folder without sheets, fail the import and leave the table as it was.
     """
+    names = [name for name in Folder(spark, sheets_dir).names() if name.startswith(prefix)]
+    if not names:
+        raise FileNotFoundError(f"{sheets_dir} has no folder whose name starts with {prefix!r}")
     schema = SCHEMAS["school_results"]
-    cells = StructType([schema[name] for name in SHEET_HEADERS.values()])
-    sheets = [
-        read_sheet(spark, without_wildcards(f"{sheets_dir}/{name}"), list(SHEET_HEADERS), cells)
-        .withColumn("school_year", F.lit(name.removeprefix(prefix)))
-        for name in Folder(spark, sheets_dir).names()
-        if name.startswith(prefix)
-    ]
-    table = StoredTable.create(spark, path, schema, partition_by=["school_year"])
-    if sheets:
-        table.replace(reduce(DataFrame.union, sheets), reject_when=F.col("problem").isNotNull())
+    cells = StructType([schema[column] for column in SHEET_HEADERS.values()])
+
+    def sheet(name: str) -> DataFrame:
+        folder = without_wildcards(f"{sheets_dir}/{name}")
+        rows = read_sheet(spark, folder, list(SHEET_HEADERS), cells)
+        return rows.withColumn("school_year", F.lit(name.removeprefix(prefix)))
+
+    table = StoredTable.create(spark, path, schema, partition_by=["school_year"], deferred=True)
+    results = reduce(DataFrame.union, map(sheet, names))
+    table.replace(results, reject_when=F.col("problem").isNotNull())
     return table

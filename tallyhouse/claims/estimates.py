@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.claims.terms import bucketed
+from tallyhouse.plans.checkpoints import materialize
+from tallyhouse.plans.sizing import broadcast_if_small
+from tallyhouse.sources.schemas import MONEY
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The sketch holds doubles. An estimate this large has lost digits and must be looked up again.
+_EXACT_AS_DOUBLE = 1e11
+
 
 def amount_quantiles(
     reserve: DataFrame, claim_codes: DataFrame, accuracy: int = 4_000
@@ -16,16 +22,23 @@ def amount_quantiles(
     """The median, 90th and 99th percentile of the changes in each bucket.
 
     Each is an amount that occurs, at a rank within ``1 / accuracy`` of the rows from the true one.
-    The sketch holds 15 significant digits, which is every digit of an amount below 100 billion.
     """
-    estimates = F.percentile_approx("reserve_amount", list(_QUANTILES.values()), accuracy)
-    columns = (F.col("estimates")[index].alias(name) for index, name in enumerate(_QUANTILES))
-    return (
-        bucketed(reserve.where(F.col("reserve_amount").isNotNull()), claim_codes)
-        .groupBy("bucket")
-        .agg(F.count("*").alias("change_count"), estimates.alias("estimates"))
-        .select("bucket", "change_count", *columns)
+    changes = bucketed(reserve.where(F.col("reserve_amount").isNotNull()), claim_codes)
+    as_double = F.col("reserve_amount").cast("double")
+    sketch = F.percentile_approx(as_double, list(_QUANTILES.values()), accuracy).alias("estimates")
+    count = F.count("*").alias("change_count")
+    sketched = materialize(changes.groupBy("bucket").agg(count, sketch))
+    estimates = {name: F.col("estimates")[index] for index, name in enumerate(_QUANTILES)}
+
+    if sketched.where(F.exists("estimates", lambda e: F.abs(e) >= _EXACT_AS_DOUBLE)).isEmpty():
+        amounts = (estimate.cast(MONEY).alias(name) for name, estimate in estimates.items())
+        return sketched.select("bucket", "change_count", *amounts)
+    originals = (
+        F.min(F.when(as_double == estimate, F.col("reserve_amount"))).alias(name)
+        for name, estimate in estimates.items()
     )
+    beside_estimates = changes.join(broadcast_if_small(sketched), "bucket")
+    return beside_estimates.groupBy("bucket", "change_count").agg(*originals)
 
 
 def distinct_claimants(reserve: DataFrame, precision: int = 14) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.claims.terms import descriptions, money_sum
 from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.integrity import orphans
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.plans.sizing import broadcast_if_small
 from tallyhouse.sources.schemas import COUNT, DATE, ID, MOMENT, MONEY_TOTAL, SCHEMAS, declare
 from tallyhouse.sources.stored import Batch, StoredTable
@@ -34,27 +36,26 @@ def load_ledger(
 ) -> None:
     """Append a delivery, setting aside each change with the first foreign key that it breaks.
 
-    Null keys pass. Loaded and rejected rows are written in one pass and appear together.
+    Null keys pass. Loaded and rejected rows are written in one pass and appear together. The wide
+    rows are joined not with all claimants but with the unknown ids, which are usually few.
     """
     if ledger.has_batch(batch):
         return
-    claimants = claimant.select("claimant_id", F.lit(True).alias("has_claimant"))
+    key = ["claimant_id"]
+    strays = materialize(orphans(reserve, key, claimant, key))
     types = descriptions(claim_codes, "reserve_type").withColumn("has_type", F.lit(True))
     users = staff.select(F.col("user_name").alias("entered_by"), F.lit(True).alias("has_user"))
-    parents = {"claimant_id": "claimant", "reserve_type_id": "type", "entered_by": "user"}
-    problems = (
-        F.when(F.col(key).isNotNull() & F.col(f"has_{parent}").isNull(), f"unknown_{parent}")
-        for key, parent in parents.items()
+    reason = (
+        F.when(F.col("row_count").isNotNull(), "unknown_claimant")
+        .when(F.col("reserve_type_id").isNotNull() & F.col("has_type").isNull(), "unknown_type")
+        .when(F.col("entered_by").isNotNull() & F.col("has_user").isNull(), "unknown_user")
     )
     checked = (
-        skew_join(reserve, claimants, ["claimant_id"], "left", spread_by=["reserve_id"])
+        skew_join(reserve, strays, key, "left", spread_by=["reserve_id"])
         .join(types, "reserve_type_id", "left")
         .join(broadcast_if_small(users), "entered_by", "left")
-        .select(
-            *reserve.columns,
-            month_start("entered_on").alias("entry_month"),
-            F.coalesce(*problems).alias("reason"),
-        )
+        .withColumn("entry_month", month_start("entered_on"))
+        .select(*LEDGER.names, reason.alias("reason"))
     )
     # Rebalancing gathers each month into few files, and still splits a month that is very large.
     by_month = checked.hint("rebalance", "entry_month")

@@ -35,7 +35,12 @@ def first_last_medical(reserving_tool: DataFrame, use_windows: bool = False) ->
     another way to the same rows; see ``first_last_per_key``.
     """
     ends = first_last_per_key(
-        publishes(reserving_tool), ["claim_number"], "entered_on", ["medical_amount"], use_windows
+        publishes(reserving_tool),
+        keys=["claim_number"],
+        time="entered_on",
+        values=["medical_amount"],
+        row_id="reserving_tool_id",
+        use_windows=use_windows,
     )
     return (
         repeat_rows(ends, "copies")

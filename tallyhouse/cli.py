@@ -7,7 +7,9 @@ import inspect
 from collections.abc import Sequence
 
 from tallyhouse.catalog import Job, all_jobs
+from tallyhouse.operators.integrity import IntegrityError
 from tallyhouse.session import build_session
+from tallyhouse.sources.tables import SchemaMismatch
 from tallyhouse.views import run_sql
 
 _OPTION_TYPES = {"int": int, "float": float}
@@ -17,7 +19,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save, explain or show its result."""
     options = vars(_parser().parse_args(arguments))
     job, save_to, explain = (options.pop(name) for name in ("job", "save_to", "explain"))
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (FileNotFoundError, IntegrityError, SchemaMismatch) as refusal:
+        raise SystemExit(f"tallyhouse: {refusal}") from refusal
     if explain:
         result.explain("formatted")
     elif save_to:

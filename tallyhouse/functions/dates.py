@@ -7,6 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 
 def as_date(value: date | str) -> date:
     """A date parameter, given as a date or as month/day/year text."""
@@ -32,7 +34,7 @@ def months_apart(start: Column | str, end: Column | str) -> Column:
 
 def weekday_name(moment: Column | str) -> Column:
     """The full English name of the day, such as ``Monday``."""
-    return F.date_format(F.to_date(moment), "EEEE")
+    return F.get(F.lit(_WEEKDAYS), F.weekday(moment))
 
 
 def month_start(moment: Column | str) -> Column:

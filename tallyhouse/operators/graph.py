@@ -14,6 +14,8 @@ from tallyhouse.operators.joins import RepeatedJoin, skew_join
 from tallyhouse.plans.checkpoints import Scratch, materialize
 from tallyhouse.plans.hot_keys import PIECES, HotKeys, find_wide_groups
 
+# Most chains of pointers end within this many hops. The rest are merged in a later pass.
+_HOPS = 4
 # Serving a source from a hub's ranking costs about as much as listing this many paths a place.
 _HUB_COST_PER_PLACE = 8
 
@@ -21,24 +23,22 @@ _HUB_COST_PER_PLACE = 8
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each vertex with the lowest id in its ``component`` and its ``size``, ignoring direction.
 
-    Each pass merges every vertex into the neighbour with the lowest hash and keeps only the edges
-    between different merged vertices. That shrinks any graph by a constant factor, so even a long
-    path takes a logarithmic number of passes (Bögeholz et al., "In-database Connected Component
-    Analysis", 2020).
+    This is Borůvka's contraction with hashes for weights. Each pass merges every vertex with some
+    of its neighbours and keeps only the edges between different merged vertices. That shrinks any
+    graph by a constant factor, so even a long path takes a logarithmic number of passes.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges, merges = scratch.save(_undirected(edges)), []
         while not edges.isEmpty():
-            merges.append(scratch.save(_merge_targets(edges, seed=len(merges))))
+            pointers = scratch.save(_lowest_neighbours(edges, seed=len(merges)))
+            merges.append(scratch.save(_chain_ends(pointers)))
             edges = scratch.save(_undirected(_contracted(edges, merges[-1])))
 
-        # Composing from the last and smallest merge backwards reads each of them once.
-        steps = [vertices.select("id", F.col("id").alias("target")), *merges]
-        roots = steps.pop()
-        for step in reversed(steps):
-            onward = roots.toDF("target", "root")
-            resolved = skew_join(step, onward, ["target"], "left", spread_by=["id"])
-            roots = resolved.select("id", F.coalesce("root", "target").alias("target"))
+        # Going backwards from the last and smallest merge reads each of them once.
+        *earlier, roots = vertices.select("id", F.col("id").alias("target")), *merges
+        for merge in reversed(earlier):
+            onward = _with_next_target(merge, roots, probe=merge)
+            roots = onward.select("id", F.coalesce("next", "target").alias("target"))
         roots = materialize(roots)
     measures = {"component": F.min("id"), "size": F.count("*")}
     return with_group_values(roots, ["target"], ["id"], **measures).drop("target")
@@ -49,15 +49,26 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each vertex with an edge, the one with the lowest hash among it and its neighbours."""
-    src_wins = F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst")
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("id"),
-        F.when(src_wins, F.col("src")).otherwise(F.col("dst")).alias("target"),
-    )
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Point each ``id`` that has an edge at a ``target``: its neighbour with the lowest hash."""
+    both_ways = edges.toDF("id", "target").unionByName(edges.toDF("target", "id"))
     lowest = F.min_by("target", F.xxhash64(F.lit(seed), "target"))
-    return offers.groupBy("id").agg(lowest.alias("target"))
+    return both_ways.groupBy("id").agg(lowest.alias("target"))
+
+
+def _chain_ends(pointers: DataFrame) -> DataFrame:
+    """Follow the pointers. Chains soon end in two vertices that face each other; take the lower."""
+    moves = pointers
+    for hop in range(1, _HOPS + 1):
+        onward = _with_next_target(moves, pointers, probe=pointers)
+        target = F.col("next") if hop < _HOPS else F.least("next", "target")
+        moves = onward.select("id", target.alias("target"))
+    return moves
+
+
+def _with_next_target(moves: DataFrame, onward: DataFrame, probe: DataFrame) -> DataFrame:
+    following = onward.toDF("target", "next")
+    return skew_join(moves, following, ["target"], "left", spread_by=["id"], probe=probe)
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -59,6 +59,7 @@ def first_last_per_key(
     keys: Sequence[str],
     time: str,
     values: Sequence[str],
+    row_id: str,
     use_windows: bool = False,
 ) -> DataFrame:
     """Each key's earliest and latest rows side by side, as ``first_*`` and ``last_*`` columns.
@@ -69,15 +70,17 @@ def first_last_per_key(
     The two times are aggregated and joined back, which suits few keys with many rows. With
     ``use_windows`` the rows are sorted instead, which suits many keys with few rows.
     """
-    rows = rows.dropna(subset=[*keys, time]).select(*keys, time, *values)
-    counted = rows.groupBy(*rows.columns).count()
+    rows = rows.dropna(subset=[*keys, time]).select(*keys, time, *values, row_id)
     if use_windows:
-        ordered = OrderedGroups.of(counted, keys, [time, *values], probe=rows)
+        ordered = OrderedGroups.of(rows, keys, [row_id])
         ranged = ordered.with_range("_first", "_last", F.col(time)).to_frame()
     else:
-        ends = rows.groupBy(*keys).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-        ranged = skew_join(counted, ends, keys, spread_by=[time, *values], probe=rows)
-    at_ends = materialize(ranged.where(F.col(time).isin(F.col("_first"), F.col("_last"))))
+        ranged = with_group_values(rows, keys, [row_id], _first=F.min(time), _last=F.max(time))
+    at_ends = materialize(
+        ranged.where(F.col(time).isin(F.col("_first"), F.col("_last")))
+        .groupBy(*keys, time, *values, "_first", "_last")
+        .count()
+    )
 
     def side(end: str) -> DataFrame:
         columns = (F.col(name).alias(f"{end}_{name}") for name in [time, *values, "count"])

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import DisposableFolder, Folder
+from tallyhouse.sources.files import DisposableFolder, Folder, write_new
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +56,7 @@ class Scratch:
     def save_split(self, rows: DataFrame, column: str) -> dict[str, DataFrame]:
         """Compute rows once, and return those of each value of a whole-number ``column`` apart."""
         path, prefix = f"{self._folder.path}/{uuid4().hex}", f"{column}="
-        rows.write.parquet(path, partitionBy=column)
+        write_new(rows, path, [column])
         reader = self._spark.read.schema(rows.drop(column).schema)
         return {
             name.removeprefix(prefix): reader.parquet(f"{path}/{name}")
@@ -66,5 +66,5 @@ class Scratch:
 
 
 def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+    write_new(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -30,7 +30,7 @@ def latest_worksheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_and_last_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joining back on both ends: what each user's first and last review gave."""
     rated = reviews(read_table(spark, data_dir, "activity"), "user_id", "created_at", "rating")
-    return first_last_per_key(rated, ["user_id"], "created_at", ["rating"])
+    return first_last_per_key(rated, ["user_id"], "created_at", ["rating"], row_id="event_id")
 
 
 def claimant_shares(spark: SparkSession, data_dir: str) -> DataFrame:

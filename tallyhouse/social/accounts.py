@@ -29,12 +29,9 @@ def oldest_users(accounts: DataFrame, k: int = 5) -> DataFrame:
 
 def signup_weekdays(accounts: DataFrame) -> DataFrame:
     """The number of sign-ups on each day of the week, busiest first."""
-    # Counting by date first names a few thousand days in place of every account.
     return (
-        accounts.groupBy(F.to_date("created_at").alias("date"))
-        .count()
-        .groupBy(weekday_name("date").alias("day"))
-        .agg(F.sum("count").alias("num_of_users"))
+        accounts.groupBy(weekday_name("created_at").alias("day"))
+        .agg(F.count("*").alias("num_of_users"))
         .orderBy(F.desc("num_of_users"), "day")
     )
 

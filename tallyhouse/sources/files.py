@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -59,6 +60,12 @@ class DisposableFolder(Folder):
         self._files.delete(self._hadoop_path(self.path), True)
 
 
+def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet to a new folder. Nobody knows of it until then, so it needs no success file."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
 def without_wildcards(path: str) -> str:
     """The path for a Spark reader, which would otherwise take brackets and stars as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

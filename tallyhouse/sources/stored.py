@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyhouse.plans.sizing import will_broadcast
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, write_new
 from tallyhouse.sources.schemas import COUNT, FLAG, TEXT, declare, storage_schema
 from tallyhouse.sources.tables import SchemaMismatch
 
@@ -222,10 +222,10 @@ class StoredTable:
         folder = f"_version={version.number + 1}/_attempt={uuid4().hex}"
         target = f"{self.path}/data/{folder}"
         if reject_when is None:
-            rows.write.parquet(f"{target}/_side=kept", partitionBy=version.partition_by or None)
+            write_new(rows, f"{target}/_side=kept", version.partition_by)
         else:
             sided = rows.withColumn("_side", F.when(reject_when, "rejected").otherwise("kept"))
-            sided.write.parquet(target, partitionBy=["_side", *version.partition_by])
+            write_new(sided, target, ["_side", *version.partition_by])
         return folder
 
     def _require_columns(self, found: StructType, needed: StructType) -> None:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import SCHEMAS
 
 
@@ -28,6 +29,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """An input table as a stream of the files that it has and that are added to it."""
+    if not Folder(spark, data_dir).contains(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_batch)

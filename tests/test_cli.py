@@ -4,7 +4,6 @@ import pytest
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.cli import main
-from tallyhouse.operators.integrity import IntegrityError
 from tallyhouse.views import register_views
 from tests.support import rows, table
 
@@ -22,10 +21,16 @@ def test_a_result_is_saved_with_typed_options_applied(spark, hostile_dir, tmp_pa
 
 
 def test_switches_reach_the_job(spark, hostile_dir):
-    with pytest.raises(IntegrityError):
+    with pytest.raises(SystemExit, match="Must be an adult"):
         main(["social.guard_adult", hostile_dir, "--strict"])
 
 
+@pytest.mark.parametrize("job", ["streaming.signup_guard", "admissions.results_import"])
+def test_a_mistyped_folder_is_not_taken_for_empty_input(spark, tmp_path, job):
+    with pytest.raises(SystemExit, match="has no"):
+        main([job, str(tmp_path / "mistyped")])
+
+
 def test_a_result_is_shown_or_explained(spark, hostile_dir, capsys):
     main(["social.top_hashtags", hostile_dir])
     assert "tag_name" in capsys.readouterr().out

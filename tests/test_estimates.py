@@ -2,14 +2,16 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
 from tallyhouse.claims import jobs as claims
+from tallyhouse.claims.estimates import amount_quantiles
 from tallyhouse.claims.terms import bucketed
 from tallyhouse.social import jobs as social
 from tallyhouse.sources.tables import read_table, read_tables
-from tests.support import rows
+from tests.support import rows, table
 
 
 @pytest.fixture(params=["sample_dir", "hostile_dir"])
@@ -33,6 +35,14 @@ def test_quantiles_are_amounts_that_occur_near_the_right_rank(spark, data_dir):
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
+def test_quantiles_keep_every_digit_of_a_huge_amount(spark):
+    huge = Decimal("999999999999999.9999")
+    changes = ({"reserve_type_id": 1, "reserve_amount": amount} for amount in (1, 2, huge))
+    medical = table(spark, "claim_codes", {"kind": "reserve_type", "code_id": 1})
+    estimated = amount_quantiles(table(spark, "reserve", *changes), medical)
+    assert rows(estimated) == [(1, 3, 2, huge, huge)]
+
+
 def test_claimants_count_once_in_each_period(spark, data_dir):
     changes = read_table(spark, data_dir, "reserve").select("claimant_id", "entered_on").dropna()
     periods = defaultdict(Counter)

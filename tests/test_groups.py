@@ -21,7 +21,8 @@ def test_latest_rows_keep_ties_and_repeats_but_not_nulls(spark):
 def test_every_tie_for_first_meets_every_tie_for_last(spark, use_windows):
     values = [("a", 1, 10), ("a", 1, 10), ("a", 2, 0), ("a", 3, 30), ("a", 3, None), ("b", 7, 70)]
     readings = frame(spark, READINGS, *values, ("a", None, 0), (None, 1, 0))
-    ends = groups.first_last_per_key(readings, ["key"], "time", ["value"], use_windows)
+    readings = groups.numbered_overall(readings, readings.columns, "id")
+    ends = groups.first_last_per_key(readings, ["key"], "time", ["value"], "id", use_windows)
     tied = [("a", 1, 10, 3, 30, 2), ("a", 1, 10, 3, None, 2)]
     assert bag(ends) == bag([*tied, ("b", 7, 70, 7, 70, 1)])
 
