@@ -12,12 +12,14 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.groups import numbered, repeat_rows, top_k_per_group, with_group_values
 from tallyhouse.operators.joins import RepeatedJoin, skew_join
 from tallyhouse.plans.checkpoints import Scratch, materialize
-from tallyhouse.plans.hot_keys import PIECES, HotKeys, find_wide_groups
+from tallyhouse.plans.hot_keys import widest_groups
 
 # Most chains of pointers end within this many hops. The rest are merged in a later pass.
 _HOPS = 4
 # Serving a source from a hub's ranking costs about as much as listing this many paths a place.
 _HUB_COST_PER_PLACE = 8
+# With more hubs, few sources would share a set of them. Paths through any others are listed.
+_MAX_HUBS = 64
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -116,22 +118,19 @@ def second_degree_top_k(edges: DataFrame, k: int) -> DataFrame:
     edges = materialize(edges.select("src", "dst"))
     first_steps, second_steps = edges.toDF("src", "via"), edges.toDF("via", "dst")
     hubs = _find_hubs(edges, k)
-    if hubs is None:
-        paths = _count_paths(first_steps, second_steps)
-    else:
-        ordinary = hubs.tag(second_steps).where(F.col(PIECES).isNull()).drop(PIECES)
-        to_hubs = hubs.tag(first_steps).where(F.col(PIECES).isNotNull())
-        paths = _with_hub_paths(_count_paths(first_steps, ordinary), to_hubs, edges, k)
+    paths = _count_paths(first_steps, second_steps.where(~F.col("via").isin(hubs)))
+    if hubs:
+        paths = _with_hub_paths(paths, first_steps.where(F.col("via").isin(hubs)), edges, k)
     new = paths.where(F.col("src") != F.col("dst")).join(edges, ["src", "dst"], "left_anti")
     return top_k_per_group(new, ["src"], [F.desc("paths"), "dst"], k)
 
 
-def _find_hubs(edges: DataFrame, k: int) -> HotKeys | None:
+def _find_hubs(edges: DataFrame, k: int) -> list:
     """The vertices through which so many paths lead that ranking them once beats listing them."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "via"))
     outgoing, incoming = (F.count_if(F.col("end") == end).cast("double") for end in (0, 1))
     spared_paths = incoming * F.greatest(outgoing - _HUB_COST_PER_PLACE * k, F.lit(0))
-    return find_wide_groups(ends, ["via"], spared_paths)
+    return widest_groups(ends, "via", _MAX_HUBS, spared_paths)
 
 
 def _count_paths(first_steps: DataFrame, second_steps: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import grid_join, skew_join
 from tallyhouse.plans.checkpoints import materialize
-from tallyhouse.plans.hot_keys import find_wide_groups
+from tallyhouse.plans.hot_keys import find_wide_groups, widest_groups
 
 PairMeasure = Callable[[Column, Column], Column]
 
@@ -36,6 +36,8 @@ def co_occurrences(
       some other group, so it is found there and only looked up in these.
     * Wide groups that remain are split over many tasks.
     """
+    if min_shared < 1:
+        raise ValueError("min_shared must be at least 1")
     sums = sums or {}
     members = members.select(
         F.col(group).alias("group"),
@@ -46,12 +48,9 @@ def co_occurrences(
     kept = skew_join(members, frequent, ["item"], spread_by=["group"])
     members = materialize(kept.select(*members.columns, "count"))
 
-    wide = find_wide_groups(members, ["group"])
-    spared = wide.values["group"].to_pylist()[: min_shared - 1] if wide else []
-    paired = members
-    if spared:
-        paired = members.where(~F.col("group").isin(spared))
-        wide = wide.without_heaviest(len(spared))
+    spared = widest_groups(members, "group", min_shared - 1)
+    paired = members.where(~F.col("group").isin(spared))
+    wide = find_wide_groups(paired, ["group"]) if len(spared) == min_shared - 1 else None
 
     left, right = (paired.toDF("group", f"item_{side}", side, f"groups_{side}") for side in "ab")
     counts = (F.max(name).alias(name) for name in ("groups_a", "groups_b"))

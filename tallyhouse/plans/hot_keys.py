@@ -54,12 +54,6 @@ class HotKeys:
         """Add the column ``PIECES``, which is null for rows whose key is not hot."""
         return attach(rows, self.values.append_column(PIECES, [self.pieces]), self.keys)
 
-    def without_heaviest(self, count: int) -> HotKeys | None:
-        """The remaining hot keys, if there are any."""
-        if count >= len(self.pieces):
-            return None
-        return HotKeys(self.values.slice(count), self.pieces[count:], self.piece_size)
-
 
 def attach(rows: DataFrame, listing: pa.Table, keys: Sequence[str]) -> DataFrame:
     """Look up each row's keys, even null ones, in a short listing, and add its other columns."""
@@ -87,12 +81,29 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return _heaviest(key_values.sample(rate, seed=1), keys, F.count("*") / rate, min_rows)
 
 
-def find_wide_groups(
-    rows: DataFrame, keys: Sequence[str], pairs: Column | None = None
-) -> HotKeys | None:
-    """The keys that yield too many ``pairs``: an aggregate, by default the squared row count."""
-    pairs = F.pow(F.count("*"), 2) if pairs is None else pairs
-    return _heaviest(rows, keys, pairs, _min_rows(rows) * _PAIRS_PER_ROW)
+def find_wide_groups(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that yield too many pairs when their rows are joined with each other."""
+    return _heaviest(rows, keys, _squared_count(), _min_rows(rows) * _PAIRS_PER_ROW)
+
+
+def widest_groups(rows: DataFrame, key: str, count: int, pairs: Column | None = None) -> list:
+    """Up to ``count`` values of ``key`` with the most ``pairs``, if too many for one task.
+
+    ``pairs`` is an aggregate, by default the squared row count. Shares play no part here, so a
+    giant group does not hide one that is merely huge.
+    """
+    widest = (
+        rows.groupBy(key)
+        .agg((_squared_count() if pairs is None else pairs).alias("_work"))
+        .where(F.col("_work") > _min_rows(rows) * _PAIRS_PER_ROW)
+        .orderBy(F.desc("_work"))
+        .limit(count)
+    )
+    return [group[key] for group in widest.collect()]
+
+
+def _squared_count() -> Column:
+    return F.pow(F.count("*"), 2)
 
 
 def _min_rows(rows: DataFrame) -> int:

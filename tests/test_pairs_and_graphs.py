@@ -38,9 +38,10 @@ def test_co_occurrences_count_wide_groups_in_full(spark, as_if_huge, min_shared)
     assert bag(found.drop("groups_a", "groups_b")) == bag(expected)
 
 
-def test_a_group_with_every_item_is_never_paired_up(spark):
-    everything = spark.range(200_000).select(F.lit(0).cast("long"), "id")
-    members = memberships(spark, {1: [5, 6], 2: [5, 6, 7]}).union(everything)
+def test_neither_a_giant_group_nor_a_huge_one_beside_it_is_paired_up(spark):
+    members = memberships(spark, {1: [5, 6]})
+    for group, size in {2: 500_000, 3: 60_000}.items():
+        members = members.union(spark.range(size).select(F.lit(group), "id"))
     assert rows(co_occurrences(members, "owner", "element", 3)) == [(5, 6, 3, 3, 3)]
 
 

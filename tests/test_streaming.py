@@ -59,7 +59,9 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_twice(spark
     data_dir, output_dir = write_tables(tmp_path, reserving_tool=worksheets[:99]), tmp_path / "out"
     job = jobs.first_last_publish
     job(spark, data_dir, output_dir)
-    for acknowledgement in (output_dir / "first_last_publish" / "checkpoint" / "commits").iterdir():
+    checkpoint = output_dir / "first_last_publish" / "checkpoint"
+    assert "RocksDB" in (checkpoint / "offsets" / "0").read_text()
+    for acknowledgement in (checkpoint / "commits").iterdir():
         acknowledgement.unlink()
     write_tables(tmp_path, reserving_tool=worksheets[99:])
     assert_matches_sql(job(spark, data_dir, output_dir), equivalent_sql(job), data_dir)
