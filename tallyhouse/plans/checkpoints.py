@@ -11,8 +11,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import settings
 from tallyhouse.sources.files import DisposableFolder, Folder, write_new
 
+# Once a result is written, nothing is recomputed from the shuffles that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -66,5 +70,6 @@ class Scratch:
 
 
 def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    write_new(rows, path)
+    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        write_new(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

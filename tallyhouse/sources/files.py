@@ -38,11 +38,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Add a new UTF-8 file that readers see either whole or not at all."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Add a new file that readers see either whole or not at all."""
         draft = self._hadoop_path(self.path, f"_draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.contains(name) or not self._files.rename(draft, self._hadoop_path(self.path, name)):
