@@ -50,7 +50,8 @@ class Merges:
         for left, right, merged in rules:
             spellings[merged] = spellings[left] + spellings[right]
         # A token that its own spelling does not encode to is never right, and is never proposed.
-        reachable = self.merge_exactly(Ragged.from_lists(spellings)).lengths == 1
+        encoded = self.merge_exactly(Ragged.from_lists(spellings))
+        reachable = encoded.values[encoded.offsets[:-1]] == np.arange(size)
         self._child, self._token_at = _trie(spellings, np.flatnonzero(reachable).tolist())
 
     def encode(self, words: Ragged) -> Ragged:
