@@ -83,7 +83,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_copies: int = 4096)
 
 
 def _repeated_pieces(texts: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
-    """For each ``doc_id``, the ``starts`` of its pieces with repeated keys, and ``hot_starts``."""
+    """For each ``doc_id``, the ``starts`` of its pieces with repeated keys, and ``hot_keys``."""
     sightings = map_batches(texts, search.sightings, _PACKED)
     schema = "doc_id long, start int, key long, names_hot_key boolean"
     repeated = scratch.save(map_groups(sightings, ["bucket"], search.repeated, schema))
@@ -94,7 +94,7 @@ def _repeated_pieces(texts: DataFrame, search: _Search, scratch: Scratch) -> Dat
         .groupBy("doc_id")
         .agg(
             F.collect_set("start").alias("starts"),
-            F.collect_set(F.when(F.col("is_hot"), F.col("start"))).alias("hot_starts"),
+            F.collect_set(F.when(F.col("is_hot"), F.col("key"))).alias("hot_keys"),
         )
     )
 
@@ -232,11 +232,11 @@ class _Search:
         """The listed pieces. Those with a hot key come as single windows, keyed by all their bytes."""
         texts = utf8_bytes(batch["text"])
         starts, counts, anchors = self._split(texts)
-        is_hot = _is_listed(starts, batch["hot_starts"], texts)
+        keys = _hashes(texts.values, anchors, self._gram)
+        is_hot = np.isin(keys.view(np.int64), batch["hot_keys"].flatten().unique())
         is_plain = _is_listed(starts, batch["starts"], texts) & ~is_hot
         singles = Ragged.ranges(starts[is_hot], counts[is_hot]).values
-        plain_keys = _hashes(texts.values, anchors[is_plain], self._gram)
-        keys = np.concatenate([plain_keys, _hashes(texts.values, singles, self.window)])
+        keys = np.concatenate([keys[is_plain], _hashes(texts.values, singles, self.window)])
         leads = np.pad((anchors - starts)[is_plain], (0, len(singles)))
         counts = np.pad(counts[is_plain], (0, len(singles)), constant_values=1)
         starts = np.concatenate([starts[is_plain], singles])
