@@ -97,7 +97,7 @@ class _ContextMixer:
         self._predict()
 
     def _set_frequencies(self) -> None:
-        evidence = 16 * self._counts + 1
+        evidence = 256 * self._counts + 1
         spare = (1 << _FREQUENCY_BITS) - self._vocabulary
         self._sizes = (1 + evidence * spare // evidence.sum()).astype(np.int32)
         self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
