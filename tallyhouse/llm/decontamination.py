@@ -90,7 +90,9 @@ def _minima(words: Column, span: int, gram: int) -> Column:
 
     def lowest(grams: Column) -> Column:
         starts = first_numbers(F.size(words) - span + 1)
-        return F.transform(starts, lambda start: F.array_min(F.slice(grams, start, span - gram + 1)))
+        return F.transform(
+            starts, lambda start: F.array_min(F.slice(grams, start, span - gram + 1))
+        )
 
     # Lowering all scripts is much faster than lowering A to Z alone, and only adds candidates.
     word_hashes = F.transform(words, lambda word: F.xxhash64(F.lower(word)))
@@ -134,7 +136,8 @@ def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
         )
 
     spans = [*(1 << power for power in range((window - 1).bit_length())), window]
-    return reduce(DataFrame.unionByName, map(windows_of, spans, [*spans[1:], window + 1])).distinct()
+    by_span = map(windows_of, spans, [*spans[1:], window + 1])
+    return reduce(DataFrame.unionByName, by_span).distinct()
 
 
 def _document_fingerprints(
@@ -174,7 +177,9 @@ def _summary(confirmed: DataFrame) -> DataFrame:
         starts = F.filter(hit, lambda word, i: ~F.get(hit, i - 1).eqNullSafe(word - 1))
         lasts = F.filter(hit, lambda word, i: ~F.get(hit, i + 1).eqNullSafe(word + 1))
         return F.zip_with(
-            starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end"))
+            starts, lasts, lambda start, last: F.struct(
+                start.alias("start"), (last + 1).alias("end")
+            )
         )
 
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))

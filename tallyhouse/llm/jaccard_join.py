@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word shingles, filtered under several orders (Rong et al., 2013).
 
 Two similar sets must share one of their first few shingles, whichever way all shingles are ordered.
-Every order is therefore a filter that loses nothing, and only pairs that pass them all are verified.
+Every order is therefore a filter that loses nothing, and only pairs that pass them all are
+verified.
 
 1. Documents with equal sets are merged.
 2. In hash order, a set is ruled out if too many of its first shingles occur in no other set.
@@ -92,7 +93,8 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
 def shingle_sets(texts: pa.Array, size: int) -> Ragged:
     """The distinct shingle hashes of each text, ascending."""
     shingles = Words.of(pc.ascii_lower(texts)).shingles(size)
-    whole = shingles.where(shingles.places <= np.maximum(shingles.lengths - size, 0)[shingles.owners])
+    last_starts = np.maximum(shingles.lengths - size, 0)
+    whole = shingles.where(shingles.places <= last_starts[shingles.owners])
     for hashes in whole:
         hashes.sort()
     is_first = np.zeros(len(whole.values), bool)

@@ -1,8 +1,8 @@
 """Byte-pair encoding of many words at once, by speculating and verifying.
 
 A sequence of tokens is the encoding of a word exactly if each two neighbours, taken alone, are the
-encoding of their own spelling. So a greedy longest match proposes tokens, all neighbours are checked
-together, and only the words that fail are merged step by step.
+encoding of their own spelling. So a greedy longest match proposes tokens, all neighbours are
+checked together, and only the words that fail are merged step by step.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ class Merges:
         return Ragged.concat([proposed, self.merge_exactly(words.take(failed))]).take(choice)
 
     def propose(self, words: Ragged) -> Ragged:
-        """Cut each word into the longest token that starts it, the longest after that, and so on."""
+        """Cut each word from the left, always taking the longest token that fits."""
         symbols, ends = words.values, words.offsets[1:][words.owners]
         tokens, after = symbols.copy(), np.arange(1, len(symbols) + 1)
         starts, nodes, length = np.arange(len(symbols)), symbols, 1
@@ -90,8 +90,8 @@ class Merges:
         """
         valid = np.ones(len(words), bool)
         seconds = np.flatnonzero(words.places)
-        owners, left, right = words.owners[seconds], words.values[seconds - 1], words.values[seconds]
-        deadline = _NEVER
+        left, right = words.values[seconds - 1], words.values[seconds]
+        owners, deadline = words.owners[seconds], _NEVER
         while len(owners):
             valid[owners[self._rank_of(left, right) < deadline]] = False
             is_open = valid[owners] & (np.maximum(self._made_at[left], self._made_at[right]) >= 0)

@@ -118,7 +118,7 @@ class _ContextMixer:
 
 def compress(ids: np.ndarray, vocabulary: int) -> bytes:
     """One block for ids from 0 up to, but not including, ``vocabulary``."""
-    if vocabulary > MAX_VOCABULARY or not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary:
+    if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"ids must lie below a vocabulary size of at most {MAX_VOCABULARY}")
     lanes = len(ids) // _LANE_LENGTH + 1
     by_lane = np.pad(ids.astype(np.int32, copy=False), (0, -len(ids) % lanes)).reshape(lanes, -1)

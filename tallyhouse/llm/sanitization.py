@@ -2,8 +2,8 @@
 
 Masking an address is of little use if the name beside it occurs nowhere else. The *disclosure* of a
 term about a protected entity is their pointwise mutual information as a share of the entity's own
-information content, both estimated from document counts over the whole corpus. At 1, seeing the term
-is as good as seeing the entity. A term at or above the threshold is generalized to its first
+information content, both estimated from document counts over the whole corpus. At 1, seeing the
+term is as good as seeing the entity. A term at or above the threshold is generalized to its first
 characters, or removed if even those reach the threshold.
 
 Everything here is a built-in Spark expression.

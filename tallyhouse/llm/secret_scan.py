@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import row_key, with_findings
 from tallyhouse.llm.expressions import with_spans_replaced
-from tallyhouse.llm.ragged import Ragged, utf8_bytes
+from tallyhouse.llm.ragged import utf8_bytes
 from tallyhouse.llm.tasks import Columns, map_batches, ship_package, text_batches
 from tallyhouse.llm.words import tallies
 from tallyhouse.plans.checkpoints import Scratch, materialize
@@ -103,7 +103,7 @@ def train(
     thinned = labelled.where(F.pmod("draw", F.lit(count)) < 2 * max_findings)
     with Scratch(findings.sparkSession) as scratch:
         chosen = scratch.save(thinned.orderBy("draw", "label").limit(max_findings))
-        # The forest draws its samples partition by partition, so a fixed layout makes it repeatable.
+        # The forest draws its samples by partition, so a fixed layout makes it repeatable.
         laid_out = chosen.repartition(_TRAINING_PARTITIONS, "draw").sortWithinPartitions("draw")
         learner = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.2", seed=seed

@@ -229,7 +229,7 @@ class _Search:
         return starts, np.diff(runs)[is_piece], anchors[starts]
 
     def _wanted(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The listed pieces. Those with a hot key come as single windows, keyed by all their bytes."""
+        """The listed pieces. Those of a hot key come as single windows with keys of their own."""
         texts = utf8_bytes(batch["text"])
         starts, counts, anchors = self._split(texts)
         keys = _hashes(texts.values, anchors, self._gram)

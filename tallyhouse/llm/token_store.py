@@ -1,8 +1,8 @@
 """A corpus as compressed token ids, in order of ``doc_id``.
 
-A store is a folder of Parquet files, one for each shard, that is, each range of ids. A row holds one
-``block`` of ``range_coder`` and the ids and lengths of its documents. Spark commits the files, so a
-lost executor leaves no partial shard, and blocks are decoded independently of each other.
+A store is a folder of Parquet files, one for each shard, that is, each range of ids. A row holds
+one ``block`` of ``range_coder`` and the ids and lengths of its documents. Spark commits the files,
+so a lost executor leaves no partial shard, and blocks are decoded independently of each other.
 """
 
 from __future__ import annotations
@@ -69,7 +69,8 @@ def write_tokens(
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     blocks = map_batches(ordered, compress_shard, _BLOCKS)
-    blocks.withColumn("shard", F.spark_partition_id()).write.options(**_PARQUET_OPTIONS).parquet(path)
+    shards = blocks.withColumn("shard", F.spark_partition_id())
+    shards.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -34,7 +34,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split texts, none of which may be null."""
-        return cls(*_numbered(pc.ascii_split_whitespace(texts), lambda word: pc.not_equal(word, "")))
+        words = pc.ascii_split_whitespace(texts)
+        return cls(*_numbered(words, lambda word: pc.not_equal(word, "")))
 
     @property
     def counts(self) -> np.ndarray:
@@ -46,7 +47,7 @@ class Words:
         return self.numbers.sums(np.asarray(per_word).take(self.numbers.values))
 
     def shingles(self, size: int) -> Ragged:
-        """For each word, a 64-bit hash of the ``size`` words from there, or of all that are left."""
+        """For each word, a 64-bit hash of the ``size`` words from there, or of all the rest."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         # Zeros between the texts keep a shingle from reaching into the next one.
