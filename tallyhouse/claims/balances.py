@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.claims.terms import examiners, with_claim
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.sources.schemas import MONEY_TOTAL
 
@@ -19,7 +19,8 @@ _ALIKE = ("claimant_id", "reserve_type_id", "reserve_amount", "entered_by")
 
 def running_balance(reserve: DataFrame) -> DataFrame:
     """Each claimant's ``balance`` after every dated change. Null amounts count as 0."""
-    return _with_balance(reserve).select("reserve_id", "claimant_id", "entered_on", "balance")
+    balanced = _with_balance(_by_claimant(reserve))
+    return balanced.select("reserve_id", "claimant_id", "entered_on", "balance")
 
 
 def limit_breaches(
@@ -32,19 +33,23 @@ def limit_breaches(
         .select("claimant_id", "examiner_code", "reserve_limit")
     )
     balance, amount, limit = F.col("balance"), F.col("reserve_amount"), F.col("reserve_limit")
-    increases = _with_balance(reserve).where(amount > 0)
+    changes = _by_claimant(reserve)
+    increases = _with_balance(changes).where(amount > 0)
     return (
-        skew_join(increases, limits, ["claimant_id"], spread_by=["reserve_id"], probe=reserve)
+        salted_join(increases, limits, changes.keys, spread_by=["reserve_id"], hot=changes.hot)
         .where((balance - amount < limit) & (balance >= limit))
         .select("reserve_id", "claimant_id", "examiner_code", "entered_on", balance, limit)
     )
 
 
-def _with_balance(reserve: DataFrame) -> DataFrame:
+def _by_claimant(reserve: DataFrame) -> OrderedGroups:
     dated = reserve.where(F.col("claimant_id").isNotNull() & F.col("entered_on").isNotNull())
+    return OrderedGroups.of(dated, ["claimant_id"], _ENTRY_ORDER)
+
+
+def _with_balance(changes: OrderedGroups) -> DataFrame:
     return (
-        OrderedGroups.of(dated, ["claimant_id"], _ENTRY_ORDER)
-        .with_running_total("balance", F.col("reserve_amount"))
+        changes.with_running_total("balance", F.col("reserve_amount"))
         .to_frame()
         .withColumn("balance", or_zero("balance").cast(MONEY_TOTAL))
     )

@@ -19,7 +19,7 @@ from tallyhouse.functions.dates import as_date
 from tallyhouse.functions.numbers import or_zero, signed_log
 from tallyhouse.operators.effects import Effect, fit_effects
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.checkpoints import materialize
+from tallyhouse.plans.checkpoints import leaves_only_its_result, materialize
 
 _RIDGE = 0.001
 _TYPE_RATE = Effect(["claimant_type_id"], shrinkage=10, few_groups=True)
@@ -89,7 +89,7 @@ def reopen_risk(
     A logistic regression sees only how often the claimant's type was reopened in the past, and the
     reserve changes entered less than ``early_days`` after the claim was opened.
     """
-    cases = materialize(_early_reserves(claimant, claim, reserve, early_days))
+    cases = _early_reserves(claimant, claim, reserve, early_days)
     is_past = F.col("opened_on").cast("date") < as_date(learn_before)
     cases = cases.withColumn("label", F.col("reopened").cast("double"))
     type_rates = fit_effects(cases.where(is_past), "label", "claimant_id", {"type": _TYPE_RATE})
@@ -111,6 +111,7 @@ def reopen_risk(
     return recent.select("claimant_id", "reopened", risk.alias("risk"))
 
 
+@leaves_only_its_result
 def _early_reserves(
     claimant: DataFrame, claim: DataFrame, reserve: DataFrame, early_days: int
 ) -> DataFrame:

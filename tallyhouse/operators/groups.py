@@ -19,22 +19,30 @@ _COPIES_PER_BLOCK = 10_000
 
 
 def with_group_values(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    probe: DataFrame | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
     """Add aggregates of each key's rows to all of them; rows with a null key get nulls.
 
     Unlike a window over the whole key, this aggregates first and never gathers a key in one task.
     """
     values = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    joined = skew_join(rows, values, keys, "left", spread_by=spread_by)
+    joined = skew_join(rows, values, keys, "left", spread_by=spread_by, probe=probe)
     return joined.select(*rows.columns, *aggregates)
 
 
 def share_of_total(
-    rows: DataFrame, keys: Sequence[str], value: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    spread_by: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add each key's ``total`` and the row's ``share`` of it, which is null for a zero total."""
-    totalled = with_group_values(rows, keys, spread_by, total=F.sum(value))
+    totalled = with_group_values(rows, keys, spread_by, probe, total=F.sum(value))
     return totalled.withColumn("share", ratio(F.col(value), F.col("total")))
 
 
@@ -61,6 +69,7 @@ def first_last_per_key(
     values: Sequence[str],
     row_id: str,
     use_windows: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Each key's earliest and latest rows side by side, as ``first_*`` and ``last_*`` columns.
 
@@ -68,14 +77,16 @@ def first_last_per_key(
     number in ``copies``; ``repeat_rows`` spells them out. Null keys and times are left out.
 
     The two times are aggregated and joined back, which suits few keys with many rows. With
-    ``use_windows`` the rows are sorted instead, which suits many keys with few rows.
+    ``use_windows`` the rows are sorted instead, which suits many keys with few rows. Hot keys are
+    looked for in ``probe`` if given, a cheaper stand-in for the rows.
     """
     rows = rows.dropna(subset=[*keys, time]).select(*keys, time, *values, row_id)
     if use_windows:
-        ordered = OrderedGroups.of(rows, keys, [row_id])
+        ordered = OrderedGroups.of(rows, keys, [row_id], probe)
         ranged = ordered.with_range("_first", "_last", F.col(time)).to_frame()
     else:
-        ranged = with_group_values(rows, keys, [row_id], _first=F.min(time), _last=F.max(time))
+        ends = {"_first": F.min(time), "_last": F.max(time)}
+        ranged = with_group_values(rows, keys, [row_id], probe, **ends)
     at_ends = materialize(
         ranged.where(F.col(time).isin(F.col("_first"), F.col("_last")))
         .groupBy(*keys, time, *values, "_first", "_last")
@@ -86,27 +97,29 @@ def first_last_per_key(
         columns = (F.col(name).alias(f"{end}_{name}") for name in [time, *values, "count"])
         return at_ends.where(F.col(time) == F.col(f"_{end}")).select(*keys, *columns)
 
-    return (
-        grid_join(side("first"), side("last"), keys, hot=find_wide_groups(at_ends, keys))
-        .withColumn("copies", F.col("first_count") * F.col("last_count"))
-        .drop("first_count", "last_count")
-    )
+    firsts, lasts, wide = side("first"), side("last"), find_wide_groups(at_ends, keys)
+    pairs = grid_join(firsts, lasts, keys, hot=wide) if wide else firsts.join(lasts, list(keys))
+    counts = "first_count", "last_count"
+    return pairs.withColumn("copies", F.col(counts[0]) * F.col(counts[1])).drop(*counts)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, which then numbers them from 1.
 
-    Copies are made in blocks that are dealt out to all tasks, so a row may ask for billions.
+    Up to one block of copies is made in place. A row that asks for more, even billions, has its
+    blocks dealt out to all tasks.
     """
-    wanted = F.col(copies)
-    block_starts = F.sequence(F.lit(1).cast("long"), wanted, F.lit(_COPIES_PER_BLOCK))
+    wanted, one = F.col(copies), F.lit(1).cast("long")
+    few = rows.where(wanted.between(1, _COPIES_PER_BLOCK))
+    block_starts = F.explode(F.sequence(one, wanted, F.lit(_COPIES_PER_BLOCK)))
     block_end = F.least(F.col("_start") + _COPIES_PER_BLOCK - 1, wanted)
-    blocks = rows.where(wanted > 0).withColumn("_start", F.explode(block_starts))
-    return (
+    blocks = rows.where(wanted > _COPIES_PER_BLOCK).withColumn("_start", block_starts)
+    dealt_out = (
         blocks.repartition(shuffle_partitions(rows), *blocks.columns)
         .withColumn(copies, F.explode(F.sequence("_start", block_end)))
         .drop("_start")
     )
+    return few.withColumn(copies, F.explode(F.sequence(one, wanted))).union(dealt_out)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

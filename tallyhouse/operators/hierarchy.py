@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.checkpoints import materialize
+from tallyhouse.plans.checkpoints import leaves_only_its_result, materialize
 
 
 def with_ancestors(nodes: DataFrame, node: str, parent: str, levels: Sequence[str]) -> DataFrame:
@@ -26,6 +26,7 @@ def with_ancestors(nodes: DataFrame, node: str, parent: str, levels: Sequence[st
     return chain
 
 
+@leaves_only_its_result
 def ancestry(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Every ``node`` with each ``ancestor`` at any depth and the ``steps`` up to it.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -90,6 +90,46 @@ def orphans(
     return used.join(known, list(keys), "left_anti")
 
 
+def all_orphans(tables: Mapping[str, DataFrame], foreign_keys: Mapping[str, str]) -> DataFrame:
+    """Each ``child_column`` with every ``missing_value`` and its ``row_count``. Nulls pass.
+
+    ``foreign_keys`` maps each ``table.column`` of whole numbers or text to its parent. Every table
+    is read once, and the values of all children and parents meet in a single aggregation.
+    """
+    children, parents = list(foreign_keys), sorted(set(foreign_keys.values()))
+    # Each parent's own values count in role 0, and those of its children in the roles after that.
+    roles = [[parent, *(c for c in children if foreign_keys[c] == parent)] for parent in parents]
+
+    def stacked(table: str, rows: DataFrame) -> DataFrame:
+        def entry(key: int, role: int, column: str) -> Column:
+            is_text = dict(rows.dtypes)[column] == "string"
+            number, text = (F.lit(None), F.col(column)) if is_text else (F.col(column), F.lit(None))
+            return F.struct(F.lit(key), F.lit(role), number.cast("long"), text.cast("string"))
+
+        entries = (
+            entry(key, role, name.partition(".")[2])
+            for key, names in enumerate(roles)
+            for role, name in enumerate(names)
+            if name.startswith(f"{table}.")
+        )
+        return rows.select(F.inline(F.array(*entries))).toDF("key", "role", "number", "text")
+
+    value = F.coalesce("text", F.col("number").cast("string")).alias("missing_value")
+    uses = (F.count_if(F.col("role") == role) for role in range(max(map(len, roles))))
+    names = F.array(*(F.lit(each) for each in roles))
+    return (
+        reduce(DataFrame.union, (stacked(*table) for table in tables.items()))
+        .dropna("all", subset=["number", "text"])
+        .groupBy("key", "number", "text")
+        .agg(F.array(*uses).alias("uses"))
+        .where(F.col("uses")[0] == 0)
+        .select("key", value, F.posexplode("uses").alias("role", "row_count"))
+        .where(F.col("row_count") > 0)
+        .withColumn("child_column", names[F.col("key")][F.col("role")])
+        .select("child_column", "missing_value", "row_count")
+    )
+
+
 def require_primary_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``IntegrityError`` unless the key is unique and never null."""
     _require_none(key_violations(rows, keys), "primary key is repeated or null")

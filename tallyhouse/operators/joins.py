@@ -33,9 +33,22 @@ def skew_join(
     Unless the lookup is small enough to broadcast, this looks for hot keys at once: in ``rows``, or
     in ``probe`` if given, which should have much the same keys and cost less to read.
     """
+    hot = None if will_broadcast(lookup) else find_hot_keys(rows if probe is None else probe, keys)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by, hot=hot)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    hot: HotKeys | None,
+) -> DataFrame:
+    """A ``skew_join`` whose ``hot`` keys are known already."""
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"a {how} join cannot be salted; use one of {_SALTABLE_JOINS}")
-    hot = None if will_broadcast(lookup) else find_hot_keys(rows if probe is None else probe, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     salted = _salted(rows, hot, spread_by)

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import add_known
-from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.plans.hot_keys import DRAWS_PER_PIECE, PIECES, HotKeys, attach, find_hot_keys
 
 _SLICE = "_slice"
@@ -40,7 +39,7 @@ class OrderedGroups:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    hot: HotKeys | None
 
     @classmethod
     def of(
@@ -53,9 +52,12 @@ class OrderedGroups:
         """Group rows. The slices are planned from ``probe`` if given, a cheaper stand-in."""
         probe = rows if probe is None else probe
         hot = find_hot_keys(probe, keys)
-        if hot is None:
-            return cls(rows, keys, order, sliced=False)
-        return cls(_with_slices(rows, probe, hot, order), keys, order, sliced=True)
+        return cls(rows if hot is None else _with_slices(rows, probe, hot, order), keys, order, hot)
+
+    @property
+    def sliced(self) -> bool:
+        """Whether any key is ``hot``, and therefore cut into slices."""
+        return self.hot is not None
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -65,6 +67,10 @@ class OrderedGroups:
         """Keep some rows; later calculations see only those."""
         return dataclasses.replace(self, rows=self.rows.where(condition))
 
+    def distinct_if_hot(self) -> OrderedGroups:
+        """For rows whose copies do no harm: merge them if there may be more than a slice holds."""
+        return dataclasses.replace(self, rows=self.rows.distinct()) if self.sliced else self
+
     def with_running_total(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of ``value`` up to and including each row."""
         own = F.sum(value).over(self._so_far())
@@ -212,7 +218,7 @@ def as_of_join(
     )
     merged = rows.withColumn("_is_row", F.lit(True)).unionByName(entries, allowMissingColumns=True)
     return (
-        OrderedGroups.of(materialize(merged), keys, [time, "_is_row", row_id])
+        OrderedGroups.of(merged, keys, [time, "_is_row", row_id])
         .with_last_known("_in_force", F.col("_entry"))
         .to_frame()
         .where("_is_row")

@@ -7,6 +7,9 @@ the lineage, that gives later steps column pruning and true sizes to plan their
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,8 @@ from tallyhouse.sources.files import DisposableFolder, Folder, write_new
 # Once a result is written, nothing is recomputed from the shuffles that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_enclosing_scratch: ContextVar[Scratch | None] = ContextVar("enclosing_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -24,10 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_folder().name}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -37,9 +41,28 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, and return them as read back from the shared folder."""
+    if scratch := _enclosing_scratch.get():
+        return scratch.save(rows)
     return _written(rows, output_folder(rows.sparkSession), rows.sparkSession)
 
 
+def leaves_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what a function of DataFrames returns, and free all else that it materialized."""
+
+    @wraps(compute)
+    def tidy(*arguments: object, **options: object) -> DataFrame:
+        rows = next(each for each in (*arguments, *options.values()) if isinstance(each, DataFrame))
+        with Scratch(rows.sparkSession) as scratch:
+            token = _enclosing_scratch.set(scratch)
+            try:
+                result = compute(*arguments, **options)
+            finally:
+                _enclosing_scratch.reset(token)
+            return materialize(result)
+
+    return tidy
+
+
 class Scratch:
     """Intermediate results that are needed only until the ``with`` block ends."""
 
@@ -69,6 +92,12 @@ class Scratch:
         }
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that is removed when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+
+
 def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         write_new(rows, path)

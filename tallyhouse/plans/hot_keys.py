@@ -86,6 +86,15 @@ def find_wide_groups(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return _heaviest(rows, keys, _squared_count(), _min_rows(rows) * _PAIRS_PER_ROW)
 
 
+def find_wide_joins(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that bring too many rows to a join of two sides, or yield too many pairs in it."""
+    lefts = left.select(*keys, F.lit(True).alias("_is_left"))
+    sides = lefts.union(right.select(*keys, F.lit(False)))
+    pairs = F.count_if("_is_left").cast("double") * F.count_if(~F.col("_is_left"))
+    work = pairs + F.count("*") * _PAIRS_PER_ROW
+    return _heaviest(sides, keys, work, _min_rows(left) * _PAIRS_PER_ROW)
+
+
 def widest_groups(rows: DataFrame, key: str, count: int, pairs: Column | None = None) -> list:
     """Up to ``count`` values of ``key`` with the most ``pairs``, if too many for one task.
 

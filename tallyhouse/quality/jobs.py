@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import joined
-from tallyhouse.operators.integrity import key_violations, orphans
-from tallyhouse.sources.tables import read_table
+from tallyhouse.operators.integrity import all_orphans, key_violations
+from tallyhouse.sources.tables import read_table, read_tables
 
 UNIQUE_COLUMNS = (
     "claimant.claimant_id",
@@ -52,16 +52,8 @@ def primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values of foreign keys that match no parent row."""
-
-    def findings(child_name: str, parent_name: str) -> DataFrame:
-        child, parent = (_column(spark, data_dir, name) for name in (child_name, parent_name))
-        return orphans(child, child.columns, parent, parent.columns).select(
-            F.lit(child_name).alias("child_column"),
-            F.col(*child.columns).cast("string").alias("missing_value"),
-            "row_count",
-        )
-
-    return reduce(DataFrame.union, (findings(*names) for names in FOREIGN_KEYS.items()))
+    names = {column.partition(".")[0] for pair in FOREIGN_KEYS.items() for column in pair}
+    return all_orphans(read_tables(spark, data_dir, *sorted(names)), FOREIGN_KEYS)
 
 
 def _column(spark: SparkSession, data_dir: str, qualified_name: str) -> DataFrame:

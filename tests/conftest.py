@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, settings
 from tallyhouse.sources.files import Folder
 from tests.hostile_data import hostile_tables
-from tests.support import AS_IF_HUGE, Crash, settings, write_tables
+from tests.support import AS_IF_HUGE, Crash, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables, large enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

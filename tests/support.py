@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,20 +39,9 @@ def at(**offset: float) -> datetime:
     return datetime(2018, 1, 1, 12) + timedelta(**offset)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def records(columns: str, *values: tuple, **common: object) -> list[dict]:
+    """One record for each tuple of values of the named columns, all with the ``common`` ones."""
+    return [dict(zip(columns.split(), row, strict=True)) | common for row in values]
 
 
 def _arrow(schema: StructType, records: Sequence[dict]) -> pa.Table:
@@ -105,19 +95,31 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_writes(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Hand the plan of every frame that is written as Parquet to ``inspect`` first."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        inspect(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        yield
+
+
 def largest_partition_share(result: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
-    sizes = Counter(rows(result.select(F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
+    sizes = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return sizes.agg(F.max("count") / F.sum("count")).first()[0]
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            location = Path(data_dir) / f"{name}.parquet"
+        for location in Path(data_dir).glob("*.parquet"):
             files = location / "*.parquet" if location.is_dir() else location
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(location.stem)
         result = database.sql(statement)
         return result.columns, result.fetchall()
 

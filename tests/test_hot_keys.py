@@ -12,7 +12,8 @@ from tallyhouse.operators.ordered import OrderedGroups, as_of_join
 from tallyhouse.plans import sizing
 from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.plans.hot_keys import find_hot_keys, find_wide_groups
-from tests.support import bag, frame, largest_partition_share, physical_plan, rows, settings
+from tallyhouse.session import settings
+from tests.support import bag, frame, largest_partition_share, physical_plan, rows
 
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "32",

@@ -5,17 +5,21 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.catalog import all_jobs, equivalent_sql
-from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, settings
+from tallyhouse.session import settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, plans_of_writes
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scalable(plan):
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+
 def compare(job, spark, data_dir):
     result = job(spark, data_dir)
     assert_matches_sql(result, equivalent_sql(job), data_dir)
-    plan = physical_plan(result)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    assert_scalable(physical_plan(result))
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +32,11 @@ def comparisons(request, spark, sample_dir, hostile_dir):
         for item in request.session.items
         if item.function is test_job_agrees_with_its_sql
     ]
-    with settings(splitting, AS_IF_HUGE), ThreadPoolExecutor(4) as pool:
+    with (
+        settings(splitting, AS_IF_HUGE),
+        plans_of_writes(assert_scalable),
+        ThreadPoolExecutor(4) as pool,
+    ):
         yield {
             (name, data): pool.submit(compare, JOBS[name], *setups[data]) for name, data in selected
         }
