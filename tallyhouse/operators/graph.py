@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.groups import numbered, repeat_rows, top_k_per_group, with_group_values
-from tallyhouse.operators.joins import RepeatedJoin, skew_join
-from tallyhouse.plans.checkpoints import Scratch, materialize
-from tallyhouse.plans.hot_keys import widest_groups
+from tallyhouse.operators.joins import RepeatedJoin, grid_join, skew_join
+from tallyhouse.plans.checkpoints import Scratch, leaves_only_its_result, materialize
+from tallyhouse.plans.hot_keys import find_wide_joins, widest_groups
 
 # Most chains of pointers end within this many hops. The rest are merged in a later pass.
 _HOPS = 4
 # Serving a source from a hub's ranking costs about as much as listing this many paths a place.
 _HUB_COST_PER_PLACE = 8
-# With more hubs, few sources would share a set of them. Paths through any others are listed.
+# With more hubs, few sources would share a set of them. Paths through any others are listed, by
+# as many tasks as their number calls for.
 _MAX_HUBS = 64
 
 
@@ -108,6 +109,7 @@ def page_rank(
         return materialize(vertices.join(received, "id", "left").select("id", score.alias("score")))
 
 
+@leaves_only_its_result
 def second_degree_top_k(edges: DataFrame, k: int) -> DataFrame:
     """For each ``src``, the ``k`` new ``dst`` with the most two-edge ``paths`` from it.
 
@@ -118,13 +120,21 @@ def second_degree_top_k(edges: DataFrame, k: int) -> DataFrame:
     edges = materialize(edges.select("src", "dst"))
     first_steps, second_steps = edges.toDF("src", "via"), edges.toDF("via", "dst")
     hubs = _find_hubs(edges, k)
-    paths = _count_paths(first_steps, second_steps.where(~F.col("via").isin(hubs)))
+    via_hub = F.col("via").isin(hubs)
+    walks = two_step_walks(first_steps.where(~via_hub), second_steps.where(~via_hub))
+    paths = walks.groupBy("src", "dst").agg(F.count("*").alias("paths"))
     if hubs:
-        paths = _with_hub_paths(paths, first_steps.where(F.col("via").isin(hubs)), edges, k)
+        paths = _with_hub_paths(paths, first_steps.where(via_hub), edges, k)
     new = paths.where(F.col("src") != F.col("dst")).join(edges, ["src", "dst"], "left_anti")
     return top_k_per_group(new, ["src"], [F.desc("paths"), "dst"], k)
 
 
+def two_step_walks(first_steps: DataFrame, second_steps: DataFrame) -> DataFrame:
+    """Every walk from a ``src`` by a ``via`` to a ``dst``. A busy vertex is split on both sides."""
+    busy = find_wide_joins(first_steps, second_steps, ["via"])
+    return grid_join(first_steps, second_steps, ["via"], hot=busy)
+
+
 def _find_hubs(edges: DataFrame, k: int) -> list:
     """The vertices through which so many paths lead that ranking them once beats listing them."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "via"))
@@ -133,11 +143,6 @@ def _find_hubs(edges: DataFrame, k: int) -> list:
     return widest_groups(ends, "via", _MAX_HUBS, spared_paths)
 
 
-def _count_paths(first_steps: DataFrame, second_steps: DataFrame) -> DataFrame:
-    walks = skew_join(first_steps, second_steps, ["via"], spread_by=["src"])
-    return walks.groupBy("src", "dst").agg(F.count("*").alias("paths"))
-
-
 def _with_hub_paths(paths: DataFrame, to_hubs: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     """Add the paths through hubs for every vertex that can be among a source's best ``k``.
 

@@ -12,8 +12,7 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.effects import Effect, fit_effects
 from tallyhouse.operators.groups import numbered, numbered_overall, repeat_rows, top_k_per_group
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.checkpoints import materialize
-from tallyhouse.plans.sizing import broadcast_if_small
+from tallyhouse.plans.checkpoints import leaves_only_its_result, materialize
 from tallyhouse.ratings.terms import review_rows, reviews
 
 # How good a series is, how generous a reviewer is, and how much they like a genre beyond that.
@@ -24,6 +23,7 @@ _TASTE = Effect(["user_id", "shelf"], shrinkage=3)
 _BEST_FIRST = ("shortfall", "series_id")
 
 
+@leaves_only_its_result
 def predict_ratings(activity: DataFrame, learn_before: date | str) -> DataFrame:
     """Predict each rating given from ``learn_before`` on, using only the ratings before it.
 
@@ -42,6 +42,7 @@ def predict_ratings(activity: DataFrame, learn_before: date | str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def recommend(
     activity: DataFrame, series: DataFrame, accounts: DataFrame, k: int = 10
 ) -> DataFrame:
@@ -80,11 +81,11 @@ def recommend(
     )
     best = top_k_per_group(candidates, ["user_id"], [F.desc("appeal"), "series_id"], k)
     score = (F.col("appeal") + or_zero("generosity") + model.mean).alias("score")
-    return (
-        best.join(model.tables["generosity"], "user_id", "left")
-        .join(catalogue, "series_id")
-        .select("user_id", "place", "series_id", "title", "genre", score)
-    )
+    scored = best.join(model.tables["generosity"], "user_id", "left")
+    chosen = materialize(scored.select("user_id", "place", "series_id", score))
+    # The few best series are chosen for nearly everyone.
+    described = skew_join(chosen, catalogue, ["series_id"], spread_by=["user_id"])
+    return described.select("user_id", "place", "series_id", "title", "genre", "score")
 
 
 def _shelf() -> Column:
@@ -96,7 +97,7 @@ def _from_known_genres(known: DataFrame, shelves: DataFrame, seen: DataFrame, k:
     """At least the best ``k`` unseen series of each genre that an account has reviewed."""
     wanted = repeat_rows(known.withColumn("depth", F.col("reviewed") + k), "depth")
     return (
-        wanted.join(shelves, ["shelf", "depth"])
+        skew_join(wanted, shelves, ["shelf", "depth"], spread_by=["user_id"])
         .join(seen.select("user_id", "series_id").distinct(), ["user_id", "series_id"], "left_anti")
         .select("user_id", "series_id", (or_zero("taste") - F.col("shortfall")).alias("appeal"))
     )
@@ -109,13 +110,13 @@ def _from_other_genres(users: DataFrame, known: DataFrame, shelves: DataFrame, k
     genre, and so each genre that the account does know pushes the others down ``k`` places at most.
     """
     heads = materialize(shelves.where(F.col("depth") <= k))
-    ranking = broadcast_if_small(numbered_overall(heads, _BEST_FIRST, "standing"), heads)
+    ranking = materialize(numbered_overall(heads, _BEST_FIRST, "standing"))
     known_genres = known.groupBy("user_id").count()
     reach = F.least((or_zero("count") + 1) * k, heads.agg(F.count("*")).scalar())
     wanted = users.join(known_genres, "user_id", "left").select("user_id", reach.alias("standing"))
+    places = repeat_rows(materialize(wanted), "standing")
     return (
-        repeat_rows(wanted, "standing")
-        .join(ranking, "standing")
+        skew_join(places, ranking, ["standing"], spread_by=["user_id"])
         .join(known, ["user_id", "shelf"], "left_anti")
         .select("user_id", "series_id", (-F.col("shortfall")).alias("appeal"))
     )

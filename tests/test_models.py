@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out rows, and use nothing that they could not have known."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tallyhouse.ratings.terms import reviews
 from tallyhouse.social import segments
 from tallyhouse.sources.schemas import MONEY, RATING, SCHEMAS
 from tallyhouse.sources.tables import read_tables
-from tests.support import frame, rows
+from tests.support import frame, plans_of_writes, rows
 
 NEW_YEAR, MIDYEAR, LONG_AGO = "1/1/2019", "7/1/2019", "1/1/1990"
 
@@ -116,6 +117,16 @@ def test_recommendations_are_the_head_of_a_ranking_of_all_unseen_series(hostile,
     assert {row[:2]: row[-1] for row in rows(models.recommend(*sparse, k=2))} == pytest.approx(best)
 
 
+def best_of_list(past, users, min_ratings=10):
+    """For each user, the ten unseen series with the highest plain mean."""
+    means = past.groupBy("series_id").agg(
+        F.avg("rating").alias("mean"), F.count("rating").alias("n")
+    )
+    ranked = rows(means.where(F.col("n") >= min_ratings).orderBy(F.desc("mean"), "series_id"))
+    seen = set(rows(past.select("user_id", "series_id")))
+    return {user: [show for show, *_ in ranked if (user, show) not in seen][:10] for user in users}
+
+
 def test_held_out_ratings_of_recommended_series_are_high(sample):
     activity, series, accounts = pick(sample, "activity", "series", "accounts")
     is_past = F.col("created_at") < "2019-01-01"
@@ -129,6 +140,22 @@ def test_held_out_ratings_of_recommended_series_are_high(sample):
     (followed,) = numbers(later.join(recommended, ["user_id", "series_id"]), "rating")
     assert len(followed) >= 20 and followed.mean() > numbers(later, "rating").mean() + 1
 
+    past = reviews(activity.where(is_past), "user_id", "series_id", "rating")
+    unseen = best_of_list(past.join(series, past.series_id == series.id, "left_semi"), places)
+    judged = rows(later.select("user_id", "series_id", "rating"))
+    plain = [float(rating) for user, show, rating in judged if show in unseen.get(user, ())]
+    assert len(plain) >= 20 and followed.mean() > np.mean(plain) - 0.1
+
+
+def test_the_joins_that_popular_series_dominate_are_salted(hostile, as_if_huge):
+    plans = []
+    with plans_of_writes(plans.append):
+        models.recommend(*pick(hostile, "activity", "series", "accounts"))
+    *_, choosing, describing = plans
+    assert re.search(r"Join \[shelf#\d+, depth#\d+L, _salt", choosing)
+    assert re.search(r"Join \[standing#\d+L, _salt", choosing)
+    assert re.search(r"Join \[series_id#\d+L, _salt", describing)
+
 
 def test_slipped_decimal_points_come_to_the_top(sample):
     reserve, claimant, claim_codes = pick(sample, "reserve", "claimant", "claim_codes")

@@ -8,10 +8,16 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph import connected_components, page_rank, second_degree_top_k
+from tallyhouse.operators.graph import (
+    connected_components,
+    page_rank,
+    second_degree_top_k,
+    two_step_walks,
+)
 from tallyhouse.operators.pairs import co_occurrences
 from tallyhouse.operators.similarity import similar_sets
-from tests.support import bag, frame, rows
+from tallyhouse.session import settings
+from tests.support import bag, frame, largest_partition_share, rows
 
 EDGES = "src long, dst long"
 
@@ -91,9 +97,10 @@ def test_page_rank_hands_out_the_score_of_dead_ends(spark):
     assert dict(rows(found)) == pytest.approx(scores)
 
 
-def test_second_degree_neighbours_through_several_hubs(spark, as_if_huge):
+@pytest.mark.parametrize("hubs", [[78, 60, 45], [40] * 70], ids=["few", "more_than_are_ranked"])
+def test_second_degree_neighbours_through_several_hubs(spark, as_if_huge, hubs):
     chance = random.Random(9)
-    degrees = [78, 60, 45, *(chance.randint(0, 3) for _ in range(77))]
+    degrees = [*hubs, *(chance.randint(0, 3) for _ in range(80 - len(hubs)))]
     out = {src: set(chance.sample(range(80), degree)) for src, degree in enumerate(degrees)}
     out = {src: (dsts | set(chance.sample(range(5), 2))) - {src} for src, dsts in out.items()}
     expected = []
@@ -109,3 +116,11 @@ def test_a_hub_that_follows_all_its_followers_is_not_multiplied_out(spark):
     edges = fans.select("id", hub).union(fans.select(hub, "id")).toDF("src", "dst")
     suggested = second_degree_top_k(edges, 2).groupBy("dst").count()
     assert bag(suggested) == bag([(1, 49_999), (2, 49_999), (3, 2)])
+
+
+def test_the_walks_through_one_busy_vertex_are_listed_by_many_tasks(spark):
+    via = F.lit(0).alias("via")
+    followers = spark.range(4_000).select(F.col("id").alias("src"), via)
+    followees = spark.range(5_000).select(via, F.col("id").alias("dst"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_partition_share(two_step_walks(followers, followees)) < 0.2
