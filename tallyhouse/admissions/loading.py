@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ SHEET_HEADERS = {
 }
 
 
+def sheet_name(school_year: str, prefix: str = SHEET_PREFIX) -> str:
+    """The folder for a year's sheet. What a folder name cannot hold is escaped: ``2017%2F18``."""
+    return prefix + quote(school_year, safe=" ")
+
+
 def import_sheets(
     spark: SparkSession, sheets_dir: str, path: str, prefix: str = SHEET_PREFIX
 ) -> StoredTable:
@@ -42,7 +48,7 @@ def import_sheets(
     def sheet(name: str) -> DataFrame:
         folder = without_wildcards(f"{sheets_dir}/{name}")
         rows = read_sheet(spark, folder, list(SHEET_HEADERS), cells)
-        return rows.withColumn("school_year", F.lit(name.removeprefix(prefix)))
+        return rows.withColumn("school_year", F.lit(unquote(name.removeprefix(prefix))))
 
     table = StoredTable.create(spark, path, schema, partition_by=["school_year"], deferred=True)
     results = reduce(DataFrame.union, map(sheet, names))

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.claims.terms import claimant_totals
-from tallyhouse.operators.groups import first_last_per_key, latest_per_key, share_of_total
+from tallyhouse.operators.groups import (
+    first_last_per_key,
+    latest_per_key,
+    repeat_rows,
+    share_of_total,
+)
 from tallyhouse.operators.ordered import OrderedGroups
-from tallyhouse.ratings.terms import reviews
+from tallyhouse.ratings.terms import review_rows, reviews
 from tallyhouse.sources.tables import read_table
 
 
@@ -28,16 +33,20 @@ def latest_worksheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_and_last_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joining back on both ends: what each user's first and last review gave."""
-    rated = reviews(read_table(spark, data_dir, "activity"), "user_id", "created_at", "rating")
-    return first_last_per_key(rated, ["user_id"], "created_at", ["rating"], row_id="event_id")
+    """Joining back on both ends: each of a user's first reviews beside each of their last."""
+    activity = read_table(spark, data_dir, "activity")
+    rated, delivered = reviews(activity, "user_id", "created_at", "rating"), review_rows(activity)
+    ends = first_last_per_key(
+        rated, ["user_id"], "created_at", ["rating"], row_id="event_id", probe=delivered
+    )
+    return repeat_rows(ends, "copies").drop("copies")
 
 
 def claimant_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value over its group's total: each claimant's share of the reserves on their claim."""
     claims = read_table(spark, data_dir, "claimant").select("claimant_id", "claim_id")
     totals = claims.join(claimant_totals(read_table(spark, data_dir, "reserve")), "claimant_id")
-    return share_of_total(totals, ["claim_id"], "total_amount", spread_by=["claimant_id"])
+    return share_of_total(totals, ["claim_id"], "total_amount", ["claimant_id"], probe=claims)
 
 
 def changes_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:

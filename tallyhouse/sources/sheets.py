@@ -30,7 +30,7 @@ def write_sheet(rows: DataFrame, path: str) -> None:
 def read_sheet(
     spark: SparkSession, path: str, headers: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Read the files under ``path`` as the typed columns of ``schema``, one for each header.
+    """Read all files under ``path``, however deep, as the columns of ``schema``, one a header.
 
     A file with other headers fails the job. A row with too few or too many cells, or with a cell
     that does not fit its type, is not lost: ``problem`` says what is wrong and ``raw_cells``
@@ -41,7 +41,7 @@ def read_sheet(
     """
     cells = (
         spark.read.schema(declare(**dict.fromkeys([*headers, _RAGGED], TEXT)))
-        .options(**_DIALECT, multiLine=True, enforceSchema=False)
+        .options(**_DIALECT, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
         .options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
         .csv(path)
         .toDF(*schema.names, _RAGGED)

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallyhouse.admissions import cleaning, preferences
-from tallyhouse.admissions.loading import SHEET_HEADERS, import_sheets
+from tallyhouse.admissions.loading import SHEET_HEADERS, import_sheets, sheet_name
 from tallyhouse.sources.sheets import read_sheet, write_sheet
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
@@ -88,3 +88,11 @@ def test_wrong_headers_fail_the_import_and_leave_the_table_alone(spark, tmp_path
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         import_sheets(spark, tmp_path / "in", tmp_path / "out")
     assert rows(StoredTable(spark, tmp_path / "out").read().select("student_id")) == [(1,)]
+
+
+def test_a_year_with_a_slash_and_files_in_subfolders_are_imported(spark, tmp_path):
+    sheet = sheet_name("2017/18")
+    deliver(tmp_path / "in", sheet, f"{HEADER}\n1,,,,,")
+    deliver(tmp_path / "in", f"{sheet}/late/week=2", f"{HEADER}\n2,,,,,")
+    results = import_sheets(spark, tmp_path / "in", tmp_path / "out").read()
+    assert bag(results.select("student_id", "school_year")) == bag([(1, "2017/18"), (2, "2017/18")])
