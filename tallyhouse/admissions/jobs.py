@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.admissions import cleaning, loading, preferences
 from tallyhouse.plans.checkpoints import output_folder
 from tallyhouse.sources.stored import store
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import checked_table, read_table
 
 
 def results_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,5 +74,5 @@ def _corrected(
     output_dir: str | None,
     correction: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    next_state = correction(read_table(spark, data_dir, "school_results"))
+    next_state = correction(checked_table(spark, data_dir, "school_results"))
     return store(next_state, f"{output_folder(spark, output_dir)}/school_results")

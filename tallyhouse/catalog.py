@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,14 +30,21 @@ _JOB_MODULES = (
 
 def all_jobs() -> dict[str, Job]:
     """The functions of ``(spark, data_dir)``, under names such as ``claims.reserve_review``."""
-    jobs = {}
-    for path in _JOB_MODULES:
-        module, subject = import_module(f"tallyhouse.{path}"), path.partition(".")[0]
-        for name, member in vars(module).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own and not name.startswith("_"):
-                jobs[f"{subject}.{name}"] = member
-    return jobs
+    return {
+        f"{path.partition('.')[0]}.{name}": job
+        for path in _JOB_MODULES
+        for name, job in jobs_in(import_module(f"tallyhouse.{path}")).items()
+    }
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module of jobs defines."""
+    functions = {name: each for name, each in vars(module).items() if inspect.isfunction(each)}
+    return {
+        name: function
+        for name, function in functions.items()
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def equivalent_sql(job: Job) -> str | None:

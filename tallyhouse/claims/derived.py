@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType, VarcharType
 from tallyhouse.claims.terms import ESTIMATES, FATALITY_TYPE, claimant_totals, codes, with_claim
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import joined
+from tallyhouse.operators.batches import batch_of
 from tallyhouse.operators.changes import update_from
 from tallyhouse.operators.inserts import SessionTable, insert, insert_values
 from tallyhouse.operators.integrity import require_foreign_key, require_primary_key
 from tallyhouse.plans.checkpoints import Scratch, materialize
 from tallyhouse.sources.schemas import DOUBLE, ID, INTEGER, MOMENT, TEXT, declare
-from tallyhouse.sources.stored import Batch, StoredTable
-from tallyhouse.sources.tables import check_schemas, read_tables
+from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import checked_tables
 
 CLAIM_NUMBER = VarcharType(30)
 PATIENT_NAME = VarcharType(255)
@@ -44,7 +45,8 @@ RESERVE_TYPES = declare(reserve_type_id=ID, flag=INTEGER, code=TEXT, description
 WORST_CASE_FACTOR = 2
 BEST_CASE_FACTOR = Decimal("0.5")
 
-_FILL = Batch("fill")
+# A derived table is filled by one batch of this name, and filled anew when its input changes.
+_FILL = "fill"
 
 
 def incurred_by_claimant(reserve: DataFrame, claimant: DataFrame, claim: DataFrame) -> DataFrame:
@@ -90,19 +92,22 @@ def total_incurred_table(spark: SparkSession, name: str, path: str | None = None
 
 
 def store_medical_cases(reserving_tool: DataFrame, path: str) -> StoredTable:
-    """Store each worksheet's worst-case medical reserve, unless ``path`` already has them."""
+    """Store each worksheet's worst-case medical reserve, unless ``path`` has just these."""
     table = StoredTable.create(reserving_tool.sparkSession, path, MEDICAL_CASES)
     _fill_medical_cases(table, reserving_tool)
     return table
 
 
 def _fill_medical_cases(table: StoredTable, reserving_tool: DataFrame) -> None:
-    if table.has_batch(_FILL):
-        return
     key = ["reserving_tool_id"]
-    cases = reserving_tool.select(*key, "claim_number", F.col("medical_amount") * WORST_CASE_FACTOR)
+    worst_case = (F.col("medical_amount") * WORST_CASE_FACTOR).alias("worst_case")
+    cases = reserving_tool.select(*key, "claim_number", worst_case)
+    batch = batch_of(_FILL, cases)
+    if table.has_batch(batch, replacing=True):
+        return
     require_foreign_key(cases, key, reserving_tool, key)
-    insert(table, cases, batch=_FILL)
+    added_since = (F.lit(None).alias(name) for name in table.schema.names[len(MEDICAL_CASES) :])
+    insert(table, cases.select("*", *added_since), overwrite=True, batch=batch)
 
 
 def with_best_case(cases: DataFrame) -> DataFrame:
@@ -124,7 +129,8 @@ def store_reserve_types(claim_codes: DataFrame, path: str) -> StoredTable:
     """Store a copy of the reserve types that can be added to, unless ``path`` already has one."""
     columns = "reserve_type_id", "flag", "code", "reserve_type_desc", "parent_id"
     table = StoredTable.create(claim_codes.sparkSession, path, RESERVE_TYPES)
-    insert(table, codes(claim_codes, "reserve_type").select(*columns), batch=_FILL)
+    types = codes(claim_codes, "reserve_type").select(*columns)
+    insert(table, types, batch=batch_of(_FILL, types))
     return table
 
 
@@ -145,11 +151,11 @@ def build_all(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     """Build the four derived tables under ``output_dir`` and return their control totals.
 
     Nothing is written unless the inputs have their declared schemas. Each table appears whole or
-    not at all, and a second run into the same folder builds only what the first did not finish.
+    not at all, and a second run into the same folder builds only what the first did not finish and
+    what was built from other rows than the input now has.
     """
     inputs = "reserve", "claimant", "claim", "reserving_tool"
-    check_schemas(spark, input_dir, *inputs)
-    reserve, claimant, claim, reserving_tool = read_tables(spark, input_dir, *inputs).values()
+    reserve, claimant, claim, reserving_tool = checked_tables(spark, input_dir, *inputs).values()
 
     def output(name: str, schema: StructType) -> StoredTable:
         return StoredTable.create(spark, f"{output_dir}/{name}", schema, deferred=True)
@@ -158,17 +164,19 @@ def build_all(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     _fill_medical_cases(cases, reserving_tool)
 
     largest = output("largest_publishes", LARGEST_PUBLISHES)
-    if not largest.has_batch(_FILL):
-        insert(largest, largest_publishes(reserving_tool), batch=_FILL)
+    batch = batch_of(_FILL, reserving_tool)
+    if not largest.has_batch(batch, replacing=True):
+        insert(largest, largest_publishes(reserving_tool), overwrite=True, batch=batch)
 
     totals = output("total_incurred", TOTAL_INCURRED)
     patients = output("patient_totals", PATIENT_TOTALS)
-    if not (totals.has_batch(_FILL) and patients.has_batch(_FILL)):
+    batch = batch_of(_FILL, reserve.select("claimant_id", "reserve_amount"), claimant, claim)
+    if not all(table.has_batch(batch, replacing=True) for table in (totals, patients)):
         with Scratch(spark) as scratch:
             incurred = scratch.save(incurred_by_claimant(reserve, claimant, claim))
             require_primary_key(incurred, ["claimant_id"])
-            insert(totals, total_incurred(incurred), batch=_FILL)
-            insert(patients, patient_totals(incurred), batch=_FILL)
+            insert(totals, total_incurred(incurred), overwrite=True, batch=batch)
+            insert(patients, patient_totals(incurred), overwrite=True, batch=batch)
 
     return reduce(DataFrame.union, map(_control_totals, [totals, patients, cases, largest]))
 

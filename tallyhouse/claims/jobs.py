@@ -7,10 +7,10 @@ shared folder. A job that was stopped can be run again with the same ``output_di
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.claims import (
     anomalies,
@@ -26,11 +26,11 @@ from tallyhouse.claims import (
     worksheets,
 )
 from tallyhouse.claims.terms import FATALITY_TYPE
-from tallyhouse.operators.batches import yearly_batches
+from tallyhouse.operators.batches import batch_of, unmerged_years
 from tallyhouse.operators.inserts import stage
 from tallyhouse.plans.checkpoints import output_folder
-from tallyhouse.sources.stored import Batch, store
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.stored import store
+from tallyhouse.sources.tables import checked_table, checked_tables, read_table, read_tables
 
 _RESERVES_OF_CLAIMS = ("reserve", "claimant", "claim")
 
@@ -98,7 +98,7 @@ def reserve_with_total(
     strict: bool = False,
 ) -> DataFrame:
     """State reserve changes with one total a claim number, setting ambiguous numbers aside."""
-    tables = read_tables(spark, data_dir, *_RESERVES_OF_CLAIMS)
+    tables = checked_tables(spark, data_dir, *_RESERVES_OF_CLAIMS)
     path = f"{output_folder(spark, output_dir)}/statement_totals"
     totals = reserves.store_statement_totals(
         **tables, path=path, claim_number=claim_number, strict=strict
@@ -144,7 +144,7 @@ def current_examiner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def examiner_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the claims with their examiners brought up to date from the change log."""
-    synced = assignments.sync_examiners(**read_tables(spark, data_dir, "claim", "claim_log"))
+    synced = assignments.sync_examiners(**checked_tables(spark, data_dir, "claim", "claim_log"))
     return store(synced, f"{output_folder(spark, output_dir)}/claim")
 
 
@@ -161,7 +161,7 @@ def changes_by_assigned_examiner(spark: SparkSession, data_dir: str) -> DataFram
 
 def log_distinct(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the change log without its exact repeats."""
-    entries = read_table(spark, data_dir, "claim_log").distinct()
+    entries = checked_table(spark, data_dir, "claim_log").distinct()
     return store(entries, f"{output_folder(spark, output_dir)}/claim_log")
 
 
@@ -200,7 +200,7 @@ def as_of_snapshot(spark: SparkSession, data_dir: str, as_of: date | str = "1/1/
 
 def patient_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the total reserves of each claim number and patient name."""
-    incurred = derived.incurred_by_claimant(**read_tables(spark, data_dir, *_RESERVES_OF_CLAIMS))
+    incurred = derived.incurred_by_claimant(**checked_tables(spark, data_dir, *_RESERVES_OF_CLAIMS))
     path = f"{output_folder(spark, output_dir)}/patient_totals"
     return stage(derived.patient_totals(incurred), derived.PATIENT_TOTALS, path).read()
 
@@ -209,14 +209,14 @@ def largest_publishes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
 ) -> DataFrame:
     """Stage the published worksheets with the largest total reserve."""
-    largest = derived.largest_publishes(read_table(spark, data_dir, "reserving_tool"), k)
+    largest = derived.largest_publishes(checked_table(spark, data_dir, "reserving_tool"), k)
     path = f"{output_folder(spark, output_dir)}/largest_publishes"
     return stage(largest, derived.LARGEST_PUBLISHES, path).read()
 
 
 def total_incurred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total each claimant's reserves in a session table that enforces its key."""
-    incurred = derived.incurred_by_claimant(**read_tables(spark, data_dir, *_RESERVES_OF_CLAIMS))
+    incurred = derived.incurred_by_claimant(**checked_tables(spark, data_dir, *_RESERVES_OF_CLAIMS))
     name = f"total_incurred_{uuid4().hex}"
     path = f"{output_folder(spark, output_dir)}/{name}"
     with derived.total_incurred_table(spark, name, path) as table:
@@ -227,7 +227,8 @@ def total_incurred(spark: SparkSession, data_dir: str, output_dir: str | None =
 def worst_case(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a worst-case medical reserve for every worksheet."""
     path = f"{output_folder(spark, output_dir)}/medical_cases"
-    return derived.store_medical_cases(read_table(spark, data_dir, "reserving_tool"), path).read()
+    reserving_tool = checked_table(spark, data_dir, "reserving_tool")
+    return derived.store_medical_cases(reserving_tool, path).read()
 
 
 def best_case(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -239,7 +240,7 @@ def best_case_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add a best-case column to the stored worst cases and fill it from the worksheets."""
-    reserving_tool = read_table(spark, data_dir, "reserving_tool")
+    reserving_tool = checked_table(spark, data_dir, "reserving_tool")
     path = f"{output_folder(spark, output_dir)}/medical_cases"
     cases = derived.store_medical_cases(reserving_tool, path)
     derived.backfill_best_case(cases, reserving_tool)
@@ -255,7 +256,7 @@ def add_reserve_type(
 ) -> DataFrame:
     """Add a reserve type to a stored copy of the types."""
     path = f"{output_folder(spark, output_dir)}/reserve_types"
-    types = derived.store_reserve_types(read_table(spark, data_dir, "claim_codes"), path)
+    types = derived.store_reserve_types(checked_table(spark, data_dir, "claim_codes"), path)
     derived.add_reserve_type(types, description, parent_id)
     return types.read()
 
@@ -270,8 +271,8 @@ def ledger_load(
 ) -> DataFrame:
     """Load a delivery of reserve changes into a ledger by month and report control totals."""
     table = ledger.open_ledger(spark, f"{output_folder(spark, output_dir)}/ledger")
-    tables = read_tables(spark, data_dir, "reserve", "claimant", "claim_codes", "staff")
-    ledger.load_ledger(table, Batch(delivery), **tables)
+    tables = checked_tables(spark, data_dir, "reserve", "claimant", "claim_codes", "staff")
+    ledger.load_ledger(table, batch_of(delivery, tables["reserve"]), **tables)
     return ledger.ledger_control_totals(table)
 
 
@@ -281,8 +282,9 @@ def total_incurred_upsert(
     """Merge each year's deliveries of reserve changes into stored claimant totals, once."""
     path = f"{output_folder(spark, output_dir)}/claimant_totals"
     totals = ledger.open_claimant_totals(spark, path)
-    reserve, year = read_table(spark, data_dir, "reserve"), F.year("loaded_at").alias("year")
-    for batch, delivered in yearly_batches(ledger.delivery_totals(reserve, year)):
+    changes = ledger.claimant_changes(checked_table(spark, data_dir, "reserve"))
+    by_year = partial(ledger.delivery_totals, by=["year"])
+    for batch, delivered in unmerged_years(changes, totals, "loaded_at", "reserve_id", by_year):
         ledger.merge_claimant_totals(totals, delivered, batch)
     return totals.read()
 

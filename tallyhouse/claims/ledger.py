@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +12,7 @@ from tallyhouse.claims.terms import descriptions, money_sum
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.integrity import orphans
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.checkpoints import materialize
+from tallyhouse.plans.checkpoints import Scratch
 from tallyhouse.plans.sizing import broadcast_if_small
 from tallyhouse.sources.schemas import COUNT, DATE, ID, MOMENT, MONEY_TOTAL, SCHEMAS, declare
 from tallyhouse.sources.stored import Batch, StoredTable
@@ -41,8 +43,17 @@ def load_ledger(
     """
     if ledger.has_batch(batch):
         return
-    key = ["claimant_id"]
-    strays = materialize(orphans(reserve, key, claimant, key))
+    with Scratch(ledger.spark) as scratch:
+        strays = scratch.save(orphans(reserve, ["claimant_id"], claimant, ["claimant_id"]))
+        checked = _with_reasons(reserve, strays, claim_codes, staff)
+        # Rebalancing gathers each month into few files, and still splits one that is very large.
+        by_month = checked.hint("rebalance", "entry_month")
+        ledger.append(by_month, batch, reject_when=F.col("reason").isNotNull())
+
+
+def _with_reasons(
+    reserve: DataFrame, strays: DataFrame, claim_codes: DataFrame, staff: DataFrame
+) -> DataFrame:
     types = descriptions(claim_codes, "reserve_type").withColumn("has_type", F.lit(True))
     users = staff.select(F.col("user_name").alias("entered_by"), F.lit(True).alias("has_user"))
     reason = (
@@ -50,16 +61,13 @@ def load_ledger(
         .when(F.col("reserve_type_id").isNotNull() & F.col("has_type").isNull(), "unknown_type")
         .when(F.col("entered_by").isNotNull() & F.col("has_user").isNull(), "unknown_user")
     )
-    checked = (
-        skew_join(reserve, strays, key, "left", spread_by=["reserve_id"])
+    return (
+        skew_join(reserve, strays, ["claimant_id"], "left", spread_by=["reserve_id"])
         .join(types, "reserve_type_id", "left")
         .join(broadcast_if_small(users), "entered_by", "left")
         .withColumn("entry_month", month_start("entered_on"))
         .select(*LEDGER.names, reason.alias("reason"))
     )
-    # Rebalancing gathers each month into few files, and still splits a month that is very large.
-    by_month = checked.hint("rebalance", "entry_month")
-    ledger.append(by_month, batch, reject_when=F.col("reason").isNotNull())
 
 
 def ledger_control_totals(ledger: StoredTable) -> DataFrame:
@@ -77,16 +85,18 @@ def open_claimant_totals(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable.create(spark, path, CLAIMANT_TOTALS, key=["claimant_id"])
 
 
-def delivery_totals(changes: DataFrame, *deliveries: Column) -> DataFrame:
-    """Reserve changes in the form of ``CLAIMANT_TOTALS``, kept apart by any further columns."""
-    return (
-        changes.where(F.col("claimant_id").isNotNull())
-        .groupBy("claimant_id", *deliveries)
-        .agg(
-            money_sum("reserve_amount").alias("total_incurred_amount"),
-            F.count("*").alias("change_count"),
-            F.max("entered_on").alias("last_entered_on"),
-        )
+def claimant_changes(reserve: DataFrame) -> DataFrame:
+    """The reserve changes that have a claimant, with only the columns that the totals depend on."""
+    columns = "reserve_id", "claimant_id", "reserve_amount", "entered_on", "loaded_at"
+    return reserve.where(F.col("claimant_id").isNotNull()).select(*columns)
+
+
+def delivery_totals(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``claimant_changes`` in the form of ``CLAIMANT_TOTALS``, kept apart ``by`` more columns."""
+    return changes.groupBy("claimant_id", *by).agg(
+        money_sum("reserve_amount").alias("total_incurred_amount"),
+        F.count("*").alias("change_count"),
+        F.max("entered_on").alias("last_entered_on"),
     )
 
 

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tallyhouse.catalog import Job, all_jobs
 from tallyhouse.operators.integrity import IntegrityError
 from tallyhouse.session import build_session
+from tallyhouse.sources.stored import BatchConflict
 from tallyhouse.sources.tables import SchemaMismatch
 from tallyhouse.views import run_sql
 
 _OPTION_TYPES = {"int": int, "float": float}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and save, explain or show its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or {**all_jobs(), "sql": run_sql}).parse_args(arguments))
     job, save_to, explain = (options.pop(name) for name in ("job", "save_to", "explain"))
     try:
         result = job(build_session(), **options)
-    except (FileNotFoundError, IntegrityError, SchemaMismatch) as refusal:
+    except (BatchConflict, FileNotFoundError, IntegrityError, SchemaMismatch) as refusal:
         raise SystemExit(f"tallyhouse: {refusal}") from refusal
     if explain:
         result.explain("formatted")
@@ -31,10 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=main.__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**all_jobs(), "sql": run_sql}.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)

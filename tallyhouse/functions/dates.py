@@ -45,3 +45,8 @@ def month_start(moment: Column | str) -> Column:
 def week_start(moment: Column | str) -> Column:
     """The Monday on or before the moment."""
     return F.trunc(F.to_date(moment), "week")
+
+
+def microseconds(moment: Column | str) -> Column:
+    """A wall-clock time as a whole number that sorts as it does, whatever the session's zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)

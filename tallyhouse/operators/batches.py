@@ -1,22 +1,62 @@
-"""Cutting a table's history into batches, to build or catch up a table that is merged into."""
+"""Telling batches apart by their content, and cutting a table's history into them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import microseconds
 from tallyhouse.plans.checkpoints import Scratch
-from tallyhouse.sources.stored import Batch
+from tallyhouse.sources.stored import Batch, BatchConflict, StoredTable
 
 
-def yearly_batches(rows: DataFrame) -> Iterator[tuple[Batch, DataFrame]]:
-    """The rows of each ``year``, oldest first. They can be read until the iteration ends.
+def batch_of(name: str, *inputs: DataFrame) -> Batch:
+    """A batch with the fingerprint of the rows that it is made from, whatever their order."""
+    parts = (rows.agg(_fingerprint(rows)).first()[0] for rows in inputs)
+    return Batch(name, fingerprint=" ".join(parts))
 
-    The input is read once, however many years it spans. A batch is named for its year and a table
-    takes it only once, so merge a year when it is complete.
+
+def unmerged_years(
+    rows: DataFrame,
+    table: StoredTable,
+    time: str,
+    row_id: str,
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Iterator[tuple[Batch, DataFrame]]:
+    """The rows of each year that ``table`` has yet to take, oldest first.
+
+    A year's batch records how far the year was merged, by ``time`` and then ``row_id``, so an open
+    year is continued with its later rows. If the rows up to that point are no longer those that
+    were merged, ``BatchConflict`` is raised before anything is handed out.
+
+    ``summarize`` may reduce the rows, which come with their ``year``, before they are split. They
+    can be read until the iteration ends.
     """
-    with Scratch(rows.sparkSession) as scratch:
-        years = scratch.save_split(rows, "year")
-        for year in sorted(years, key=int):
-            yield Batch(f"year {year}"), years[year]
+    position = F.array(microseconds(time), row_id)
+    name = F.concat(F.lit("year "), F.year(time).cast("string"))
+    merged, is_merged = table.batches(), F.lit(False)
+    for batch in merged.values():
+        is_merged |= (name == batch.name) & (position <= F.lit(batch.sequence).cast("array<long>"))
+    years = rows.groupBy(F.year(time).alias("year"), name).agg(
+        F.max(position), _fingerprint(rows), _fingerprint(rows, among=is_merged)
+    )
+    pending = {}
+    for year, batch_name, last, whole, known in sorted(years.collect()):
+        if batch_name in merged and known != merged[batch_name].fingerprint:
+            raise BatchConflict(table.path, batch_name)
+        if whole != known:
+            pending[str(year)] = Batch(batch_name, last, whole)
+    if pending:
+        with Scratch(rows.sparkSession) as scratch:
+            new_rows = rows.where(~is_merged).withColumn("year", F.year(time))
+            split = scratch.save_split(summarize(new_rows), "year")
+            yield from ((batch, split[year]) for year, batch in pending.items())
+
+
+def _fingerprint(rows: DataFrame, among: Column | bool = True) -> Column:
+    """An aggregate: the number of rows and the sum of their hashes."""
+    # A hash skips nulls, so where they stand is hashed too.
+    row_hash = F.when(F.lit(among), F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
+    return F.concat_ws(":", F.count_if(F.lit(among)), F.sum(row_hash.cast("decimal(28,0)")))

@@ -45,7 +45,7 @@ def insert(
     With ``strict``, one such row raises ``IntegrityError`` instead, before anything is written.
     With ``overwrite``, the rows take the place of those that the table has.
     """
-    if table.has_batch(batch):
+    if table.has_batch(batch, replacing=overwrite):
         return
     schema = table.schema
     rows, rules = by_position(rows, schema), [*rules, *length_rules(schema)]

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.claims.terms import codes
+from tallyhouse.operators.batches import batch_of
 from tallyhouse.operators.changes import delete_where, delete_with_audit, update_from, update_where
 from tallyhouse.operators.inserts import insert, insert_outcomes, stage
 from tallyhouse.operators.integrity import Rule, key_violations, orphans
 from tallyhouse.plans.checkpoints import output_folder
 from tallyhouse.sources.schemas import ID, MOMENT, SCHEMAS, TEXT, declare
-from tallyhouse.sources.stored import Batch, StoredTable
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import checked_table, read_table
 
 
 def blank_middle_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +62,15 @@ def vetted_worksheets(spark: SparkSession, data_dir: str) -> DataFrame:
         Rule(F.col("is_published") & (F.col("medical_amount") <= 0), "Nothing to publish"),
     ]
     table = StoredTable.create(spark, output_folder(spark), SCHEMAS["reserving_tool"])
-    insert(table, read_table(spark, data_dir, "reserving_tool"), rules)
+    insert(table, checked_table(spark, data_dir, "reserving_tool"), rules)
     return insert_outcomes(table).select("reserving_tool_id", "accepted", "sql_state", "message")
 
 
 def discarded_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ``AFTER DELETE`` trigger: unpublished worksheets are deleted, and this is their log."""
-    worksheets = stage(read_table(spark, data_dir, "reserving_tool"), SCHEMAS["reserving_tool"])
+    worksheets = stage(checked_table(spark, data_dir, "reserving_tool"), SCHEMAS["reserving_tool"])
     logged = declare(reserving_tool_id=ID, claim_number=TEXT)
     audit = StoredTable.create(spark, output_folder(spark), logged)
-    delete_with_audit(worksheets, ~F.col("is_published"), audit, Batch("discard drafts"))
+    batch = batch_of("discard drafts", worksheets.read())
+    delete_with_audit(worksheets, ~F.col("is_published"), audit, batch)
     return audit.read()

@@ -13,7 +13,7 @@ from tallyhouse.operators.inserts import SessionTable, insert, insert_values, st
 from tallyhouse.plans.checkpoints import output_folder
 from tallyhouse.sources.schemas import COUNT, DATE, ID, INTEGER, MOMENT, TEXT, declare
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import checked_table, read_table
 
 
 def all_worksheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def reopenings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """``CREATE TABLE``: a lasting table of reopenings, filled and then opened anew by its path."""
     schema = declare(claimant_id=ID, reopened_date=MOMENT, reopened_reason_id=ID)
     table = StoredTable.create(spark, output_folder(spark), schema)
-    reopened = read_table(spark, data_dir, "claimant").where(F.col("reopened_date").isNotNull())
+    reopened = checked_table(spark, data_dir, "claimant").where(F.col("reopened_date").isNotNull())
     table.append(reopened.select(*schema.names))
     return StoredTable(spark, table.path).read()
 
@@ -34,8 +34,8 @@ def claim_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """``INSERT ... SELECT``: openings and publishes go into one table, converted by position."""
     schema = declare(claim_number=CLAIM_NUMBER, milestone=TEXT, reached_on=DATE)
     table = StoredTable.create(spark, output_folder(spark), schema)
-    opened = read_table(spark, data_dir, "claim")
-    published = publishes(read_table(spark, data_dir, "reserving_tool"))
+    opened = checked_table(spark, data_dir, "claim")
+    published = publishes(checked_table(spark, data_dir, "reserving_tool"))
     insert(table, opened.select("claim_number", F.lit("opened"), "opened_on"))
     insert(table, published.select("claim_number", F.lit("published"), "entered_on"))
     return table.read()
@@ -46,14 +46,15 @@ def applicants_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     grades = StoredTable.create(spark, output_folder(spark), declare(grade=INTEGER, name=TEXT))
     insert_values(grades, [(0, "Kindergarten"), (1, "First"), (2, "Second"), (3, "Third")])
     insert_values(grades, [("Not given",)], columns=["name"])
-    counts = read_table(spark, data_dir, "school_results").groupBy("entering_grade_level").count()
+    results = checked_table(spark, data_dir, "school_results")
+    counts = results.groupBy("entering_grade_level").count()
     named = counts.join(grades.read(), F.col("entering_grade_level").eqNullSafe(F.col("grade")))
     return named.select("name", "count").toDF("grade_name", "applicants")
 
 
 def often_republished(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table variable: publishes are counted once, then read twice to find those above average."""
-    published = publishes(read_table(spark, data_dir, "reserving_tool"))
+    published = publishes(checked_table(spark, data_dir, "reserving_tool"))
     counts = published.groupBy("claim_number").count()
     staged = stage(counts, declare(claim_number=TEXT, publish_count=COUNT))
     average = staged.read().agg(F.avg("publish_count")).scalar()
@@ -63,7 +64,7 @@ def often_republished(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_by_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """A temporary table: claimants are counted into it, and SQL queries it until it is dropped."""
     name, schema = f"headcounts_{uuid4().hex}", declare(claim_id=ID, claimants=COUNT)
-    claimant = read_table(spark, data_dir, "claimant").where(F.col("claim_id").isNotNull())
+    claimant = checked_table(spark, data_dir, "claimant").where(F.col("claim_id").isNotNull())
     with SessionTable(spark, name, schema, primary_key=["claim_id"]) as headcounts:
         headcounts.insert(claimant.groupBy("claim_id").count())
         return spark.sql(f"SELECT claimants, count(*) AS claims FROM {name} GROUP BY claimants")

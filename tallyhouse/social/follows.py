@@ -53,13 +53,14 @@ def _effective_events(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The events that change whether their pair is followed.
 
     A stored pair takes part as a follow ahead of the batch. An event then has an effect exactly if
-    it differs from the one before it.
+    it differs from the one before it, which a copy never does.
     """
     new = events.withColumn("is_new", F.lit(True))
     old = stored.select(*PAIR, F.lit(True).alias("is_follow"), F.lit(False).alias("is_new"))
-    history = new.distinct().unionByName(old, allowMissingColumns=True)
+    history = new.unionByName(old, allowMissingColumns=True)
     return (
         OrderedGroups.of(history, PAIR, ["is_new", *EVENT_ORDER], probe=new)
+        .distinct_if_hot()
         .with_previous("was_followed", F.col("is_follow"))
         .to_frame()
         .where(F.col("is_new") & (F.col("is_follow") != F.col("was_followed").eqNullSafe(True)))

@@ -7,16 +7,15 @@ shared folder. A job that was stopped can be run again with the same ``output_di
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.batches import yearly_batches
+from tallyhouse.operators.batches import batch_of, unmerged_years
 from tallyhouse.operators.inserts import insert, insert_outcomes
 from tallyhouse.plans.checkpoints import output_folder
 from tallyhouse.social import accounts, follows, hashtags, likes, network, rules, segments
-from tallyhouse.social.terms import follow_events
+from tallyhouse.social.terms import EVENT_ORDER, follow_events
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.stored import Batch, StoredTable
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import checked_table, checked_tables, read_table, read_tables
 
 _SITE = ("accounts", "photos", "activity")
 
@@ -113,9 +112,10 @@ def guard_adult(
 ) -> DataFrame:
     """Insert a delivery of sign-ups into the user table, and tell which were rejected as minors."""
     path = f"{output_folder(spark, output_dir)}/users"
+    sign_ups = checked_table(spark, data_dir, "accounts")
     users = StoredTable.create(spark, path, SCHEMAS["accounts"])
-    sign_ups = read_table(spark, data_dir, "accounts")
-    insert(users, sign_ups, [rules.adults_only()], strict=strict, batch=Batch(delivery))
+    batch = batch_of(delivery, sign_ups)
+    insert(users, sign_ups, [rules.adults_only()], strict=strict, batch=batch)
     return insert_outcomes(users).drop("first_name", "last_name", "created_at")
 
 
@@ -129,8 +129,9 @@ def guard_self_follow(
     """Insert a delivery of follows into a table, and tell which were rejected as self-follows."""
     path = f"{output_folder(spark, output_dir)}/follow_requests"
     table = StoredTable.create(spark, path, rules.FOLLOW_REQUESTS)
-    requests = rules.follow_requests(read_table(spark, data_dir, "activity"))
-    insert(table, requests, [rules.no_self_follow()], strict=strict, batch=Batch(delivery))
+    requests = rules.follow_requests(checked_table(spark, data_dir, "activity"))
+    batch = batch_of(delivery, requests)
+    insert(table, requests, [rules.no_self_follow()], strict=strict, batch=batch)
     return insert_outcomes(table)
 
 
@@ -141,21 +142,21 @@ def capture_unfollows(
     folder = output_folder(spark, output_dir)
     table = follows.open_follows(spark, f"{folder}/follows")
     log = follows.open_unfollows(spark, f"{folder}/unfollows")
-    events = follow_events(read_table(spark, data_dir, "activity"))
-    follows.merge_follows(table, events, Batch(delivery), unfollows=log)
+    events = follow_events(checked_table(spark, data_dir, "activity"))
+    follows.merge_follows(table, events, batch_of(delivery, events), unfollows=log)
     return log.read()
 
 
 def follows_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each year's follows and unfollows into the stored follow table, once."""
     table = follows.open_follows(spark, f"{output_folder(spark, output_dir)}/follows")
-    events = follow_events(read_table(spark, data_dir, "activity"))
-    for batch, yearly_events in yearly_batches(events.withColumn("year", F.year("created_at"))):
+    events = follow_events(checked_table(spark, data_dir, "activity"))
+    for batch, yearly_events in unmerged_years(events, table, *EVENT_ORDER):
         follows.merge_follows(table, yearly_events, batch)
     return table.read()
 
 
 def purge_minors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete minors with their photos and activity, and return the audit of every deleted row."""
-    tables = read_tables(spark, data_dir, *_SITE)
+    tables = checked_tables(spark, data_dir, *_SITE)
     return rules.purge_minors(**tables, output_dir=output_folder(spark, output_dir)).read()

@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.batches import batch_of
 from tallyhouse.operators.changes import delete_where
 from tallyhouse.operators.integrity import Rule
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import Scratch
 from tallyhouse.sources.schemas import ID, TEXT, declare
-from tallyhouse.sources.stored import Batch, StoredTable, store
+from tallyhouse.sources.stored import StoredTable, store
 
 # The minimum age, and what a rejected sign-up or follow is told.
 ADULT_AGE = 18
@@ -33,10 +34,15 @@ def no_self_follow() -> Rule:
     return Rule(F.col("follower_id") == F.col("followee_id"), SELF_FOLLOW_MESSAGE)
 
 
-def follow_requests(activity: DataFrame) -> DataFrame:
-    """Each follow event once, before any rule is applied, in the form of ``FOLLOW_REQUESTS``."""
+def follow_rows(activity: DataFrame) -> DataFrame:
+    """The follows before any rule is applied, repeats included, as ``FOLLOW_REQUESTS``."""
     follows = activity.where(F.col("kind") == "follow").withColumnRenamed("user_id", "follower_id")
-    return follows.select(*FOLLOW_REQUESTS.names).distinct()
+    return follows.select(*FOLLOW_REQUESTS.names)
+
+
+def follow_requests(activity: DataFrame) -> DataFrame:
+    """Each of the ``follow_rows`` once."""
+    return follow_rows(activity).distinct()
 
 
 def purge_minors(
@@ -45,9 +51,10 @@ def purge_minors(
     """Store the three tables without minors, their photos and all activity that involves either.
 
     Returns the audit table, with one row for each deleted record. It is written first, and the
-    other tables are derived from it, so a repeated run finishes the same purge.
+    other tables are derived from it, so a repeated run finishes the same purge. It refuses to go on
+    with other input.
     """
-    spark, batch = accounts.sparkSession, Batch("purge")
+    spark, batch = accounts.sparkSession, batch_of("purge", accounts, photos, activity)
     is_minor = adults_only().broken
     audit = StoredTable.create(spark, f"{output_dir}/purge_audit", PURGE_AUDIT)
     if not audit.has_batch(batch):

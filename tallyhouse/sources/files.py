@@ -29,6 +29,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder; 0 if it does not exist."""
+        folder = self._hadoop_path(self.path)
+        if not self._files.exists(folder):
+            return 0
+        return self._files.getContentSummary(folder).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self.path, name))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tallyhouse.plans.pruning import pruned_to
 from tallyhouse.plans.sizing import will_broadcast
 from tallyhouse.sources.files import Folder, write_new
 from tallyhouse.sources.schemas import COUNT, FLAG, TEXT, declare, storage_schema
@@ -30,19 +31,30 @@ from tallyhouse.sources.tables import SchemaMismatch
 
 _BOOKKEEPING = declare(_deleted=FLAG, _version=COUNT, _attempt=TEXT, _side=TEXT)
 
-# Once a keyed table has this many folders, the later ones are folded into one.
-MAX_UPSERT_FOLDERS = 16
+# Once a table has this many folders, the small and recent ones are folded into one.
+MAX_FOLDERS = 16
 
 
 class Batch(NamedTuple):
     """Identifies a write, so that a table takes it only once.
 
-    A one-off delivery needs only a name. Batches that share a name, like those of a stream, must
-    come in order of ``sequence``.
+    A one-off delivery has a name and the ``fingerprint`` of its content. Batches that share a name,
+    like those of a stream, must come in order of ``sequence``.
     """
 
     name: str
-    sequence: int = 0
+    sequence: int | list[int] = 0
+    fingerprint: str | None = None
+
+
+class BatchConflict(ValueError):
+    """A table took other rows under this batch's name, so taking or skipping it would be wrong."""
+
+    def __init__(self, path: str, name: str) -> None:
+        super().__init__(
+            f"{path} took other rows as the batch {name!r}; "
+            "deliver only the new rows under a new name, or build the table in a new folder"
+        )
 
 
 @dataclasses.dataclass(frozen=True)
@@ -55,7 +67,8 @@ class _Version:
     key: list[str]
     partition_by: list[str]
     folders: list[str]
-    batches: dict[str, int]
+    batches: dict[str, int | list[int]]
+    fingerprints: dict[str, str | None] = dataclasses.field(default_factory=dict)
 
     @property
     def columns(self) -> StructType:
@@ -108,15 +121,34 @@ class StoredTable:
         """The declared columns, with their text lengths."""
         return self._current().columns
 
-    def has_batch(self, batch: Batch | None) -> bool:
-        """Whether the table already holds this batch."""
-        return batch is not None and self._current().batches.get(batch.name, -1) >= batch.sequence
+    def batches(self) -> dict[str, Batch]:
+        """The last batch that the table took under each name."""
+        version = self._current()
+        return {
+            name: Batch(name, sequence, version.fingerprints.get(name))
+            for name, sequence in version.batches.items()
+        }
+
+    def has_batch(self, batch: Batch | None, replacing: bool = False) -> bool:
+        """Whether the table already holds this batch.
+
+        Other content under the same name raises ``BatchConflict``, unless it is for ``replacing``
+        the table, which cannot double a row.
+        """
+        taken = self.batches().get(batch.name) if batch else None
+        if taken is None or taken.sequence < batch.sequence:
+            return False
+        if taken.sequence > batch.sequence or taken.fingerprint == batch.fingerprint:
+            return True
+        if replacing:
+            return False
+        raise BatchConflict(self.path, batch.name)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the result.
 
-        ``matching`` holds values of some key columns, and only their rows are returned. If it is
-        small, the other rows are dropped at the scan, so a merge shuffles just what it changes.
+        ``matching`` holds values of some key columns, and only their rows are returned. The others
+        are dropped at the scan, so a merge shuffles little more than it changes.
         """
         version = self._current()
         rows = self._scan(version, version.columns, "kept")
@@ -124,14 +156,12 @@ class StoredTable:
             return _reconciled(rows, version)
         if will_broadcast(matching):
             return _reconciled(rows.join(matching, matching.columns, "left_semi"), version)
-        current = _reconciled(rows, version)
-        return current.join(matching, matching.columns, "left_semi").select(*current.columns)
+        likely = _reconciled(pruned_to(rows, matching), version)
+        return likely.join(matching, matching.columns, "left_semi").select(*likely.columns)
 
     def read_rejected(self) -> DataFrame:
         """The rows that were set aside by the writes that make up the table."""
-        version = self._current()
-        schema = StructType.fromJson(version.rejected_schema)
-        return self._scan(version, schema, "rejected").select(*schema.names)
+        return self._rejected(self._current())
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, reject_when: Column | None = None
@@ -157,8 +187,6 @@ class StoredTable:
         version = self._current()
         if not version.key:
             raise ValueError(f"{self.path} has no key; use append")
-        if len(version.folders) >= MAX_UPSERT_FOLDERS:
-            self._fold_upserts(version)
         if delete_when is not None:
             rows = rows.select(*version.columns.names, delete_when.alias("_deleted"))
         self._commit(rows, batch, None, keep_folders=True)
@@ -166,9 +194,7 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the whole table as one folder, which can be read without a shuffle."""
         version = self._current()
-        rejected = self.read_rejected().withColumn("_side", F.lit("rejected"))
-        rows = self.read().unionByName(rejected, allowMissingColumns=True)
-        self._advance(version, folders=[self._write(version, rows, F.col("_side").isNotNull())])
+        self._advance(version, folders=[self._rewrite(version, self.read())])
 
     def add_column(self, name: str, kind: DataType) -> None:
         """Add a column unless it is there. Stored rows read it as null and are not rewritten."""
@@ -196,23 +222,43 @@ class StoredTable:
             .where(F.col("_side") == side)
         )
 
-    def _fold_upserts(self, version: _Version) -> None:
-        """Merge all folders but the first, so that the bulk of the table is not rewritten."""
-        first, *later = version.folders
-        upserts = self._scan(dataclasses.replace(version, folders=later), version.columns, "kept")
-        folded = self._write(version, _newest(upserts, version), None)
-        self._advance(version, folders=[first, folded])
+    def _rejected(self, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.rejected_schema)
+        return self._scan(version, schema, "rejected").select(*schema.names)
+
+    def _fold_recent(self, version: _Version) -> None:
+        """Merge the last folders, back to the first or to one that is larger than all after it.
+
+        A row's folder about doubles whenever it is folded, so the row is seldom written again.
+        """
+        sizes = [Folder(self.spark, folder).size() for folder in self.live_folders()]
+        start = len(sizes) - 2
+        while start > 1 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        recent = dataclasses.replace(version, folders=version.folders[start:])
+        rows = self._scan(recent, version.columns, "kept")
+        rows = _newest(rows, version) if version.key else rows.select(*version.columns.names)
+        self._advance(version, folders=[*version.folders[:start], self._rewrite(recent, rows)])
+
+    def _rewrite(self, version: _Version, kept: DataFrame) -> str:
+        """Write one folder with these rows and all that the version's folders have set aside."""
+        rejected = self._rejected(version).withColumn("_side", F.lit("rejected"))
+        rows = kept.unionByName(rejected, allowMissingColumns=True)
+        return self._write(version, rows, F.col("_side").isNotNull())
 
     def _commit(
         self, rows: DataFrame, batch: Batch | None, reject_when: Column | None, keep_folders: bool
     ) -> None:
-        if self.has_batch(batch):
+        if self.has_batch(batch, replacing=not keep_folders):
             return
+        if keep_folders and len(self._current().folders) >= MAX_FOLDERS:
+            self._fold_recent(self._current())
         version = self._current()
         folder = self._write(version, rows, reject_when)
         changes = {"folders": [*version.folders, folder] if keep_folders else [folder]}
         if batch is not None:
             changes["batches"] = {**version.batches, batch.name: batch.sequence}
+            changes["fingerprints"] = {**version.fingerprints, batch.name: batch.fingerprint}
         if reject_when is not None:
             changes["rejected_schema"] = rows.schema.jsonValue()
         self._advance(version, **changes)

@@ -5,9 +5,11 @@ Each table is ``<data_dir>/<name>.parquet``, either one file or a folder of file
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, without_wildcards
 from tallyhouse.sources.schemas import SCHEMAS
 
 
@@ -25,12 +27,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table`` after ``check_schemas``, for a job that stores what it computes."""
+    check_schemas(spark, data_dir, name)
+    return read_table(spark, data_dir, name)
+
+
+def checked_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several checked tables by name, ready to be passed on as keyword arguments."""
+    return {name: checked_table(spark, data_dir, name) for name in names}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """An input table as a stream of the files that it has and that are added to it."""
     if not Folder(spark, data_dir).contains(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
+    check_schemas(spark, data_dir, name)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_batch)
@@ -44,15 +58,19 @@ def stream_table(
 def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Refuse input whose files lack a declared column or give it another type.
 
-    Reading with a declared schema would fill a missing column with nulls without a word.
+    Reading with a declared schema would fill a missing column with nulls without a word. Of each
+    table, the files that come first and last by name are looked at, so as to see both an old export
+    and a new one.
     """
-    problems = []
+    problems = set()
     for name in names:
-        stored = spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes
-        found = {column.lower(): kind for column, kind in stored}
-        for field in SCHEMAS[name]:
-            expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
-            if actual != expected:
-                problems.append(f"{name}.{field.name} should be {expected} but is {actual}")
+        files = sorted(read_table(spark, data_dir, name).inputFiles())
+        for file in {*files[:1], *files[-1:]}:
+            stored = spark.read.parquet(without_wildcards(unquote(file))).dtypes
+            found = {column.lower(): kind for column, kind in stored}
+            for field in SCHEMAS[name]:
+                expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+                if actual != expected:
+                    problems.add(f"{name}.{field.name} should be {expected} but is {actual}")
     if problems:
-        raise SchemaMismatch("; ".join(problems))
+        raise SchemaMismatch("; ".join(sorted(problems)))

@@ -1,5 +1,6 @@
 """Stored tables take each write whole and once, and scratch space stays where it belongs."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from tallyhouse.plans.checkpoints import Scratch, materialize, shared_folder
 from tallyhouse.sources import stored
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import DOUBLE, ID, TEXT, declare
-from tallyhouse.sources.stored import Batch, StoredTable
+from tallyhouse.sources.stored import Batch, BatchConflict, StoredTable
 from tallyhouse.sources.tables import SchemaMismatch
 from tests.support import Crash, bag, frame, physical_plan, rows
 
@@ -51,6 +52,14 @@ def test_a_named_batch_is_taken_once_even_by_a_later_run(spark, plain, notes):
     assert bag(plain.read()) == bag([(1, "a"), (2, "b")])
 
 
+def test_other_content_under_a_used_name_may_replace_but_not_add(plain, notes):
+    plain.append(notes((1, "a")), Batch("monday", fingerprint="a"))
+    with pytest.raises(BatchConflict, match="monday"):
+        plain.append(notes((2, "b")), Batch("monday", fingerprint="b"))
+    plain.replace(notes((2, "b")), Batch("monday", fingerprint="b"))
+    assert rows(plain.read()) == [(2, "b")]
+
+
 def test_a_failed_write_leaves_no_trace(plain, notes):
     failing = F.when(F.col("id") == 2, F.raise_error("unwritable")).otherwise(F.col("note"))
     with pytest.raises(SparkRuntimeException, match="unwritable"):
@@ -98,7 +107,7 @@ def test_a_few_matching_keys_are_picked_before_the_shuffle(keyed, notes):
 
 
 def test_many_upserts_are_folded_without_rewriting_the_first_load(keyed, notes, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
     keyed.upsert(notes((8, "stays"), (9, "goes")))
     (first_load,) = keyed.live_folders()
     keyed.upsert(notes((9, None)), delete_when=F.lit(True))
@@ -114,6 +123,29 @@ def test_many_upserts_are_folded_without_rewriting_the_first_load(keyed, notes,
     assert "Exchange" not in physical_plan(keyed.read())
 
 
+@pytest.mark.parametrize("kind", ["plain", "keyed"])
+def test_forty_small_deliveries_leave_few_folders_and_the_bulk_alone(request, spark, notes, kind):
+    table = request.getfixturevalue(kind)
+    write = table.upsert if kind == "keyed" else partial(table.append, reject_when=F.col("id") == 7)
+    write(notes((0, "small start")))
+    write(spark.range(100, 50_100).select("id", F.sha1(F.hex("id")).alias("note")))
+    bulk = table.live_folders()[-1]
+    for number in range(1, 41):
+        write(notes((number, "small")))
+        assert len(table.live_folders()) <= stored.MAX_FOLDERS and bulk in table.live_folders()
+    assert table.read().count() + table.read_rejected().count() == 50_041
+    assert rows(table.read_rejected()) == ([(7, "small")] if kind == "plain" else [])
+
+
+def test_many_matching_keys_are_also_picked_before_the_shuffle(keyed, notes, as_if_huge):
+    keyed.upsert(notes((1, "a"), (2, "b")))
+    keyed.upsert(notes((1, "c")))
+    matched = keyed.read(matching=notes((1, "")).select("id"))
+    plan = physical_plan(matched)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert rows(matched) == [(1, "c")]
+
+
 def test_compaction_keeps_rejected_rows_apart(plain, notes):
     for note in (None, "a"):
         plain.append(notes((1, note)), reject_when=F.col("note").isNull())
