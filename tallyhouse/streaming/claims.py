@@ -15,11 +15,13 @@ from tallyhouse.claims.terms import (
     publishes,
     with_claim,
 )
-from tallyhouse.functions.dates import midnights_between
-from tallyhouse.operators.groups import with_group_values
+from tallyhouse.functions.dates import microseconds, midnights_between
+from tallyhouse.plans.checkpoints import materialize
+from tallyhouse.plans.pruning import pruned_to
 from tallyhouse.sources.schemas import FLAG, ID, MOMENT, MONEY_TOTAL, TEXT, declare
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.state import leader_changes
 
 INCURRED = declare(
     claimant_id=ID, claim_number=TEXT, total_incurred_amount=MONEY_TOTAL, at_limit=FLAG
@@ -35,16 +37,17 @@ def total_incurred(
 ) -> Feed:
     """Each claimant's total, flagged when it is at or above the examiner's limit.
 
-    Only ``reserve`` is a stream. The other tables are joined to a batch's changed totals.
+    Only ``reserve`` is a stream. The other tables are joined once, into one narrow lookup.
     """
     table = StoredTable.create(reserve.sparkSession, path, INCURRED, key=["claimant_id"])
     claimants = with_claim(claimant, claim, "claim_number", "examiner_code").join(
         examiners(staff, "reserve_limit"), "examiner_code", "left"
     )
+    lookup = materialize(claimants.select("claimant_id", "claim_number", "reserve_limit"))
     at_limit = (F.col("total_amount") >= F.col("reserve_limit")).eqNullSafe(True)
 
     def apply(totals: DataFrame, batch: Batch) -> None:
-        described = totals.join(claimants, "claimant_id")
+        described = totals.join(pruned_to(lookup, totals.select("claimant_id")), "claimant_id")
         rows = described.select("claimant_id", "claim_number", "total_amount", at_limit)
         table.upsert(rows.toDF(*INCURRED.names), batch)
 
@@ -88,20 +91,15 @@ def first_last_publish(reserving_tool: DataFrame, path: str) -> Feed:
 
 
 def current_examiner(claim_log: DataFrame, path: str) -> Feed:
-    """The distinct examiners at each claim's latest assignment. The table is the only state."""
+    """The distinct examiners at each claim's latest assignment. The table is never read."""
     key = ["claim_id", "current_examiner"]
     table = StoredTable.create(claim_log.sparkSession, path, CURRENT_EXAMINERS, key=key)
 
-    def apply(logged: DataFrame, batch: Batch) -> None:
-        stored = table.read(matching=logged.select("claim_id").distinct())
-        contenders = (
-            stored.withColumn("is_stored", F.lit(True))
-            .unionByName(logged.withColumn("is_stored", F.lit(False)))
-            .groupBy(*key)
-            .agg(*(F.max(name).alias(name) for name in ("assigned_date", "is_stored")))
-        )
-        judged = with_group_values(contenders, ["claim_id"], key, latest=F.max("assigned_date"))
-        superseded = F.col("assigned_date") < F.col("latest")
-        table.upsert(judged.where(F.col("is_stored") | ~superseded), batch, delete_when=superseded)
+    def apply(changes: DataFrame, batch: Batch) -> None:
+        # An examiner who is assigned again both leaves and enters, the latter at the later time.
+        outcome = (F.max(name).alias(name) for name in ("assigned_date", "sign"))
+        table.upsert(changes.groupBy(*key).agg(*outcome), batch, delete_when=F.col("sign") < 0)
 
-    return Feed(assignments(claim_log).toDF(*CURRENT_EXAMINERS.names), table, apply)
+    logged = assignments(claim_log).toDF(*CURRENT_EXAMINERS.names)
+    changes = leader_changes(logged, ["claim_id"], [microseconds("assigned_date")])
+    return Feed(changes, table, apply, writes_through=True)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.checkpoints import Scratch
+from tallyhouse.session import settings
 from tallyhouse.sources.stored import Batch, StoredTable
 
 # State grows with the number of keys, so it belongs on disk and not on the executors' heap.
@@ -45,7 +45,9 @@ class Feed:
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .trigger(**trigger)
         )
-        with _state_on_disk(self.changes.sparkSession):
+        spark = self.changes.sparkSession
+        chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with settings(spark, chosen):
             return writer.start()
 
     def run(self, interval: str | None = None) -> DataFrame:
@@ -78,16 +80,3 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query copies them."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

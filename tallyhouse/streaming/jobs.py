@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.checkpoints import output_folder
-from tallyhouse.sources.tables import read_table, read_tables, stream_table
+from tallyhouse.sources.tables import checked_table, checked_tables, stream_table
 from tallyhouse.streaming import claims, ratings, social
 
 
@@ -18,7 +18,7 @@ def total_incurred(
 ) -> DataFrame:
     """Keep each claimant's total current, flagging those at or above the examiner's limit."""
     path = f"{output_folder(spark, output_dir)}/incurred"
-    tables = read_tables(spark, data_dir, "claimant", "claim", "staff")
+    tables = checked_tables(spark, data_dir, "claimant", "claim", "staff")
     reserve = stream_table(spark, data_dir, "reserve")
     return claims.total_incurred(reserve, **tables, path=path).run(interval)
 
@@ -29,7 +29,7 @@ def daily_buckets(
     """Keep the daily reserve movements of each bucket current, correcting past days."""
     path = f"{output_folder(spark, output_dir)}/daily_buckets"
     reserve = stream_table(spark, data_dir, "reserve")
-    claim_codes = read_table(spark, data_dir, "claim_codes")
+    claim_codes = checked_table(spark, data_dir, "claim_codes")
     return claims.daily_buckets(reserve, claim_codes, path).run(interval)
 
 
@@ -56,7 +56,7 @@ def series_ratings(
     """Keep each series' rating statistics current, counting a repeated review once."""
     path = f"{output_folder(spark, output_dir)}/series_ratings"
     activity = stream_table(spark, data_dir, "activity")
-    series = read_table(spark, data_dir, "series")
+    series = checked_table(spark, data_dir, "series")
     statistics = ratings.series_ratings(activity, series, path).run(interval)
     return statistics.select("series_id", "title", "review_count", "avg_rating")
 

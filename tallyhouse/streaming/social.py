@@ -1,8 +1,8 @@
 """Photo-sharing tables that follow the streams of sign-ups, photos and activity.
 
 The follower and like counts are adjusted by what each batch changes, never recounted, so a famous
-account or photo costs no more than its new rows. They are written before the tables of details
-that the adjustment is worked out from, so a batch that is repeated finds those details unchanged.
+account or photo costs no more than its new rows. What is known of each follow and each like lies in
+Spark's state store, where a batch touches only its own keys.
 """
 
 from __future__ import annotations
@@ -10,27 +10,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import week_start
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.dates import microseconds, week_start
 from tallyhouse.operators.groups import top_k_per_group
 from tallyhouse.operators.inserts import insert
 from tallyhouse.operators.integrity import screen
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import Scratch
+from tallyhouse.plans.pruning import pruned_to
 from tallyhouse.social.hashtags import each_tag
-from tallyhouse.social.rules import adults_only, follow_requests, no_self_follow
-from tallyhouse.social.terms import EVENT_ORDER, PAIR, follow_events, like_rows
-from tallyhouse.sources.schemas import COUNT, DATE, FLAG, ID, INTEGER, MOMENT, TEXT, declare
+from tallyhouse.social.rules import adults_only, follow_rows, no_self_follow
+from tallyhouse.social.terms import PAIR, follow_events, like_rows
+from tallyhouse.sources.schemas import COUNT, DATE, ID, INTEGER, MOMENT, TEXT, declare
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.state import leader_changes
 
 FOLLOWER_COUNTS = declare(followee_id=ID, followers=COUNT)
-LATEST_EVENTS = declare(
-    follower_id=ID, followee_id=ID, created_at=MOMENT, event_id=ID, is_follow=FLAG
-)
 SELF_FOLLOWS = declare(event_id=ID, follower_id=ID, followee_id=ID, sql_state=TEXT, message=TEXT)
 LIKE_COUNTS = declare(photo_id=ID, total_likes=COUNT, first_day_likes=COUNT)
 FIRST_LIKES = declare(photo_id=ID, user_id=ID, liked_at=MOMENT)
@@ -56,76 +54,61 @@ def follower_counts(activity: DataFrame, path: str) -> Feed:
     """
     spark = activity.sparkSession
     counts = StoredTable.create(spark, path, FOLLOWER_COUNTS, key=["followee_id"])
-    pairs = StoredTable.create(spark, f"{path}/pairs", LATEST_EVENTS, key=PAIR)
     quarantine = StoredTable.create(spark, f"{path}/self_follows", SELF_FOLLOWS, key=["event_id"])
-    event = F.struct(*EVENT_ORDER, "is_follow")
-    gain = F.col("new.is_follow").cast("long") - or_zero(F.col("old.is_follow").cast("long"))
+    is_refused = F.col("sql_state").isNotNull()
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        requests = screen(follow_requests(rows), [no_self_follow()])
-        quarantine.upsert(requests.where(F.col("sql_state").isNotNull()), batch)
+        quarantine.upsert(rows.where(is_refused).select(*SELF_FOLLOWS.names).distinct(), batch)
+        gains = rows.where("is_follow").select("followee_id", F.col("sign").alias("followers"))
+        _adjust(counts, ["followee_id"], gains, batch)
 
-        latest = follow_events(rows).groupBy(*PAIR).agg(F.max(event).alias("new"))
-        stored = pairs.read(matching=latest.select(*PAIR)).select(*PAIR, event.alias("old"))
-        is_news = F.col("old").isNull() | (F.col("new") > F.col("old"))
-        with Scratch(spark) as scratch:
-            news = scratch.save(latest.join(stored, list(PAIR), "left").where(is_news))
-            gains = news.select("followee_id", gain.alias("followers"))
-            _adjust(counts, ["followee_id"], gains, batch)
-            pairs.upsert(news.select(*PAIR, "new.*"), batch)
-
-    relevant = activity.where(F.col("kind").isin("follow", "unfollow"))
-    return Feed(relevant.select("kind", "user_id", "followee_id", *EVENT_ORDER), counts, apply)
+    latest = [microseconds("created_at"), F.col("event_id")]
+    changes = leader_changes(follow_events(activity), PAIR, latest)
+    refused = screen(follow_rows(activity), [no_self_follow()]).where(is_refused)
+    return Feed(changes.unionByName(refused, allowMissingColumns=True), counts, apply)
 
 
 def photo_likes(photos: DataFrame, activity: DataFrame, path: str) -> Feed:
     """Each photo's likes in all and in its first 24 hours, whichever stream delivers first.
 
-    A stream-to-stream join would hold all likes of a photo in one state partition. Here both sides
-    are kept as tables, and each batch joins only what is new on one side to the other.
+    A stream-to-stream join would hold all likes of a photo in one state partition. Here posting
+    times are kept as a table, and only the likes whose photo has not come yet wait in another. The
+    counts are written first, so a batch that is repeated finds those two tables as they were.
     """
-    spark = activity.sparkSession
+    spark, like = activity.sparkSession, ["photo_id", "user_id"]
     counts = StoredTable.create(spark, path, LIKE_COUNTS, key=["photo_id"])
-    likes = StoredTable.create(spark, f"{path}/likes", FIRST_LIKES, key=["photo_id", "user_id"])
+    waiting = StoredTable.create(spark, f"{path}/waiting_likes", FIRST_LIKES, key=like)
     postings = StoredTable.create(spark, f"{path}/photos", POSTINGS)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        new_photos = rows.where(F.col("user_id").isNull()).select(*POSTINGS.names)
+        new_photos = rows.where(F.isnull("sign")).select(*POSTINGS.names)
+        released = waiting.read(matching=new_photos.select("photo_id"))
+        known = pruned_to(postings.read(), rows.select("photo_id")).union(new_photos)
         with Scratch(spark) as scratch:
-            news = scratch.save(_earlier_likes(rows.where(F.col("user_id").isNotNull()), likes))
-            waiting = likes.read(matching=new_photos.select("photo_id"))
-            gains = _like_gains(news, postings.read().union(new_photos)).union(
-                _like_gains(waiting.withColumn("counted_at", F.lit(None).cast(MOMENT)), new_photos)
-            )
-            _adjust(counts, ["photo_id"], gains, batch)
-            likes.upsert(news.select(*FIRST_LIKES.names), batch)
+            released = scratch.save(released.withColumn("sign", F.lit(1)))
+            changes = rows.dropna(subset="sign").drop("posted_at").unionByName(released)
+            lookup = known.withColumn("is_known", F.lit(True))
+            dated = scratch.save(skew_join(changes, lookup, ["photo_id"], "left", spread_by=like))
+            _adjust(counts, ["photo_id"], _like_gains(dated.where("is_known")), batch)
+
+            early = dated.where(F.isnull("is_known") & (F.col("sign") > 0))
+            moves = early.select(*released.columns).union(released.withColumn("sign", F.lit(-1)))
+            waiting.upsert(moves, batch, delete_when=F.col("sign") < 0)
             postings.append(new_photos, batch)
 
     posted = photos.select("id", "created_at").toDF(*POSTINGS.names)
-    liked = like_rows(activity).select("photo_id", "user_id", "created_at").toDF(*FIRST_LIKES.names)
-    return Feed(posted.unionByName(liked, allowMissingColumns=True), counts, apply)
-
-
-def _earlier_likes(arrived: DataFrame, likes: StoredTable) -> DataFrame:
-    """The likes that are new or earlier than known, with the time they were ``counted_at``."""
-    key = ["photo_id", "user_id"]
-    earliest = arrived.groupBy(*key).agg(F.min("liked_at").alias("liked_at"))
-    known = likes.read(matching=earliest.select(*key)).withColumnRenamed("liked_at", "counted_at")
-    is_news = F.col("counted_at").isNull() | (F.col("liked_at") < F.col("counted_at"))
-    return earliest.join(known, key, "left").where(is_news)
-
-
-def _like_gains(likes: DataFrame, postings: DataFrame) -> DataFrame:
-    """What each like of a known photo adds to its counts, less what it had added before."""
+    liked = like_rows(activity).select(*like, "created_at").toDF(*FIRST_LIKES.names)
+    first_likes = leader_changes(liked, like, [-microseconds("liked_at")])
+    return Feed(posted.unionByName(first_likes, allowMissingColumns=True), counts, apply)
 
-    def on_first_day(time: str) -> Column:
-        age = F.col(time) - F.col("posted_at")
-        return or_zero(((age >= timedelta(0)) & (age < timedelta(hours=24))).cast("long"))
 
-    return skew_join(likes, postings, ["photo_id"], spread_by=["user_id"]).select(
+def _like_gains(likes: DataFrame) -> DataFrame:
+    age = F.col("liked_at") - F.col("posted_at")
+    on_first_day = (age >= timedelta(0)) & (age < timedelta(hours=24))
+    return likes.select(
         "photo_id",
-        F.col("counted_at").isNull().cast("long").alias("total_likes"),
-        (on_first_day("liked_at") - on_first_day("counted_at")).alias("first_day_likes"),
+        F.col("sign").alias("total_likes"),
+        F.when(on_first_day, F.col("sign")).otherwise(0).alias("first_day_likes"),
     )
 
 

@@ -1,0 +1,67 @@
+"""Following the latest rows of each key in Spark's state store.
+
+A streaming aggregate reports a key's new value but not the one that it replaces, and a table of
+counts needs both. So this is a stateful function, and the only Python that the streams run on rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Rows pass through pandas as JSON, which keeps null ids and far-off times exact.
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def leader_changes(stream: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
+    """How each key's leaders change: its distinct rows with the greatest ``rank`` so far.
+
+    A row comes out with ``sign`` 1 when it takes or shares the lead, and with -1 when it loses it.
+    ``rank`` is made of non-null whole numbers. Each task first drops the rows that are behind
+    others of its own, so a key with a flood of rows arrives small.
+    """
+    ranks = [f"rank_{number}" for number in range(len(rank))]
+    packed = stream.select(
+        F.to_json(F.struct(*keys), _JSON).alias("key"),
+        F.to_json(F.struct("*"), _JSON).alias("row"),
+        *(part.cast("long").alias(name) for part, name in zip(rank, ranks, strict=True)),
+    )
+
+    def local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name in ranks:
+                batch = batch[batch[name] == batch.groupby("key")[name].transform("max")]
+            yield batch.drop_duplicates()
+
+    def update(
+        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        best, before = state.getOption or ([], [])
+        leaders = set(before)
+        for batch in batches:
+            for _key, row, *position in batch.to_numpy().tolist():
+                if position > best:
+                    best, leaders = position, set()
+                if position == best:
+                    leaders.add(row)
+        if changed := leaders.symmetric_difference(before):
+            state.update((best, list(leaders)))
+            signs = [1 if row in leaders else -1 for row in changed]
+            yield pd.DataFrame({"row": list(changed), "sign": signs})
+
+    changes = (
+        packed.mapInPandas(local_leaders, packed.schema)
+        .groupBy("key")
+        .applyInPandasWithState(
+            update,
+            outputStructType="row string, sign long",
+            stateStructType="best array<long>, leaders array<string>",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+    return changes.select(F.inline(F.array(F.from_json("row", stream.schema, _JSON))), "sign")

@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import stream_table
+from tallyhouse.sources.tables import read_tables, stream_table
 from tallyhouse.streaming import claims, jobs
 from tests.hostile_data import hostile_tables
-from tests.support import assert_matches_sql, at, rows, write_tables
+from tests.support import assert_matches_sql, at, bag, plans_of_writes, records, rows, write_tables
 
 DELIVERIES = 3
 
@@ -28,7 +28,7 @@ def event(event_id, kind, user_id, moment, **target):
         (jobs.first_last_publish, ["reserving_tool"], "first_last_publish"),
         (jobs.series_ratings, ["activity"], "series_ratings"),
         (jobs.signup_guard, ["accounts"], "admitted_users"),
-        (jobs.follower_counts, ["activity"], "pairs"),
+        (jobs.follower_counts, ["activity"], "follower_counts"),
         (jobs.photo_likes, ["activity", "photos"], "photos"),
         (jobs.weekly_hashtags, ["photos"], "weekly_top_5_hashtags"),
     ],
@@ -104,3 +104,33 @@ def test_a_like_waits_for_its_photo_and_moves_when_an_earlier_one_turns_up(spark
     assert deliver(photos=[{"id": 1, "created_at": at()}]) == [(1, 1, 0)]
     assert deliver(activity=[event(2, "like", 5, at(), photo_id=1)]) == [(1, 1, 1)]
     assert deliver(activity=[event(3, "like", 5, at(seconds=-1), photo_id=1)]) == [(1, 1, 0)]
+
+
+def test_an_examiner_who_is_assigned_again_stays_and_a_late_tie_joins(spark, tmp_path):
+    def deliver(*entries):
+        log = records("new_value entry_date", *entries, pk=2**62 + 1, field_name="ExaminerCode")
+        data_dir = write_tables(tmp_path / "in", claim_log=log)
+        return bag(jobs.current_examiner(spark, data_dir, tmp_path / "out"))
+
+    later = at(microseconds=1)
+    amy, nobody = (2**62 + 1, "amy", later), (2**62 + 1, None, later)
+    assert len(deliver(("amy", at()), ("bob", at()))) == 2
+    assert deliver(("amy", later)) == bag([amy])
+    assert deliver((None, later), ("cat", at())) == bag([amy, nobody])
+
+
+def test_static_tables_are_joined_before_the_stream_starts(spark, hostile_dir, tmp_path):
+    static, plans = read_tables(spark, hostile_dir, "claimant", "claim", "staff"), []
+    reserve = stream_table(spark, hostile_dir, "reserve")
+    feed = claims.total_incurred(reserve, **static, path=tmp_path)
+    with plans_of_writes(plans.append):
+        feed.run()
+    assert plans and not any("examiner_code" in plan for plan in plans)
+
+
+def test_likes_of_known_photos_are_kept_in_no_table(spark, tmp_path):
+    likes = [event(1, "like", 5, at(), photo_id=1), event(2, "like", 5, at(), photo_id=2)]
+    for delivery in ({"activity": likes}, {"photos": [{"id": 1}]}):
+        jobs.photo_likes(spark, write_tables(tmp_path / "in", **delivery), tmp_path / "out")
+    waiting = StoredTable(spark, tmp_path / "out" / "photo_likes" / "waiting_likes")
+    assert rows(waiting.read()) == [(2, 5, at())]
