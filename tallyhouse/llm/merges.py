@@ -16,7 +16,7 @@ import pandas as pd
 from tallyhouse.llm.ragged import Ragged, run_offsets
 
 _NEVER = np.iinfo(np.int32).max
-# Merging in rounds is quadratic in the length of a word, so longer ones go through a heap.
+# Merging in passes is quadratic in the length of a word, so longer ones go through a heap.
 _LONG_WORD = 64
 
 
@@ -107,10 +107,10 @@ class Merges:
         is_long = words.lengths > _LONG_WORD
         short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
         by_heap = Ragged.from_lists([self._merge_by_heap(w.tolist()) for w in words.take(long)])
-        merged = Ragged.concat([self._merge_in_rounds(words.take(short)), by_heap])
+        merged = Ragged.concat([self._merge_in_passes(words.take(short)), by_heap])
         return merged.take(np.argsort(np.concatenate([short, long]), kind="stable"))
 
-    def _merge_in_rounds(self, words: Ragged) -> Ragged:
+    def _merge_in_passes(self, words: Ragged) -> Ragged:
         tokens, owners = words.values.copy(), words.owners
         ranks, stale = np.full(len(tokens), _NEVER), np.ones(len(tokens), bool)
         done_tokens, done_owners = [tokens[:0]], [owners[:0]]

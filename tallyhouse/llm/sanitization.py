@@ -38,7 +38,7 @@ class Policy:
     detectors: Sequence[Detector] = DETECTORS
     threshold: float = 0.8
     reach: int = 100
-    min_documents: int = 3
+    min_documents: int = 2
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
