@@ -47,6 +47,7 @@ def week_start(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "week")
 
 
-def microseconds(moment: Column | str) -> Column:
+def microseconds(moment: str) -> Column:
     """A wall-clock time as a whole number that sorts as it does, whatever the session's zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    since_1970 = F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since_1970.cast("decimal(19,6)") * 1_000_000).cast("long")

@@ -99,6 +99,6 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 
 def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES, only_unset=True):
         write_new(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

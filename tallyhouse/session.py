@@ -26,11 +26,15 @@ def build_session(
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
+def settings(
+    spark: SparkSession, values: Mapping[str, str], only_unset: bool = False
+) -> Iterator[None]:
+    """Change session settings, or only those that it leaves open, for the length of a block."""
     before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    if only_unset:
+        before = {name: value for name, value in before.items() if value is None}
+    for name in before:
+        spark.conf.set(name, values[name])
     try:
         yield
     finally:

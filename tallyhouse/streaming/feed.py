@@ -45,9 +45,7 @@ class Feed:
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .trigger(**trigger)
         )
-        spark = self.changes.sparkSession
-        chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-        with settings(spark, chosen):
+        with settings(self.changes.sparkSession, _STATE_DEFAULTS, only_unset=True):
             return writer.start()
 
     def run(self, interval: str | None = None) -> DataFrame:

@@ -65,3 +65,9 @@ def test_arithmetic_on_missing_and_zero_values(spark):
     a, b = F.col("a"), F.col("b")
     results = pairs.select(numbers.ratio(a, b), numbers.add_known(a, b), numbers.or_zero(a))
     assert rows(results) == [(0.25, 5, 1), (None, 1, 1), (None, 2, 0), (None, None, 0)]
+
+
+def test_microseconds_follow_the_wall_clock_through_a_skipped_hour(spark):
+    moments = [datetime.min, datetime(2018, 3, 11, 2, 30), datetime(2018, 3, 11, 3), datetime.max]
+    expected = [(moment - datetime(1970, 1, 1)) // datetime.resolution for moment in moments]
+    assert evaluate(spark, "timestamp_ntz", dates.microseconds("value"), moments) == expected

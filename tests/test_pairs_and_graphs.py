@@ -16,6 +16,7 @@ from tallyhouse.operators.graph import (
 )
 from tallyhouse.operators.pairs import co_occurrences
 from tallyhouse.operators.similarity import similar_sets
+from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.session import settings
 from tests.support import bag, frame, largest_partition_share, rows
 
@@ -120,7 +121,7 @@ def test_a_hub_that_follows_all_its_followers_is_not_multiplied_out(spark):
 
 def test_the_walks_through_one_busy_vertex_are_listed_by_many_tasks(spark):
     via = F.lit(0).alias("via")
-    followers = spark.range(4_000).select(F.col("id").alias("src"), via)
-    followees = spark.range(5_000).select(via, F.col("id").alias("dst"))
+    followers = materialize(spark.range(4_000).select(F.col("id").alias("src"), via))
+    followees = materialize(spark.range(5_000).select(via, F.col("id").alias("dst")))
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_partition_share(two_step_walks(followers, followees)) < 0.2
