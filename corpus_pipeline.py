@@ -1,8 +1,9 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate, sanitize, tokenize.
 
 Each stage works on all that the one before it kept, and its result is written as Parquet before the
-next begins, so a lost executor repeats part of one stage at most. All stages but the last return the
-columns that they were given, extra ones included. An empty table passes through as an empty table.
+next begins, so a lost executor repeats part of one stage at most. All stages but the last return
+the columns that they were given, extra ones included. An empty table passes through as an empty
+table.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
