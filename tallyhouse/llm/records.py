@@ -1,11 +1,12 @@
-"""Shuffling very many tiny records as a few binary cells, which costs far less than a row each."""
+"""Shuffling very many tiny records as a few compressed cells, far cheaper than a row each."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from tallyhouse.llm.ragged import Ragged, utf8_bytes
+from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.tasks import Columns
 from tallyhouse.llm.words import scramble
 
@@ -25,14 +26,16 @@ def pack(buckets: int, **columns: np.ndarray) -> Columns:
         for name, rows in columns.items()
     }
     used = np.unique(np.concatenate(list(targets.values())))
-    packed = {"bucket": used.view(np.int64)}
+    packed, compress = {"bucket": used.view(np.int64)}, ZstdCompressor(level=1).compress
     for name, target in targets.items():
         order = np.argsort(target.astype(np.min_scalar_type(buckets)), kind="stable")
         offsets = np.append(np.searchsorted(target[order], used), len(order))
-        packed[name] = Ragged(columns[name].take(order), offsets).to_binary()
+        cells = Ragged(columns[name].take(order), offsets)
+        packed[name] = [compress(cell.tobytes()) if len(cell) else None for cell in cells]
     return packed
 
 
 def unpack(cells: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
     """All records in these cells."""
-    return utf8_bytes(cells.cast(pa.large_binary()).combine_chunks()).values.view(layout)
+    parts = map(ZstdDecompressor().decompress, cells.drop_null().to_pylist())
+    return np.frombuffer(b"".join(parts), layout)
