@@ -32,9 +32,7 @@ from tallyhouse.llm.tasks import Columns, map_batches, map_groups, size_cuts, te
 from tallyhouse.llm.words import scramble
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import Scratch, materialize
-from tallyhouse.plans.sizing import shuffle_partitions
 
-_TEXT_BYTES_PER_BUCKET = 2 << 20
 _WINDOWS_PER_STEP = 1 << 16
 _PIECES_PER_SORT = 1 << 16
 
@@ -46,12 +44,15 @@ _CUT = np.dtype(
 _PACKED = "bucket long, open binary, settled binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_copies: int = 4096) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 2 << 20, hot_copies: int = 4096
+) -> DataFrame:
     """Remove every byte within ``min_bytes`` that also stand in a document with a lower id.
 
     Adds ``n_bytes``, the maximal ``removed_spans`` as UTF-8 offsets with exclusive ends, and the
     ``kept_bytes``, which may begin or end within a character. Matches are judged on the input and
-    never cross documents. A key with more than ``hot_copies`` is spread, which affects only speed.
+    never cross documents. The keys of about ``bucket_bytes`` of text are sorted together, and a key
+    with more than ``hot_copies`` is spread; both affect only speed and memory.
 
     Texts are searched whole, and a null text is empty. Repeats within a document stay, and rows
     with equal ids do not cut each other. A row without an id neither cuts nor is cut.
@@ -60,8 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_copies: int = 4096)
         raise ValueError("min_bytes must be from 8 to 400")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // _TEXT_BYTES_PER_BUCKET, 4 * shuffle_partitions(docs)) | 1
-    search = _Search(min_bytes, buckets, hot_copies)
+    search = _Search(min_bytes, size // bucket_bytes | 1, hot_copies)
     with Scratch(docs.sparkSession) as scratch:
         wanted = texts.join(_repeated_pieces(texts, search, scratch), "doc_id")
         pieces = map_batches(wanted.withColumn("text_hash", F.hash("text")), search.pieces, _PACKED)
