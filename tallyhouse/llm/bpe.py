@@ -10,17 +10,19 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.merges import Merges
-from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.ragged import Ragged, utf8_bytes
 from tallyhouse.llm.tasks import BATCH_BYTES, Columns, ship_package, size_cuts, with_text_measures
 from tallyhouse.llm.words import WordCache
 
@@ -32,6 +34,7 @@ _UNSUPPORTED_OPTIONS = (
     "ignore_merges",
 )
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
+_IDS = "n_tokens long, token_ids array<int>"
 
 
 def encode(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -40,15 +43,13 @@ def encode(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     Nothing is truncated, padded or added, though a special token that a text spells out gets its
     id. A null text has no ids, like an empty one. Of two equal merges the left one wins.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_plain_bpe(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = _broadcast_definition(docs, tokenizer_file)
 
     def encode_batch(texts: pa.Array) -> Columns:
         ids = _text_encoder(shared.value)(texts)
         return {"n_tokens": ids.lengths, "token_ids": ids.to_lists()}
 
-    return with_text_measures(docs, encode_batch, "n_tokens long, token_ids array<int>")
+    return with_text_measures(docs, encode_batch, _IDS)
 
 
 def decode(rows: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -57,8 +58,7 @@ def decode(rows: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     A null list gives an empty text, and null or unknown ids are skipped.
     """
     ship_package(rows.sparkSession)
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = rows.sparkSession.sparkContext.broadcast(definition)
+    shared = _broadcast_definition(rows, tokenizer_file)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
@@ -68,19 +68,24 @@ def decode(rows: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
-    """Encode and decode, and add ``ids_sha256`` and ``decoded_sha256`` to the columns of both.
+    """Like ``encode``, but also decode, and add the digests ``ids_sha256`` and ``decoded_sha256``.
 
-    Ids are digested as little-endian unsigned 32-bit integers, and text as UTF-8.
+    Ids are digested as little-endian unsigned 32-bit integers, and text as UTF-8. The decoded text
+    never leaves the task that made it.
     """
+    shared = _broadcast_definition(docs, tokenizer_file)
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        parts = (Ragged(ids.values.astype("<u4"), ids.offsets) for ids in _id_batches(lists))
-        return pa.concat_arrays([part.to_binary() for part in parts])
+    def both_ways(texts: pa.Array) -> Columns:
+        ids = _text_encoder(shared.value)(texts)
+        decoded = utf8_bytes(_decoder(shared.value)(ids))
+        return {
+            "n_tokens": ids.lengths,
+            "token_ids": ids.to_lists(),
+            "ids_sha256": [sha256(each.astype("<u4")).hexdigest() for each in ids],
+            "decoded_sha256": [sha256(each).hexdigest() for each in decoded],
+        }
 
-    digests = {"ids_sha256": packed("token_ids"), "decoded_sha256": F.col("decoded")}
-    both_ways = decode(encode(docs, tokenizer_file), tokenizer_file)
-    return both_ways.withColumns({name: F.sha2(value, 256) for name, value in digests.items()})
+    return with_text_measures(docs, both_ways, f"{_IDS}, ids_sha256 string, decoded_sha256 string")
 
 
 def drops_white_space(tokenizer: Tokenizer) -> bool:
@@ -171,6 +176,12 @@ def _id_batches(lists: pa.ListArray) -> Iterator[Ragged]:
         yield Ragged.of(lists[start:end].flatten().fill_null(-1).to_numpy(), lengths[start:end])
 
 
+def _broadcast_definition(rows: DataFrame, tokenizer_file: str | Path) -> Broadcast[str]:
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    _require_plain_bpe(json.loads(definition))
+    return rows.sparkSession.sparkContext.broadcast(definition)
+
+
 def _require_plain_bpe(definition: dict) -> None:
     model, added = definition["model"], definition["added_tokens"]
     token_options = _UNSUPPORTED_TOKEN_OPTIONS + ("normalized",) * bool(definition["normalizer"])

@@ -42,6 +42,7 @@ def with_text_measures(
     def measures(texts: pa.Array) -> pa.Array:
         batches = text_batches(iter([pa.record_batch({"text": texts})]))
         parts = [pa.record_batch(measure(batch["text"]), fields) for batch in batches]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(parts).to_struct_array()
 
     # Behind a generator the function runs once, however its columns are used or filtered.

@@ -14,6 +14,8 @@ from tallyhouse.llm.ragged import Ragged, run_offsets
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# New words are tokenized so many at a time, which bounds the tokenizer's working memory.
+_WORDS_PER_STEP = 1 << 14
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -117,8 +119,9 @@ class WordCache:
         unknown = np.flatnonzero(slots < 0)
         slots[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = wanted.take(unknown)
-        new_ids = self._encode(new_words.to_numpy(zero_copy_only=False).tolist())
-        self._ids = Ragged.concat([self._ids, new_ids])
+        steps = range(0, len(new_words), _WORDS_PER_STEP)
+        groups = (np.asarray(new_words.slice(at, _WORDS_PER_STEP)).tolist() for at in steps)
+        self._ids = Ragged.concat([self._ids, *map(self._encode, groups)])
         self._words = pa.concat_arrays([self._words, new_words])
 
         used = self._ids.take(slots)

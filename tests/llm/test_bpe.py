@@ -59,7 +59,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, name):
         expected.append(
             (doc_id, len(ids), tuple(ids), library.decode(ids, skip_special_tokens=False))
         )
-    result = bpe.round_trip(documents(spark, docs), file).collect()
+    result = bpe.decode(bpe.encode(documents(spark, docs), file), file).collect()
     found = [(row.doc_id, row.n_tokens, tuple(row.token_ids), row.decoded) for row in result]
     assert bag(found) == bag(expected)
 
