@@ -124,7 +124,7 @@ def reserve_review(
     )
     if repeat_per_claimant:
         headcounts = _claimants_per_number(claimant, claim)
-        lines = repeat_rows(lines.join(headcounts, "claim_number"), "claimants")
+        lines = repeat_rows(lines.join(headcounts, "claim_number"), "claimants", probe=headcounts)
     people = broadcast_if_small(chains.drop("office_desc", "reserve_limit"), staff, claim_codes)
     return lines.join(people, "examiner_code").select(*_REPORT_COLUMNS)
 

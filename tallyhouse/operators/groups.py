@@ -103,23 +103,29 @@ def first_last_per_key(
     return pairs.withColumn("copies", F.col(counts[0]) * F.col(counts[1])).drop(*counts)
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, probe: DataFrame | None = None) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, which then numbers them from 1.
 
     Up to one block of copies is made in place. A row that asks for more, even billions, has its
-    blocks dealt out to all tasks.
+    blocks dealt out to all tasks. That takes two branches of the plan. For costly rows, pass a
+    cheap ``probe`` with the same counts, and only the way that suits them is planned.
     """
     wanted, one = F.col(copies), F.lit(1).cast("long")
-    few = rows.where(wanted.between(1, _COPIES_PER_BLOCK))
-    block_starts = F.explode(F.sequence(one, wanted, F.lit(_COPIES_PER_BLOCK)))
-    block_end = F.least(F.col("_start") + _COPIES_PER_BLOCK - 1, wanted)
-    blocks = rows.where(wanted > _COPIES_PER_BLOCK).withColumn("_start", block_starts)
-    dealt_out = (
-        blocks.repartition(shuffle_partitions(rows), *blocks.columns)
-        .withColumn(copies, F.explode(F.sequence("_start", block_end)))
-        .drop("_start")
-    )
-    return few.withColumn(copies, F.explode(F.sequence(one, wanted))).union(dealt_out)
+    rows, is_many = rows.where(wanted > 0), wanted > _COPIES_PER_BLOCK
+
+    def in_place(chosen: DataFrame) -> DataFrame:
+        return chosen.withColumn(copies, F.explode(F.sequence(one, wanted)))
+
+    def dealt_out(chosen: DataFrame) -> DataFrame:
+        starts = F.explode(F.sequence(one, wanted, F.lit(_COPIES_PER_BLOCK)))
+        numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_PER_BLOCK - 1, wanted))
+        blocks = chosen.withColumn("_start", starts)
+        spread = blocks.repartition(shuffle_partitions(rows), *blocks.columns)
+        return spread.withColumn(copies, F.explode(numbers)).drop("_start")
+
+    if probe is None:
+        return in_place(rows.where(~is_many)).union(dealt_out(rows.where(is_many)))
+    return in_place(rows) if probe.where(is_many).isEmpty() else dealt_out(rows)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
