@@ -53,5 +53,7 @@ def equivalent_sql(job: Job) -> str | None:
     It lies beside the job as ``sql/<function name>.sql`` and reads the input tables by name.
     """
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
