@@ -10,16 +10,16 @@ Everything here is a built-in Spark expression.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import row_key, with_findings
-from tallyhouse.llm.expressions import first_numbers, let
+from tallyhouse.llm.expressions import let, sliding
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import Scratch, materialize
+from tallyhouse.plans.pruning import pruned_to
 from tallyhouse.plans.sizing import estimated_bytes
 
 # A run of ASCII letters, digits and anything beyond ASCII.
@@ -45,16 +45,14 @@ def find_overlap(
     Texts are searched whole. Null texts have no words on either side. Repeated items count once,
     and an item without an id marks words but is not listed.
     """
+    texts = docs.select(row_key(), "text")
     with Scratch(docs.sparkSession) as scratch:
         windows = scratch.save(_item_windows(benchmark, window, gram))
-        spans = [row.span for row in windows.select("span").distinct().collect()] or [window]
-        known = scratch.save(windows.select("fingerprint").distinct())
-        if estimated_bytes(known) <= _MAX_BROADCAST_BYTES:
-            known = F.broadcast(known)
-        fingerprints = _document_fingerprints(docs, spans, window, gram)
-        hits = scratch.save(fingerprints.join(known, "fingerprint", "left_semi"))
-        pairs = skew_join(hits, windows, ["span", "fingerprint"], spread_by=["row_key", "place"])
-        findings = materialize(_summary(_extended(pairs)))
+        shared = scratch.save(_shared_fingerprints(texts, windows, gram, scratch))
+        suspects = pruned_to(texts, shared.select("row_key")).dropDuplicates(["row_key"])
+        searched = suspects.join(_hits(shared, windows).hint("merge"), "row_key")
+        summary = let(_extended(F.col("hits")), _summary)
+        findings = materialize(searched.select("row_key", F.inline(F.array(summary))))
     nothing = {"n_hit": F.lit(0), "passages": F.array(), "item_ids": F.array()}
     counted = docs.withColumn("n_words", F.size(_words()).cast("long"))
     return with_findings(counted, findings).withColumns(
@@ -78,25 +76,17 @@ def _folded(text: Column) -> Column:
     return F.translate(text, _CAPITALS, _CAPITALS.lower())
 
 
-def _minima(words: Column, span: int, gram: int) -> Column:
-    """For each run of ``span`` words, the lowest hash of a k-gram in it, with that one's place."""
-    gram = min(gram, span)
-
-    def gram_hashes(hashes: Column) -> Column:
-        def placed(place: Column) -> Column:
-            return F.xxhash64(F.slice(hashes, place, gram)).bitwiseAND(~_PLACE_MASK) + place
-
-        return F.transform(first_numbers(F.size(words) - gram + 1), placed)
+def _hashed(words: Column) -> Column:
+    # Lowering all scripts is much faster than lowering A to Z alone, and only adds candidates.
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
 
-    def lowest(grams: Column) -> Column:
-        starts = first_numbers(F.size(words) - span + 1)
-        return F.transform(
-            starts, lambda start: F.array_min(F.slice(grams, start, span - gram + 1))
-        )
 
-    # Lowering all scripts is much faster than lowering A to Z alone, and only adds candidates.
-    word_hashes = F.transform(words, lambda word: F.xxhash64(F.lower(word)))
-    return let(let(word_hashes, gram_hashes), lowest)
+def _minima(word_hashes: Column, span: int, gram: int) -> Column:
+    """For each run of ``span`` words, the lowest hash of a k-gram in it, with that one's place."""
+    gram = min(gram, span)
+    gram_hashes = sliding(word_hashes, gram, F.xxhash64)
+    placed = F.transform(gram_hashes, lambda x, place: x.bitwiseAND(~_PLACE_MASK).bitwiseOR(place))
+    return sliding(placed, span - gram + 1, F.least)
 
 
 def _fingerprint(minimum: Column) -> Column:
@@ -121,12 +111,12 @@ def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
             def describe(minimum: Column, index: Column) -> Column:
                 return F.struct(
                     _fingerprint(minimum),
-                    (_place(minimum) - index - 1).alias("offset"),
+                    (_place(minimum) - index).alias("offset"),
                     _folded(F.concat_ws(" ", F.slice(words, index + 1, window))).alias("passage"),
                 )
 
             count = F.greatest(F.size(words) - window + 1, F.lit(1))
-            return F.transform(F.slice(_minima(words, span, gram), 1, count), describe)
+            return F.transform(F.slice(_minima(_hashed(words), span, gram), 1, count), describe)
 
         return items.where(length.between(span, next_span - 1)).select(
             "item_id",
@@ -140,56 +130,61 @@ def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     return reduce(DataFrame.unionByName, by_span).distinct()
 
 
-def _document_fingerprints(
-    docs: DataFrame, spans: Sequence[int], window: int, gram: int
+def _shared_fingerprints(
+    texts: DataFrame, windows: DataFrame, gram: int, scratch: Scratch
 ) -> DataFrame:
-    """Each fingerprint with its ``place`` and, as ``context``, all words that a match can reach."""
+    """Each ``row_key`` with the ``place`` of every ``fingerprint`` that some window has too."""
+    spans = [row.span for row in windows.select("span").distinct().collect()] or [gram]
+    known = scratch.save(windows.select("fingerprint").distinct())
+    if estimated_bytes(known) <= _MAX_BROADCAST_BYTES:
+        known = F.broadcast(known)
 
-    def winnowed(words: Column, span: int) -> Column:
-        def describe(minimum: Column) -> Column:
-            place = _place(minimum)
-            first = F.greatest(place - max(span - gram, 0), F.lit(1))
-            return F.struct(
-                F.lit(span).alias("span"),
-                _fingerprint(minimum),
-                place.alias("place"),
-                first.alias("context_start"),
-                F.concat_ws(" ", F.slice(words, first, place - first + window)).alias("context"),
-            )
+    def winnowed(word_hashes: Column) -> Column:
+        return F.array_distinct(F.concat(*(_minima(word_hashes, span, gram) for span in spans)))
 
-        return F.transform(F.array_distinct(_minima(words, span, gram)), describe)
+    minimum = F.col("minimum")
+    chosen = texts.select("row_key", F.explode(let(_hashed(_words()), winnowed)).alias("minimum"))
+    placed = chosen.select("row_key", _fingerprint(minimum), _place(minimum).alias("place"))
+    return placed.join(known, "fingerprint", "left_semi").distinct()
 
-    found = let(_words(), lambda words: F.concat(*(winnowed(words, span) for span in spans)))
-    return docs.select(row_key(), "text").select("row_key", F.inline(found))
 
-
-def _extended(pairs: DataFrame) -> DataFrame:
-    """The hits around which the whole window stands, with its ``start`` counted from 0."""
+def _hits(shared: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each ``row_key``, its ``hits``: the windows that may stand in it, and where."""
     start = F.col("place") - F.col("offset")
-    within = F.greatest(start - F.col("context_start") + 1, F.lit(1))
-    found = F.concat_ws(" ", F.slice(F.split("context", " "), within, F.col("length")))
-    confirmed = pairs.where((start >= 1) & (_folded(found) == F.col("passage")))
-    return confirmed.select("row_key", "item_id", (start - 1).alias("start"), "length")
-
-
-def _summary(confirmed: DataFrame) -> DataFrame:
-    def passages(hit: Column) -> Column:
-        starts = F.filter(hit, lambda word, i: ~F.get(hit, i - 1).eqNullSafe(word - 1))
-        lasts = F.filter(hit, lambda word, i: ~F.get(hit, i + 1).eqNullSafe(word + 1))
-        return F.zip_with(
-            starts, lasts, lambda start, last: F.struct(
-                start.alias("start"), (last + 1).alias("end")
-            )
-        )
+    hit = F.struct(start.alias("start"), "length", "passage", "item_id")
+    pairs = skew_join(shared, windows, ["fingerprint"], spread_by=["row_key", "place"])
+    return pairs.where(start >= 0).groupBy("row_key").agg(F.collect_list(hit).alias("hits"))
 
-    covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
-    per_document = confirmed.groupBy("row_key").agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    return per_document.select(
-        "row_key",
-        F.size("hit").cast("long").alias("n_hit"),
-        let(F.col("hit"), passages).alias("passages"),
-        "item_ids",
+
+def _extended(hits: Column) -> Column:
+    """The hits around whose fingerprint the whole window stands."""
+
+    def confirmed(words: Column) -> Column:
+        def is_whole(hit: Column) -> Column:
+            found = F.slice(words, hit["start"] + 1, hit["length"])
+            return _folded(F.concat_ws(" ", found)) == hit["passage"]
+
+        return F.filter(hits, is_whole)
+
+    return let(_words(), confirmed)
+
+
+def _summary(matches: Column) -> Column:
+    def places(match: Column) -> Column:
+        return F.sequence(match["start"], match["start"] + match["length"] - 1)
+
+    covered = F.sort_array(F.array_distinct(F.flatten(F.transform(matches, places))))
+    return F.struct(
+        F.size(covered).cast("long").alias("n_hit"),
+        let(covered, _passages).alias("passages"),
+        F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))).alias("item_ids"),
     )
+
+
+def _passages(places: Column) -> Column:
+    def passage(start: Column, last: Column) -> Column:
+        return F.struct(start.alias("start"), (last + 1).alias("end"))
+
+    starts = F.filter(places, lambda place, i: ~F.get(places, i - 1).eqNullSafe(place - 1))
+    lasts = F.filter(places, lambda place, i: ~F.get(places, i + 1).eqNullSafe(place + 1))
+    return F.zip_with(starts, lasts, passage)

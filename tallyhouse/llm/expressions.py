@@ -37,6 +37,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each run of ``width`` values combined, from two shorter runs that may overlap."""
+    if width == 1:
+        return values
+    shift = width // 2
+
+    def join_halves(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, shift + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: combine(first, second))
+
+    return let(sliding(values, width - shift, combine), join_halves)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The ``start``, ``end`` and ``value`` of each match, in code points from 0, end exclusive."""
 
