@@ -7,9 +7,11 @@ verified.
 1. Documents with equal sets are merged.
 2. In hash order, a set is ruled out if too many of its first shingles occur in no other set.
 3. The rest are sorted rarest first, which keeps boilerplate out of their prefixes. Sets that look
-   alike are put into blocks of bounded size, and each visits the blocks that share its prefix.
-4. Where two blocks meet, the filters of all orders are intersected and the remaining pairs are
-   verified. Only link counts and a spanning forest leave the task, never the pairs.
+   alike form a family, which is cut into blocks of bounded size.
+4. Within each block, the filters of all orders are intersected and the remaining pairs verified.
+   Only link counts and a spanning forest leave the task, never the pairs.
+5. The same happens between blocks, among the sets that share a prefix across them. Sets that step 4
+   connected with the centre of their family need not meet, so a flood of near copies stays linear.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from tallyhouse.llm.ragged import Ragged, run_offsets
 from tallyhouse.llm.tasks import Columns, map_groups, with_text_measures
 from tallyhouse.llm.words import Words, scramble
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.groups import with_group_values
+from tallyhouse.operators.groups import repeat_rows, with_group_values
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import Scratch, materialize
 from tallyhouse.plans.sizing import broadcast_if_small, shuffle_partitions
@@ -63,19 +65,22 @@ class Similarity:
         return F.expr(f"n_shingles * {100 - self.min_percent} div 100")
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
+    """For each input row: ``doc_id``, ``n_shingles``, and the lowest id that links lead to.
+
+    That id is the ``component_id``. With ``count_links``, ``n_links`` counts the other rows that
+    link with this one, copies included; then every pair of different near copies is verified.
 
-    ``component_id`` is the lowest id that links lead to, and ``n_links`` counts the other rows that
-    link with this one, copies included. A similarity equal to the threshold links. Whole texts are
-    split at ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit
-    hashes. A text shorter than a shingle is one shingle. A null or blank text has none and links
-    with nothing. Every row is a document of its own, even if its id is null or repeated. Other
-    input columns are not returned.
+    A similarity equal to the threshold links. Whole texts are split at ASCII white space, with A to
+    Z in lower case, and shingles are compared by 64-bit hashes. A text shorter than a shingle is
+    one shingle. A null or blank text has none and links with nothing. Every row is a document of
+    its own, even if its id is null or repeated. Other input columns are not returned.
     """
-    classes = _classify(docs, similarity)
+    classes = _classify(docs, similarity, count_links)
     component = F.col("leader.doc_id").alias("component_id")
-    return classes.select("doc_id", "n_shingles", component, "n_links")
+    return classes.select("doc_id", "n_shingles", component, *(["n_links"] if count_links else []))
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -102,7 +107,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Ragged:
     return whole.where(is_first)
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classify(docs: DataFrame, similarity: Similarity, every_link: bool = False) -> DataFrame:
     texts = docs.select("doc_id", "text", row_key())
     itself = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")
     with Scratch(docs.sparkSession) as scratch:
@@ -113,7 +118,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
             sets = scratch.save(_screened(distinct, similarity))
         suspects = sets.where("may_link")
         members = _in_blocks(_rarest_first(texts, suspects, similarity, scratch), similarity)
-        links = scratch.save(_links(scratch.save(members), similarity, scratch))
+        links = _links(scratch.save(members), similarity, every_link, scratch)
         linked = scratch.save(_components(links, suspects, scratch))
         n_links = or_zero("links") + F.col("copies") - 1
         verdicts = sets.join(linked, "set_id", "left").select(
@@ -181,7 +186,8 @@ def _rarest_first(
         return {"shingles": _as_longs(shingle_sets(batch, similarity.shingle_words))}
 
     chosen = texts.join(broadcast_if_small(suspects.select("first.row_key", "set_id")), "row_key")
-    spelled = with_text_measures(chosen, all_shingles, "shingles array<long>")
+    once = chosen.dropDuplicates(["set_id"])
+    spelled = with_text_measures(once, all_shingles, "shingles array<long>")
     postings = scratch.save(spelled.select("set_id", F.explode("shingles").alias("shingle")))
     shared = scratch.save(
         postings.groupBy("shingle")
@@ -202,26 +208,55 @@ def _rarest_first(
 
 
 def _in_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each set's ``block``, and its family's number of ``blocks`` and least unusual set."""
     load = F.greatest(
         F.count("*") / similarity.block_sets, F.sum("n_shingles") / similarity.block_shingles
     )
-    sized = with_group_values(sets, ["family"], ["set_id"], blocks=F.ceil(load))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), "blocks"))
-    return sized.withColumn("block", block).drop("family", "blocks")
+    centre = F.max_by("set_id", F.struct("prefix", "set_id"))
+    sized = with_group_values(sets, ["family"], ["set_id"], blocks=F.ceil(load), centre=centre)
+    return sized.withColumn("block", _block(F.pmod(F.xxhash64("set_id"), "blocks") + 1))
+
 
+def _block(number: Column) -> Column:
+    return F.xxhash64("family", number)
 
-def _links(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+
+def _links(
+    members: DataFrame, similarity: Similarity, every_link: bool, scratch: Scratch
+) -> DataFrame:
     """For each set and meeting of blocks: its ``links`` there, and the ``root`` they lead to."""
-    prefix = F.slice("shingles", 1, F.col("prefix").cast("int"))
-    prefixes = members.select("set_id", "block", F.explode(prefix).alias("shingle"))
-    hosts = scratch.save(prefixes.select("shingle", F.col("block").alias("host")).distinct())
-    visits = skew_join(prefixes, hosts, ["shingle"], spread_by=["set_id"]).select("set_id", "host")
-    meeting = {"low": F.least("block", "host"), "high": F.greatest("block", "host")}
-    guests = members.join(visits.distinct(), "set_id").withColumns(meeting)
-    # Few bytes can mean much work here, so partitions must not be merged by their size.
-    spread = guests.repartition(shuffle_partitions(guests), *meeting)
-    schema = "set_id long, root long, links long"
-    return map_groups(spread, list(meeting), partial(_link_blocks, similarity), schema)
+
+    def meet(guests: DataFrame) -> DataFrame:
+        meeting = {"low": F.least("block", "host"), "high": F.greatest("block", "host")}
+        # Few bytes can mean much work here, so partitions must not be merged by their size.
+        spread = guests.withColumns(meeting).repartition(shuffle_partitions(guests), *meeting)
+        link, schema = partial(_link_blocks, similarity), "set_id long, root long, links long"
+        return scratch.save(map_groups(spread, list(meeting), link, schema))
+
+    if every_link:
+        within = meet(members.withColumn("host", F.col("block")))
+        grouped = members.withColumn("group", F.col("block"))
+    else:
+        is_centre = F.col("set_id") == F.col("centre")
+        centres = repeat_rows(members.where(is_centre), "blocks")
+        centres = centres.withColumn("block", _block(F.col("blocks")))
+        within = meet(members.where(~is_centre).union(centres).withColumn("host", F.col("block")))
+        connected = within.select("set_id", F.col("root").alias("centre"), "root").distinct()
+        group = F.when(F.isnull("root"), F.col("block")).otherwise(_block(F.lit(0).cast("long")))
+        grouped = members.join(connected, ["set_id", "centre"], "left").withColumn("group", group)
+    return within.union(meet(members.join(_visits(grouped, scratch), "set_id")))
+
+
+def _visits(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``set_id`` with the ``host`` blocks in which another ``group`` shares its prefix."""
+    prefix = F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("shingle")
+    prefixes = scratch.save(members.select("set_id", "block", "group", prefix))
+    hosts = prefixes.select("shingle", "group", "block").distinct().toDF("shingle", "other", "host")
+    groups = prefixes.select("shingle", "group").distinct()
+    routes = skew_join(hosts, groups, ["shingle"], spread_by=["host"], probe=prefixes)
+    routes = routes.where(F.col("group") != F.col("other"))
+    visits = skew_join(prefixes, routes, ["shingle", "group"], spread_by=["set_id"])
+    return visits.where(F.col("host") != F.col("block")).select("set_id", "host").distinct()
 
 
 def _components(links: DataFrame, suspects: DataFrame, scratch: Scratch) -> DataFrame:
@@ -239,17 +274,18 @@ def _components(links: DataFrame, suspects: DataFrame, scratch: Scratch) -> Data
 
 
 def _link_blocks(similarity: Similarity, guests: pa.Table) -> Columns:
-    ids, sizes, copies, prefix, block, low, high = (
+    # A centre comes first, and so becomes the root of all that it is connected with.
+    guests = guests.take(pc.sort_indices(pc.not_equal(guests["set_id"], guests["centre"])))
+    ids, sizes, copies, prefix, block, host = (
         guests[name].to_numpy()
-        for name in ("set_id", "n_shingles", "copies", "prefix", "block", "low", "high")
+        for name in ("set_id", "n_shingles", "copies", "prefix", "block", "host")
     )
     lists = guests["shingles"].combine_chunks()
     hashes, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     sets = Ragged.of(numbers, lists.value_lengths().to_numpy())
 
     fits = 100 * sizes[:, None] >= similarity.min_percent * sizes
-    meets = (block[:, None] != block) | (low[0] == high[0])
-    pairs = np.argwhere(np.triu(fits & fits.T & meets, 1))
+    pairs = np.argwhere(np.triu(fits & fits.T & (host[:, None] == block), 1))
     in_prefix = sets.places < prefix[sets.owners]
     for order in range(similarity.orders):
         ordered = _reordered(sets, hashes, seed=order) if order else sets
@@ -259,7 +295,7 @@ def _link_blocks(similarity: Similarity, guests: pa.Table) -> Columns:
 
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, pairs.ravel(), copies[pairs[:, ::-1]].ravel())
-    linked, roots = links > 0, _lowest_reachable(ids, pairs)
+    linked, roots = links > 0, ids[_first_reachable(len(ids), pairs)]
     return {"set_id": ids[linked], "root": roots[linked], "links": links[linked]}
 
 
@@ -279,8 +315,8 @@ def _overlaps(sets: Ragged, pairs: np.ndarray) -> np.ndarray:
     return np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in both])
 
 
-def _lowest_reachable(ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    roots = ids.copy()
+def _first_reachable(count: int, pairs: np.ndarray) -> np.ndarray:
+    roots = np.arange(count)
     while len(split := pairs[roots[pairs[:, 0]] != roots[pairs[:, 1]]]):
         np.minimum.at(roots, split.ravel(), roots[split[:, ::-1]].ravel())
     return roots

@@ -90,11 +90,15 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(
-    spark: SparkSession, data_dir: str, shingle_words: int = 4, min_percent: int = 85
+    spark: SparkSession,
+    data_dir: str,
+    shingle_words: int = 4,
+    min_percent: int = 85,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Each document's class of near copies, and its number of links."""
+    """Each document's class of near copies, and on request its number of links."""
     docs = read(spark, data_dir, "documents")
-    return similarity_classes(docs, Similarity(shingle_words, min_percent))
+    return similarity_classes(docs, Similarity(shingle_words, min_percent), count_links)
 
 
 def token_round_trip(
