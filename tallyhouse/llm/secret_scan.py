@@ -178,9 +178,10 @@ def _with_features(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame
 
     @F.arrow_udf("array<double>")
     def features(paths: pa.Array, before: pa.Array, values: pa.Array, after: pa.Array) -> pa.Array:
+        finder = _word_finder(shared.value)
         parts = [
             _shapes(values),
-            [_coverage(value, _word_finder(shared.value)) for value in values.to_pylist()],
+            [_coverage(value, finder) for value in values.to_pylist()],
             _word_bags(paths, slice(None), _PATH_SLOTS),
             _word_bags(before, slice(-_NEIGHBOURS, None), _BEFORE_SLOTS),
             _word_bags(after, slice(_NEIGHBOURS), _AFTER_SLOTS),
