@@ -86,17 +86,18 @@ def _repeated_pieces(texts: DataFrame, search: _Search, scratch: Scratch) -> Dat
     """For each ``doc_id``, the ``starts`` of its pieces with repeated keys, and ``hot_keys``."""
     sightings = map_batches(texts, search.sightings, _PACKED)
     schema = "doc_id long, start int, key long, names_hot_key boolean"
-    repeated = scratch.save(map_groups(sightings, ["bucket"], search.repeated, schema))
-    hot = scratch.save(repeated.where("names_hot_key").select("key", F.lit(True).alias("is_hot")))
-    return scratch.save(
-        skew_join(repeated, hot, ["key"], "left", spread_by=["doc_id", "start"])
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_set("start").alias("starts"),
-            F.collect_set(F.when(F.col("is_hot"), F.col("key"))).alias("hot_keys"),
+    with Scratch(texts.sparkSession) as briefly:
+        repeated = briefly.save(map_groups(sightings, ["bucket"], search.repeated, schema))
+        hot = repeated.where("names_hot_key").select("key", F.lit(True).alias("is_hot"))
+        return scratch.save(
+            skew_join(repeated, briefly.save(hot), ["key"], "left", spread_by=["doc_id", "start"])
+            .repartition("doc_id")
+            .groupBy("doc_id")
+            .agg(
+                F.collect_set("start").alias("starts"),
+                F.collect_set(F.when(F.col("is_hot"), F.col("key"))).alias("hot_keys"),
+            )
         )
-    )
 
 
 def _without(data: Column, spans: Column) -> Column:
