@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.admissions import cleaning, loading, preferences
+from tallyhouse.admissions import cleaning, loading, preferences, resubmissions, seats
 from tallyhouse.plans.checkpoints import output_folder
 from tallyhouse.sources.stored import store
 from tallyhouse.sources.tables import checked_table, read_table
@@ -68,6 +68,16 @@ def demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return preferences.demand(read_table(spark, data_dir, "school_results"))
 
 
+def seat_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocate each year's limited seats to the applicants by score and ranked wishes."""
+    return seats.allocate_seats(read_table(spark, data_dir, "school_results"))
+
+
+def resubmitted_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the forms that were sent more than once, so that each family can be counted once."""
+    return resubmissions.resubmitted_forms(read_table(spark, data_dir, "school_results"))
+
+
 def _corrected(
     spark: SparkSession,
     data_dir: str,

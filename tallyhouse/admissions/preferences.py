@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.admissions.cleaning import (
@@ -14,6 +14,16 @@ from tallyhouse.admissions.cleaning import (
 from tallyhouse.functions.text import first_token, tokens
 
 
+def wished_schools() -> Column:
+    """The names on a form in order of wish, in lower case without outer spaces, repeats kept."""
+    return tokens(F.lower("school_preferences"), [DELIMITER, OTHER_DELIMITER])
+
+
+def assigned_school() -> Column:
+    """The name of the assigned school, spelled as in ``wished_schools``."""
+    return F.lower(F.trim("school_assigned"))
+
+
 def first_choice(school_results: DataFrame) -> DataFrame:
     """Preview the school that ``assign_first_choice`` would pick for each student, and its end."""
     return normalize_delimiters(school_results).select(
@@ -29,12 +39,12 @@ def demand(school_results: DataFrame) -> DataFrame:
 
     Names are compared in lower case without outer spaces, and a form counts once for a school.
     """
-    wishes = F.array_distinct(tokens(F.lower("school_preferences"), [DELIMITER, OTHER_DELIMITER]))
+    wishes = F.array_distinct(wished_schools())
     return (
         drop_blank_rows(school_results)
         .select(
             "school_year",
-            F.lower(F.trim("school_assigned")).alias("assigned"),
+            assigned_school().alias("assigned"),
             F.posexplode(wishes).alias("position", "school"),
         )
         .groupBy("school_year", "school")

@@ -10,7 +10,7 @@ Without hot keys, the plan is that of the plain window.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -67,6 +67,10 @@ class OrderedGroups:
         """Keep some rows; later calculations see only those."""
         return dataclasses.replace(self, rows=self.rows.where(condition))
 
+    def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        """Keep the rows that ``choose`` returns, with all their columns, in the same slices."""
+        return dataclasses.replace(self, rows=choose(self.rows))
+
     def distinct_if_hot(self) -> OrderedGroups:
         """For rows whose copies do no harm: merge them if there may be more than a slice holds."""
         return dataclasses.replace(self, rows=self.rows.distinct()) if self.sliced else self
