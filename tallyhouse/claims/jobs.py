@@ -23,6 +23,7 @@ from tallyhouse.claims import (
     offices,
     reserves,
     review,
+    rollforward,
     worksheets,
 )
 from tallyhouse.claims.terms import FATALITY_TYPE
@@ -43,6 +44,13 @@ def reserve_review(
     return review.reserve_review(**tables, repeat_per_claimant=repeat_per_claimant)
 
 
+def reserve_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each line of the reserve review once, however many claimants its claim has."""
+    tables = read_tables(spark, data_dir, *_RESERVES_OF_CLAIMS, "staff", "claim_codes")
+    lines = review.reserve_review(**tables, repeat_per_claimant=False)
+    return lines.where(lines.claim_number.isNotNull())
+
+
 def users_per_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staff of every office, empty offices included."""
     return offices.users_per_office(**read_tables(spark, data_dir, "claim_codes", "staff"))
@@ -127,6 +135,12 @@ def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.running_balance(read_table(spark, data_dir, "reserve"))
 
 
+def reserve_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each month per examiner, telling booked changes from reserves that changed hands."""
+    tables = read_tables(spark, data_dir, "reserve", "claimant", "claim_log")
+    return rollforward.reserve_rollforward(**tables)
+
+
 def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the changes that lifted a claimant's reserves to the examiner's limit."""
     return balances.limit_breaches(**read_tables(spark, data_dir, *_RESERVES_OF_CLAIMS, "staff"))
