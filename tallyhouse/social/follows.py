@@ -36,28 +36,24 @@ def merge_follows(
     """
     if follows.has_batch(batch):
         return
-    changes = _effective_events(follows.read(matching=events.select(*PAIR).distinct()), events)
+    changes = effective_events(events, follows.read(matching=events.select(*PAIR).distinct()))
     with Scratch(follows.spark) as scratch:
         if unfollows is not None:
             changes = scratch.save(changes)
-            deletions = changes.where(~F.col("is_follow"))
-            unfollowed_at = F.col("created_at").alias("unfollowed_at")
-            unfollows.append(deletions.select("event_id", *PAIR, unfollowed_at), batch)
-        outcomes = changes.groupBy(*PAIR).agg(
-            F.max("created_at").alias("followed_at"), ends_followed().alias("is_live")
-        )
-        follows.upsert(outcomes, batch, delete_when=~F.col("is_live"))
+            unfollows.append(deletions(changes), batch)
+        follows.upsert(outcomes(changes), batch, delete_when=~F.col("is_live"))
 
 
-def _effective_events(stored: DataFrame, events: DataFrame) -> DataFrame:
+def effective_events(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The events that change whether their pair is followed.
 
-    A stored pair takes part as a follow ahead of the batch. An event then has an effect exactly if
-    it differs from the one before it, which a copy never does.
+    A ``stored`` pair takes part as a follow ahead of the batch. An event then has an effect exactly
+    if it differs from the one before it, which a copy never does.
     """
-    new = events.withColumn("is_new", F.lit(True))
-    old = stored.select(*PAIR, F.lit(True).alias("is_follow"), F.lit(False).alias("is_new"))
-    history = new.unionByName(old, allowMissingColumns=True)
+    history = new = events.withColumn("is_new", F.lit(True))
+    if stored is not None:
+        old = stored.select(*PAIR, F.lit(True).alias("is_follow"), F.lit(False).alias("is_new"))
+        history = new.unionByName(old, allowMissingColumns=True)
     return (
         OrderedGroups.of(history, PAIR, ["is_new", *EVENT_ORDER], probe=new)
         .distinct_if_hot()
@@ -66,3 +62,16 @@ def _effective_events(stored: DataFrame, events: DataFrame) -> DataFrame:
         .where(F.col("is_new") & (F.col("is_follow") != F.col("was_followed").eqNullSafe(True)))
         .select(*events.columns)
     )
+
+
+def deletions(changes: DataFrame) -> DataFrame:
+    """The unfollows among some ``effective_events``, as rows of the log."""
+    unfollowed_at = F.col("created_at").alias("unfollowed_at")
+    return changes.where(~F.col("is_follow")).select("event_id", *PAIR, unfollowed_at)
+
+
+def outcomes(changes: DataFrame) -> DataFrame:
+    """Whether each pair ``is_live`` after some ``effective_events``, and if so since when."""
+    return changes.groupBy(*PAIR).agg(
+        F.max("created_at").alias("followed_at"), ends_followed().alias("is_live")
+    )

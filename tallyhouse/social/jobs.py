@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.batches import batch_of, unmerged_years
 from tallyhouse.operators.inserts import insert, insert_outcomes
 from tallyhouse.plans.checkpoints import output_folder
-from tallyhouse.social import accounts, follows, hashtags, likes, network, rules, segments
+from tallyhouse.social import accounts, follows, hashtags, likes, loading, network, rules, segments
 from tallyhouse.social.terms import EVENT_ORDER, follow_events
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
@@ -156,6 +156,13 @@ def follows_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return table.read()
 
 
+def site_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the site's seven tables under its rules and references, and return control totals."""
+    tables = checked_tables(spark, data_dir, *_SITE)
+    site = loading.load_site(**tables, output_dir=output_folder(spark, output_dir))
+    return loading.control_totals(site)
+
+
 def purge_minors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete minors with their photos and activity, and return the audit of every deleted row."""
     tables = checked_tables(spark, data_dir, *_SITE)

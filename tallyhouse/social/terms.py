@@ -19,11 +19,9 @@ def likes(activity: DataFrame) -> DataFrame:
     return like_rows(activity).select("user_id", "photo_id").distinct()
 
 
-def follow_events(activity: DataFrame) -> DataFrame:
-    """The follows and unfollows of someone else, told apart by ``is_follow``, repeats included."""
-    return activity.where(
-        F.col("kind").isin("follow", "unfollow") & (F.col("user_id") != F.col("followee_id"))
-    ).select(
+def follow_attempts(activity: DataFrame) -> DataFrame:
+    """All follows and unfollows as they were sent, told apart by ``is_follow``."""
+    return activity.where(F.col("kind").isin("follow", "unfollow")).select(
         F.col("user_id").alias("follower_id"),
         "followee_id",
         *EVENT_ORDER,
@@ -31,6 +29,11 @@ def follow_events(activity: DataFrame) -> DataFrame:
     )
 
 
+def follow_events(activity: DataFrame) -> DataFrame:
+    """The ``follow_attempts`` that concern someone else, repeats included."""
+    return follow_attempts(activity).where(F.col("follower_id") != F.col("followee_id"))
+
+
 def ends_followed(among: Column | None = None) -> Column:
     """An aggregate of follow events: whether the latest, of all or ``among`` some, is a follow."""
     order = F.struct(*EVENT_ORDER)
