@@ -77,6 +77,14 @@ def follower_counts(
     return social.follower_counts(stream_table(spark, data_dir, "activity"), path).run(interval)
 
 
+def capture_unfollows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep the unfollow log current, correcting it when follows or unfollows arrive late."""
+    path = f"{output_folder(spark, output_dir)}/unfollow_log"
+    return social.capture_unfollows(stream_table(spark, data_dir, "activity"), path).run(interval)
+
+
 def photo_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

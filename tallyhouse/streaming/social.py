@@ -18,11 +18,13 @@ from tallyhouse.operators.groups import top_k_per_group
 from tallyhouse.operators.inserts import insert
 from tallyhouse.operators.integrity import screen
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.checkpoints import Scratch
 from tallyhouse.plans.pruning import pruned_to
+from tallyhouse.social.follows import UNFOLLOWS
 from tallyhouse.social.hashtags import each_tag
 from tallyhouse.social.rules import adults_only, follow_rows, no_self_follow
-from tallyhouse.social.terms import PAIR, follow_events, like_rows
+from tallyhouse.social.terms import EVENT_ORDER, PAIR, follow_events, like_rows
 from tallyhouse.sources.schemas import COUNT, DATE, ID, INTEGER, MOMENT, TEXT, declare
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.feed import Feed
@@ -68,6 +70,46 @@ def follower_counts(activity: DataFrame, path: str) -> Feed:
     return Feed(changes.unionByName(refused, allowMissingColumns=True), counts, apply)
 
 
+def capture_unfollows(activity: DataFrame, path: str) -> Feed:
+    """The log of unfollows that come directly after a follow, corrected as late events arrive.
+
+    A late event may fall anywhere in its pair's past, so all events are kept. They lie in the table
+    ``<path>/follow_events``, because the state store would hold a busy pair's past in one task. A
+    batch scans that table but sorts only its own pairs. The log is written first, so a batch that
+    is repeated finds the past as it was.
+    """
+    spark, events = activity.sparkSession, follow_events(activity)
+    log = StoredTable.create(spark, path, UNFOLLOWS, key=["event_id"])
+    history = StoredTable.create(spark, f"{path}/follow_events", events.schema)
+
+    def apply(new: DataFrame, batch: Batch) -> None:
+        past = pruned_to(history.read(), new.select(*PAIR))
+        log.upsert(_revised_unfollows(past, new), batch, delete_when=~F.col("is_logged"))
+        history.append(new, batch)
+
+    return Feed(events, log, apply)
+
+
+def _revised_unfollows(past: DataFrame, new: DataFrame) -> DataFrame:
+    """The unfollows that a batch may put into the log or take out of it, with ``is_logged``.
+
+    Only an unfollow that is new, or that a new event directly precedes, can be affected. Copies of
+    an event sort side by side, and the first of them speaks for all.
+    """
+    events = past.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    before = F.col("before")
+    is_affected = F.when(F.col("is_new"), before["is_follow"]).otherwise(before["is_new"])
+    return (
+        OrderedGroups.of(events, PAIR, [*EVENT_ORDER, "is_new"])
+        .distinct_if_hot()
+        .with_previous("before", F.struct("event_id", "is_follow", "is_new"))
+        .to_frame()
+        .where(~F.col("is_follow") & is_affected & (before["event_id"] != F.col("event_id")))
+        .select("event_id", *PAIR, "created_at", "before.is_follow")
+        .toDF(*UNFOLLOWS.names, "is_logged")
+    )
+
+
 def photo_likes(photos: DataFrame, activity: DataFrame, path: str) -> Feed:
     """Each photo's likes in all and in its first 24 hours, whichever stream delivers first.
 

@@ -29,6 +29,8 @@ def event(event_id, kind, user_id, moment, **target):
         (jobs.series_ratings, ["activity"], "series_ratings"),
         (jobs.signup_guard, ["accounts"], "admitted_users"),
         (jobs.follower_counts, ["activity"], "follower_counts"),
+        (jobs.capture_unfollows, ["activity"], "unfollow_log"),
+        (jobs.capture_unfollows, ["activity"], "follow_events"),
         (jobs.photo_likes, ["activity", "photos"], "photos"),
         (jobs.weekly_hashtags, ["photos"], "weekly_top_5_hashtags"),
     ],
@@ -95,6 +97,18 @@ def test_a_late_follow_does_not_revive_a_pair_and_self_follows_are_kept_apart(sp
     assert rows(quarantine.read()) == [(9, 2, 2, "45000", "You can't follow yourself")]
 
 
+def test_late_events_add_and_replace_logged_unfollows(spark, tmp_path):
+    def deliver(*events):
+        sent = [event(day, kind, 1, at(days=day), followee_id=2) for day, kind in events]
+        log = jobs.capture_unfollows(spark, write_tables(tmp_path, activity=sent), tmp_path / "out")
+        return sorted(row.event_id for row in log.collect())
+
+    assert deliver((5, "unfollow"), (6, "follow"), (9, "unfollow"), (9, "unfollow")) == [9]
+    assert deliver((1, "follow"), (7, "follow"), (9, "unfollow")) == [5, 9]
+    assert deliver((3, "unfollow"), (5, "unfollow"), (7, "follow")) == [3, 9]
+    assert deliver((4, "follow")) == [3, 5, 9]
+
+
 def test_a_like_waits_for_its_photo_and_moves_when_an_earlier_one_turns_up(spark, tmp_path):
     def deliver(**tables):
         data_dir = write_tables(tmp_path / "in", **tables)
