@@ -114,21 +114,25 @@ def photo_likes(photos: DataFrame, activity: DataFrame, path: str) -> Feed:
     """Each photo's likes in all and in its first 24 hours, whichever stream delivers first.
 
     A stream-to-stream join would hold all likes of a photo in one state partition. Here posting
-    times are kept as a table, and only the likes whose photo has not come yet wait in another. The
-    counts are written first, so a batch that is repeated finds those two tables as they were.
+    times are kept as a table, and only the likes whose photo has not come yet wait in another. A
+    third holds the few likes whose time a late row has corrected. The counts are written first, so
+    a batch that is repeated finds those tables as they were.
     """
     spark, like = activity.sparkSession, ["photo_id", "user_id"]
     counts = StoredTable.create(spark, path, LIKE_COUNTS, key=["photo_id"])
     waiting = StoredTable.create(spark, f"{path}/waiting_likes", FIRST_LIKES, key=like)
+    corrected = StoredTable.create(spark, f"{path}/corrected_likes", FIRST_LIKES, key=like)
     postings = StoredTable.create(spark, f"{path}/photos", POSTINGS)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         new_photos = rows.where(F.isnull("sign")).select(*POSTINGS.names)
+        new_likes = rows.dropna(subset="sign").select(*FIRST_LIKES.names, "sign")
+        corrections = rows.dropna(subset="initially_at")
         released = waiting.read(matching=new_photos.select("photo_id"))
         known = pruned_to(postings.read(), rows.select("photo_id")).union(new_photos)
         with Scratch(spark) as scratch:
             released = scratch.save(released.withColumn("sign", F.lit(1)))
-            changes = rows.dropna(subset="sign").drop("posted_at").unionByName(released)
+            changes = new_likes.union(_withdrawn(corrections, corrected, like)).union(released)
             lookup = known.withColumn("is_known", F.lit(True))
             dated = scratch.save(skew_join(changes, lookup, ["photo_id"], "left", spread_by=like))
             _adjust(counts, ["photo_id"], _like_gains(dated.where("is_known")), batch)
@@ -137,13 +141,46 @@ def photo_likes(photos: DataFrame, activity: DataFrame, path: str) -> Feed:
             moves = early.select(*released.columns).union(released.withColumn("sign", F.lit(-1)))
             waiting.upsert(moves, batch, delete_when=F.col("sign") < 0)
             postings.append(new_photos, batch)
+            corrected.upsert(corrections.select(*FIRST_LIKES.names), batch)
 
     posted = photos.select("id", "created_at").toDF(*POSTINGS.names)
-    liked = like_rows(activity).select(*like, "created_at").toDF(*FIRST_LIKES.names)
-    first_likes = leader_changes(liked, like, [-microseconds("liked_at")])
+    first_likes = _first_likes(activity, like).withColumn("sign", F.lit(1))
     return Feed(posted.unionByName(first_likes, allowMissingColumns=True), counts, apply)
 
 
+def _first_likes(activity: DataFrame, like: Sequence[str]) -> DataFrame:
+    """When each user first liked each photo, in every batch that brings or corrects that time.
+
+    A correction comes with ``initially_at``, the time that the like's first batch gave. Batches are
+    ordered by their timestamps, which Spark logs and reuses when it repeats one.
+    """
+    earliest, initial, batch = F.col("earliest"), F.col("initial"), F.col("batch")
+    return (
+        like_rows(activity)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(*like)
+        .agg(
+            F.min(F.struct("created_at", "batch")).alias("earliest"),
+            F.min(F.struct("batch", "created_at")).alias("initial"),
+            F.max("batch").alias("batch"),
+        )
+        .where(earliest["batch"] == batch)
+        .select(
+            *like,
+            earliest["created_at"].alias("liked_at"),
+            F.when(initial["batch"] != batch, initial["created_at"]).alias("initially_at"),
+        )
+    )
+
+
+def _withdrawn(corrections: DataFrame, corrected: StoredTable, like: Sequence[str]) -> DataFrame:
+    """The corrected likes as they were last counted, with ``sign`` -1."""
+    initial = corrections.select(*like, "initially_at")
+    counted = initial.join(corrected.read(matching=initial.select(*like)), list(like), "left")
+    liked_at = F.coalesce("liked_at", "initially_at").alias("liked_at")
+    return counted.select(*like, liked_at, F.lit(-1).alias("sign"))
+
+
 def _like_gains(likes: DataFrame) -> DataFrame:
     age = F.col("liked_at") - F.col("posted_at")
     on_first_day = (age >= timedelta(0)) & (age < timedelta(hours=24))

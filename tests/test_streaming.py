@@ -32,6 +32,7 @@ def event(event_id, kind, user_id, moment, **target):
         (jobs.capture_unfollows, ["activity"], "unfollow_log"),
         (jobs.capture_unfollows, ["activity"], "follow_events"),
         (jobs.photo_likes, ["activity", "photos"], "photos"),
+        (jobs.photo_likes, ["activity", "photos"], "corrected_likes"),
         (jobs.weekly_hashtags, ["photos"], "weekly_top_5_hashtags"),
     ],
 )
