@@ -60,15 +60,16 @@ class _ContextMixer:
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's id starts in the mixed distribution, and how much of it it takes."""
         below, named = self._masses * (self._guesses < ids), self._masses * (self._guesses == ids)
-        starts = self._weight * self._starts.take(ids) + below[0] + below[1]
-        sizes = self._weight * self._sizes.take(ids) + named[0] + named[1]
+        own = self._intervals.take(ids, mode="wrap").view(np.int32)
+        starts = self._weight * own[::2] + below[0] + below[1]
+        sizes = self._weight * own[1::2] + named[0] + named[1]
         return starts.astype(np.uint64), sizes.astype(np.uint64)
 
     def id_at(self, points: np.ndarray) -> np.ndarray:
         """For each lane, the id whose interval holds its point."""
         if self._owners is None:
             self._owners = np.repeat(np.arange(self._vocabulary, dtype=np.int32), self._sizes)
-        guess_starts = self._weight * self._starts.take(self._guesses)
+        guess_starts = self._weight * self._starts.take(self._guesses, mode="wrap")
         in_order = self._guesses[0] <= self._guesses[1]
         guess_starts[0] += self._masses[1] * ~in_order
         guess_starts[1] += self._masses[0] * in_order
@@ -78,12 +79,14 @@ class _ContextMixer:
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the id that each lane had, and predict the next."""
-        hits = self._guesses == ids
-        outcomes = self._states << 2 | hits[0] | hits[1].view(np.int8) << 1
+        hits = (self._guesses == ids).view(np.int8)
+        outcomes = 4 * self._states + hits[0] + 2 * hits[1]
         self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
-        entries = self._entries + (hits & (self._confidences < _MAX_CONFIDENCE)) - ~hits
-        entries += ((ids << 2) - entries) * (~hits & (self._confidences == 0))
-        self._table.put(self._contexts, entries)
+        confidences = self._confidences + 2 * hits - 1
+        is_lost = (confidences < 0).view(np.int8)
+        confidences += is_lost - (confidences > _MAX_CONFIDENCE).view(np.int8)
+        guesses = self._guesses + (ids - self._guesses) * is_lost
+        self._table.put(self._contexts, guesses << 2 | confidences, mode="wrap")
 
         pairs = (self._contexts[0] * _ORDER_2_MULTIPLIER >> 13) + ids
         self._contexts[1] = (pairs & (1 << _ORDER_2_BITS) - 1) + self._vocabulary
@@ -101,17 +104,19 @@ class _ContextMixer:
         spare = (1 << _FREQUENCY_BITS) - self._vocabulary
         self._sizes = (1 + evidence * spare // evidence.sum()).astype(np.int32)
         self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
+        # Start and size side by side, to be looked up as one number.
+        self._intervals = np.column_stack([self._starts, self._sizes]).ravel().view(np.int64)
         self._owners = None
 
     def _predict(self) -> None:
-        self._entries = self._table.take(self._contexts)
-        self._guesses, self._confidences = self._entries >> 2, self._entries & _MAX_CONFIDENCE
-        agree = self._guesses[0] == self._guesses[1]
-        self._states = self._confidences[0] << 3 | self._confidences[1] << 1 | agree
+        entries = self._table.take(self._contexts, mode="wrap")
+        self._guesses, self._confidences = entries >> 2, entries.astype(np.int8) & _MAX_CONFIDENCE
+        agree = (self._guesses[0] == self._guesses[1]).view(np.int8)
+        self._states = 8 * self._confidences[0] + 2 * self._confidences[1] + agree
         neither, first, second, both = self._outcomes.T
         wins = np.array([first, second + both]) * ((1 << _WEIGHT_BITS) - 1)
         weights = (wins // (neither + first + second + both)).astype(np.int32)
-        weights = weights.take(self._states, axis=1)
+        weights = weights.take(self._states, axis=1, mode="wrap")
         self._masses = weights << _FREQUENCY_BITS
         self._weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
 

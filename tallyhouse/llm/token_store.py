@@ -7,6 +7,7 @@ so a lost executor leaves no partial shard, and blocks are decoded independently
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from pathlib import Path
@@ -14,9 +15,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tallyhouse.llm.bpe import drops_white_space
 from tallyhouse.llm.ragged import Ragged
@@ -38,6 +40,18 @@ _PARQUET_OPTIONS = {
 _SEPARATOR = "\x00"
 _WORDS_PER_CALL = 256
 
+# Printable Latin and Cyrillic characters. None of them combines with another, and their lower cases
+# and classes do not depend on their neighbours or on a library's version of Unicode.
+_SIMPLE_WORD = r"^[!-~\x{A1}-\x{17F}\x{400}-\x{45F}]+$"
+# The steps before merging, as a vocabulary file lists them, that simple words can take in bulk.
+_BULK_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+
 
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str | Path, end_id: int, block_bytes: int = 10 << 20
@@ -107,9 +121,51 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if drops_white_space(tokenizer):
-        return WordCache(partial(_encode_words, tokenizer)).encode_texts
-    return lambda texts: _encode_each(tokenizer, texts.to_pylist())
+    if not drops_white_space(tokenizer):
+        return lambda texts: _encode_each(tokenizer, texts.to_pylist())
+    if splitter := _bulk_splitter(json.loads(definition)):
+        return WordCache(partial(_encode_in_bulk, tokenizer, splitter)).encode_texts
+    return WordCache(partial(_encode_words, tokenizer)).encode_texts
+
+
+def _bulk_splitter(definition: dict) -> regex.Pattern | None:
+    """A pattern for pieces and line ends, if the tokenizer's steps are the ``_BULK_STEPS``."""
+    stages = {"normalizer": "normalizers", "pre_tokenizer": "pretokenizers"}
+    steps = [step for name, key in stages.items() for step in (definition[name] or {}).get(key, [])]
+    agree = (known.items() <= step.items() for known, step in zip(_BULK_STEPS, steps, strict=True))
+    if len(steps) != len(_BULK_STEPS) or not all(agree) or "Regex" not in steps[-2]["pattern"]:
+        return None
+    return regex.compile("\n|" + steps[-2]["pattern"]["Regex"])
+
+
+def _encode_in_bulk(tokenizer: Tokenizer, splitter: regex.Pattern, words: list[str]) -> Ragged:
+    """Lower and split all simple words at once, and have the tokenizer merge each distinct piece.
+
+    The tokenizer spends most of its time on tracking offsets through those steps, which ids do not
+    need. Other words, and those that may spell a special token, go through all of it.
+    """
+    spelled = pa.array(words, pa.large_string())
+    is_simple = np.array(pc.match_substring_regex(spelled, _SIMPLE_WORD))
+    for token in tokenizer.get_added_tokens_decoder().values():
+        is_simple &= ~np.asarray(pc.match_substring(spelled, token.content, ignore_case=True))
+    lines = "\n".join([*np.asarray(spelled.filter(is_simple)), ""]).lower()
+    pieces = pa.array(splitter.findall(lines), pa.large_string())
+    is_end = np.asarray(pc.equal(pieces, "\n"))
+    coded = pieces.filter(~is_end).dictionary_encode()
+    merged = _merge_pieces(tokenizer, coded.dictionary)
+    ends = np.flatnonzero(is_end)
+    simple = merged.take(coded.indices.to_numpy()).joined(np.append(0, ends - np.arange(len(ends))))
+    others = _encode_words(tokenizer, spelled.filter(~is_simple).to_pylist())
+    return Ragged.concat([simple, others]).take(np.argsort(np.argsort(~is_simple, kind="stable")))
+
+
+def _merge_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> Ragged:
+    as_symbols, merge = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
+    ids, offsets = [], [0]
+    for piece in as_symbols(" ".join(np.asarray(pieces))).split(as_symbols(" ")):
+        ids += [token.id for token in merge(piece)]
+        offsets.append(len(ids))
+    return Ragged(np.array(ids, np.int32), np.array(offsets))
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Ragged:

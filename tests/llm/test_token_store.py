@@ -1,5 +1,6 @@
 """Ids come back from the range coder and from the store exactly as they went in."""
 
+import json
 from zlib import crc32
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.corpus import vocabulary_file
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.range_coder import MAX_VOCABULARY, CorruptBlock, _Output, compress, decompress
-from tallyhouse.llm.token_store import read_tokens, write_tokens
+from tallyhouse.llm.token_store import _bulk_splitter, _text_encoder, read_tokens, write_tokens
 from tallyhouse.llm.words import WordCache
 from tallyhouse.session import settings
 from tests.llm.samples import documents, prose
@@ -78,6 +79,17 @@ def test_a_full_word_cache_starts_over_and_stays_right():
     assert asked == ["a", "bc", "d", "e" * 30, "a", "e"]
 
 
+def test_words_prepared_in_bulk_get_the_ids_of_the_whole_tokenizer():
+    definition = vocabulary_file("word_bpe_49k.json").read_text(encoding="utf-8")
+    assert _bulk_splitter(json.loads(definition))
+    tokenizer, chance = Tokenizer.from_str(definition), np.random.default_rng(0)
+    parts = [*map(chr, range(0x480)), *["'S", "'ll", "12", "<|endoftext|>", " ", "a"] * 40]
+    mixed = ["".join(parts[n] for n in row) for row in chance.integers(0, len(parts), (20_000, 4))]
+    for texts in (["ΟΔΟΣ"], ["Plain."], [""], [f"A{p}b {p}{p}" for p in parts], mixed):
+        found = [ids.tolist() for ids in _text_encoder(definition)(pa.array(texts))]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def assert_round_trip(spark, path, docs, name, **options):
     tokenizer = Tokenizer.from_file(str(vocabulary_file(name)))
     with settings(spark, UNMERGED_SHARDS):
