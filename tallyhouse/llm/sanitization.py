@@ -32,13 +32,17 @@ class Policy:
     """What is protected, and how much evidence makes a term revealing.
 
     A term co-occurs with an entity in a document if it lies within ``reach`` characters of a
-    mention. That counts only if it happens in ``min_documents`` that are not all the same text.
+    mention.
+
+    A few sightings cannot show that a term never stands without the entity. So it is taken to do so
+    in at least ``smoothing`` documents, rising to twice that as fewer of the entity's documents
+    hold it. Larger counts are used as they are.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     threshold: float = 0.8
     reach: int = 100
-    min_documents: int = 2
+    smoothing: float = 1.0
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -51,7 +55,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Texts are searched whole. A null text stays null and has no spans. Spans that start together are
     listed in the order of their detectors, and one that lies within another adds no second mask.
-    Repeated rows count as documents, but never as different texts.
+    Repeated rows count as documents, and an entity is assessed even if only one text holds it.
     """
     terms, text = spare_name(), _text()
     revealing = _revealing_terms(docs, policy).withColumnRenamed("terms", terms)
@@ -81,7 +85,7 @@ def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """For each affected ``row_key``, ``terms``: a map from a term to whether it must be removed."""
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.save(_mentions(docs, policy))
-        rated = _disclosures(docs, mentions, policy.min_documents, scratch)
+        rated = _disclosures(docs, mentions, policy.smoothing, scratch)
         risky = scratch.save(rated.where(F.col("disclosure") >= policy.threshold))
         nearby = mentions.select("row_key", "entity", F.explode("terms").alias("term"))
         keys, spread = ["entity", "form"], ["row_key"]
@@ -115,26 +119,20 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
         found = let(wide, lambda padded: F.transform(spans, lambda span: mention(padded, span)))
         return F.when(F.size(spans) > 0, found)
 
-    numbered = docs.select(
-        "text",
-        row_key(),
-        F.monotonically_increasing_id().alias("row"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    numbered = docs.select("text", row_key(), F.monotonically_increasing_id().alias("row"))
     found = let(identifier_spans(_text(), policy.detectors), all_mentions)
-    return numbered.select("row_key", "row", "text_hash", F.inline(found))
+    return numbered.select("row_key", "row", F.inline(found))
 
 
 def _disclosures(
-    docs: DataFrame, mentions: DataFrame, min_documents: int, scratch: Scratch
+    docs: DataFrame, mentions: DataFrame, smoothing: float, scratch: Scratch
 ) -> DataFrame:
     """The ``disclosure`` of each ``form``, a term or its generalization, about each ``entity``."""
     rows = F.count_distinct("row")
     pairs = scratch.save(
         mentions.withColumn("form", F.explode(_forms(F.col("terms"))))
         .groupBy("entity", "form")
-        .agg(rows.alias("with_both"), (F.min("text_hash") < F.max("text_hash")).alias("varied"))
-        .where(F.col("varied") & (F.col("with_both") >= min_documents))
+        .agg(rows.alias("with_both"))
     )
     entities = mentions.groupBy("entity").agg(rows.alias("with_entity"))
     forms = (
@@ -145,7 +143,9 @@ def _disclosures(
     counted = skew_join(pairs, entities, ["entity"], spread_by=["form"])
     counted = skew_join(counted, forms, ["form"], spread_by=["entity"], probe=pairs)
     information = F.log(docs.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_form"))
+    both = F.col("with_both")
+    least_apart = smoothing * (2 - both / F.col("with_entity"))
+    mutual = information + F.log(both / F.greatest("with_form", both + least_apart))
     return counted.select("entity", "form", F.try_divide(mutual, information).alias("disclosure"))
 
 

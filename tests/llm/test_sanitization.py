@@ -60,10 +60,21 @@ def test_the_threshold_is_a_share_of_the_information_in_the_entity(spark):
     assert first_texts(0.76) == ["[NAME] 0 flute", "flute"]
 
 
-def test_copies_are_no_evidence_and_nested_spans_are_masked_once(spark):
+def test_an_identifier_in_a_single_text_is_assessed_by_a_smoothed_estimate(spark):
+    # Among 256 documents the address holds 8 bits. A term seen once leaves even odds and tells 7.
+    docs = documents(spark, list(enumerate(["the Zyxford j@example.com", *["the rest"] * 255])))
+
+    def first_text(**options):
+        return sanitize(docs, Policy(**options)).where("doc_id = 0").first().sanitized_text
+
+    assert first_text() == "the [REMOVED] [EMAIL]"
+    assert first_text(threshold=0.88) == "the Zyxford [EMAIL]"
+
+
+def test_copies_are_assessed_and_nested_spans_are_masked_once(spark):
     texts = ["Zyxford 10.0.0.1"] * 5 + ["﻿x 10.0.0.1@a.b﻿", "+000000000000"] + ["plain"] * 50
     result = sanitize(documents(spark, list(enumerate(texts)))).select("sanitized_text").distinct()
-    assert {*rows(result)} == {("Zyxford [IP]",), ("﻿x [EMAIL]﻿",), ("[PHONE]",), ("plain",)}
+    assert {*rows(result)} == {("[REMOVED] [IP]",), ("﻿* [EMAIL]﻿",), ("[PHONE]",), ("plain",)}
 
 
 def test_odd_rows_come_back_unchanged_without_any_python(spark, odd_rows):
