@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import row_key, spare_name, with_findings
-from tallyhouse.llm.expressions import excerpt, fixed_width, let, matches, with_spans_replaced
+from tallyhouse.llm.expressions import first_numbers, let, matches, running, with_spans_replaced
 from tallyhouse.llm.identifiers import DETECTORS, Detector, identifier_spans
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import Scratch, materialize
@@ -31,9 +32,6 @@ _KEPT_CHARACTERS = 3
 class Policy:
     """What is protected, and how much evidence makes a term revealing.
 
-    A term co-occurs with an entity in a document if it lies within ``reach`` characters of a
-    mention.
-
     A few sightings cannot show that a term never stands without the entity. So it is taken to do so
     in at least ``smoothing`` documents, rising to twice that as fewer of the entity's documents
     hold it. Larger counts are used as they are.
@@ -41,7 +39,6 @@ class Policy:
 
     detectors: Sequence[Detector] = DETECTORS
     threshold: float = 0.8
-    reach: int = 100
     smoothing: float = 1.0
 
 
@@ -50,8 +47,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a
     ``replacement``. Its kind is that of a detector, or ``generalized`` or ``removed`` for a
-    revealing term. Such a term is replaced throughout the documents in which it co-occurs with its
-    entity, so a document without identifiers never changes.
+    revealing term. Such a term is replaced throughout the documents that hold its entity, however
+    far apart the two stand, so a document without identifiers never changes.
 
     Texts are searched whole. A null text stays null and has no spans. Spans that start together are
     listed in the order of their detectors, and one that lies within another adds no second mask.
@@ -62,8 +59,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     def all_spans(identifiers: Column) -> Column:
         masks = F.transform(identifiers, lambda each: _span(each, each["rank"], each["kind"]))
-        found = _term_spans(text, F.col(terms), identifiers, rank=len(policy.detectors))
-        together = F.when(F.isnull(terms), masks).otherwise(F.sort_array(F.concat(masks, found)))
+        found = _term_spans(text, F.col(terms), rank=len(policy.detectors))
+        merged = _without_covered(F.sort_array(F.concat(masks, found)), rank=len(policy.detectors))
+        together = F.when(F.isnull(terms), masks).otherwise(merged)
         return F.transform(together, lambda span: span.dropFields("rank"))
 
     return (
@@ -82,68 +80,83 @@ def with_sanitized_texts(docs: DataFrame, policy: Policy = Policy()) -> DataFram
 
 
 def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each affected ``row_key``, ``terms``: a map from a term to whether it must be removed."""
+    """For each affected ``row_key``, its sorted ``terms``, each with whether to ``remove`` it."""
+    total = docs.count()
     with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.save(_mentions(docs, policy))
-        rated = _disclosures(docs, mentions, policy.smoothing, scratch)
+        pairs = scratch.save(_pairs(docs, total, policy, scratch))
+        rated = _disclosures(pairs, total, policy.smoothing)
         risky = scratch.save(rated.where(F.col("disclosure") >= policy.threshold))
-        nearby = mentions.select("row_key", "entity", F.explode("terms").alias("term"))
         keys, spread = ["entity", "form"], ["row_key"]
-        plain = nearby.withColumn("form", F.col("term"))
+        plain = pairs.where(~F.col("form").endswith("*")).select("row_key", *keys)
         exposed = skew_join(plain, risky, keys, "left_semi", spread_by=spread)
-        general = scratch.save(exposed.withColumn("form", _generalized(F.col("term"))))
+        general = scratch.save(
+            exposed.withColumns({"term": F.col("form"), "form": _generalized(F.col("form"))})
+        )
         return materialize(
             skew_join(general, risky, keys, "left", spread_by=spread)
             .groupBy("row_key", "term")
             .agg((F.count("disclosure") > 0).alias("remove"))
             .groupBy("row_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("term", "remove"))).alias("terms"))
+            .agg(F.sort_array(F.collect_list(F.struct("term", "remove"))).alias("terms"))
         )
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row for each mention of an ``entity``, with the ``terms`` that lie within reach of it."""
-    margin = policy.reach + 1
-    padding = F.lit(" " * margin)
+def _pairs(docs: DataFrame, total: int, policy: Policy, scratch: Scratch) -> DataFrame:
+    """Each document's entities with each ``form`` in it: a term or the generalization of one.
+
+    A form is left out only if it is too common to reach the threshold even by standing in all of
+    the entity's documents.
+    """
+    marked = scratch.save(_documents_with_entities(docs, policy.detectors))
+    held = marked.select("row", "row_key", F.explode("forms").alias("form"))
+    forms = (
+        docs.select(F.explode(let(_terms(_text()), _forms)).alias("form"))
+        .groupBy("form")
+        .agg(F.count("*").alias("with_form"))
+    )
+    counted = skew_join(held, forms, ["form"], spread_by=["row"])
+    with_entity = F.col("with_entity")
+    most = F.ceil(with_entity * F.pow(total / with_entity, 1 - policy.threshold))
+    return counted.join(_entities(marked, scratch), "row").where(F.col("with_form") <= most)
+
 
-    def mention(padded: Column, span: Column) -> Column:
-        # A term that touches the outermost character reaches too far.
-        before = excerpt(padded, span["start"], span["start"] + margin)
-        after = excerpt(padded, span["end"] + margin, span["end"] + 2 * margin)
-        around = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}+\z", "")
-        entity = F.concat_ws(":", span["kind"], span["entity"])
-        return F.struct(entity.alias("entity"), _terms(around).alias("terms"))
+def _documents_with_entities(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """The distinct ``entities`` and ``forms`` of each ``row`` that has identifiers."""
 
-    def all_mentions(spans: Column) -> Column:
-        wide = fixed_width(F.concat(padding, _text(), padding))
-        found = let(wide, lambda padded: F.transform(spans, lambda span: mention(padded, span)))
-        return F.when(F.size(spans) > 0, found)
+    def contents(spans: Column) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["entity"]))
+        forms = let(_terms(_text()), _forms)
+        both = F.struct(F.array_distinct(named).alias("entities"), forms.alias("forms"))
+        return F.when(F.size(spans) > 0, F.array(both))
 
     numbered = docs.select("text", row_key(), F.monotonically_increasing_id().alias("row"))
-    found = let(identifier_spans(_text(), policy.detectors), all_mentions)
+    found = let(identifier_spans(_text(), detectors), contents)
     return numbered.select("row_key", "row", F.inline(found))
 
 
-def _disclosures(
-    docs: DataFrame, mentions: DataFrame, smoothing: float, scratch: Scratch
-) -> DataFrame:
-    """The ``disclosure`` of each ``form``, a term or its generalization, about each ``entity``."""
-    rows = F.count_distinct("row")
-    pairs = scratch.save(
-        mentions.withColumn("form", F.explode(_forms(F.col("terms"))))
-        .groupBy("entity", "form")
-        .agg(rows.alias("with_both"))
-    )
-    entities = mentions.groupBy("entity").agg(rows.alias("with_entity"))
-    forms = (
-        docs.select(F.explode(let(_terms(_text()), _forms)).alias("form"))
-        .groupBy("form")
-        .agg(F.count("*").alias("with_form"))
+def _entities(marked: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``entity`` of each ``row``, and the number of documents ``with_entity``.
+
+    Entities that stand in the very same rows have the same disclosures, so one speaks for them all.
+    Otherwise a long list of addresses would pair each of them with each of its terms.
+    """
+    mentions = marked.select("row", F.explode("entities").alias("entity"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
+    speakers = scratch.save(
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), digest.alias("rows"))
+        .groupBy("with_entity", "rows")
+        .agg(F.min("entity").alias("entity"))
+        .drop("rows")
     )
-    counted = skew_join(pairs, entities, ["entity"], spread_by=["form"])
-    counted = skew_join(counted, forms, ["form"], spread_by=["entity"], probe=pairs)
-    information = F.log(docs.count() / F.col("with_entity"))
-    both = F.col("with_both")
+    return skew_join(mentions, speakers, ["entity"], spread_by=["row"])
+
+
+def _disclosures(pairs: DataFrame, total: int, smoothing: float) -> DataFrame:
+    """The ``disclosure`` of each ``form`` about each ``entity``, among ``total`` documents."""
+    counted = pairs.groupBy("entity", "form", "with_entity", "with_form").count()
+    both = F.col("count")
+    information = F.log(total / F.col("with_entity"))
     least_apart = smoothing * (2 - both / F.col("with_entity"))
     mutual = information + F.log(both / F.greatest("with_form", both + least_apart))
     return counted.select("entity", "form", F.try_divide(mutual, information).alias("disclosure"))
@@ -179,19 +192,36 @@ def _span(place: Column, rank: Column, kind: Column, replacement: Column | None
     )
 
 
-def _term_spans(text: Column, terms: Column, identifiers: Column, rank: int) -> Column:
-    def must_go(match: Column) -> Column:
-        return F.try_element_at(terms, F.lower(match["value"]))
-
-    def is_exposed(match: Column) -> Column:
-        def covers(span: Column) -> Column:
-            return (span["start"] <= match["start"]) & (match["end"] <= span["end"])
-
-        return must_go(match).isNotNull() & ~F.exists(identifiers, covers)
-
+def _term_spans(text: Column, terms: Column, rank: int) -> Column:
     def span(match: Column) -> Column:
         removed = _span(match, F.lit(rank), F.lit("removed"))
         general = _span(match, F.lit(rank), F.lit("generalized"), _generalized(match["value"]))
-        return F.when(must_go(match), removed).otherwise(general)
+        must_go = let(F.lower(match["value"]), lambda term: _must_go(terms, term))
+        return let(must_go, lambda remove: F.when(remove, removed).when(~remove, general))
+
+    return F.array_compact(F.transform(matches(text, _TERM), span))
+
+
+def _must_go(terms: Column, term: Column) -> Column:
+    """Null for a term that is not listed. This bisects, since Spark reads a map from its start."""
+
+    def advance(place: Column, level: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), level - 1)
+        return F.when(F.get(terms, further)["term"] <= term, further).otherwise(place)
+
+    levels = F.reverse(first_numbers(F.length(F.bin(F.size(terms)))))
+    nearest = F.get(terms, F.aggregate(levels, F.lit(0), advance))
+    return let(nearest, lambda entry: F.when(entry["term"] == term, entry["remove"]))
+
+
+def _without_covered(spans: Column, rank: int) -> Column:
+    """The sorted spans, less those of that ``rank`` that lie within an earlier one."""
+
+    def uncovered(listed: Column, reached: Column) -> Column:
+        def stays(span: Column, index: Column) -> Column:
+            done = F.coalesce(F.get(reached, index - 1), F.lit(0))
+            return (span["rank"] != rank) | (span["end"] > done)
+
+        return F.filter(listed, stays)
 
-    return F.transform(F.filter(matches(text, _TERM), is_exposed), span)
+    return let(spans, lambda each: let(running(each["end"], F.greatest), partial(uncovered, each)))

@@ -71,6 +71,24 @@ def test_an_identifier_in_a_single_text_is_assessed_by_a_smoothed_estimate(spark
     assert first_text(threshold=0.88) == "the Zyxford [EMAIL]"
 
 
+def test_terms_count_however_far_from_the_identifier_they_stand(spark):
+    gap = "the " * 1_000
+    texts = [f"Quill {gap}quill@example.com", "Zyxford 10.0.0.1", *[f"10.0.0.1 {gap}Zyxford"] * 4]
+    docs = documents(spark, list(enumerate(texts + ["the rest"] * 200)))
+    result = sanitize(docs).where("doc_id < 3").orderBy("doc_id").collect()
+    expected = [f"[REMOVED] {gap}[EMAIL]", "[REMOVED] [IP]", f"[IP] {gap}[REMOVED]"]
+    assert [row.sanitized_text for row in result] == expected
+    assert [span.kind for span in result[0].spans] == ["removed", "email"]
+
+
+def test_every_name_in_a_long_list_of_addresses_is_found(spark):
+    listing = " ".join(f"name{n} name{n}@example.com" for n in range(10_000))
+    docs = documents(spark, list(enumerate([listing] + ["the rest"] * 200)))
+    result = sanitize(docs).where("doc_id = 0").first()
+    assert result.sanitized_text.split() == ["[REMOVED]", "[EMAIL]"] * 10_000
+    assert len(result.spans) == 20_000
+
+
 def test_copies_are_assessed_and_nested_spans_are_masked_once(spark):
     texts = ["Zyxford 10.0.0.1"] * 5 + ["﻿x 10.0.0.1@a.b﻿", "+000000000000"] + ["plain"] * 50
     result = sanitize(documents(spark, list(enumerate(texts)))).select("sanitized_text").distinct()
