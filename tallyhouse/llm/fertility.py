@@ -2,13 +2,14 @@
 
 Public vocabularies measure each text's characters per token, its share of byte-fallback tokens and
 the entropy of its tokens. What is normal differs from language to language, so the accepted bands
-are drawn around the corpus's own medians for each language and each script.
+are drawn around the corpus's own medians for each language and each script, within fixed limits.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from base64 import b64decode
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -34,11 +35,30 @@ TOLERANCES = {
     "token_entropy": 0.2,
 }
 
+Limits = Mapping[str, Sequence[tuple[float, float]]]
+
+# For each script, the least and the most that prose can have of each measure, in the order above.
+# They suit vocabularies of 30,000 to 50,000 tokens. "other" stands for every script not listed.
+LIMITS: Limits = {
+    script: bounds
+    for scripts, bounds in {
+        "latin none": ((0.9, 6.0), (1.2, 6.0), (0.0, 0.2), (0.4, 1.5)),
+        "cyrillic": ((0.9, 5.0), (0.9, 5.0), (0.0, 0.2), (0.4, 1.5)),
+        "arabic greek hebrew": ((0.6, 4.0), (0.7, 5.0), (0.0, 0.3), (0.4, 1.5)),
+        "cjk devanagari hangul tamil": ((0.45, 4.0), (0.45, 4.0), (0.0, 0.6), (0.35, 1.5)),
+        "ethiopic": ((0.25, 0.6), (0.25, 0.6), (0.55, 1.0), (0.3, 1.5)),
+        "other": ((0.2, 4.0), (0.2, 4.0), (0.0, 1.0), (0.3, 1.5)),
+    }.items()
+    for script in scripts.split()
+}
+
 # The published pattern by which byte-level vocabularies split text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SYMBOL = r"[#*$%&|<>]"
 # The entropy of prose grows with its length up to about this many tokens, and then levels off.
 _ENTROPY_PLATEAU = 512
+# A quartile that lands on junk counts as at most this many times as far out as the other one.
+_MAX_LOPSIDEDNESS = 3
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "script string, n_tokens long, " + ", ".join(f"{name} double" for name in TOLERANCES)
@@ -51,28 +71,43 @@ def measure(docs: DataFrame, piece_model: str | Path, byte_ranks: str | Path) ->
     ``piece_model`` is a SentencePiece model with byte fallback, and ``byte_ranks`` a byte-level
     vocabulary in tiktoken's format. Every word of the text is tokenized, however long it is; white
     space is not. ``token_entropy`` is relative to the most that a text of that length can have. A
-    null or empty text has zeros throughout.
+    null or empty text has zeros throughout. Copies of a text share their ``text_digest``.
     """
     files = Path(piece_model).read_bytes(), Path(byte_ranks).read_bytes()
     shared = docs.sparkSession.sparkContext.broadcast(files)
+    docs = docs.withColumn("text_digest", F.unhex(F.md5("text")))
     return with_text_measures(docs, lambda texts: _meter(*shared.value).measure(texts), _MEASURES)
 
 
-def learn_bands(measured: DataFrame, spread: float = 4.0, min_group: int = 20) -> DataFrame:
-    """The ``bands`` of each script, and of each language within it, that has ``min_group`` rows.
+def learn_bands(
+    measured: DataFrame, spread: float = 4.0, min_group: int = 20, limits: Limits = LIMITS
+) -> DataFrame:
+    """The ``bands`` of each script, and of each language within it, that has ``min_group`` texts.
+
+    A band reaches ``spread`` interquartile ranges from the median, but never past the ``limits`` of
+    its script. A null ``lang`` stands for the whole script. Quartiles are exact, since rounding
+    leaves few distinct values.
 
-    A band reaches ``spread`` interquartile ranges from the median. A null ``lang`` stands for the
-    whole script. Quartiles are exact over all rows, since rounding leaves few distinct values.
+    So that junk cannot set its own standard, copies of a text count once, and a text that is
+    outside the limits or has more symbols than words does not count. Nor can one far quartile
+    stretch the range by itself.
     """
 
     def band(name: str) -> Column:
         quartiles = F.percentile(F.round(name, 2), [0.25, 0.5, 0.75])
-        reach = F.greatest(spread * (quartiles[2] - quartiles[0]), F.lit(TOLERANCES[name]))
-        low, high = quartiles[1] - reach, quartiles[1] + reach
+        nearer = F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1])
+        width = F.least(quartiles[2] - quartiles[0], (1 + _MAX_LOPSIDEDNESS) * nearer)
+        reach = F.greatest(spread * width, F.lit(TOLERANCES[name]))
+        low = F.greatest(quartiles[1] - reach, fixed[name]["low"])
+        high = F.least(quartiles[1] + reach, fixed[name]["high"])
         return F.struct(low.alias("low"), high.alias("high")).alias(name)
 
+    fixed = _fixed_bands(limits)
     return (
-        measured.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
+        measured.where((F.size(_outside(fixed)) == 0) & (F.col("n_symbols") <= F.col("n_words")))
+        .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
+        .select("script", "lang", "text_digest", *TOLERANCES)
+        .dropDuplicates(["script", "lang", "text_digest"])
         .groupBy("script", "lang")
         .agg(F.struct(*map(band, TOLERANCES)).alias("bands"), F.count("*").alias("documents"))
         .where(F.col("documents") >= min_group)
@@ -86,11 +121,12 @@ def judge(
     bands: DataFrame | None = None,
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    limits: Limits = LIMITS,
 ) -> DataFrame:
     """For each input row: ``doc_id``, ``lang``, its measures and the verdict, ``kept``.
 
     A text that is too short or too repetitive has ``base_failed``; null and empty texts do. The
-    others set the ``bands`` unless those are given, each repeated row counting again.
+    others set the ``bands`` as in ``learn_bands``, unless those are given.
     ``out_of_band`` names the measures outside the bands of the text's language, or of its script if
     the language is null or rare. A value on the edge is inside, and so is any value of a rare
     script. Other input columns are not returned.
@@ -101,21 +137,38 @@ def judge(
         counted.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
     )
     if bands is None:
-        bands = materialize(learn_bands(measured.where(~F.col("base_failed"))))
+        bands = materialize(learn_bands(measured.where(~F.col("base_failed")), limits=limits))
+    measured = measured.drop("text_digest")
     of_language = bands.select("script", "lang", F.col("bands").alias("of_language"))
     of_script = bands.where(F.isnull("lang")).select("script", F.col("bands").alias("of_script"))
     banded = measured
     for lookup in (of_language, of_script):
         keys = lookup.columns[:-1]
         banded = skew_join(banded, lookup, keys, "left", spread_by=["doc_id"], probe=measured)
+    outside = _outside(F.coalesce("of_language", "of_script"))
+    kept = ~F.col("base_failed") & (F.size(outside) == 0)
+    return banded.select(*measured.columns, outside.alias("out_of_band"), kept.alias("kept"))
+
+
+def _fixed_bands(limits: Limits) -> Column:
+    """The limits of each row's ``script``, laid out like learned bands."""
+
+    def band(name: str, bounds: tuple[float, float]) -> Column:
+        low, high = (F.lit(float(bound)) for bound in bounds)
+        return F.struct(low.alias("low"), high.alias("high")).alias(name)
+
+    bands = {script: F.struct(*map(band, TOLERANCES, each)) for script, each in limits.items()}
+    listed = F.map_from_arrays(F.lit(list(bands)), F.array(*bands.values()))
+    return F.coalesce(F.try_element_at(listed, F.col("script")), bands["other"])
+
+
+def _outside(bands: Column) -> Column:
+    """The names of the measures that lie outside their bands."""
 
     def name_if_outside(name: str) -> Column:
-        band = F.coalesce("of_language", "of_script")[name]
-        return F.when(~F.col(name).between(band["low"], band["high"]), F.lit(name))
+        return F.when(~F.col(name).between(bands[name]["low"], bands[name]["high"]), F.lit(name))
 
-    outside = F.array_compact(F.array(*map(name_if_outside, TOLERANCES)))
-    kept = ~F.col("base_failed") & (F.size(outside) == 0)
-    return banded.select(*measured.columns, outside.alias("out_of_band"), kept.alias("kept"))
+    return F.array_compact(F.array(*map(name_if_outside, TOLERANCES)))
 
 
 class _Meter:

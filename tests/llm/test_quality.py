@@ -102,6 +102,27 @@ def test_bands_follow_the_language_or_else_the_script(spark, vocabularies):
     assert [row.script for row in judged[1:4]] == ["latin", "cyrillic", "ethiopic"]
 
 
+@pytest.mark.parametrize(
+    ("noise", "variants"),
+    [("q7z", 1), ("q7z4j", 20), ("𓂀", 20), ("#%&", 20)],
+    ids=["exact_copies", "different_texts", "beyond_the_limits", "symbols"],
+)
+def test_junk_in_a_third_of_the_rows_does_not_widen_the_bands(spark, vocabularies, noise, variants):
+    # Made-up junk: prose with the same noise after every word.
+    junk = [prose(n % variants, 200).replace(" ", f"{noise} ") for n in range(20)]
+    texts = junk + [prose(n, 200) for n in range(100, 140)]
+    docs = documents(spark, list(enumerate(texts))).withColumn("lang", F.lit("en"))
+    judged = fertility.judge(docs, *vocabularies).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in judged)
+    assert [row.kept for row in judged] == [False] * 20 + [True] * 40
+
+
+def test_the_bands_of_a_scattered_group_end_at_the_limits_of_its_script(spark, vocabularies):
+    texts = [f"{prose(n, 200)} {'information ' * 8 * n}" for n in range(30)]
+    measured = fertility.measure(documents(spark, list(enumerate(texts))), *vocabularies)
+    assert tuple(fertility.learn_bands(measured).first().bands.chars_per_token) == (0.9, 6.0)
+
+
 def test_counts_of_odd_rows_equal_brute_force(spark, vocabularies, odd_rows):
     chance = random.Random(3)
     parts = ["a", "b", "é#", " ", " ", "\n", "\r\n", "\xa0", "<>"]
