@@ -128,8 +128,8 @@ def judge(
     A text that is too short or too repetitive has ``base_failed``; null and empty texts do. The
     others set the ``bands`` as in ``learn_bands``, unless those are given.
     ``out_of_band`` names the measures outside the bands of the text's language, or of its script if
-    the language is null or rare. A value on the edge is inside, and so is any value of a rare
-    script. Other input columns are not returned.
+    the language is null or rare. A script without bands is held to its ``limits``. A value on the
+    edge is inside. Other input columns are not returned.
     """
     counted = measure(docs.select("doc_id", "lang", "text"), piece_model, byte_ranks).drop("text")
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -145,7 +145,7 @@ def judge(
     for lookup in (of_language, of_script):
         keys = lookup.columns[:-1]
         banded = skew_join(banded, lookup, keys, "left", spread_by=["doc_id"], probe=measured)
-    outside = _outside(F.coalesce("of_language", "of_script"))
+    outside = _outside(F.coalesce("of_language", "of_script", _fixed_bands(limits)))
     kept = ~F.col("base_failed") & (F.size(outside) == 0)
     return banded.select(*measured.columns, outside.alias("out_of_band"), kept.alias("kept"))
 

@@ -97,7 +97,7 @@ def test_bands_follow_the_language_or_else_the_script(spark, vocabularies):
         *((n, *d) for n, d in enumerate(odd + clean)),
     )
     judged = fertility.judge(docs, *vocabularies).orderBy("doc_id").collect()
-    assert [row.kept for row in judged] == [False, False] + [True] * 52
+    assert [row.kept for row in judged] == [False, False, True, False] + [True] * 50
     assert "chars_per_token" in judged[0].out_of_band and "fallback_share" in judged[1].out_of_band
     assert [row.script for row in judged[1:4]] == ["latin", "cyrillic", "ethiopic"]
 
@@ -123,6 +123,19 @@ def test_the_bands_of_a_scattered_group_end_at_the_limits_of_its_script(spark, v
     assert tuple(fertility.learn_bands(measured).first().bands.chars_per_token) == (0.9, 6.0)
 
 
+def test_scripts_too_rare_to_learn_from_are_held_to_their_limits(spark, vocabularies):
+    # Made-up words in a listed and an unlisted script, and made-up junk.
+    def respelled(first_letter):
+        return prose(1, 200).translate({ord("a") + n: ord(first_letter) + n for n in range(26)})
+
+    clean = [prose(1, 200), prose(1, 200, "ru"), respelled("ሀ"), respelled("ა")]
+    junk = [prose(2, 200, "ru").replace("о", "о𓂀"), " ".join("ა" * n for n in range(1, 100))]
+    docs = documents(spark, list(enumerate(clean + junk)))
+    judged = fertility.judge(docs, *vocabularies).orderBy("doc_id").collect()
+    assert [row.kept for row in judged] == [True] * 4 + [False] * 2
+    assert "fallback_share" in judged[4].out_of_band and "token_entropy" in judged[5].out_of_band
+
+
 def test_counts_of_odd_rows_equal_brute_force(spark, vocabularies, odd_rows):
     chance = random.Random(3)
     parts = ["a", "b", "é#", " ", " ", "\n", "\r\n", "\xa0", "<>"]
