@@ -108,6 +108,15 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of each run of ``width`` values, in logarithmically many passes."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def utf8_bytes(texts: pa.Array) -> Ragged:
     """The bytes of each text, without copying them."""
     _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()

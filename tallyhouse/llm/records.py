@@ -1,15 +1,29 @@
-"""Shuffling very many tiny records as a few compressed cells, far cheaper than a row each."""
+"""Shuffling very many tiny records as a few compressed cells, far cheaper than a row each.
+
+A batch is cut into at most ``fanout`` cells, however many buckets there are. If there are more,
+each cell stands for a range of buckets, and further shuffles narrow the ranges down. Records can be
+merged on the way, so that even a key which every batch holds arrives only about ``fanout`` times.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.tasks import Columns
+from tallyhouse.llm.ragged import Ragged, run_offsets
+from tallyhouse.llm.tasks import Columns, map_runs
 from tallyhouse.llm.words import scramble
 
+Records = Mapping[str, np.ndarray]
+
 
 def records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """A structured array with the length of the first field. Fields left out are zero."""
@@ -19,23 +33,77 @@ def records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return made
 
 
-def pack(buckets: int, **columns: np.ndarray) -> Columns:
-    """One row for each ``bucket`` in use. Records go by a hash of their first, 64-bit field."""
-    targets = {
-        name: scramble(rows[rows.dtype.names[0]].astype(np.uint64)) % np.uint64(buckets)
-        for name, rows in columns.items()
-    }
-    used = np.unique(np.concatenate(list(targets.values())))
-    packed, compress = {"bucket": used.view(np.int64)}, ZstdCompressor(level=1).compress
-    for name, target in targets.items():
-        order = np.argsort(target.astype(np.min_scalar_type(buckets)), kind="stable")
-        offsets = np.append(np.searchsorted(target[order], used), len(order))
-        cells = Ragged(columns[name].take(order), offsets)
-        packed[name] = [compress(cell.tobytes()) if len(cell) else None for cell in cells]
-    return packed
-
-
-def unpack(cells: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    """All records in these cells."""
+@dataclass(frozen=True)
+class Buckets:
+    """``count`` buckets for records of the named ``layouts``, by their first, 64-bit field."""
+
+    layouts: Mapping[str, np.dtype]
+    count: int
+    fanout: int
+
+    @property
+    def schema(self) -> str:
+        """The columns of packed cells."""
+        return ", ".join(["bucket long", *(f"{name} binary" for name in self.layouts)])
+
+    def pack(self, parts: Records) -> Columns:
+        """The cells of one batch."""
+        return self._pack(parts, self._widths[0])
+
+    def deliver(
+        self,
+        cells: DataFrame,
+        work: Callable[[Records], Columns],
+        schema: str,
+        merge: Callable[[Records, int], Records] = lambda parts, shares: parts,
+    ) -> DataFrame:
+        """The rows that ``work`` makes of the records of each bucket, one bucket at a time.
+
+        Between two shuffles, ``merge`` gets records and the number of such shares of their keys.
+        """
+
+        def narrow(width: int, next_width: int, parts: Records) -> Columns:
+            return self._pack(merge(parts, width), next_width)
+
+        for width, next_width in pairwise(self._widths):
+            share = F.pmod(F.xxhash64(*self.layouts), F.lit(width))
+            dealt = cells.withColumn("bucket", F.col("bucket") * width + share)
+            cells = self._each_bucket(dealt, partial(narrow, width, next_width), self.schema)
+        return self._each_bucket(cells, work, schema)
+
+    @property
+    def _widths(self) -> list[int]:
+        """For each shuffle, the number of buckets that a cell stands for."""
+        widths = [1]
+        while widths[0] * self.fanout < self.count:
+            widths.insert(0, widths[0] * self.fanout)
+        return widths
+
+    def _pack(self, parts: Records, width: int) -> Columns:
+        targets = {
+            name: scramble(rows[rows.dtype.names[0]].astype(np.uint64)) % self.count // width
+            for name, rows in parts.items()
+        }
+        used = np.unique(np.concatenate(list(targets.values())))
+        packed, compress = {"bucket": used.view(np.int64)}, ZstdCompressor(level=1).compress
+        for name, target in targets.items():
+            order = np.argsort(target.astype(np.min_scalar_type(self.count)), kind="stable")
+            offsets = np.append(np.searchsorted(target[order], used), len(order))
+            cells = Ragged(parts[name].take(order), offsets)
+            packed[name] = [compress(cell.tobytes()) if len(cell) else None for cell in cells]
+        return packed
+
+    def _each_bucket(
+        self, cells: DataFrame, work: Callable[[Records], Columns], schema: str
+    ) -> DataFrame:
+        def apply(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for start, end in pairwise(run_offsets(batch["bucket"].to_numpy()).tolist()):
+                bucket, layouts = batch[start:end], self.layouts.items()
+                yield work({name: _unpack(bucket[name], layout) for name, layout in layouts})
+
+        return map_runs(cells, "bucket", apply, schema)
+
+
+def _unpack(cells: pa.Array, layout: np.dtype) -> np.ndarray:
     parts = map(ZstdDecompressor().decompress, cells.drop_null().to_pylist())
     return np.frombuffer(b"".join(parts), layout)

@@ -5,11 +5,15 @@ one place. A *window* is the first ``min_bytes`` of a suffix, and its *key* is t
 shorter string within it. Equal windows have equal keys, so the suffixes of each key can be sorted
 apart. Neighbouring windows mostly share their key, and travel together as one *piece* of text.
 
-1. Keys alone are shuffled, to find the pieces whose key occurs twice. Most text ends here.
-2. Those pieces are shuffled by key, and their suffixes are sorted. In each run of equal windows,
-   those of all documents but the first are cut. Equal pieces are merged before the shuffle, and the
-   windows of a hot key are spread by their own hashes.
+1. Keys alone are shuffled, to find those that two documents share. Most text ends here. A task that
+   sees a key in many documents declares it *hot*, tells those documents, and passes one record on.
+2. The pieces with shared keys are shuffled by key, and their suffixes are sorted. In each run of
+   equal windows, those of all documents but the first are cut. Equal pieces are merged before every
+   shuffle, and the windows of a hot key are spread by their own hashes.
 3. Cuts are shuffled to their documents and merged into spans.
+
+Records are *open* while they travel by key. Once *settled* they travel by document, so no bucket
+grows with the copies of a passage.
 """
 
 from __future__ import annotations
@@ -25,49 +29,56 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import spare_name
 from tallyhouse.llm.expressions import let
-from tallyhouse.llm.ragged import Ragged, run_offsets, utf8_bytes
-from tallyhouse.llm.records import pack, records, unpack
+from tallyhouse.llm.ragged import Ragged, run_offsets, sliding_minima, utf8_bytes
+from tallyhouse.llm.records import Buckets, Records, records
 from tallyhouse.llm.suffix_sort import sort_suffixes
-from tallyhouse.llm.tasks import Columns, map_batches, map_groups, size_cuts, text_batches
-from tallyhouse.llm.words import scramble
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.llm.tasks import Columns, map_batches, size_cuts, text_batches
+from tallyhouse.llm.words import byte_hashes
 from tallyhouse.plans.checkpoints import Scratch, materialize
 
 _WINDOWS_PER_STEP = 1 << 16
-_PIECES_PER_SORT = 1 << 16
+_PIECES_PER_SORT = 1 << 15
 
-_SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("copies", "i4")])
-# Windows to cut: in any case if ``like`` is -1, and otherwise where those from ``like`` on are.
-_CUT = np.dtype(
-    [("doc_id", "i8"), ("text_hash", "i4"), ("start", "i4"), ("like", "i4"), ("windows", "u1")]
-)
-_PACKED = "bucket long, open binary, settled binary"
+# The lowest bit of a key is not part of its hash, and says that the key is hot.
+_HOT = np.uint64(1)
+_SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8")])
+_SHARED_KEY = np.dtype([("doc_id", "i8"), ("key", "u8")])
+_PLACE = [("doc_id", "i8"), ("text_hash", "i4"), ("start", "i4")]
+# Windows to cut: in any case if ``like`` is -1. Otherwise they repeat the ``period`` windows from
+# ``like`` on, and are cut where those are.
+_CUT = np.dtype([*_PLACE, ("windows", "i4"), ("like", "i4"), ("period", "u1")])
+_SPANS = "doc_id long, text_hash int, spans array<struct<start: int, end: int>>"
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 2 << 20, hot_copies: int = 4096
+    docs: DataFrame,
+    min_bytes: int = 50,
+    bucket_bytes: int = 2 << 20,
+    hot_copies: int = 4096,
+    fanout: int = 512,
 ) -> DataFrame:
     """Remove every byte within ``min_bytes`` that also stand in a document with a lower id.
 
     Adds ``n_bytes``, the maximal ``removed_spans`` as UTF-8 offsets with exclusive ends, and the
     ``kept_bytes``, which may begin or end within a character. Matches are judged on the input and
-    never cross documents. The keys of about ``bucket_bytes`` of text are sorted together, and a key
-    with more than ``hot_copies`` is spread; both affect only speed and memory.
+    never cross documents.
+
+    The other settings affect only speed and memory. The keys of about ``bucket_bytes`` of text are
+    sorted together, a key in more than about ``hot_copies`` documents is spread, and one shuffle
+    cuts a batch into at most ``fanout`` parts.
 
-    Texts are searched whole, and a null text is empty. Repeats within a document stay, and rows
-    with equal ids do not cut each other. A row without an id neither cuts nor is cut.
+    Texts are searched whole, in steps of bounded size, and a null text is empty. Repeats within a
+    document stay, and rows with equal ids do not cut each other. A row without an id neither cuts
+    nor is cut.
     """
-    if not 8 <= min_bytes <= 400:
-        raise ValueError("min_bytes must be from 8 to 400")
+    if not 8 <= min_bytes <= 400 or fanout < 2:
+        raise ValueError("min_bytes must be from 8 to 400, and fanout at least 2")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    search = _Search(min_bytes, size // bucket_bytes | 1, hot_copies)
+    search = _Search(min_bytes, size // bucket_bytes | 1, hot_copies, fanout)
     with Scratch(docs.sparkSession) as scratch:
-        wanted = texts.join(_repeated_pieces(texts, search, scratch), "doc_id")
-        pieces = map_batches(wanted.withColumn("text_hash", F.hash("text")), search.pieces, _PACKED)
-        cuts = map_groups(pieces, ["bucket"], search.cuts, "bucket long, cuts binary")
-        schema = "doc_id long, text_hash int, spans array<struct<start: int, end: int>>"
-        spans = materialize(map_groups(cuts, ["bucket"], search.spans, schema))
+        shared_keys = scratch.save(_shared_keys(texts, search))
+        spans = materialize(_spans(texts.join(shared_keys, "doc_id"), search))
 
     found = spare_name()
     same = [F.col("doc_id") == F.col(found)["doc_id"], F.hash("text") == F.col(found)["text_hash"]]
@@ -82,22 +93,23 @@ def remove_repeats(
     return joined.withColumns(added).drop(found)
 
 
-def _repeated_pieces(texts: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
-    """For each ``doc_id``, the ``starts`` of its pieces with repeated keys, and ``hot_keys``."""
-    sightings = map_batches(texts, search.sightings, _PACKED)
-    schema = "doc_id long, start int, key long, names_hot_key boolean"
-    with Scratch(texts.sparkSession) as briefly:
-        repeated = briefly.save(map_groups(sightings, ["bucket"], search.repeated, schema))
-        hot = repeated.where("names_hot_key").select("key", F.lit(True).alias("is_hot"))
-        return scratch.save(
-            skew_join(repeated, briefly.save(hot), ["key"], "left", spread_by=["doc_id", "start"])
-            .repartition("doc_id")
-            .groupBy("doc_id")
-            .agg(
-                F.collect_set("start").alias("starts"),
-                F.collect_set(F.when(F.col("is_hot"), F.col("key"))).alias("hot_keys"),
-            )
-        )
+def _shared_keys(texts: DataFrame, search: _Search) -> DataFrame:
+    """For each ``doc_id``, its ``keys`` that another document has too."""
+    by_key, by_document = search.sighting_buckets, search.shared_key_buckets
+    sightings = map_batches(texts, search.sightings, by_key.schema)
+    shared = by_key.deliver(sightings, search.shared, by_document.schema, search.without_hot)
+    return by_document.deliver(shared, search.key_lists, "doc_id long, keys binary")
+
+
+def _spans(texts: DataFrame, search: _Search) -> DataFrame:
+    """The ``spans`` to remove from each text, given its shared ``keys``."""
+    by_key, by_document = search.piece_buckets, search.cut_buckets
+    hashed = texts.withColumn("text_hash", F.hash("text"))
+    pieces = map_batches(hashed, search.pieces, by_key.schema)
+    cuts = by_key.deliver(
+        pieces, search.cuts, by_document.schema, lambda parts, _: search.without_equal(parts)
+    )
+    return by_document.deliver(cuts, search.spans, _SPANS)
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -117,6 +129,23 @@ class _Search:
     window: int
     buckets: int
     hot_copies: int
+    fanout: int
+
+    @property
+    def sighting_buckets(self) -> Buckets:
+        return Buckets({"open": _SIGHTING, "settled": _SHARED_KEY}, self.buckets, self.fanout)
+
+    @property
+    def shared_key_buckets(self) -> Buckets:
+        return Buckets({"settled": _SHARED_KEY}, self.buckets, self.fanout)
+
+    @property
+    def piece_buckets(self) -> Buckets:
+        return Buckets({"open": self._piece, "settled": _CUT}, self.buckets, self.fanout)
+
+    @property
+    def cut_buckets(self) -> Buckets:
+        return Buckets({"settled": _CUT}, self.buckets, self.fanout)
 
     @property
     def _gram(self) -> int:
@@ -125,151 +154,153 @@ class _Search:
     @property
     def _piece(self) -> np.dtype:
         """``data`` is the number of windows, the offset of the key's string, and the bytes."""
-        place = [("doc_id", "i8"), ("text_hash", "i4"), ("start", "i4")]
-        return np.dtype([("key", "u8"), *place, ("data", "u1", 2 + 2 * self.window - self._gram)])
+        return np.dtype([("key", "u8"), *_PLACE, ("data", "u1", 2 + 2 * self.window - self._gram)])
 
     def sightings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each key once for each batch. Further pieces with that key are known to be repeated."""
+        """Each key once for each of its documents."""
         for batch in text_batches(batches):
-            texts = utf8_bytes(batch["text"])
-            starts, _, anchors = self._split(texts)
-            keys = _hashes(texts.values, anchors, self._gram)
-            owners = np.searchsorted(texts.offsets, starts, "right") - 1
-            doc_ids, local = batch["doc_id"].to_numpy()[owners], starts - texts.offsets[owners]
-            seen = records(_SIGHTING, key=keys, doc_id=doc_ids, start=local)
-            order = np.argsort(keys)
-            runs = run_offsets(keys[order])
-            seen["copies"][order[runs[:-1]]] = np.diff(runs)
-            is_open = seen["copies"] > 0
-            yield pack(self.buckets, open=seen.compress(is_open), settled=seen.compress(~is_open))
-
-    def repeated(self, bucket: pa.Table) -> Columns:
-        """The pieces whose key occurs more than once. One row of each hot key says that it is."""
-        seen = unpack(bucket["open"], _SIGHTING)
-        seen = seen.take(np.argsort(seen["key"]))
-        keys = Ragged(seen["copies"], run_offsets(seen["key"]))
-        copies = keys.sums(keys.values)[keys.owners]
-        seen["copies"] = np.minimum(copies, self.hot_copies + 1) * (keys.places == 0)
-        found = np.concatenate([seen.compress(copies > 1), unpack(bucket["settled"], _SIGHTING)])
+            doc_ids, seen = batch["doc_id"].to_numpy(), [np.zeros(0, _SIGHTING)]
+            for keys, owners, *_ in self._split(utf8_bytes(batch["text"])):
+                firsts = run_offsets(keys, owners)[:-1]
+                seen.append(records(_SIGHTING, key=keys[firsts], doc_id=doc_ids[owners[firsts]]))
+            parts = {"open": np.concatenate(seen), "settled": np.zeros(0, _SHARED_KEY)}
+            yield self.sighting_buckets.pack(self.without_hot(parts, self.buckets))
+
+    def without_hot(self, parts: Records, shares: int) -> Records:
+        """Settle the keys that would be hot if all ``shares`` were like this one.
+
+        One marked sighting of each stays open, so that the key's other documents learn of it too.
+        """
+        limit = max(self.hot_copies // min(shares, self.fanout), 1)
+        by_key = _by_key(parts["open"], limit)
+        is_hot = by_key.values["key"] & _HOT > 0
         return {
-            "doc_id": found["doc_id"],
-            "start": found["start"],
-            "key": found["key"].astype(np.int64),
-            "names_hot_key": found["copies"] > self.hot_copies,
+            "open": by_key.values.compress(~is_hot | (by_key.places == 0)),
+            "settled": np.concatenate([parts["settled"], _settled(by_key.values.compress(is_hot))]),
         }
 
+    def shared(self, bucket: Records) -> Columns:
+        """Send each key that is hot or has several documents to all of them."""
+        by_key = _by_key(bucket["open"], self.hot_copies)
+        is_shared = (by_key.lengths > 1)[by_key.owners] | (by_key.values["key"] & _HOT > 0)
+        found = np.concatenate([bucket["settled"], _settled(by_key.values.compress(is_shared))])
+        return self.shared_key_buckets.pack({"settled": found})
+
+    def key_lists(self, bucket: Records) -> Columns:
+        """One row for each document, with its shared keys as raw bytes."""
+        shared = bucket["settled"].take(np.argsort(bucket["settled"]["doc_id"]))
+        keys = Ragged(shared["key"], run_offsets(shared["doc_id"]))
+        return {"doc_id": shared["doc_id"][keys.offsets[:-1]], "keys": keys.to_binary()}
+
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The distinct pieces among the wanted ones, and the cuts that a batch settles itself."""
-        for batch in text_batches(batches):
-            for pieces in self._wanted(batch):
-                distinct, cuts = self._merge_equal(pieces)
-                yield pack(self.buckets, open=distinct, settled=cuts)
+        """The distinct pieces with shared keys, and the cuts that a batch settles itself."""
+        wanted = (pieces for batch in text_batches(batches) for pieces in self._wanted(batch))
+        for pieces in _gathered(wanted, _PIECES_PER_SORT):
+            merged = self.without_equal({"open": pieces, "settled": np.zeros(0, _CUT)})
+            is_hot = merged["open"]["key"] & _HOT > 0
+            yield self.piece_buckets.pack(merged | {"open": merged["open"].compress(~is_hot)})
+            hot = merged["open"].compress(is_hot)
+            for start, end in size_cuts(hot["data"][:, 0], _PIECES_PER_SORT):
+                singles = {"open": self._singles(hot[start:end]), "settled": np.zeros(0, _CUT)}
+                yield self.piece_buckets.pack(self.without_equal(singles))
+
+    def without_equal(self, parts: Records) -> Records:
+        """Of equal pieces the first stays open, in order of key and document. The rest settle."""
+        pieces = parts["open"]
+        pieces = pieces.take(np.lexsort([pieces[name] for name in ("text_hash", "doc_id", "key")]))
+        equal = _equal_pieces(pieces)
+        order = equal.values
+        place = {name: pieces[name][order] for name, _ in _PLACE}
+        doc_ids, text_hashes, starts = place.values()
+        is_late = doc_ids > doc_ids[equal.offsets[equal.owners]]
+        in_text = Ragged(starts, run_offsets(equal.owners, doc_ids, text_hashes))
+        like = np.where(is_late, -1, starts[in_text.offsets[in_text.owners]])
+        is_merged, windows = is_late | (in_text.places > 0), pieces["data"][order, 0]
+        cuts = records(_CUT, **place, windows=windows, like=like, period=windows * ~is_late)
+        return {
+            "open": np.delete(pieces, order[is_merged]),
+            "settled": np.concatenate([parts["settled"], _joined(cuts.compress(is_merged))]),
+        }
 
-    def cuts(self, bucket: pa.Table) -> Columns:
+    def cuts(self, bucket: Records) -> Columns:
         """Sort a bucket's suffixes, and cut each window that an earlier document has too."""
-        pieces, whole_cuts = self._merge_equal(unpack(bucket["open"], self._piece))
-        keys = Ragged(pieces["doc_id"], run_offsets(pieces["key"]))
+        merged = self.without_equal(bucket)
+        keys = Ragged(merged["open"]["doc_id"], run_offsets(merged["open"]["key"]))
         is_shared = keys.values[keys.offsets[:-1]] < keys.values[keys.offsets[1:] - 1]
-        shared = Ragged(pieces, keys.offsets).take(np.flatnonzero(is_shared))
+        shared = Ragged(merged["open"], keys.offsets).take(np.flatnonzero(is_shared))
         steps = size_cuts(shared.sums(shared.values["data"][:, 0]), _WINDOWS_PER_STEP)
         cuts = [self._cut_windows(shared.take(np.arange(*step))) for step in steps]
-        settled = unpack(bucket["settled"], _CUT)
-        return pack(self.buckets, cuts=np.concatenate([settled, whole_cuts, *cuts]))
+        return self.cut_buckets.pack({"settled": np.concatenate([merged["settled"], *cuts])})
 
-    def spans(self, bucket: pa.Table) -> Columns:
+    def spans(self, bucket: Records) -> Columns:
         """Merge the cuts of each text, with all texts of the bucket laid out on one line."""
-        cuts = unpack(bucket["cuts"], _CUT)
-        cuts = cuts.take(np.lexsort([cuts["text_hash"], cuts["doc_id"]]))
+        cuts = _joined(bucket["settled"])
         texts = Ragged(cuts, run_offsets(cuts["doc_id"], cuts["text_hash"]))
-        reach = np.maximum(cuts["start"], cuts["like"]) + cuts["windows"] + self.window
-        extents = np.maximum.reduceat(reach, texts.offsets[:-1])
+        reach = np.maximum(cuts["start"] + cuts["windows"], cuts["like"] + cuts["period"])
+        extents = np.maximum.reduceat(reach, texts.offsets[:-1]) + self.window
         origins = np.cumulative_sum(extents, dtype=np.int64, include_initial=True)
-        is_cut = np.zeros(origins[-1], bool)
-
-        def windows(field: str, chosen: np.ndarray) -> np.ndarray:
-            starts = origins[texts.owners[chosen]] + cuts[field][chosen]
-            return Ragged.ranges(starts, cuts["windows"][chosen]).values
+        is_cut = _cut_marks(cuts, origins[texts.owners], origins[-1])
 
-        is_cut[windows("start", cuts["like"] < 0)] = True
-        copies, models = windows("start", cuts["like"] >= 0), windows("like", cuts["like"] >= 0)
-        while (is_behind := is_cut[models] & ~is_cut[copies]).any():
-            is_cut[copies[is_behind]] = True
-
-        cut = np.flatnonzero(is_cut)
-        starts = cut[np.diff(cut, prepend=-2 * self.window) > self.window]
-        ends = cut[np.diff(cut, append=len(is_cut) + self.window) > self.window] + self.window
+        runs = np.flatnonzero(np.diff(is_cut, prepend=False)).reshape(-1, 2) + [0, self.window - 1]
+        is_apart = np.ones(len(runs) + 1, bool)
+        is_apart[1:-1] = runs[1:, 0] > runs[:-1, 1]
+        starts, ends = runs[is_apart[:-1], 0], runs[is_apart[1:], 1]
         owners = np.searchsorted(origins, starts, "right") - 1
         edges = [(edge - origins[owners]).astype(np.int32) for edge in (starts, ends)]
-        runs = run_offsets(owners)
-        first = cuts.take(texts.offsets[owners[runs[:-1]]])
+        offsets = run_offsets(owners)
+        first = cuts.take(texts.offsets[owners[offsets[:-1]]])
         spans = pa.StructArray.from_arrays(edges, ["start", "end"])
         return {
             "doc_id": first["doc_id"].copy(),
             "text_hash": first["text_hash"].copy(),
-            "spans": pa.ListArray.from_arrays(pa.array(runs, pa.int32()), spans),
+            "spans": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans),
         }
 
-    def _split(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each piece starts, how many windows it has, and where its key's string starts."""
+    def _split(self, texts: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+        """Step by step, each piece's key, text, start, windows, and offset of the key's string."""
         data, choices = texts.values, self.window - self._gram + 1
-        anchors = np.full(len(data), -1, np.int32)
-        for first in range(0, len(data) - self.window + 1, _WINDOWS_PER_STEP):
-            end = min(first + _WINDOWS_PER_STEP + choices, len(data) - self._gram + 1)
-            lowest = _hashes(data, slice(first, end), self._gram) >> 32 << 32
-            lowest |= np.arange(first, end, dtype=np.uint64)
-            covered = 1
-            while covered < choices:
-                step = min(covered, choices - covered)
-                lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-            anchors[first : first + len(lowest)] = lowest.astype(np.int32)
         tails = np.minimum(texts.lengths, self.window - 1)
-        anchors[Ragged.ranges(texts.offsets[1:] - tails, tails).values] = -1
-        runs = run_offsets(anchors)
-        is_piece = anchors[runs[:-1]] >= 0
-        starts = runs[:-1][is_piece]
-        return starts, np.diff(runs)[is_piece], anchors[starts]
+        crosses_end = np.zeros(len(data), bool)
+        crosses_end[Ragged.ranges(texts.offsets[1:] - tails, tails).values] = True
+        for first in range(0, len(data) - self.window + 1, _WINDOWS_PER_STEP):
+            end = min(first + _WINDOWS_PER_STEP + choices - 1, len(data) - self._gram + 1)
+            hashes = byte_hashes(data, slice(first, end), self._gram)
+            placed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+            anchors = sliding_minima(placed, choices).astype(np.int32)
+            anchors[crosses_end[first : first + len(anchors)]] = -1
+            runs = run_offsets(anchors)
+            is_piece = anchors[runs[:-1]] >= 0
+            starts, windows = runs[:-1][is_piece], np.diff(runs)[is_piece]
+            owners = np.searchsorted(texts.offsets, first + starts, "right") - 1
+            keys = hashes[anchors[starts]] & ~_HOT
+            yield keys, owners, first + starts, windows, anchors[starts] - starts
 
     def _wanted(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The listed pieces. Those of a hot key come as single windows with keys of their own."""
-        texts = utf8_bytes(batch["text"])
-        starts, counts, anchors = self._split(texts)
-        keys = _hashes(texts.values, anchors, self._gram)
-        is_hot = np.isin(keys.view(np.int64), batch["hot_keys"].flatten().unique())
-        is_plain = _is_listed(starts, batch["starts"], texts) & ~is_hot
-        singles = Ragged.ranges(starts[is_hot], counts[is_hot]).values
-        keys = np.concatenate([keys[is_plain], _hashes(texts.values, singles, self.window)])
-        leads = np.pad((anchors - starts)[is_plain], (0, len(singles)))
-        counts = np.pad(counts[is_plain], (0, len(singles)), constant_values=1)
-        starts = np.concatenate([starts[is_plain], singles])
-
-        width = self._piece["data"].shape[0]
+        """The pieces whose keys are listed, with those keys marked as in the lists."""
+        texts, width = utf8_bytes(batch["text"]), self._piece["data"].shape[0]
+        listed = np.sort(np.frombuffer(utf8_bytes(batch["keys"]).values, np.uint64))
         views = sliding_window_view(np.pad(texts.values, (2, width)), width)
-        for step in np.array_split(np.arange(len(keys)), len(keys) // _PIECES_PER_SORT + 1):
-            data = views[starts[step]] * (np.arange(width) <= counts[step, None] + self.window)
-            data[:, 0], data[:, 1] = counts[step], leads[step]
-            owners = np.searchsorted(texts.offsets, starts[step], "right") - 1
+        for keys, *described in self._split(texts):
+            marked = listed.take(np.searchsorted(listed, keys), mode="clip")
+            is_listed = marked & ~_HOT == keys
+            owners, starts, windows, leads = (each[is_listed] for each in described)
+            data = views[starts] * (np.arange(width) <= windows[:, None] + self.window)
+            data[:, 0], data[:, 1] = windows, leads
             texts_of = {name: batch[name].to_numpy()[owners] for name in ("doc_id", "text_hash")}
-            local = starts[step] - texts.offsets[owners]
-            yield records(self._piece, key=keys[step], start=local, data=data, **texts_of)
-
-    def _merge_equal(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first of each run of equal pieces, by key and document, and cuts for the others."""
-        pieces = pieces.take(np.lexsort([pieces[name] for name in ("text_hash", "doc_id", "key")]))
-        width = self._piece["data"].shape[0]
-        keys = Ragged(np.arange(len(pieces)), run_offsets(pieces["key"]))
-        crowded = keys.take(np.flatnonzero(keys.lengths > 1))
-        buckets = Ragged(np.arange(len(crowded.values)) * width, crowded.offsets)
-        equal = sort_suffixes(pieces["data"][crowded.values].ravel(), buckets, width)
-        order = crowded.values[equal.values]
-        doc_ids, text_hashes, starts = (pieces[name][order] for name in _CUT.names[:3])
-        is_late = doc_ids > doc_ids[equal.offsets[equal.owners]]
-        in_text = Ragged(starts, run_offsets(equal.owners, doc_ids, text_hashes))
-        like = np.where(is_late, -1, starts[in_text.offsets[in_text.owners]])
-        is_merged = is_late | (in_text.places > 0)
-        place = {"doc_id": doc_ids, "text_hash": text_hashes, "start": starts}
-        cuts = records(_CUT, **place, like=like, windows=pieces["data"][order, 0])
-        distinct = np.delete(keys.values, order[is_merged])
-        return pieces.take(distinct), cuts.compress(is_merged)
+            local = starts - texts.offsets[owners]
+            yield records(self._piece, key=marked[is_listed], start=local, data=data, **texts_of)
+
+    def _singles(self, pieces: np.ndarray) -> np.ndarray:
+        """Each window of these pieces as a piece, with its own hash for a key."""
+        windows = Ragged.ranges(np.zeros(len(pieces), np.int64), pieces["data"][:, 0])
+        views = sliding_window_view(pieces["data"][:, 2:], self.window, axis=1)
+        spelled = views[windows.owners, windows.values]
+        keys = byte_hashes(spelled.ravel(), np.arange(len(spelled)) * self.window, self.window)
+        place = {name: pieces[name][windows.owners] for name, _ in _PLACE}
+        place["start"] += windows.values
+        singles = records(self._piece, key=keys, **place)
+        singles["data"][:, 0], singles["data"][:, 2 : 2 + self.window] = 1, spelled
+        return singles
 
     def _cut_windows(self, by_key: Ragged) -> np.ndarray:
         """Sort the suffixes that have their key at the same offset, earlier documents first."""
@@ -282,24 +313,79 @@ class _Search:
         equal = sort_suffixes(data.ravel(), buckets, self.window)
         doc_ids = pieces["doc_id"][owners[equal.values]]
         late = equal.values[doc_ids > doc_ids[equal.offsets[equal.owners]]]
-        place = {name: pieces[name][owners[late]] for name in _CUT.names[:3]}
+        place = {name: pieces[name][owners[late]] for name, _ in _PLACE}
         place["start"] += offsets[late]
-        return records(_CUT, **place, like=-1, windows=1)
+        return _joined(records(_CUT, **place, windows=1, like=-1))
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes, at least eight, at each of ``starts``."""
-    words = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
-    hashes = np.uint64(0)
-    for offset in [*range(0, length - 8, 8), length - 8]:
-        hashes = scramble(words[offset:][starts] + hashes)
-    return hashes
+def _by_key(sightings: np.ndarray, limit: int) -> Ragged:
+    """The sightings of each key, all marked hot if one is or if there are more than ``limit``.
 
-
-def _is_listed(starts: np.ndarray, lists: pa.ListArray, texts: Ragged) -> np.ndarray:
-    """Which positions in a batch of texts are in their own text's list of offsets."""
-    listed = Ragged.of(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-    inside = listed.values < texts.lengths[listed.owners]
-    marks = np.zeros(len(texts.values), bool)
-    marks[(texts.offsets[listed.owners] + listed.values)[inside]] = True
-    return marks[starts]
+    Neighbours from the same document are merged.
+    """
+    seen = sightings.take(np.argsort(sightings["key"]))
+    seen = seen.take(run_offsets(seen["key"], seen["doc_id"])[:-1])
+    by_key = Ragged(seen, run_offsets(seen["key"] & ~_HOT))
+    marks = seen["key"][by_key.offsets[1:] - 1] & _HOT | (by_key.lengths > limit)
+    seen["key"] |= marks[by_key.owners]
+    return by_key
+
+
+def _settled(sightings: np.ndarray) -> np.ndarray:
+    return records(_SHARED_KEY, doc_id=sightings["doc_id"], key=sightings["key"])
+
+
+def _gathered(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The same records in arrays of ``size``, and one of the rest."""
+    held = []
+    for part in parts:
+        held.append(part)
+        while sum(map(len, held)) >= size:
+            full, rest = np.split(np.concatenate(held), [size])
+            held = [rest]
+            yield full
+    if held:
+        yield np.concatenate(held)
+
+
+def _equal_pieces(pieces: np.ndarray) -> Ragged:
+    """The lists of equal pieces among those that share a key. Equal neighbours are sorted once."""
+    width = pieces["data"].shape[1]
+    spelled = np.ascontiguousarray(pieces["data"]).view(f"S{width}").ravel()
+    runs = Ragged(np.arange(len(pieces)), run_offsets(pieces["key"], spelled))
+    keys = Ragged(np.arange(len(runs)), run_offsets(pieces["key"][runs.offsets[:-1]]))
+    varied = keys.take(np.flatnonzero(keys.lengths > 1))
+    buckets = Ragged(np.arange(len(varied.values)) * width, varied.offsets)
+    equal = sort_suffixes(pieces["data"][runs.offsets[varied.values]].ravel(), buckets, width)
+    uniform = runs.take(np.flatnonzero((keys.lengths == 1)[keys.owners] & (runs.lengths > 1)))
+    return Ragged.concat([runs.take(varied.values[equal.values]).joined(equal.offsets), uniform])
+
+
+def _joined(cuts: np.ndarray) -> np.ndarray:
+    """The cuts in order of their texts, with those that continue each other made one."""
+    cuts = cuts.take(np.lexsort([cuts[name] for name, _ in reversed(_PLACE)]))
+    gaps = cuts["start"] - np.cumulative_sum(cuts["windows"], include_initial=True)[:-1]
+    runs = run_offsets(gaps, *(cuts[name] for name in ("doc_id", "text_hash", "like", "period")))
+    joined = cuts.take(runs[:-1])
+    joined["windows"] = Ragged(cuts, runs).sums(cuts["windows"])
+    return joined
+
+
+def _cut_marks(cuts: np.ndarray, origins: np.ndarray, size: int) -> np.ndarray:
+    """Which windows are cut on a line of ``size``, given where the text of each cut begins."""
+    starts, models, is_plain = origins + cuts["start"], origins + cuts["like"], cuts["like"] < 0
+    depth = np.zeros(size, np.int32)
+    np.add.at(depth, starts[is_plain], 1)
+    np.add.at(depth, (starts + cuts["windows"])[is_plain], -1)
+    is_cut = np.cumsum(depth, out=depth) > 0
+    edges = np.cumulative_sum(cuts["windows"] * ~is_plain, include_initial=True)
+    # A model may be a copy itself, once for each time that pieces were merged.
+    marked = -1
+    while marked < (marked := np.count_nonzero(is_cut)):
+        for first in range(0, edges[-1], _WINDOWS_PER_STEP):
+            numbers = np.arange(first, min(first + _WINDOWS_PER_STEP, edges[-1]))
+            owners = np.searchsorted(edges, numbers, "right") - 1
+            offsets = numbers - edges[owners]
+            follows = is_cut[models[owners] + offsets % cuts["period"][owners]]
+            is_cut[(starts[owners] + offsets)[follows]] = True
+    return is_cut

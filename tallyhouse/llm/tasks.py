@@ -27,6 +27,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Working arrays take some tens of bytes for each byte of text in a batch.
 BATCH_BYTES = 4 << 20
 
+# Spark's own batches may be 16 times as large, and each is held several times outside its heap.
+_SPARK_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = __name__.partition(".")[0]
 _contexts_with_package: WeakSet = WeakSet()
 
@@ -35,7 +38,7 @@ def with_text_measures(
     docs: DataFrame, measure: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """Add the columns that ``measure`` computes from a batch of texts. Null is passed as empty."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields = _arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
@@ -53,16 +56,51 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of the batches of each partition."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
-    return rows.mapInArrow(lambda parts: (pa.record_batch(c, fields) for c in work(parts)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield pa.record_batch(columns, fields)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def map_runs(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[pa.RecordBatch], Iterator[Columns]],
+    schema: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """The rows that ``work`` makes of batches that are sorted by a whole-number ``key``.
+
+    A batch holds all rows of each of its keys, so small groups share one call, and the caller must
+    bound the large ones. A number of ``partitions`` keeps Spark from merging those with few bytes.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            last_run = int(np.searchsorted(keys, keys[-1]))
+            if last_run or (held and held[0][key][0].as_py() != keys[0]):
+                yield from work(pa.concat_batches([*held, batch[:last_run]]))
+                held = []
+            held.append(batch[last_run:])
+        if held:
+            yield from work(pa.concat_batches(held))
+
+    dealt = rows.repartition(partitions, key) if partitions else rows.repartition(key)
+    return map_batches(dealt.sortWithinPartitions(key), apply, schema)
 
 
 def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each group. The caller must bound the size of groups."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:
@@ -89,6 +127,14 @@ def size_cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_offsets(starts[:-1] * -(-total // limit) // total).tolist())
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and bound the session's Arrow batches unless it has set that itself."""
+    ship_package(spark)
+    if spark.conf.get(_SPARK_BATCH_BYTES, None) is None:
+        # Spark ends a batch with the row that passes the limit, so some room is left for that.
+        spark.conf.set(_SPARK_BATCH_BYTES, BATCH_BYTES - BATCH_BYTES // 32)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Hand this library to the executors through the shared folder, once for each application."""
     context = spark.sparkContext

@@ -26,6 +26,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes, at least eight, at each of ``starts``."""
+    words = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+    hashes = np.uint64(0)
+    for offset in [*range(0, length - 8, 8), length - 8]:
+        hashes = scramble(words[offset:][starts] + hashes)
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """Runs of anything but ASCII white space: each text as ``numbers`` into a ``vocabulary``."""

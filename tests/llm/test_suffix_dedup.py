@@ -1,15 +1,20 @@
 """Hash-compared suffixes sort as bytes do, and repeats are cut as a table of all windows says."""
 
 import random
+import tracemalloc
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from zstandard import decompress
 
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.suffix_dedup import remove_repeats
+from tallyhouse.llm.suffix_dedup import _Search, remove_repeats
 from tallyhouse.llm.suffix_sort import BASES, sort_suffixes
+from tallyhouse.llm.tasks import map_batches
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, prose
 from tests.support import bag
@@ -48,12 +53,12 @@ def test_a_collision_is_noticed_and_the_next_base_is_tried():
     assert sort_suffixes(data, buckets, 2, bases=[1, *BASES]).values.tolist() == [1, 0]
 
 
-@pytest.mark.parametrize("hot_copies", [2, 4096])
-def test_near_copies_and_boilerplate_whether_or_not_keys_are_spread(spark, as_if_huge, hot_copies):
+@pytest.mark.parametrize(("hot_copies", "fanout"), [(2, 512), (4096, 512), (30, 3)])
+def test_near_copies_and_boilerplate_however_keys_travel(spark, as_if_huge, hot_copies, fanout):
     texts = [edited(prose(1, 200, "de"), n, n % 7) for n in range(40)]
     texts += [f"{prose(n, 20)} {prose(2, 12)} {prose(n + 99, 9)}" for n in range(60)]
     docs = list(zip(random.Random(0).sample(range(-50, 50), 100), texts, strict=True))
-    assert_equals_brute_force(spark, docs, bucket_bytes=2_000, hot_copies=hot_copies)
+    assert_equals_brute_force(spark, docs, bucket_bytes=2_000, hot_copies=hot_copies, fanout=fanout)
 
 
 @pytest.mark.parametrize("min_bytes", [8, 13])
@@ -72,3 +77,54 @@ def test_a_match_needs_fifty_bytes_within_one_earlier_document(spark):
 
 def test_odd_rows(spark, odd_rows):
     assert_equals_brute_force(spark, odd_rows)
+
+
+def test_a_repeat_within_a_text_is_cut_wherever_its_model_is(spark):
+    line, pattern = prose(1, 30), "abcdefg" * 30_000
+    texts = [f"{line[20:90]} {pattern[3:56]}", f"{line} and {line}{pattern} or {line}", line * 3]
+    assert_equals_brute_force(spark, list(enumerate(texts)), bucket_bytes=20_000, fanout=4)
+
+
+@pytest.mark.parametrize("fanout", [512, 4])
+def test_buckets_stay_even_with_one_passage_in_a_third_of_the_documents(spark, fanout):
+    texts = [prose(0, 20) if n % 3 == 0 else prose(n, 20) for n in range(9_000)]
+    search = _Search(window=50, buckets=61, hot_copies=64, fanout=fanout)
+    docs = documents(spark, list(enumerate(texts))).select("doc_id", "text").repartition(24)
+    sizes = search.sighting_buckets.deliver(
+        map_batches(docs, search.sightings, search.sighting_buckets.schema),
+        lambda bucket: {"records": [sum(map(len, bucket.values()))]},
+        "records long",
+        search.without_hot,
+    )
+    records = sorted(row.records for row in sizes.collect())
+    assert len(records) == 61 and records[-1] < 1.5 * records[30]
+
+
+def test_a_batch_makes_few_cells_however_many_buckets_there_are():
+    batch = pa.record_batch({"doc_id": [1], "text": [prose(1, 50_000)]})
+    (cells,) = _Search(50, 50_000_001, 4096, 512).sightings(iter([batch]))
+    assert 100 < len(cells["bucket"]) <= 512
+
+
+def test_a_run_of_one_letter_takes_a_few_times_its_size_in_memory():
+    search, size = _Search(50, 1, 4096, 512), 4 << 20
+
+    def only_bucket(buckets, packed):
+        parts = defaultdict(bytes)
+        for cells in packed:
+            for name in buckets.layouts:
+                parts[name] += b"".join(map(decompress, filter(None, cells[name])))
+        return {name: np.frombuffer(parts[name], kind) for name, kind in buckets.layouts.items()}
+
+    texts = {"doc_id": [1, 2, 3], "text": ["a" * size, "a" * size, "ab" * 40], "text_hash": [0] * 3}
+    tracemalloc.start()
+    seen = only_bucket(search.sighting_buckets, search.sightings(iter([pa.record_batch(texts)])))
+    lists = search.key_lists(only_bucket(search.shared_key_buckets, [search.shared(seen)]))
+    wanted = pa.record_batch(texts)[:2].append_column("keys", lists["keys"])
+    pieces = only_bucket(search.piece_buckets, search.pieces(iter([wanted])))
+    found = search.spans(only_bucket(search.cut_buckets, [search.cuts(pieces)]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["doc_id"].tolist() == [2]
+    assert found["spans"].to_pylist() == [[{"start": 0, "end": size}]]
+    assert peak < 12 * 2 * size
