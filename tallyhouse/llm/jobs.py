@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, fertility, language_id, quality_classifier, secret_scan
+from tallyhouse.llm import bpe, digests, fertility, language_id, quality_classifier, secret_scan
+from tallyhouse.llm.alignment import align, linked_pairs, with_link_counts
+from tallyhouse.llm.collocations import top_phrases
 from tallyhouse.llm.corpus import is_held_out, read, vocabulary_file
 from tallyhouse.llm.decontamination import find_overlap
 from tallyhouse.llm.identifiers import DETECTORS
@@ -16,11 +18,12 @@ from tallyhouse.llm.jaccard_join import Similarity, similarity_classes
 from tallyhouse.llm.sanitization import sanitize
 from tallyhouse.llm.suffix_dedup import remove_repeats
 from tallyhouse.llm.token_store import read_tokens, write_tokens
-from tallyhouse.plans.checkpoints import output_folder
+from tallyhouse.plans.checkpoints import Scratch, materialize, output_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +153,32 @@ def secrets(
     )
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarity digest of each document."""
+    docs = read(spark, data_dir, "documents")
+    digested = digests.with_fingerprints(docs, digests.learn_rarity(docs))
+    return digested.select("doc_id", "fingerprint")
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual their links are."""
+    files = (vocabulary_file(name, vocabulary_dir) for name in (BYTE_TOKENIZER, PIECE_VOCABULARY))
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align(read(spark, data_dir, "documents"), *files)
+    with Scratch(spark) as scratch:
+        aligned = scratch.save(aligned.select(*sizes, "links", digest.alias("groups_sha256")))
+        counted = with_link_counts(aligned, scratch.save(linked_pairs(aligned)))
+        return materialize(counted.select(*sizes, "n_best", "count_sum", "groups_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str, k: int = 2000) -> DataFrame:
+    """Each language's phrases of two or three words that hold together best."""
+    return top_phrases(read(spark, data_dir, "documents"), k)
+
+
 def _word_vocabulary(folder: str | None) -> str:
     return str(vocabulary_file(WORD_VOCABULARY, folder))
 

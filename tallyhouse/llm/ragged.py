@@ -108,6 +108,13 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def near_ends(lists: Ragged, count: int) -> np.ndarray:
+    """Marks the last ``count`` values of each list."""
+    tails, marks = np.minimum(lists.lengths, count), np.zeros(len(lists.values), bool)
+    marks[Ragged.ranges(lists.offsets[1:] - tails, tails).values] = True
+    return marks
+
+
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The lowest of each run of ``width`` values, in logarithmically many passes."""
     covered = 1

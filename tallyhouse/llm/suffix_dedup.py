@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import spare_name
 from tallyhouse.llm.expressions import let
-from tallyhouse.llm.ragged import Ragged, run_offsets, sliding_minima, utf8_bytes
+from tallyhouse.llm.ragged import Ragged, near_ends, run_offsets, sliding_minima, utf8_bytes
 from tallyhouse.llm.records import Buckets, Records, records
 from tallyhouse.llm.suffix_sort import sort_suffixes
 from tallyhouse.llm.tasks import Columns, map_batches, size_cuts, text_batches
@@ -259,9 +259,7 @@ class _Search:
     def _split(self, texts: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
         """Step by step, each piece's key, text, start, windows, and offset of the key's string."""
         data, choices = texts.values, self.window - self._gram + 1
-        tails = np.minimum(texts.lengths, self.window - 1)
-        crosses_end = np.zeros(len(data), bool)
-        crosses_end[Ragged.ranges(texts.offsets[1:] - tails, tails).values] = True
+        crosses_end = near_ends(texts, self.window - 1)
         for first in range(0, len(data) - self.window + 1, _WINDOWS_PER_STEP):
             end = min(first + _WINDOWS_PER_STEP + choices - 1, len(data) - self._gram + 1)
             hashes = byte_hashes(data, slice(first, end), self._gram)

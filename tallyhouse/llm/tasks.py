@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
@@ -38,18 +38,29 @@ def with_text_measures(
     docs: DataFrame, measure: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """Add the columns that ``measure`` computes from a batch of texts. Null is passed as empty."""
-    prepare_workers(docs.sparkSession)
+
+    def in_parts(texts: pa.Array) -> Iterator[Columns]:
+        batches = text_batches(iter([pa.record_batch({"text": texts})]))
+        return (measure(batch["text"]) for batch in batches)
+
+    return with_measures(docs, ["text"], in_parts, schema)
+
+
+def with_measures(
+    rows: DataFrame, inputs: Sequence[str], measure: Callable[..., Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Add the columns that ``measure`` yields, part by part, for a batch of each of ``inputs``."""
+    prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
-    def measures(texts: pa.Array) -> pa.Array:
-        batches = text_batches(iter([pa.record_batch({"text": texts})]))
-        parts = [pa.record_batch(measure(batch["text"]), fields) for batch in batches]
+    def measures(*columns: pa.Array) -> pa.Array:
+        parts = [pa.record_batch(part, fields) for part in measure(*columns)]
         pa.default_memory_pool().release_unused()
         return pa.concat_batches(parts).to_struct_array()
 
     # Behind a generator the function runs once, however its columns are used or filtered.
-    return docs.drop(*fields.names).select("*", F.inline(F.array(measures("text"))))
+    return rows.drop(*fields.names).select("*", F.inline(F.array(measures(*inputs))))
 
 
 def map_batches(

@@ -6,7 +6,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Sequence
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
 Document = tuple[int | None, str | None]
 
@@ -113,3 +113,45 @@ def word_counts(text: str | None) -> tuple[int, int, int, int, int]:
     repeats = {at + step for at, each in enumerate(triples) if uses[each] > 1 for step in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats)
+
+
+def token_groups(a: Sequence[tuple[int, bytes]], b: Sequence[tuple[int, bytes]]) -> list[tuple]:
+    """The ids of both sides between each two byte offsets at which tokens of both end."""
+    ends = [list(accumulate(len(spelling) for _, spelling in side)) for side in (a, b)]
+    common, sides = set(ends[0]) & set(ends[1]), []
+    for side, side_ends in zip((a, b), ends, strict=True):
+        sides.append(groups := [[]])
+        for (token, _), end in zip(side, side_ends, strict=True):
+            groups[-1].append(token)
+            if end in common:
+                groups.append([])
+    return list(zip(*sides, strict=True))[:-1]
+
+
+def collocations(
+    docs: Sequence[tuple[str | None, str | None]], max_words: int, min_count: int, percent: int
+) -> list[tuple]:
+    """Each language's candidates, best first: counts, score and whether they are subsumed."""
+    counts, found = {}, []
+    for lang, text in docs:
+        f = counts.setdefault("und" if lang is None else lang, Counter())
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for size in range(1, max_words + 1):
+                f.update(windows(words, size))
+    for lang, f in counts.items():
+        n = sum(count for phrase, count in f.items() if len(phrase) == 1)
+        candidates = {phrase: a for phrase, a in f.items() if len(phrase) > 1 and a >= min_count}
+        subsumed = {
+            inner
+            for phrase, a in candidates.items()
+            for size in range(2, len(phrase))
+            for inner in windows(phrase, size)
+            if 100 * a >= percent * f[inner]
+        }
+        for phrase, a in candidates.items():
+            parts = [(f[phrase[:cut]], f[phrase[cut:]]) for cut in range(1, len(phrase))]
+            scores = [1_000_000 * a * a // (left * right) for left, right in parts]
+            weakest = parts[scores.index(min(scores))]
+            found.append((lang, " ".join(phrase), a, *weakest, n, min(scores), phrase in subsumed))
+    return sorted(found, key=lambda row: (row[0], -row[6], -row[2], row[1].encode()))

@@ -30,7 +30,7 @@ def data_dir(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.near_duplicates])
+@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.near_duplicates, jobs.collocations])
 def test_a_report_agrees_with_its_sql(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), equivalent_sql(job), sample_dir)
 
