@@ -117,7 +117,8 @@ def test_a_text_that_one_side_spells_otherwise_has_no_tokens(spark, files, group
 
 
 def test_a_group_with_billions_of_links_is_counted_without_listing_them(spark, files, groups_of):
-    runs = [f"{lead}{unit * 40_000}" for lead in ("", "x") for unit in ("a", "ab", "=", "haha")]
+    # The two sides pair these letters up differently, and so never end together within a run.
+    runs = ["er" * 50_000, f"{'rn' * 90} rn {'bn' * 40} {'rn' * 30}", "a" * 5_000]
     found = assert_equals_brute_force(spark, files, groups_of, list(enumerate(runs)))
     assert max(row[4] for row in found) > 1_000_000_000
 
