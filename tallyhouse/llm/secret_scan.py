@@ -12,7 +12,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 from zlib import crc32
 
@@ -25,24 +25,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import row_key, with_findings
+from tallyhouse.llm.corpus import row_key, spare_name, with_findings
 from tallyhouse.llm.expressions import with_spans_replaced
 from tallyhouse.llm.ragged import utf8_bytes
+from tallyhouse.llm.secret_patterns import CLUE, candidate_spans
 from tallyhouse.llm.tasks import Columns, map_batches, ship_package, text_batches
 from tallyhouse.llm.words import tallies
-from tallyhouse.plans.checkpoints import Scratch, materialize
-
-# What is assigned to a telling name, a password within a URL, and a long run of letters and digits.
-_KEY_NAME = r"(?i:secret|token|passw(?:or)?d|pwd|key|credentials?)"
-_OPAQUE = r"[A-Za-z0-9+/_-]"
-_CANDIDATE = re.compile(
-    rf"""{_KEY_NAME}["']?[ \t]{{0,3}}[:=][ \t]{{0,3}}["']?(?P<assigned>[^\s"',;]{{6,}})"""
-    r"|://[^\s:/@]{1,64}:(?P<url>[^\s/@]{4,}+)(?=@)"
-    rf"|(?<!{_OPAQUE})(?={_OPAQUE}{{16}})(?={_OPAQUE}*?[0-9])(?={_OPAQUE}*?[A-Za-z])"
-    rf"""(?!{_OPAQUE}*?{_KEY_NAME}["']?[ \t]{{0,3}}[:=])(?P<opaque>{_OPAQUE}++={{0,2}})"""
-)
-# Every candidate holds one of these characters, or follows one.
-_CLUE = "[0-9:=]"
+from tallyhouse.operators.groups import numbered_overall
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.plans.checkpoints import Scratch, leaves_only_its_result, materialize
+
 _CONTEXT_CHARACTERS = 48
 _FINDING = ("path", "before", "value", "after")
 _CANDIDATES = (
@@ -76,7 +68,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row for each candidate, ready to be labelled. ``path`` names the column of origins.
 
     A row has the ``value``, its ``kind``, its ``start`` and ``end`` in code points, and some text
-    from ``before`` and ``after`` it. Candidates are leftmost and do not overlap.
+    from ``before`` and ``after`` it. ``candidate_spans`` says what a candidate is.
     """
     origin = F.col(path).cast("string").alias("path")
     texts = docs.select(row_key(), F.col("doc_id").cast("long"), origin, "text")
@@ -121,14 +113,39 @@ def classify(candidates: DataFrame, model: SecretModel) -> DataFrame:
     return votes.select("candidate.*", probability.alias("probability"))
 
 
+@leaves_only_its_result
+def evaluate(findings: DataFrame, dictionary: frozenset[str], by: str, folds: int = 5) -> DataFrame:
+    """How forests judge the sorts of finding that they have never seen.
+
+    The non-null values of the column ``by`` are dealt in turn into ``folds``, and each fold is
+    judged after training on the others. For each value, this counts its labelled ``findings``, the
+    ``secrets`` among them, those ``flagged``, and the secrets ``caught``.
+    """
+    labelled, turn = findings.dropna(subset=[by, "is_secret"]), spare_name()
+    sorts = numbered_overall(labelled.select(by).distinct(), [by], turn)
+    dealt = materialize(skew_join(labelled, sorts, [by], spread_by=_FINDING))
+    fold, is_flagged = F.col(turn) % folds, F.col("probability") >= 0.5
+    judged = (
+        classify(dealt.where(fold == held), train(dealt.where(fold != held), dictionary))
+        for held in range(folds)
+    )
+    by_sort = reduce(DataFrame.union, judged).groupBy(by)
+    return by_sort.agg(
+        F.count("*").alias("findings"),
+        F.count_if("is_secret").alias("secrets"),
+        F.count_if(is_flagged).alias("flagged"),
+        F.count_if(is_flagged & F.col("is_secret")).alias("caught"),
+    )
+
+
 def scan(
     docs: DataFrame, model: SecretModel, path: str = "source", min_probability: float = 0.5
 ) -> DataFrame:
     """Add ``n_candidates``, the ``secrets`` among them, and a ``redacted_text`` without those.
 
     A secret has a ``start``, ``end``, ``kind`` and ``probability``; one that ties with
-    ``min_probability`` counts. Texts are searched whole. A null text stays null and has no
-    candidates, and a null path is an empty one.
+    ``min_probability`` counts, and one within another adds no second mask. Texts are searched
+    whole. A null text stays null and has no candidates, and a null path is an empty one.
     """
     finding = F.struct("start", "end", "kind", "probability")
     secret = F.when(F.col("probability") >= min_probability, finding)
@@ -140,7 +157,12 @@ def scan(
         .groupBy("row_key")
         .agg(F.count("*").alias("n_candidates"), F.collect_list(secret).alias("secrets"))
     )
-    masks = F.transform("secrets", lambda each: each.withField("replacement", F.lit("[SECRET]")))
+
+    def mask(span: Column) -> Column:
+        outer_first = span["start"].alias("start"), -span["end"], span["end"].alias("end")
+        return F.struct(*outer_first, F.lit("[SECRET]").alias("replacement"))
+
+    masks = F.sort_array(F.transform("secrets", mask))
     return (
         with_findings(docs, findings)
         .withColumn("n_candidates", F.coalesce("n_candidates", F.lit(0)))
@@ -151,7 +173,7 @@ def scan(
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in text_batches(batches):
-        batch = batch.filter(pc.match_substring_regex(batch["text"], _CLUE))
+        batch = batch.filter(pc.match_substring_regex(batch["text"], CLUE))
         found = [
             (row, *candidate)
             for row, text in enumerate(batch["text"].to_pylist())
@@ -165,11 +187,10 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _candidates(text: str) -> Iterator[tuple]:
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span(match.lastgroup)
+    for start, end, kind in candidate_spans(text):
         before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
         after = text[end : end + _CONTEXT_CHARACTERS]
-        yield match.lastgroup, start, end, before, text[start:end], after
+        yield kind, start, end, before, text[start:end], after
 
 
 def _with_features(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:

@@ -1,7 +1,11 @@
 """The secret scan. Every key, password and digest here is made up for these tests."""
 
+import math
 import random
 import string
+from collections import Counter
+from itertools import pairwise, product
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import secret_scan
 from tallyhouse.llm.corpus import vocabulary_file
 from tallyhouse.llm.jobs import WORD_VOCABULARY
+from tallyhouse.llm.secret_patterns import candidate_spans
 from tests.llm.samples import documents, prose
 from tests.support import bag, frame, rows
 
@@ -61,6 +66,94 @@ def test_candidates_are_values_without_their_names(spark):
     assert [(row.kind, text[row.start : row.end]) for row in found] == values
 
 
+@pytest.mark.parametrize(
+    ("line", "value"),
+    [
+        ('password    = "{}"', "Tr0ub4dor&3"),
+        ('password := "{}"', "Tr0ub4dor&3"),
+        ("'password' => '{}',", "Tr0ub4dor&3"),
+        ('password = "{}"', "ab,cd;Tr0ub4dor"),
+        (f"db://{'u' * 65}:{{}}@host/x", "p@ss"),
+        ('password = "{}"', "correct horse battery"),
+        ('config["SECRET_KEY_BASE"] =\n  "{}"', 'say \\"hi\\"'),
+        ("pwd <- '{}'", "it''s"),
+        ('api_key: str = "{}"', "abc"),
+        ('token = """{}"""', 'two\n"lines" here'),
+        ('password = "{}\nnext line', "never closed"),
+        ("Server=x;Password={};Pooling=no", "ab,cd"),
+        ("-----BEGIN EC PRIVATE KEY-----\n{}-----END EC PRIVATE KEY-----", "made\nup\n"),
+    ],
+)
+def test_a_value_is_found_and_redacted_whole(spark, line, value):
+    docs = documents(spark, [(1, f"é {line.format(value)} 😀")])
+    assert rows(secret_scan.find_candidates(docs).select("value")) == [(value,)]
+    if " " in value:
+        scanned = secret_scan.scan(docs, secret_scan.SecretModel(None, frozenset()))
+        assert scanned.first().redacted_text == f"é {line.format('[SECRET]')} 😀"
+
+
+def test_every_planted_value_is_a_candidate_however_it_is_assigned():
+    chance, text, planted = random.Random(1), "", set()
+    names = ["password", '"apiKey"', "DB_PASSWD_2", "x.client-secret", "env['TOKEN']"]
+    blanks, quotes = ["", " ", "\t" * 2, " " * 300], ["", '"', "'", "`", "'''"]
+    for name, operator, blank, quote in product(names, ["=", ":", ":=", "=>", "=="], blanks, quotes):
+        characters = string.ascii_letters + string.digits + "&#!/é" + (" ,;:=" if quote else "")
+        value = "".join(chance.choices(characters, k=chance.choice([1, 5, 40, 900])))
+        text += f"{prose(len(text), 3)} {name}{blank}{operator}{blank}{quote}"
+        planted.add((len(text), len(text) + len(value), "assigned"))
+        text += f"{value}{quote}{chance.choice([' ', ', ', ';\n'])}"
+    assert {span for span in candidate_spans(text) if span[2] == "assigned"} == planted
+
+
+def test_a_harmless_value_does_not_hide_a_key_within_it():
+    text = f'token_url = "https://me:pa55@host/?id={KEY}" tokenizer = fast'
+    found = [(kind, text[start:end]) for start, end, kind in candidate_spans(text)]
+    assert found[1:] == [("url", "pa55"), ("opaque", KEY)] and found[0][0] == "assigned"
+
+
+@pytest.mark.parametrize(
+    "unit", ["key", "key ", 'key="', "key=\\", "key=a,", "key=\n", "://a:", "://a:b@c", " ", "a1/"]
+)
+def test_megabytes_of_near_matches_are_scanned_in_linear_time(unit):
+    text = f"PRIVATE KEY----- key: {unit * (2_000_000 // len(unit))}"
+    assert all(0 <= start < end <= len(text) for start, end, _ in candidate_spans(text))
+
+
+def test_features_are_those_of_a_plain_count(spark):
+    def kind(byte):
+        return next((n for n, test in enumerate(tests, 1) if test(bytes([byte]))), 0)
+
+    def slots(words, count):
+        return [any(crc32(w.encode()) % count == slot for w in words) for slot in range(count)]
+
+    tests, value = (bytes.islower, bytes.isupper, bytes.isdigit), "myPassWord7é7-x"
+    data = value.encode()
+    entropy = sum(n / len(data) * math.log2(len(data) / n) for n in Counter(data).values())
+    steps = Counter(pairwise(map(kind, data)))
+    transitions = [steps[step] / len(data) for step in product(range(4), repeat=2)]
+    words = [*slots(["src", "app", "py"], 32), *slots(["db", "key"], 96), *slots(["then", "it"], 32)]
+    columns = "path string, before string, value string, after string"
+    finding = frame(spark, columns, ("src/App.py", "set the DBKey = ", value, " then IT ends"))
+    found = secret_scan._with_features(finding, frozenset(["pass", "sword", "other"])).first()
+    expected = [len(data), entropy, *transitions, len("PassWord") / len(value), *map(int, words)]
+    assert found.features.toArray().tolist() == pytest.approx(expected)
+
+
+def test_sorts_that_are_held_out_whole_are_judged_by_what_the_others_teach(spark, dictionary):
+    chance, labelled = random.Random(2), []
+    alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_", "!#$")]
+    wordings = ["Your Example Value", "replace this text", "INSERT TOKEN HERE", "Some Sample Name"]
+    for _, name, sort in product(range(25), ["token", "password", "api_key"], range(4)):
+        key = "".join(chance.choices(alphabets[sort], k=chance.randint(12, 40)))
+        wording = "_-."[sort % 3].join(chance.choices(wordings[sort].split(), k=4))
+        labelled += [(f"{name} key {sort}", name, key, True), (f"text {sort}", name, wording, False)]
+    rows_of = frame(spark, "sort string, before string, value string, is_secret boolean", *labelled)
+    blank = rows_of.withColumns(dict.fromkeys(["path", "after"], F.lit("")))
+    judged = secret_scan.evaluate(blank, dictionary, "sort", folds=3)
+    secrets, flagged, caught = judged.groupBy().sum("secrets", "flagged", "caught").first()
+    assert secrets == 300 and caught / secrets > 0.95 and caught / flagged > 0.9
+
+
 def test_only_the_secret_is_redacted_in_each_copy_of_a_row(spark, model):
     row = (1, f"😀 new token = {KEY} and then checksum {KEY} ends")
     docs = documents(spark, [row, row]).withColumn("source", F.lit("src/settings.py"))
