@@ -85,10 +85,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> D
     )
 
 
-def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def languages(
+    spark: SparkSession, data_dir: str, max_model_bytes: int = language_id.MAX_MODEL_BYTES
+) -> DataFrame:
     """The language of each document, learned from the documents that are not held out."""
     docs = read(spark, data_dir, "documents")
-    judged = language_id.identify(docs, language_id.train(docs.where(~is_held_out())))
+    model = language_id.train(docs.where(~is_held_out()), max_model_bytes=max_model_bytes)
+    judged = language_id.identify(docs, model)
     return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 

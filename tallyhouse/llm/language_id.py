@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,12 @@ from tallyhouse.llm.tasks import Columns, map_batches, text_batches, with_text_m
 from tallyhouse.llm.words import Words, scramble
 
 UNDETERMINED = "und"
+MAX_MODEL_BYTES = 128 << 20
+
+_CELL = np.dtype(np.float32)
+# With fewer buckets than so many bits give, languages could no longer be told apart.
+_MIN_BITS = 8
+_LANGUAGES_HELD_BY_A_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -68,10 +74,12 @@ class LanguageModel:
         words = Words.of(texts)
         # Likelihoods are relative to noise, under which all buckets are equally likely. Noise
         # competes with the languages, so that a text which resembles none of them scores low.
-        per_word = np.zeros((len(self.languages), len(words.vocabulary)))
-        for grams in self.hasher.buckets(words.vocabulary):
-            per_word += [grams.sums(row.take(grams.values)) for row in self.log_probabilities]
-            per_word += grams.lengths * np.log(1 << self.hasher.bits)
+        orders = list(self.hasher.buckets(words.vocabulary))
+        noise = sum(grams.lengths for grams in orders) * -np.log(1 << self.hasher.bits)
+        per_word = (
+            sum(grams.sums(row.take(grams.values)) for grams in orders) - noise
+            for row in self.log_probabilities
+        )
         # Each character lies in n-grams of every order, and should be counted only once.
         evidence = np.array([words.total(row) for row in per_word]) / self.hasher.max_order
         joint = evidence + self.log_priors[:, None]
@@ -86,37 +94,46 @@ def train(
     docs: DataFrame,
     hasher: NgramHasher = NgramHasher(),
     smoothing: float = 0.01,
-    max_languages: int = 200,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> LanguageModel:
     """Count the n-grams in all documents that have a ``lang``. Repeated rows count each time.
 
-    ``smoothing`` is the share of probability that is spread evenly over all buckets. More than
-    ``max_languages`` are refused, which bounds the matrix that is collected and broadcast.
+    ``smoothing`` is the share of probability that is spread evenly over all buckets.
+
+    The matrix that is broadcast takes at most ``max_model_bytes``, and twice that is collected. The
+    default holds 256 languages with all buckets of the default hasher, and each doubling of the
+    languages halves their buckets. Only a budget below a kilobyte for each language is refused.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
-    if len(sizes) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    languages = sorted(sizes)
+    max_cells = min(max_model_bytes // _CELL.itemsize, 1 << 31)
+    sizes = dict(labelled.groupBy("lang").count().limit((max_cells >> _MIN_BITS) + 1).collect())
+    if len(sizes) << _MIN_BITS > max_cells:
+        raise ValueError(f"{max_model_bytes} bytes cannot hold more than {len(sizes) - 1} languages")
+    languages = {language: row for row, language in enumerate(sorted(sizes))}
+    bits = min(hasher.bits, (max_cells // max(len(sizes), 1)).bit_length() - 1)
+    hasher = replace(hasher, bits=bits)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = defaultdict(int)
         for batch in text_batches(batches):
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                totals[languages.index(language.as_py())] += hasher.count(texts)
-        for row, total in totals.items():
-            used = np.flatnonzero(total)
-            yield {"cell": (row << hasher.bits) + used, "grams": total[used]}
-
-    partial = map_batches(labelled, count_partition, "cell long, grams long")
-    cells = partial.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
-    counts = np.zeros((len(languages), 1 << hasher.bits))
-    counts.flat[cells["cell"].to_numpy()] = cells["grams"].to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    matrix = np.log((1 - smoothing) * shares + smoothing / counts.shape[1]).astype(np.float32)
+                totals[languages[language.as_py()]] += hasher.count(texts)
+                if len(totals) > _LANGUAGES_HELD_BY_A_TASK:
+                    yield used_cells(*totals.popitem())
+        yield from (used_cells(*each) for each in totals.items())
+
+    def used_cells(row: int, total: np.ndarray) -> Columns:
+        return {"cell": (row << bits) + np.flatnonzero(total), "grams": total[total > 0]}
+
+    partial = map_batches(labelled, count_partition, "cell int, grams long")
+    cells = partial.groupBy("cell").agg(F.sum("grams").cast("float").alias("grams")).toArrow()
+    matrix = np.zeros((len(languages), 1 << bits), _CELL)
+    matrix.flat[cells["cell"].to_numpy()] = cells["grams"].to_numpy()
+    for row in matrix:
+        row[:] = np.log((1 - smoothing) * row / max(row.sum(dtype=float), 1) + smoothing / len(row))
     priors = np.array([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(languages, np.log(priors), matrix, hasher)
+    return LanguageModel(list(languages), np.log(priors), matrix, hasher)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,11 +1,16 @@
 """Naive Bayes counts what a loop would count, and is right on texts that it has not seen."""
 
+import math
+import random
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs, language_id
 from tallyhouse.llm.corpus import read
+from tallyhouse.llm.words import GOLDEN
 from tests.llm.brute_force import windows
 from tests.llm.samples import SYLLABLES, documents, prose
 from tests.support import bag, frame, rows
@@ -56,9 +61,48 @@ def test_odd_rows(spark, model, odd_rows):
         assert (row.lang_pred == "und") == (not (row.text or "").strip()) and 0 <= row.score <= 1
 
 
-def test_nothing_is_identified_without_labels_and_too_many_are_refused(spark):
+def test_the_posterior_is_that_of_a_plain_naive_bayes(spark):
+    def buckets(text):
+        for gram in (g for w in text.lower().split() for n in (1, 2) for g in windows(f" {w} ", n)):
+            mixed = 0
+            for letter in gram:
+                mixed = (mixed + ord(letter)) * int(GOLDEN) % 2**64
+                mixed = (mixed ^ mixed >> 32) * int(GOLDEN) % 2**64
+            yield mixed >> 55
+
+    def likelihood(language, text):
+        counts = Counter(b for lang, each in labelled if lang == language for b in buckets(each))
+        against_noise = (512 * (0.9 * counts[b] / counts.total() + 0.1 / 512) for b in buckets(text))
+        prior = sum(lang == language for lang, _ in labelled) / len(labelled)
+        return prior * math.prod(against_noise) ** (1 / 2)
+
+    labelled = [("en", prose(1)), ("en", prose(2)), ("de", prose(3, 80, "de"))]
+    trained = language_id.train(frame(spark, LABELLED, *labelled), language_id.NgramHasher(2, 9), 0.1)
+    texts = ["Er", "ein ing", "berth ung", "qq", "st ach re"]
+    for row in language_id.identify(documents(spark, list(enumerate(texts))), trained).collect():
+        joint = {language: likelihood(language, row.text) for language in ("de", "en")}
+        assert row.lang_pred == max(joint, key=joint.get)
+        assert row.score == pytest.approx(max(joint.values()) / (1 + sum(joint.values())), rel=1e-4)
+
+
+@pytest.mark.parametrize(("budget", "bits"), [(language_id.MAX_MODEL_BYTES, 16), (5 << 20, 12)])
+def test_three_hundred_languages_share_the_budget(spark, budget, bits):
+    def text(language, seed):
+        letters = random.Random(language).sample("abcdefghijklmnopqrstuvwxyzäöüéèêñ", 6)
+        chance = random.Random(seed)
+        return " ".join("".join(chance.choices(letters, k=5)) for _ in range(150))
+
+    labelled = frame(spark, LABELLED, *((str(n), text(n, n)) for n in range(300))).coalesce(2)
+    trained = language_id.train(labelled, max_model_bytes=budget)
+    assert trained.hasher.bits == bits and trained.log_probabilities.nbytes <= budget
+    unseen = documents(spark, [(n, text(n, 1_000 + n)) for n in range(300)])
+    judged = language_id.identify(unseen, trained).collect()
+    assert all(row.lang_pred == str(row.doc_id) for row in judged)
+
+
+def test_nothing_is_identified_without_labels_and_a_budget_too_small_is_refused(spark):
     docs = documents(spark, [(1, prose(1))])
     judged = language_id.identify(docs, language_id.train(docs))
     assert rows(judged.select("lang_pred", "score")) == [("und", 0)]
     with pytest.raises(ValueError, match="more than 1"):
-        language_id.train(frame(spark, LABELLED, ("a", "x"), ("b", "y")), max_languages=1)
+        language_id.train(frame(spark, LABELLED, ("a", "x"), ("b", "y")), max_model_bytes=2_000)
