@@ -25,7 +25,8 @@ from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.tasks import Columns, with_text_measures
 from tallyhouse.llm.words import WordCache, Words, numbered_lines, tallies
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.checkpoints import materialize
+from tallyhouse.plans.checkpoints import leaves_only_its_result, materialize
+from tallyhouse.plans.sizing import broadcast_if_small
 
 # For each banded measure, the distance from the median that is accepted however uniform a group is.
 TOLERANCES = {
@@ -79,15 +80,19 @@ def measure(docs: DataFrame, piece_model: str | Path, byte_ranks: str | Path) ->
     return with_text_measures(docs, lambda texts: _meter(*shared.value).measure(texts), _MEASURES)
 
 
+@leaves_only_its_result
 def learn_bands(
-    measured: DataFrame, spread: float = 4.0, min_group: int = 20, limits: Limits = LIMITS
+    measured: DataFrame, spread: float = 4.0, prior_texts: float = 5.0, limits: Limits = LIMITS
 ) -> DataFrame:
-    """The ``bands`` of each script, and of each language within it, that has ``min_group`` texts.
+    """The ``bands`` of each script and of each language within it, and their ``documents``.
 
     A band reaches ``spread`` interquartile ranges from the median, but never past the ``limits`` of
     its script. A null ``lang`` stands for the whole script. Quartiles are exact, since rounding
     leaves few distinct values.
 
+    Few texts say little, so a band is the weighted mean of its own and a wider one, which counts
+    like ``prior_texts`` texts: a language leans on its script, and a script on its limits.
+
     So that junk cannot set its own standard, copies of a text count once, and a text that is
     outside the limits or has more symbols than words does not count. Nor can one far quartile
     stretch the range by itself.
@@ -102,16 +107,29 @@ def learn_bands(
         high = F.least(quartiles[1] + reach, fixed[name]["high"])
         return F.struct(low.alias("low"), high.alias("high")).alias(name)
 
+    def leaning_on(prior: Column) -> Column:
+        doubt = prior_texts / (F.col("documents") + prior_texts)
+
+        def edge(name: str, side: str) -> Column:
+            own = F.col("bands")[name][side]
+            return (own + doubt * (prior[name][side] - own)).alias(side)
+
+        edges = (F.struct(edge(name, "low"), edge(name, "high")).alias(name) for name in TOLERANCES)
+        return F.struct(*edges)
+
     fixed = _fixed_bands(limits)
-    return (
+    groups = materialize(
         measured.where((F.size(_outside(fixed)) == 0) & (F.col("n_symbols") <= F.col("n_words")))
         .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
         .select("script", "lang", "text_digest", *TOLERANCES)
         .dropDuplicates(["script", "lang", "text_digest"])
         .groupBy("script", "lang")
         .agg(F.struct(*map(band, TOLERANCES)).alias("bands"), F.count("*").alias("documents"))
-        .where(F.col("documents") >= min_group)
     )
+    scripts = groups.where(F.isnull("lang")).withColumn("bands", leaning_on(fixed))
+    priors = broadcast_if_small(scripts.select("script", F.col("bands").alias("prior")))
+    languages = groups.dropna(subset="lang").join(priors, "script")
+    return scripts.union(languages.withColumn("bands", leaning_on(F.col("prior"))).drop("prior"))
 
 
 def judge(
@@ -128,8 +146,8 @@ def judge(
     A text that is too short or too repetitive has ``base_failed``; null and empty texts do. The
     others set the ``bands`` as in ``learn_bands``, unless those are given.
     ``out_of_band`` names the measures outside the bands of the text's language, or of its script if
-    the language is null or rare. A script without bands is held to its ``limits``. A value on the
-    edge is inside. Other input columns are not returned.
+    the language has none. A script without bands is held to its ``limits``. A value on the edge is
+    inside. Other input columns are not returned.
     """
     counted = measure(docs.select("doc_id", "lang", "text"), piece_model, byte_ranks).drop("text")
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -137,7 +155,7 @@ def judge(
         counted.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
     )
     if bands is None:
-        bands = materialize(learn_bands(measured.where(~F.col("base_failed")), limits=limits))
+        bands = learn_bands(measured.where(~F.col("base_failed")), limits=limits)
     measured = measured.drop("text_digest")
     of_language = bands.select("script", "lang", F.col("bands").alias("of_language"))
     of_script = bands.where(F.isnull("lang")).select("script", F.col("bands").alias("of_script"))

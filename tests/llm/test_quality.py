@@ -123,6 +123,49 @@ def test_the_bands_of_a_scattered_group_end_at_the_limits_of_its_script(spark, v
     assert tuple(fertility.learn_bands(measured).first().bands.chars_per_token) == (0.9, 6.0)
 
 
+def test_bands_narrow_smoothly_as_a_script_gains_texts(spark):
+    values = dict(zip(fertility.TOLERANCES, map(F.lit, (2.0, 2.0, 0.1, 0.9)), strict=True))
+    measured = spark.range(1, 41).select(
+        F.col("id").cast("string").alias("script"),
+        F.explode(F.sequence(F.lit(1), "id")).alias("text_digest"),
+    )
+    plain = {"lang": F.lit(None).cast("string"), "n_symbols": F.lit(0), "n_words": F.lit(99)}
+    bands = fertility.learn_bands(measured.withColumns(values | plain)).orderBy("documents")
+    steps = -np.diff([4.0] + [row.bands.chars_per_token.high for row in bands.collect()])
+    assert (steps > 0).all() and (np.diff(steps) < 0).all() and steps[18:].max() < 0.02
+
+
+def test_verdicts_are_those_of_plain_quartiles(spark, vocabularies):
+    def band(group, name, prior):
+        low, high = limits[name]
+        if not group:
+            return prior
+        first, median, third = np.percentile([round(row[name], 2) for row in group], [25, 50, 75])
+        width = min(third - first, 4 * (median - first), 4 * (third - median))
+        reach = max(4 * width, fertility.TOLERANCES[name])
+        own = np.array([max(median - reach, low), min(median + reach, high)])
+        return (len(group) * own + 5 * np.array(prior)) / (len(group) + 5)
+
+    def is_within(row, bands):
+        return all(bands[name][0] <= row[name] <= bands[name][1] for name in limits)
+
+    limits = dict(zip(fertility.TOLERANCES, fertility.LIMITS["latin"], strict=True))
+    texts = [(lang, prose(n, 200, lang)) for n, lang in enumerate(["en"] * 30 + ["de"] * 4)]
+    texts += [("en", prose(1, 200))] * 9 + [("en", "too short")]
+    noisy = [prose(n, 150) + "".join(f" q{at}z" for at in range(n)) for n in (9, 40, 300)]
+    texts += [(lang, text) for lang in ("en", "de", None) for text in noisy]
+    numbered = ((n, *doc) for n, doc in enumerate(texts))
+    docs = frame(spark, "doc_id long, lang string, text string", *numbered)
+    judged = fertility.judge(docs, *vocabularies).orderBy("doc_id").collect()
+    usable = {texts[r.doc_id]: r for r in judged if not r.base_failed and is_within(r, limits)}
+    script = list({text: row for (_, text), row in usable.items()}.values())
+    for row in judged:
+        language = [each for each in usable.values() if row.lang and each.lang == row.lang]
+        bands = {name: band(language, name, band(script, name, limits[name])) for name in limits}
+        assert row.kept == (not row.base_failed and is_within(row, bands))
+    assert {(row.base_failed, row.kept) for row in judged} == {(0, 0), (0, 1), (1, 0)}
+
+
 def test_scripts_too_rare_to_learn_from_are_held_to_their_limits(spark, vocabularies):
     # Made-up words in a listed and an unlisted script, and made-up junk.
     def respelled(first_letter):
