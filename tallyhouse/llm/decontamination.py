@@ -2,8 +2,9 @@
 
 Of all the k-grams in a window of words, the one with the lowest hash is its fingerprint. Equal
 windows choose the same k-gram at the same place, so joining fingerprints finds every shared window
-while neighbouring windows mostly share theirs. Each hit is then extended to the whole window and
-compared word for word, so a hash collision cannot mark a document.
+while neighbouring windows mostly share theirs. Each hit is then extended to the whole window in its
+document, and that text is looked up among the benchmark's distinct passages, so a hash collision
+cannot mark a document. Items are joined last, so it costs nothing if thousands share a preamble.
 
 Everything here is a built-in Spark expression.
 """
@@ -51,8 +52,8 @@ def find_overlap(
         shared = scratch.save(_shared_fingerprints(texts, windows, gram, scratch))
         suspects = pruned_to(texts, shared.select("row_key")).dropDuplicates(["row_key"])
         searched = suspects.join(_hits(shared, windows).hint("merge"), "row_key")
-        summary = let(_extended(F.col("hits")), _summary)
-        findings = materialize(searched.select("row_key", F.inline(F.array(summary))))
+        extended = scratch.save(searched.select("row_key", F.inline(_extended(F.col("hits")))))
+        findings = materialize(_findings(extended, windows, scratch))
     nothing = {"n_hit": F.lit(0), "passages": F.array(), "item_ids": F.array()}
     counted = docs.withColumn("n_words", F.size(_words()).cast("long"))
     return with_findings(counted, findings).withColumns(
@@ -149,36 +150,65 @@ def _shared_fingerprints(
 
 
 def _hits(shared: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each ``row_key``, its ``hits``: the windows that may stand in it, and where."""
+    """For each ``row_key``, its ``hits``: where a window of any item may stand, and how long."""
+    shapes = windows.select("fingerprint", "offset", "length").distinct()
     start = F.col("place") - F.col("offset")
-    hit = F.struct(start.alias("start"), "length", "passage", "item_id")
-    pairs = skew_join(shared, windows, ["fingerprint"], spread_by=["row_key", "place"])
-    return pairs.where(start >= 0).groupBy("row_key").agg(F.collect_list(hit).alias("hits"))
+    hit = F.struct(start.alias("start"), "length")
+    pairs = skew_join(shared, shapes, ["fingerprint"], spread_by=["row_key", "place"])
+    return pairs.where(start >= 0).groupBy("row_key").agg(F.collect_set(hit).alias("hits"))
 
 
 def _extended(hits: Column) -> Column:
-    """The hits around whose fingerprint the whole window stands."""
+    """Each hit with the ``passage`` that stands around its fingerprint in the document."""
 
-    def confirmed(words: Column) -> Column:
-        def is_whole(hit: Column) -> Column:
+    def spelled(words: Column) -> Column:
+        def with_passage(hit: Column) -> Column:
             found = F.slice(words, hit["start"] + 1, hit["length"])
-            return _folded(F.concat_ws(" ", found)) == hit["passage"]
+            return hit.withField("passage", _folded(F.concat_ws(" ", found)))
 
-        return F.filter(hits, is_whole)
+        return F.transform(hits, with_passage)
 
-    return let(_words(), confirmed)
+    return let(_words(), spelled)
+
+
+def _findings(extended: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``row_key``, what the hits come to whose passage the benchmark really has.
+
+    Passages that stand in the very same items have the same ``holders``, a 128-bit digest of those
+    items. So a document meets the items of a shared preamble once, not once for each window.
+    """
+    passage = ["passage", "length"]
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2)))
+    dictionary = scratch.save(windows.groupBy(*passage).agg(digest.alias("holders")))
+    held = skew_join(windows, dictionary, passage, spread_by=["item_id"])
+    items = held.select("holders", "item_id").distinct()
+    verified = scratch.save(
+        skew_join(extended, dictionary, passage, spread_by=["row_key", "start"])
+        .groupBy("row_key")
+        .agg(
+            F.collect_list(F.struct("start", "length")).alias("matches"),
+            F.collect_set("holders").alias("holders"),
+        )
+    )
+    quoting = verified.select("row_key", F.explode("holders").alias("holders"))
+    listed = (
+        skew_join(quoting, items, ["holders"], spread_by=["row_key"])
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    summary = F.inline(F.array(let(F.col("matches"), _summary)))
+    return verified.select("row_key", summary).join(listed, "row_key")
 
 
 def _summary(matches: Column) -> Column:
     def places(match: Column) -> Column:
         return F.sequence(match["start"], match["start"] + match["length"] - 1)
 
-    covered = F.sort_array(F.array_distinct(F.flatten(F.transform(matches, places))))
-    return F.struct(
-        F.size(covered).cast("long").alias("n_hit"),
-        let(covered, _passages).alias("passages"),
-        F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))).alias("item_ids"),
-    )
+    def described(covered: Column) -> Column:
+        n_hit = F.size(covered).cast("long").alias("n_hit")
+        return F.struct(n_hit, _passages(covered).alias("passages"))
+
+    return let(F.sort_array(F.array_distinct(F.flatten(F.transform(matches, places)))), described)
 
 
 def _passages(places: Column) -> Column:

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import find_overlap
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose
@@ -46,6 +48,22 @@ def test_only_ascii_case_and_punctuation_are_ignored_and_nine_words_are_too_few(
     assert [n_hit for _, _, n_hit, *_ in found] == [10, 0, 0, 20]
 
 
+def test_hits_do_not_grow_with_the_items_that_share_a_preamble(spark, as_if_huge, monkeypatch):
+    largest, hits = [], decontamination._hits
+
+    def measured_hits(*arguments):
+        found = hits(*arguments)
+        largest.append(found.agg(F.max(F.size("hits"))).first()[0])
+        return found
+
+    monkeypatch.setattr(decontamination, "_hits", measured_hits)
+    items = [(n, f"{prose(0, 50)} {prose(n + 1, 8)}") for n in range(2_000)]
+    docs = [(1, " ".join(text for _, text in items[:12])), (2, items[7][1][-90:]), (3, prose(-9))]
+    for count in (1, len(items)):
+        found = assert_equals_brute_force(spark, docs, items[:count])
+    assert len(found[0][-1]) == 2_000 and largest[1] <= min(1.3 * largest[0], found[0][1])
+
+
 def test_odd_rows_on_both_sides(spark, odd_rows):
     quoted = prose(4)[40:160]
     items = [(10, quoted), (10, quoted), (9, quoted), (None, prose(7)), (2, "ONE"), (3, "ab ab ab")]
