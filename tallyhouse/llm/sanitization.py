@@ -4,7 +4,7 @@ Masking an address is of little use if the name beside it occurs nowhere else. T
 term about a protected entity is their pointwise mutual information as a share of the entity's own
 information content, both estimated from document counts over the whole corpus. At 1, seeing the
 term is as good as seeing the entity. A term at or above the threshold is generalized to its first
-characters, or removed if even those reach the threshold.
+characters, or removed if even those reach the threshold. See ``disclosure`` for the counting.
 
 Everything here is a built-in Spark expression.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import row_key, spare_name, with_findings
+from tallyhouse.llm.disclosure import ANY_ENTITY, Estimate, risky_forms
 from tallyhouse.llm.expressions import first_numbers, let, matches, running, with_spans_replaced
 from tallyhouse.llm.identifiers import DETECTORS, Detector, identifier_spans
 from tallyhouse.operators.joins import skew_join
@@ -81,85 +82,46 @@ def with_sanitized_texts(docs: DataFrame, policy: Policy = Policy()) -> DataFram
 
 def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """For each affected ``row_key``, its sorted ``terms``, each with whether to ``remove`` it."""
-    total = docs.count()
+    estimate = Estimate(docs.count(), policy.threshold, policy.smoothing)
+    forms = docs.select(F.explode(let(_terms(_text()), _forms)).alias("form"))
+    counts = forms.groupBy("form").agg(F.count("*").alias("with_form"))
     with Scratch(docs.sparkSession) as scratch:
-        pairs = scratch.save(_pairs(docs, total, policy, scratch))
-        rated = _disclosures(pairs, total, policy.smoothing)
-        risky = scratch.save(rated.where(F.col("disclosure") >= policy.threshold))
-        keys, spread = ["entity", "form"], ["row_key"]
-        plain = pairs.where(~F.col("form").endswith("*")).select("row_key", *keys)
-        exposed = skew_join(plain, risky, keys, "left_semi", spread_by=spread)
-        general = scratch.save(
-            exposed.withColumns({"term": F.col("form"), "form": _generalized(F.col("form"))})
-        )
+        marked = scratch.save(_documents_with_entities(docs, policy.detectors))
+        verdicts = _verdicts(scratch.save(risky_forms(marked, counts, estimate, scratch)))
+        terms = marked.select("row_key", "group", F.explode("forms").alias("term"))
         return materialize(
-            skew_join(general, risky, keys, "left", spread_by=spread)
-            .groupBy("row_key", "term")
-            .agg((F.count("disclosure") > 0).alias("remove"))
+            skew_join(terms, verdicts, ["group", "term"], spread_by=["row_key"])
             .groupBy("row_key")
-            .agg(F.sort_array(F.collect_list(F.struct("term", "remove"))).alias("terms"))
+            .agg(F.sort_array(F.collect_set(F.struct("term", "remove"))).alias("terms"))
         )
 
 
-def _pairs(docs: DataFrame, total: int, policy: Policy, scratch: Scratch) -> DataFrame:
-    """Each document's entities with each ``form`` in it: a term or the generalization of one.
-
-    A form is left out only if it is too common to reach the threshold even by standing in all of
-    the entity's documents.
-    """
-    marked = scratch.save(_documents_with_entities(docs, policy.detectors))
-    held = marked.select("row", "row_key", F.explode("forms").alias("form"))
-    forms = (
-        docs.select(F.explode(let(_terms(_text()), _forms)).alias("form"))
-        .groupBy("form")
-        .agg(F.count("*").alias("with_form"))
-    )
-    counted = skew_join(held, forms, ["form"], spread_by=["row"])
-    with_entity = F.col("with_entity")
-    most = F.ceil(with_entity * F.pow(total / with_entity, 1 - policy.threshold))
-    return counted.join(_entities(marked, scratch), "row").where(F.col("with_form") <= most)
-
-
 def _documents_with_entities(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """The distinct ``entities`` and ``forms`` of each ``row`` that has identifiers."""
+    """The distinct ``entities`` of each row that has any, their digest, and the row's ``forms``.
 
-    def contents(spans: Column) -> Column:
-        named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["entity"]))
-        forms = let(_terms(_text()), _forms)
-        both = F.struct(F.array_distinct(named).alias("entities"), forms.alias("forms"))
-        return F.when(F.size(spans) > 0, F.array(both))
-
-    numbered = docs.select("text", row_key(), F.monotonically_increasing_id().alias("row"))
-    found = let(identifier_spans(_text(), detectors), contents)
-    return numbered.select("row_key", "row", F.inline(found))
-
-
-def _entities(marked: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``entity`` of each ``row``, and the number of documents ``with_entity``.
-
-    Entities that stand in the very same rows have the same disclosures, so one speaks for them all.
-    Otherwise a long list of addresses would pair each of them with each of its terms.
+    A form is a term or the generalization of one.
     """
-    mentions = marked.select("row", F.explode("entities").alias("entity"))
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
-    speakers = scratch.save(
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("with_entity"), digest.alias("rows"))
-        .groupBy("with_entity", "rows")
-        .agg(F.min("entity").alias("entity"))
-        .drop("rows")
-    )
-    return skew_join(mentions, speakers, ["entity"], spread_by=["row"])
-
 
-def _disclosures(pairs: DataFrame, total: int, smoothing: float) -> DataFrame:
-    """The ``disclosure`` of each ``form`` about each ``entity``, among ``total`` documents."""
-    counted = pairs.groupBy("entity", "form", "with_entity", "with_form").count()
-    both = F.col("count")
-    information = F.log(total / F.col("with_entity"))
-    least_apart = smoothing * (2 - both / F.col("with_entity"))
-    mutual = information + F.log(both / F.greatest("with_form", both + least_apart))
-    return counted.select("entity", "form", F.try_divide(mutual, information).alias("disclosure"))
+    def contents(entities: Column) -> Column:
+        group = F.unhex(F.md5(F.to_json(entities))).alias("group")
+        forms = let(_terms(_text()), _forms).alias("forms")
+        found = F.struct(entities.alias("entities"), group, forms)
+        return F.when(F.size(entities) > 0, F.array(found))
+
+    spans = identifier_spans(_text(), detectors)
+    named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["entity"]))
+    return docs.select(row_key(), F.inline(let(F.sort_array(F.array_distinct(named)), contents)))
+
+
+def _verdicts(risks: DataFrame) -> DataFrame:
+    """Each group's revealing terms. One is to ``remove`` if its stem reveals the same entity."""
+    is_stem, keys = F.col("form").endswith("*"), ["group", "with_entity", "entity", "form"]
+    either = F.explode(F.array("entity", F.lit(ANY_ENTITY)))
+    stems = risks.where(is_stem).withColumn("entity", either).groupBy(*keys).count()
+    stemmed = {"term": F.col("form"), "form": _generalized(F.col("form"))}
+    terms = risks.where(~is_stem).withColumns(stemmed)
+    rated = skew_join(terms, stems, keys, "left", spread_by=["term"])
+    return rated.groupBy("group", "term").agg((F.count("count") > 0).alias("remove"))
 
 
 def _text() -> Column:

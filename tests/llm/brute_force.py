@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections import Counter
@@ -54,6 +55,36 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
+def revealing_spans(texts: Sequence[str], threshold: float) -> list[list[tuple[str, int, int]]]:
+    """For each text, the terms outside identifiers that disclose an entity of that text."""
+
+    def stem(term: str) -> str:
+        return f"{term[: min(len(term) // 2, 3)]}*"
+
+    def reveals(form: str, entity: tuple) -> bool:
+        with_entity, both = len(holders[entity]), len(holders[entity] & holders[form])
+        information = math.log(len(texts) / with_entity)
+        share = both / max(len(holders[form]), both + 2 - both / with_entity)
+        return information > 0 and (information + math.log(share)) / information >= threshold
+
+    masks = [identifiers(text) for text in texts]
+    terms = [list(re.finditer(r"[^\W_]+", text.lower())) for text in texts]
+    entities, holders, found = [], {}, []
+    for row, text in enumerate(texts):
+        entities.append({(kind, text[start:end].lower()) for kind, start, end in masks[row]})
+        for each in (*entities[row], *(form for t in terms[row] for form in (t[0], stem(t[0])))):
+            holders.setdefault(each, set()).add(row)
+    for row in range(len(texts)):
+        kinds, masked = {}, {at for _, start, end in masks[row] for at in range(start, end)}
+        for term in {match[0] for match in terms[row]}:
+            if revealed := [entity for entity in entities[row] if reveals(term, entity)]:
+                must_go = any(reveals(stem(term), entity) for entity in revealed)
+                kinds[term] = "removed" if must_go else "generalized"
+        exposed = (t for t in terms[row] if t[0] in kinds and t.start() not in masked)
+        found.append([(kinds[match[0]], *match.span()) for match in exposed])
+    return found
+
+
 def overlap(text: str | None, items: Sequence[tuple], window: int = 10) -> tuple:
     """The number of words, the places of the words in benchmark windows, and the items found."""
 

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import disclosure
 from tallyhouse.llm.identifiers import Detector, identifier_spans
 from tallyhouse.llm.sanitization import Policy, sanitize
 from tests.llm import brute_force
@@ -18,6 +20,16 @@ def found_in(spark, texts):
     return [[(span.kind, span.start, span.end) for span in found] for (found,) in rows(spans)]
 
 
+def assert_terms_equal_brute_force(spark, texts, threshold):
+    result = sanitize(documents(spark, list(enumerate(texts))), Policy(threshold=threshold))
+    found = [
+        [(s.kind, s.start, s.end) for s in spans if s.kind in ("generalized", "removed")]
+        for (spans,) in rows(result.orderBy("doc_id").select("spans"))
+    ]
+    assert found == brute_force.revealing_spans(texts, threshold)
+    return {span[0] for spans in found for span in spans}
+
+
 def test_identifiers_are_those_of_the_plain_patterns(spark):
     chance = random.Random(1)
     parts = [*"@.-+ ()_0159aZé😀\n", "a@b.c", "1.2.3.4", "256", "0000255", CARD, "+1 (555) 010-99"]
@@ -89,6 +101,38 @@ def test_every_name_in_a_long_list_of_addresses_is_found(spark):
     assert len(result.spans) == 20_000
 
 
+@pytest.mark.parametrize("threshold", [0.55, 0.78])
+def test_revealing_terms_are_those_of_rating_every_pair(spark, as_if_huge, threshold):
+    chance, texts = random.Random(3), []
+    for _ in range(400):
+        count = chance.choice([0, 0, 1, 2, 6])
+        people = [int(chance.paretovariate(0.45)) % 150 for _ in range(count)]
+        names = [f"{chr(97 + n % 26)}{n % 7}name{n}" for n in people if chance.random() < 0.7]
+        others = [f"{chr(97 + n % 26)}{n % 5}word{n}" for n in chance.sample(range(500), 4)]
+        texts.append(" , ".join([*names, *(f"10.0.{n}.1" for n in people), *others]))
+    kinds = assert_terms_equal_brute_force(spark, texts + texts[:30], threshold)
+    assert kinds == {"generalized", "removed"}
+
+
+def test_a_directory_of_addresses_that_recur_makes_pairs_in_proportion(spark, monkeypatch):
+    made, pairs = [], disclosure._pairs
+
+    def counted_pairs(*arguments):
+        found = pairs(*arguments)
+        made.append(found.count())
+        return found
+
+    def corpus(size):
+        directory = " ".join(f"{n}first {n}last u{n}@example.com" for n in range(size))
+        letters = [f"dear {n}last at u{n}@example.com" for n in range(size)]
+        return [directory, f"{directory} revised", *letters, *["the rest"] * 300]
+
+    monkeypatch.setattr(disclosure, "_pairs", counted_pairs)
+    assert assert_terms_equal_brute_force(spark, corpus(500), 0.8)
+    sanitize(documents(spark, list(enumerate(corpus(5_000)))))
+    assert made[0] <= 5 * 500 and made[1] <= 5 * 5_000
+
+
 def test_copies_are_assessed_and_nested_spans_are_masked_once(spark):
     texts = ["Zyxford 10.0.0.1"] * 5 + ["﻿x 10.0.0.1@a.b﻿", "+000000000000"] + ["plain"] * 50
     result = sanitize(documents(spark, list(enumerate(texts)))).select("sanitized_text").distinct()
