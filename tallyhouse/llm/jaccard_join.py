@@ -6,12 +6,14 @@ verified.
 
 1. Documents with equal sets are merged.
 2. In hash order, a set is ruled out if too many of its first shingles occur in no other set.
-3. The rest are sorted rarest first, which keeps boilerplate out of their prefixes. Sets that look
-   alike form a family, which is cut into blocks of bounded size.
+3. Shingles that stand in the very same sets make a *bundle*. Sets are sorted by bundle, rarest
+   first, which keeps boilerplate out of their prefixes. Sets that look alike form a family, which
+   is cut into blocks of bounded size.
 4. Within each block, the filters of all orders are intersected and the remaining pairs verified.
    Only link counts and a spanning forest leave the task, never the pairs.
-5. The same happens between blocks, among the sets that share a prefix across them. Sets that step 4
-   connected with the centre of their family need not meet, so a flood of near copies stays linear.
+5. Between blocks, the filters are applied to small postings before any set is shuffled; see
+   ``jaccard_routes``. Sets that step 4 connected with the centre of their family need not meet, so
+   a flood of near copies stays linear.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from xxhash import xxh3_128_digest
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.llm.corpus import row_key, spare_name
+from tallyhouse.llm.jaccard_routes import BUNDLE_HASH_BITS, as_sets, reordered, unbundled, visits
 from tallyhouse.llm.ragged import Ragged, run_offsets
 from tallyhouse.llm.tasks import Columns, map_groups, with_text_measures
 from tallyhouse.llm.words import Words, scramble
@@ -40,6 +43,8 @@ from tallyhouse.plans.sizing import broadcast_if_small, shuffle_partitions
 # The screening looks this many times further than a prefix, to see past shared boilerplate.
 _SCREENING_DEPTH = 1.6
 _WORDS_PER_STEP = 1 << 20
+# A family is spread over the partitions only as far as its blocks keep so many sets.
+_MIN_BLOCK_SETS = 48
 
 
 @dataclass(frozen=True)
@@ -178,8 +183,9 @@ def _rarest_first(
 ) -> DataFrame:
     """Each set's ``shingles`` that other suspects have too, and how many are in its ``prefix``.
 
-    Shingles that no other suspect has come first in every order, so they only shorten the prefix.
-    A set's ``family`` is the earliest set with most of its shingles.
+    Each is given as the id of its bundle. Shingles that no other suspect has come first in every
+    order, so they only shorten the prefix. A set's ``family`` is the earliest set with most of its
+    shingles.
     """
 
     def all_shingles(batch: pa.Array) -> Columns:
@@ -189,12 +195,16 @@ def _rarest_first(
     once = chosen.dropDuplicates(["set_id"])
     spelled = with_text_measures(once, all_shingles, "shingles array<long>")
     postings = scratch.save(spelled.select("set_id", F.explode("shingles").alias("shingle")))
+    rarity = F.shiftleft(F.length(F.bin(F.count("*"))).cast("long"), BUNDLE_HASH_BITS)
+    holders = F.shiftrightunsigned(F.bit_xor(F.xxhash64("set_id")), 64 - BUNDLE_HASH_BITS)
+    bundle = rarity.bitwiseOR(holders).alias("bundle")
     shared = scratch.save(
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min("set_id").alias("earliest"))
+        .agg(F.count("*").alias("sets"), F.min("set_id").alias("earliest"), bundle)
         .where(F.col("sets") > 1)
+        .drop("sets")
     )
-    by_rarity = F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"]
+    by_rarity = F.sort_array(F.collect_list("bundle"))
     unshared = F.col("n_shingles") - F.size("shingles")
     return scratch.save(
         skew_join(postings, shared, ["shingle"], spread_by=["set_id"])
@@ -209,9 +219,9 @@ def _rarest_first(
 
 def _in_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each set's ``block``, and its family's number of ``blocks`` and least unusual set."""
-    load = F.greatest(
-        F.count("*") / similarity.block_sets, F.sum("n_shingles") / similarity.block_shingles
-    )
+    spread = F.least(F.count("*") / _MIN_BLOCK_SETS, F.lit(shuffle_partitions(sets)))
+    by_size = F.count("*") / similarity.block_sets, F.sum("n_shingles") / similarity.block_shingles
+    load = F.greatest(*by_size, spread)
     centre = F.max_by("set_id", F.struct("prefix", "set_id"))
     sized = with_group_values(sets, ["family"], ["set_id"], blocks=F.ceil(load), centre=centre)
     return sized.withColumn("block", _block(F.pmod(F.xxhash64("set_id"), "blocks") + 1))
@@ -244,19 +254,8 @@ def _links(
         connected = within.select("set_id", F.col("root").alias("centre"), "root").distinct()
         group = F.when(F.isnull("root"), F.col("block")).otherwise(_block(F.lit(0).cast("long")))
         grouped = members.join(connected, ["set_id", "centre"], "left").withColumn("group", group)
-    return within.union(meet(members.join(_visits(grouped, scratch), "set_id")))
-
-
-def _visits(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``set_id`` with the ``host`` blocks in which another ``group`` shares its prefix."""
-    prefix = F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("shingle")
-    prefixes = scratch.save(members.select("set_id", "block", "group", prefix))
-    hosts = prefixes.select("shingle", "group", "block").distinct().toDF("shingle", "other", "host")
-    groups = prefixes.select("shingle", "group").distinct()
-    routes = skew_join(hosts, groups, ["shingle"], spread_by=["host"], probe=prefixes)
-    routes = routes.where(F.col("group") != F.col("other"))
-    visits = skew_join(prefixes, routes, ["shingle", "group"], spread_by=["set_id"])
-    return visits.where(F.col("host") != F.col("block")).select("set_id", "host").distinct()
+    routes = visits(grouped, similarity.min_percent, similarity.orders, scratch)
+    return within.union(meet(members.join(routes, "set_id")))
 
 
 def _components(links: DataFrame, suspects: DataFrame, scratch: Scratch) -> DataFrame:
@@ -280,17 +279,15 @@ def _link_blocks(similarity: Similarity, guests: pa.Table) -> Columns:
         guests[name].to_numpy()
         for name in ("set_id", "n_shingles", "copies", "prefix", "block", "host")
     )
-    lists = guests["shingles"].combine_chunks()
-    hashes, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    sets = Ragged.of(numbers, lists.value_lengths().to_numpy())
+    sets = as_sets(guests["shingles"].combine_chunks())
 
     fits = 100 * sizes[:, None] >= similarity.min_percent * sizes
     pairs = np.argwhere(np.triu(fits & fits.T & (host[:, None] == block), 1))
     in_prefix = sets.places < prefix[sets.owners]
     for order in range(similarity.orders):
-        ordered = _reordered(sets, hashes, seed=order) if order else sets
+        ordered = reordered(sets, order) if order else sets
         pairs = pairs[_overlaps(ordered.where(in_prefix), pairs) > 0]
-    common = _overlaps(sets, pairs)
+    common = _overlaps(unbundled(sets), pairs)
     pairs = pairs[100 * common >= similarity.min_percent * (sizes[pairs].sum(axis=1) - common)]
 
     links = np.zeros(len(ids), np.int64)
@@ -299,12 +296,6 @@ def _link_blocks(similarity: Similarity, guests: pa.Table) -> Columns:
     return {"set_id": ids[linked], "root": roots[linked], "links": links[linked]}
 
 
-def _reordered(sets: Ragged, hashes: np.ndarray, seed: int) -> Ragged:
-    """The sets renumbered and sorted by an order that is the same in every task."""
-    ranks = np.argsort(np.argsort(scramble(hashes.view(np.uint64) + np.uint64(seed))))
-    return Ragged(np.sort(sets.owners << 32 | ranks[sets.values]) & 0xFFFFFFFF, sets.offsets)
-
-
 def _overlaps(sets: Ragged, pairs: np.ndarray) -> np.ndarray:
     """How many values the two sets of each pair share, counted on bitmaps."""
     values, columns = np.unique(sets.values, return_inverse=True)

@@ -47,15 +47,44 @@ def test_small_sets_that_often_lie_on_the_threshold(spark, percent, count_links)
     assert_equals_brute_force(spark, list(enumerate(texts)), similarity, count_links)
 
 
-def test_blocks_of_one_flood_of_near_copies_never_visit_each_other(spark, monkeypatch):
-    visited, visits = [], jaccard_join._visits
+@pytest.fixture
+def visited(monkeypatch):
+    """The number of visits to other blocks in each run."""
+    counts, visits = [], jaccard_join.visits
 
     def counted_visits(*arguments):
         found = visits(*arguments)
-        visited.append(found.count())
+        counts.append(found.count())
         return found
 
-    monkeypatch.setattr(jaccard_join, "_visits", counted_visits)
+    monkeypatch.setattr(jaccard_join, "visits", counted_visits)
+    return counts
+
+
+def filled_templates(count, choices):
+    """One text of 200 words with ten slots, each filled with one of so many words."""
+    chance, words, texts = random.Random(choices), [f"w{n}" for n in range(200)], []
+    for _ in range(count):
+        words[10::20] = [f"v{chance.randrange(choices)}" for _ in range(10)]
+        texts.append(" ".join(words))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_templated_family_visits_little_more_than_its_links(spark, visited, count_links):
+    docs = filled_templates(700, choices=6)
+    expected = assert_equals_brute_force(spark, docs, Similarity(4, 85), count_links)
+    links = sum(row[3] for row in expected)
+    assert 0 < links and visited[0] < 10 * links
+
+
+def test_a_large_templated_family_without_links_stays_at_home(spark, visited):
+    docs = documents(spark, filled_templates(8_000, choices=30))
+    classes = similarity_classes(docs, Similarity(4, 85))
+    assert classes.where("doc_id != component_id").count() < 5 and visited[0] < 100
+
+
+def test_blocks_of_one_flood_of_near_copies_never_visit_each_other(spark, visited):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(prose(1)), "id").alias("text")
     )
