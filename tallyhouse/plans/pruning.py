@@ -15,6 +15,15 @@ def pruned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The share of the other rows that gets through grows smoothly with the number of keys: about one
     in eight for each million.
     """
+    return _by_hash(rows, keys, "left_semi")
+
+
+def pruned_away(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``pruned_to`` drops, none of which matches a row of ``keys``."""
+    return _by_hash(rows, keys, "left_anti")
+
+
+def _by_hash(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key_hash = F.pmod(F.hash(*keys.columns), F.lit(_HASH_VALUES))
-    wanted = keys.select(key_hash.alias("_key_hash")).distinct()
-    return rows.join(F.broadcast(wanted), key_hash == F.col("_key_hash"), "left_semi")
+    wanted = F.broadcast(keys.select(key_hash.alias("_key_hash")).distinct())
+    return rows.join(wanted, key_hash == wanted["_key_hash"], how)
