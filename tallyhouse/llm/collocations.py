@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.stripes import Guide, extensions, merged_stripes
+from tallyhouse.llm.stripes import Guide, extensions, merged_stripes, stripe_buckets
 from tallyhouse.operators.groups import top_k_per_group
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.checkpoints import leaves_only_its_result, materialize
@@ -35,7 +35,8 @@ class Mining:
 
     The other settings affect only speed and memory: the occurrences of a prefix that one shard of
     its stripe takes, and the size of the broadcast filter of frequent prefixes, which prunes less
-    and less once there are more of them than a third of its bytes.
+    and less once there are more of them than half its bytes. The stripes of about ``bucket_bytes``
+    of text are merged together, and one shuffle cuts a batch into at most ``fanout`` parts.
     """
 
     max_words: int = 3
@@ -43,10 +44,12 @@ class Mining:
     subsumed_percent: int = 50
     shard_size: int = 20_000
     filter_bytes: int = 16 << 20
+    bucket_bytes: int = 2 << 20
+    fanout: int = 512
 
     def __post_init__(self) -> None:
-        if self.max_words < 2 or self.min_count < 1:
-            raise ValueError("max_words must be at least 2, and min_count at least 1")
+        if min(self.max_words, self.fanout) < 2 or self.min_count < 1:
+            raise ValueError("max_words and fanout must be at least 2, and min_count at least 1")
 
 
 @leaves_only_its_result
@@ -61,14 +64,16 @@ def score_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     A null ``lang`` is ``und`` and a null text is empty. Other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
-    levels = [materialize(merged_stripes(texts, None, mining.min_count))]
+    buckets = stripe_buckets(texts, mining.bucket_bytes, mining.fanout)
+    levels = [materialize(merged_stripes(texts, None, mining.min_count, buckets))]
     for words in range(1, mining.max_words):
         guide = Guide.of(extensions(levels[-1]), words, mining.shard_size, mining.filter_bytes)
-        levels.append(materialize(merged_stripes(texts, guide, mining.min_count)))
+        levels.append(materialize(merged_stripes(texts, guide, mining.min_count, buckets)))
     sizes = materialize(levels[0].groupBy("lang").agg(F.sum("total").alias("n")))
     stripes = reduce(DataFrame.union, levels[1:])
-    most = F.max(F.array_max(F.map_values("next_words"))).alias("most")
-    prefixes = materialize(stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("total"), most))
+    total, most = F.sum("total"), F.max(F.array_max(F.map_values("next_words")))
+    by_prefix = stripes.groupBy("lang", "prefix")
+    prefixes = materialize(by_prefix.agg(total.alias("total"), most.alias("most")))
 
     candidates = extensions(stripes)
     is_subsumed = 100 * F.col("most") >= mining.subsumed_percent * F.col("a")
@@ -103,7 +108,8 @@ def _weakest_cuts(candidates: DataFrame, prefixes: DataFrame) -> DataFrame:
     counted = cuts
     for name, part in parts.items():
         totals = prefixes.select("lang", "prefix", F.col("total").alias(name))
-        keyed, probe = (rows.withColumn("prefix", F.concat_ws(" ", part)) for rows in (counted, cuts))
+        prefix = F.concat_ws(" ", part)
+        keyed, probe = counted.withColumn("prefix", prefix), cuts.withColumn("prefix", prefix)
         counted = skew_join(keyed, totals, ["lang", "prefix"], spread_by=["phrase"], probe=probe)
     weakest = F.min(F.struct(F.expr(_SCORE).alias("score"), "cut", *parts)).alias("weakest")
     by_phrase = counted.groupBy("lang", "phrase").agg(F.max("a").alias("a"), weakest)

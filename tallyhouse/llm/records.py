@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from tallyhouse.llm.ragged import Ragged, run_offsets
+from tallyhouse.llm.ragged import run_offsets
 from tallyhouse.llm.tasks import Columns, map_runs
 from tallyhouse.llm.words import scramble
 
-Records = Mapping[str, np.ndarray]
+# Records of one size are structured arrays, and any others Arrow batches.
+Records = Mapping[str, np.ndarray | pa.RecordBatch]
 
 
 def records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
@@ -37,7 +38,7 @@ def records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
 class Buckets:
     """``count`` buckets for records of the named ``layouts``, by their first, 64-bit field."""
 
-    layouts: Mapping[str, np.dtype]
+    layouts: Mapping[str, np.dtype | pa.Schema]
     count: int
     fanout: int
 
@@ -80,17 +81,16 @@ class Buckets:
         return widths
 
     def _pack(self, parts: Records, width: int) -> Columns:
-        targets = {
-            name: scramble(rows[rows.dtype.names[0]].astype(np.uint64)) % self.count // width
-            for name, rows in parts.items()
-        }
+        keys = {name: np.asarray(rows[self.layouts[name].names[0]]) for name, rows in parts.items()}
+        targets = {name: scramble(keys[name].view("u8")) % self.count // width for name in parts}
         used = np.unique(np.concatenate(list(targets.values())))
         packed, compress = {"bucket": used.view(np.int64)}, ZstdCompressor(level=1).compress
         for name, target in targets.items():
             order = np.argsort(target.astype(np.min_scalar_type(self.count)), kind="stable")
             offsets = np.append(np.searchsorted(target[order], used), len(order))
-            cells = Ragged(parts[name].take(order), offsets)
-            packed[name] = [compress(cell.tobytes()) if len(cell) else None for cell in cells]
+            ordered = parts[name].take(order)
+            cells = (ordered[start:end] for start, end in pairwise(offsets.tolist()))
+            packed[name] = [compress(_as_bytes(cell)) if len(cell) else None for cell in cells]
         return packed
 
     def _each_bucket(
@@ -104,6 +104,13 @@ class Buckets:
         return map_runs(cells, "bucket", apply, schema)
 
 
-def _unpack(cells: pa.Array, layout: np.dtype) -> np.ndarray:
+def _as_bytes(rows: np.ndarray | pa.RecordBatch) -> bytes | pa.Buffer:
+    return rows.tobytes() if isinstance(rows, np.ndarray) else rows.serialize()
+
+
+def _unpack(cells: pa.Array, layout: np.dtype | pa.Schema) -> np.ndarray | pa.RecordBatch:
     parts = map(ZstdDecompressor().decompress, cells.drop_null().to_pylist())
-    return np.frombuffer(b"".join(parts), layout)
+    if isinstance(layout, np.dtype):
+        return np.frombuffer(b"".join(parts), layout)
+    batches = [pa.ipc.read_record_batch(part, layout) for part in parts]
+    return pa.concat_batches(batches or [pa.RecordBatch.from_pylist([], layout)])

@@ -6,14 +6,13 @@ and the count of its commonest extension.
 
 Prefixes are lengthened one word at a time, beginning with the empty one, and each length is guided
 by the frequent phrases of the one before. A rare prefix gets no stripe, and the stripe of a very
-common one is cut into shards by the next word.
+common one is cut into shards by the next word. Most stripes are tiny, so they travel packed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +22,23 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.ragged import Ragged, run_offsets, utf8_bytes
-from tallyhouse.llm.tasks import Columns, map_batches, map_runs, text_batches
+from tallyhouse.llm.records import Buckets, Records
+from tallyhouse.llm.tasks import Columns, map_batches, text_batches
 from tallyhouse.llm.words import Words, scramble
-from tallyhouse.plans.sizing import shuffle_partitions
 
 # No phrase reaches across these characters.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 # The counter for the end of a piece, and for all next words that cannot make a frequent phrase.
 _REST = ""
-_PARTIAL = "stripe long, lang string, prefix string, next_words map<string, long>"
+_COUNTER = pa.map_(pa.string(), pa.int64())
+_PARTIAL = pa.schema({"slot": "int64", "lang": "utf8", "prefix": "utf8", "next_words": _COUNTER})
 _MERGED = "lang string, prefix string, total long, next_words map<string, long>"
 _MAX_SHARDED_PREFIXES = 1 << 18
 _PHRASES_PER_FILTER_CELL = 4
+# Stripes are addressed by slots, which compress far better than their hashes.
+_SLOTS_PER_BUCKET = 32
+_TO_LINE_BREAKS = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS))
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class Guide:
         """Sum up each ``phrase`` with its ``lang`` and count, ``a``, within a bounded size."""
         count, total = frequent.agg(F.count("*"), F.sum("a")).first()
         size = max(min(count // _PHRASES_PER_FILTER_CELL, filter_bytes // 8), 1)
-        shard_size = max(shard_size, (total or 0) // _MAX_SHARDED_PREFIXES)
+        is_wide = F.col("a") > max(shard_size, (total or 0) // _MAX_SHARDED_PREFIXES)
 
         def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
@@ -68,7 +71,7 @@ class Guide:
         schema, cells = "a long, hash long, cell long, bits long", np.zeros(size, np.int64)
         used = map_batches(frequent, hashed, schema).groupBy("cell").agg(F.bit_or("bits")).toArrow()
         cells[used[0].to_numpy()] = used[1].to_numpy()
-        common = map_batches(frequent.where(F.col("a") > shard_size), hashed, schema).toArrow()
+        common = map_batches(frequent.where(is_wide), hashed, schema).toArrow()
         wide = np.append(common["hash"].to_numpy(), -1).view(np.uint64)
         shards, order = np.append(-(-common["a"].to_numpy() // shard_size), 1), np.argsort(wide)
         return cls(words, cells.view(np.uint64), wide[order], shards[order].view(np.uint64))
@@ -84,21 +87,36 @@ class Guide:
         return np.where(self.wide.take(places) == hashes, self.shards.take(places), 1)
 
 
-def merged_stripes(texts: DataFrame, guide: Guide | None, min_count: int) -> DataFrame:
+def stripe_buckets(texts: DataFrame, bucket_bytes: int, fanout: int) -> Buckets:
+    """Enough buckets for each to take the stripes of about ``bucket_bytes`` of these texts."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return Buckets({"stripes": _PARTIAL}, size // bucket_bytes | 1, fanout)
+
+
+def merged_stripes(
+    texts: DataFrame, guide: Guide | None, min_count: int, buckets: Buckets
+) -> DataFrame:
     """The stripes of each ``lang``: for the prefixes of a guide, or without one the empty prefix.
 
-    A ``prefix`` has one row for each shard. The rows' ``total`` adds up to its occurrences, and
+    A sharded ``prefix`` has several rows. Their ``total`` adds up to its occurrences, and
     ``next_words`` counts the words that follow it at least ``min_count`` times.
     """
-    shared, shards = texts.sparkSession.sparkContext.broadcast(guide), shuffle_partitions(texts)
+    shared = texts.sparkSession.sparkContext.broadcast(guide)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches):
-            pieces = _Pieces.of(batch["text"], batch["lang"])
-            yield pieces.stripes(shared.value) if shared.value else pieces.word_stripes(shards)
+            pieces = _Pieces.of(batch["text"], batch["lang"], buckets.count * _SLOTS_PER_BUCKET)
+            found = pieces.stripes(shared.value) if shared.value else pieces.word_stripes()
+            yield buckets.pack({"stripes": pa.record_batch(found, _PARTIAL)})
+
+    def merge_some(parts: Records, _: int) -> Records:
+        return {"stripes": pa.record_batch(_merged(parts["stripes"]), _PARTIAL)}
+
+    def merge_all(bucket: Records) -> Columns:
+        return _merged(bucket["stripes"], min_count)
 
-    partial_stripes = map_batches(texts.select("lang", "text"), count, _PARTIAL)
-    return map_runs(partial_stripes, "stripe", partial(_merge, min_count), _MERGED)
+    cells = map_batches(texts.select("lang", "text"), count, buckets.schema)
+    return buckets.deliver(cells, merge_all, _MERGED, merge_some)
 
 
 def extensions(stripes: DataFrame) -> DataFrame:
@@ -115,24 +133,24 @@ class _Pieces:
     words: Words
     languages: pa.Array
     language_of: np.ndarray
+    slots: np.uint64
 
     @classmethod
-    def of(cls, texts: pa.Array, langs: pa.Array) -> _Pieces:
+    def of(cls, texts: pa.Array, langs: pa.Array, slots: int) -> _Pieces:
         spelled, coded = utf8_bytes(pc.ascii_lower(texts)), langs.dictionary_encode()
-        data = spelled.values.tobytes().translate(bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS)))
-        data = np.frombuffer(data, np.uint8)
+        data = np.frombuffer(spelled.values.tobytes().translate(_TO_LINE_BREAKS), np.uint8)
         is_cut = np.append(data == ord("\n"), True)
         is_cut[spelled.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = Words.of(Ragged(data, cuts).to_binary().view(pa.string()))
         per_text = words.numbers.joined(np.searchsorted(cuts, spelled.offsets)).lengths
-        return cls(words, coded.dictionary, np.repeat(coded.indices.to_numpy(), per_text))
+        language_of = np.repeat(coded.indices.to_numpy(), per_text)
+        return cls(words, coded.dictionary, language_of, np.uint64(slots))
 
-    def word_stripes(self, shards: int) -> Columns:
-        """The stripe of the empty prefix, which every word follows."""
-        numbers, hashes = self.words.numbers.values, self.words.shingles(1).values
-        stripes = _hashes(self.languages).take(self.language_of) + hashes % np.uint64(shards)
-        return self._counted(0, np.arange(len(numbers)), stripes, numbers)
+    def word_stripes(self) -> Columns:
+        """The stripe of the empty prefix, which every word follows, with a shard in every slot."""
+        numbers, slots = self.words.numbers.values, _hashes(self.words.vocabulary) % self.slots
+        return self._counted(0, np.arange(len(numbers)), slots.take(numbers), numbers)
 
     def stripes(self, guide: Guide) -> Columns:
         """The stripes of the prefixes that may be frequent.
@@ -162,17 +180,17 @@ class _Pieces:
         entries = entries[runs[:-1]]
         spelled = [vocabulary.take(words[samples]) for words in prefixes]
         return {
-            "stripe": stripes[samples].view(np.int64),
+            "slot": (stripes[samples] % self.slots).view(np.int64),
             "lang": self.languages.take(self.language_of[starts[samples]]),
             "prefix": pc.binary_join_element_wise(*spelled, " ") if size else [""] * len(samples),
             "next_words": _as_maps(entries, np.diff(runs), vocabulary, len(samples)),
         }
 
 
-def _merge(min_count: int, stripes: pa.RecordBatch) -> Iterator[Columns]:
-    """Add up the stripes of each shard. Hashes only bring them together; their words decide."""
-    names = (stripes[name].dictionary_encode().indices.to_numpy() for name in ("lang", "prefix"))
-    owners, samples = _numbered(stripes["stripe"].to_numpy(), *names)
+def _merged(stripes: pa.RecordBatch, min_count: int | None = None) -> Columns:
+    """Add up the stripes of each prefix in each slot. With ``min_count``, drop all rarer words."""
+    names = (stripes[name].dictionary_encode().indices.to_numpy() for name in ("prefix", "lang"))
+    owners, samples = _numbered(*names, stripes["slot"].to_numpy())
     maps = stripes["next_words"]
     offsets = maps.offsets.to_numpy()
     used = slice(offsets[0], offsets[-1])
@@ -181,21 +199,20 @@ def _merge(min_count: int, stripes: pa.RecordBatch) -> Iterator[Columns]:
     order = np.argsort(entries)
     runs = run_offsets(entries[order])[:-1]
     entries, counts = entries[order[runs]], np.add.reduceat(counts[order], runs)
-    is_word = np.asarray(pc.not_equal(words.dictionary, _REST))
-    is_frequent = (counts >= min_count) & is_word[entries.astype(np.int32)]
-    frequent = entries[is_frequent], counts[is_frequent]
-    yield {
-        "lang": stripes["lang"].take(samples),
-        "prefix": stripes["prefix"].take(samples),
+    kept = slice(None)
+    if min_count is not None:
+        is_word = np.asarray(pc.not_equal(words.dictionary, _REST))
+        kept = (counts >= min_count) & is_word[entries.astype(np.int32)]
+    return {name: stripes[name].take(samples) for name in ("slot", "lang", "prefix")} | {
         "total": np.add.reduceat(counts, run_offsets(entries >> 32)[:-1]),
-        "next_words": _as_maps(*frequent, words.dictionary, len(samples)),
+        "next_words": _as_maps(entries[kept], counts[kept], words.dictionary, len(samples)),
     }
 
 
 def _numbered(first: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows of some columns, and pick one row for each number.
 
-    The first column is a hash that nearly always decides; the others hold 32-bit numbers.
+    The first column should mostly decide; the others hold 32-bit numbers.
     """
     coded = pa.array(first).dictionary_encode()
     numbers = coded.indices.to_numpy().astype(np.int64)
@@ -216,7 +233,8 @@ def _as_maps(entries: np.ndarray, counts: np.ndarray, words: pa.Array, rows: int
 
 def _hashes(names: pa.Array) -> np.ndarray:
     coded = names.dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, utf8_bytes(coded.dictionary)), np.uint64)
+    spellings = np.asarray(coded.dictionary.view(pa.binary()))
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
     return hashes.take(coded.indices.to_numpy())
 
 

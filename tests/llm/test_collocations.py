@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import collocations, stripes
 from tallyhouse.llm.collocations import Mining, score_phrases, top_phrases
+from tallyhouse.plans.checkpoints import materialize
 from tests.llm import brute_force
 from tests.llm.samples import documents
 from tests.support import bag, frame, rows
@@ -33,17 +34,18 @@ def chatter(seed, count):
     chance = random.Random(seed)
     words = ["a", "A", "b", "c", "new york", "New York city", "é", "É", "￿", "😀", "x\xa0y"]
     gaps = [*"      \t.,;:!?\n\x0b\x0c\r", "  ", " - "]
-    parts = (
-        [chance.choice(words + [f"w{chance.randrange(99)}"]) + chance.choice(gaps) for _ in range(n)]
-        for n in range(count)
-    )
-    return [(chance.choice(["en", "de", "und", None, ""]), "".join(each)) for each in parts]
+
+    def text(length):
+        spoken = (chance.choice([*words, f"w{chance.randrange(99)}"]) for _ in range(length))
+        return "".join(word + chance.choice(gaps) for word in spoken)
+
+    return [(chance.choice(["en", "de", "und", None, ""]), text(n)) for n in range(count)]
 
 
 @pytest.mark.parametrize(
     "mining",
-    [Mining(), Mining(4, 2, 30, shard_size=5, filter_bytes=8)],
-    ids=["usual", "long_phrases_many_shards_and_a_full_filter"],
+    [Mining(), Mining(4, 2, 30, shard_size=5, filter_bytes=8, bucket_bytes=5_000, fanout=4)],
+    ids=["usual", "long_phrases_many_shards_a_full_filter_and_two_shuffles"],
 )
 def test_every_candidate_has_the_counts_of_brute_force(spark, as_if_huge, mining):
     docs = chatter(1, 150)
@@ -72,20 +74,21 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_the_stripe_of_a_word_in_a_third_of_all_places_is_cut_into_even_shards(spark):
     text = F.format_string("the w%d v%d", F.col("id") % 3_000, "id")
     texts = spark.range(30_000).select(F.lit("en").alias("lang"), text.alias("text"))
-    words = stripes.extensions(stripes.merged_stripes(texts, None, 10))
-    guide = stripes.Guide.of(words, 1, shard_size=1_000, filter_bytes=1 << 20)
-    shards = stripes.merged_stripes(texts, guide, 10).where("prefix = 'the'").collect()
+    buckets = stripes.stripe_buckets(texts, bucket_bytes=2_000, fanout=512)
+    words = stripes.extensions(stripes.merged_stripes(texts, None, 10, buckets))
+    guide = stripes.Guide.of(materialize(words), 1, shard_size=1_000, filter_bytes=1 << 20)
+    shards = stripes.merged_stripes(texts, guide, 10, buckets).where("prefix = 'the'").collect()
     sizes = [len(shard.next_words) for shard in shards]
-    assert (len(sizes), sum(sizes), sum(shard.total for shard in shards)) == (30, 3_000, 30_000)
-    assert max(sizes) < 150
+    assert (sum(sizes), sum(shard.total for shard in shards)) == (3_000, 30_000)
+    assert len(sizes) > 24 and max(sizes) < 350
 
 
 def test_prefixes_whose_hashes_collide_stay_apart():
     counters = [[("x", 6)], [("x", 7), ("", 20)], [("x", 5), ("y", 1)]]
-    partial = {"stripe": np.zeros(3, np.int64), "lang": ["en"] * 3, "prefix": ["a", "b", "a"]}
+    partial = {"slot": np.zeros(3, np.int64), "lang": ["en"] * 3, "prefix": ["a", "b", "a"]}
     partial["next_words"] = pa.array(counters, pa.map_(pa.string(), pa.int64()))
-    (merged,) = stripes._merge(10, pa.record_batch(partial))
-    found = [tuple(row.values())[1:] for row in pa.table(merged).to_pylist()]
+    merged = stripes._merged(pa.record_batch(partial), min_count=10)
+    found = [tuple(row.values())[2:] for row in pa.table(merged).to_pylist()]
     assert found == [("a", 12, [("x", 11)]), ("b", 27, [])]
 
 
