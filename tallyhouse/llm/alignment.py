@@ -31,7 +31,8 @@ PAIR = ["a_id", "b_id"]
 
 _LINKS = "struct<a_id: array<int>, b_id: array<int>, uses: array<long>>"
 _ALIGNED = f"n_a long, n_b long, n_groups long, n_links long, groups string, links {_LINKS}"
-_BYTES_PER_STEP = 1 << 20
+# Working arrays take about 40 bytes for each byte that is encoded, and 150 for each one aligned.
+_BYTES_PER_ENCODING, _BYTES_PER_STEP = 2 << 20, 1 << 19
 _ID_BITS = 20
 # In a group with more links than this, each side's ids are counted before they are paired.
 _MAX_PLAIN_LINKS = 256
@@ -53,7 +54,7 @@ def align(docs: DataFrame, byte_tokenizer: str | Path, piece_model: str | Path)
     shared = docs.sparkSession.sparkContext.broadcast(files)
 
     def measure(texts: pa.Array) -> Iterator[Columns]:
-        for batch in text_batches(iter([pa.record_batch({"text": texts})])):
+        for batch in text_batches(iter([pa.record_batch({"text": texts})]), _BYTES_PER_ENCODING):
             yield from _aligner(*shared.value).align(batch["text"])
 
     return with_measures(docs, ["text"], measure, _ALIGNED)

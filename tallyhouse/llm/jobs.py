@@ -19,12 +19,16 @@ from tallyhouse.llm.sanitization import sanitize
 from tallyhouse.llm.suffix_dedup import remove_repeats
 from tallyhouse.llm.token_store import read_tokens, write_tokens
 from tallyhouse.plans.checkpoints import Scratch, materialize, output_folder
+from tallyhouse.session import settings
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+# Spark reads Parquet 4,096 rows at a time, which is too many where each holds thousands of values.
+_FEW_ROWS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers in each document, and the terms that would give them away."""
@@ -171,7 +175,7 @@ def token_alignment(
     sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     aligned = align(read(spark, data_dir, "documents"), *files)
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, settings(spark, _FEW_ROWS_AT_A_TIME, only_unset=True):
         aligned = scratch.save(aligned.select(*sizes, "links", digest.alias("groups_sha256")))
         counted = with_link_counts(aligned, scratch.save(linked_pairs(aligned)))
         return materialize(counted.select(*sizes, "n_best", "count_sum", "groups_sha256"))

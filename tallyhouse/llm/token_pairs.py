@@ -24,6 +24,7 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # A byte-level vocabulary spells these bytes as themselves, and all others in turn from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _WORDS_PER_LANE = 32
+_CACHE_BYTES = 32 << 20
 
 
 class TokenizerPair:
@@ -36,7 +37,7 @@ class TokenizerPair:
         self._a.no_truncation()
         self._b = SentencePieceProcessor(model_proto=piece_model)
         self.spellings = _byte_spellings(self._a), _piece_spellings(self._b)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The ids of a space and each text, in lanes of some words, and the lanes' offsets by text.
@@ -92,8 +93,8 @@ def _byte_spellings(tokenizer: Tokenizer) -> Ragged:
         raise ValueError("tokenizer A must be byte-level, with the usual split and no normalizer")
     unprintable = sorted(set(range(256)).difference(_PRINTABLE))
     byte_of = dict(enumerate(unprintable, 0x100))
-    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-    return _listed([(token or "").translate(byte_of).encode("latin-1", "ignore") for token in tokens])
+    tokens = (tokenizer.id_to_token(at) or "" for at in range(tokenizer.get_vocab_size()))
+    return _listed([token.translate(byte_of).encode("latin-1", "ignore") for token in tokens])
 
 
 def _piece_spellings(model: SentencePieceProcessor) -> Ragged:

@@ -37,8 +37,8 @@ def groups_of(files):
     byte_of |= {chr(256 + at): n for at, n in enumerate(sorted({*range(256)} - {*shown}))}
 
     def piece_bytes(token):
-        piece = b.id_to_piece(token)
-        return bytes([int(piece[1:-1], 16)]) if b.is_byte(token) else piece.replace("▁", " ").encode()
+        piece = b.id_to_piece(token).replace("▁", " ")
+        return bytes([int(piece[1:-1], 16)]) if b.is_byte(token) else piece.encode()
 
     def groups(text):
         encoded = a.encode(f" {text or ''}", add_special_tokens=False)
@@ -83,7 +83,8 @@ def assert_equals_brute_force(spark, files, groups_of, docs, **options):
 def test_skipping_finds_exactly_the_common_ends(lanes):
     lanes = [[*lane, "ab"] for lane in lanes]
     marks = Ragged.of(np.arange(1, sum(map(len, lanes)) + 1), np.array([*map(len, lanes)], int))
-    a, b = (marks.where(np.array([side in m for lane in lanes for m in lane], bool)) for side in "ab")
+    ending = [sides for lane in lanes for sides in lane]
+    a, b = (marks.where(np.array([side in sides for sides in ending], bool)) for side in "ab")
     common = np.intersect1d(a.values, b.values).tolist()
     for ends, offsets in zip((a, b), diagonal.group_offsets(a, b), strict=True):
         assert offsets[0] == 0 and ends.values[offsets[1:] - 1].tolist() == common
@@ -100,14 +101,14 @@ def test_a_long_stretch_is_crossed_in_logarithmically_many_probes():
     assert found.tolist() == [1_000_000] and widths == [2 << n for n in range(19)]
 
 
-@pytest.mark.parametrize("max_broadcast_pairs", [2_000_000, 50, 0])
-def test_white_space_and_special_strings(spark, as_if_huge, files, groups_of, max_broadcast_pairs):
+@pytest.mark.parametrize("broadcast", [2_000_000, 50, 0])
+def test_white_space_and_special_strings(spark, as_if_huge, files, groups_of, broadcast):
     chance = random.Random(1)
     parts = [*"   \n\r\t\0\x1c\x85\xa0 　'é😀漢—¿1.", "the", "'s", "<s>", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(1_500)]
     texts += [prose(n, 120, language) for language in ("en", "de", "ru") for n in range(5)]
     docs = list(enumerate([*texts, "<0x41> <unk>", " ", "a ", "a  b"]))
-    assert_equals_brute_force(spark, files, groups_of, docs, max_broadcast_pairs=max_broadcast_pairs)
+    assert_equals_brute_force(spark, files, groups_of, docs, max_broadcast_pairs=broadcast)
 
 
 def test_a_text_that_one_side_spells_otherwise_has_no_tokens(spark, files, groups_of):
