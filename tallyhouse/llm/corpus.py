@@ -9,7 +9,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.sizing import broadcast_if_small
+from tallyhouse.plans.pruning import pruned_away, pruned_to
+from tallyhouse.plans.sizing import MAX_BROADCAST_BYTES, estimated_bytes
 from tallyhouse.sources.tables import SchemaMismatch
 
 TABLES = {
@@ -45,12 +46,23 @@ def row_key() -> Column:
     return F.unhex(F.md5(F.concat_ws(":", doc_id, "text"))).alias("row_key")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row for each ``row_key``."""
+def with_findings(docs: DataFrame, findings: DataFrame, only_if: Column | None = None) -> DataFrame:
+    """Add the columns of ``findings``, which has at most one row for each ``row_key``.
+
+    If they are too large to broadcast, only the documents that may have findings are shuffled:
+    those that pass ``only_if``, a test that is never null, or else a filter of bounded size.
+    """
     key = spare_name()
-    findings = broadcast_if_small(findings.withColumnRenamed("row_key", key))
+    findings = findings.withColumnRenamed("row_key", key)
     keyed = docs.drop(*findings.columns).withColumn(key, row_key())
-    return keyed.join(findings, key, "left").drop(key)
+    if estimated_bytes(findings) <= MAX_BROADCAST_BYTES:
+        return keyed.join(F.broadcast(findings), key, "left").drop(key)
+    if only_if is None:
+        likely, others = (part(keyed, findings.select(key)) for part in (pruned_to, pruned_away))
+    else:
+        likely, others = keyed.where(only_if), keyed.where(~only_if)
+    nothing = dict.fromkeys(findings.columns, F.lit(None))
+    return likely.join(findings, key, "left").drop(key).union(others.withColumns(nothing).drop(key))
 
 
 def spare_name() -> str:

@@ -65,9 +65,10 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         together = F.when(F.isnull(terms), masks).otherwise(merged)
         return F.transform(together, lambda span: span.dropFields("rank"))
 
+    direct = identifier_spans(text, policy.detectors)
     return (
-        with_findings(docs, revealing)
-        .withColumn("spans", let(identifier_spans(text, policy.detectors), all_spans))
+        with_findings(docs, revealing, only_if=F.size(direct) > 0)
+        .withColumn("spans", let(direct, all_spans))
         .withColumn("sanitized_text", with_spans_replaced(F.col("text"), F.col("spans")))
         .drop(terms)
     )

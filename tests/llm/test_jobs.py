@@ -5,15 +5,17 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.catalog import equivalent_sql, jobs_in
 from tallyhouse.cli import main
-from tallyhouse.llm import jobs
+from tallyhouse.llm import corpus, jobs
+from tallyhouse.llm.alignment import align
 from tallyhouse.llm.corpus import read, vocabulary_file
 from tallyhouse.sources.tables import SchemaMismatch
 from tests.llm.samples import documents
-from tests.support import assert_matches_sql, bag, rows
+from tests.support import assert_matches_sql, bag, physical_plan, rows
 
 # The addresses are made up for these tests.
 TEXT = "Écrivez à ada@example.com ou à 192.0.2.1, s'il vous plaît."
@@ -60,6 +62,24 @@ def test_the_command_line_reports_repeated_passages(spark, data_dir):
     assert bag(spark.read.parquet(f"{data_dir}/report")) == bag(expected)
 
 
+def test_alignment_digests_are_those_of_the_groups_and_empty_without_tokens(spark, data_dir):
+    files = map(vocabulary_file, (jobs.BYTE_TOKENIZER, jobs.PIECE_VOCABULARY))
+    groups = align(documents(spark, [(1, TEXT)]), *files).first().groups
+    first, second, _ = sorted(rows(jobs.token_alignment(spark, data_dir)))
+    assert first[-1] == digest(groups.encode()) and second == (2, 0, 0, 0, 0, 0, 0, "")
+
+
+@pytest.mark.parametrize("test", [None, "(length(text) > 9) IS TRUE"])
+def test_findings_too_large_to_broadcast_shuffle_only_their_documents(spark, monkeypatch, test):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", -1)
+    docs = documents(spark, [(1, TEXT), (1, TEXT), (2, None), (None, "other")])
+    findings = documents(spark, [(1, TEXT)]).select(corpus.row_key(), F.lit([7]).alias("spans"))
+    found = corpus.with_findings(docs, findings, test and F.expr(test))
+    assert "Union" in physical_plan(found) and sorted(found.columns) == sorted(docs.columns)
+    expected = [(1, 7), (1, 7), (2, None), (None, None)]
+    assert bag(found.select("doc_id", F.col("spans")[0])) == bag(expected)
+
+
 def test_documents_without_text_are_refused(spark, tmp_path):
     documents(spark, []).drop("text").write.parquet(str(tmp_path / "documents.parquet"))
     with pytest.raises(SchemaMismatch, match="text"):
