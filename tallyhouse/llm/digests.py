@@ -90,7 +90,7 @@ def with_fingerprints(docs: DataFrame, rarity: Rarity, **versions: str) -> DataF
         for name, other in zip(versions, others, strict=True):
             pairs = zip(own, other, strict=True)
             found[f"{name}_fingerprint"] = spelled.take(other)
-            found[f"near_{name}"] = [_likeness(chains[left], chains[right]) for left, right in pairs]
+            found[f"near_{name}"] = [_likeness(chains[one], chains[two]) for one, two in pairs]
         yield found
 
     compared = (f"{name}_fingerprint string, near_{name} double" for name in versions)
@@ -139,15 +139,16 @@ def feature_starts(texts: Ragged, rarity: Rarity) -> np.ndarray:
     """Where the features begin in the bytes of a batch of texts, ascending."""
     winners, wins = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first, entropies, fits in _entropy_steps(texts, CONTEST_WINDOWS):
-        places = np.arange(len(entropies), dtype=np.uint32)
-        rarest = sliding_minima(rarity.ranks.take(entropies) << _PLACE_BITS | places, CONTEST_WINDOWS)
-        runs = Ragged(rarest := rarest[fits], run_offsets(rarest))
+        ranks, places = rarity.ranks.take(entropies), np.arange(len(entropies), dtype=np.uint32)
+        rarest = sliding_minima(ranks << _PLACE_BITS | places, CONTEST_WINDOWS)[fits]
+        runs = Ragged(rarest, run_offsets(rarest))
         # The first and the last winner may have further wins in the neighbouring steps.
         may_count = runs.lengths >= MIN_WINS
         may_count[:1] = may_count[-1:] = True
         winners.append(rarest[runs.offsets[:-1][may_count]] % np.int64(1 << _PLACE_BITS) + first)
         wins.append(runs.lengths[may_count])
-    runs = Ragged(starts := np.concatenate(winners), run_offsets(starts))
+    starts = np.concatenate(winners)
+    runs = Ragged(starts, run_offsets(starts))
     return starts[runs.offsets[:-1][runs.sums(np.concatenate(wins)) >= MIN_WINS]]
 
 

@@ -108,7 +108,7 @@ def train(
     max_cells = min(max_model_bytes // _CELL.itemsize, 1 << 31)
     sizes = dict(labelled.groupBy("lang").count().limit((max_cells >> _MIN_BITS) + 1).collect())
     if len(sizes) << _MIN_BITS > max_cells:
-        raise ValueError(f"{max_model_bytes} bytes cannot hold more than {len(sizes) - 1} languages")
+        raise ValueError(f"max_model_bytes cannot hold more than {len(sizes) - 1} languages")
     languages = {language: row for row, language in enumerate(sorted(sizes))}
     bits = min(hasher.bits, (max_cells // max(len(sizes), 1)).bit_length() - 1)
     hasher = replace(hasher, bits=bits)

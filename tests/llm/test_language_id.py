@@ -72,12 +72,13 @@ def test_the_posterior_is_that_of_a_plain_naive_bayes(spark):
 
     def likelihood(language, text):
         counts = Counter(b for lang, each in labelled if lang == language for b in buckets(each))
-        against_noise = (512 * (0.9 * counts[b] / counts.total() + 0.1 / 512) for b in buckets(text))
+        against_noise = (512 * 0.9 * counts[b] / counts.total() + 0.1 for b in buckets(text))
         prior = sum(lang == language for lang, _ in labelled) / len(labelled)
         return prior * math.prod(against_noise) ** (1 / 2)
 
     labelled = [("en", prose(1)), ("en", prose(2)), ("de", prose(3, 80, "de"))]
-    trained = language_id.train(frame(spark, LABELLED, *labelled), language_id.NgramHasher(2, 9), 0.1)
+    hasher = language_id.NgramHasher(max_order=2, bits=9)
+    trained = language_id.train(frame(spark, LABELLED, *labelled), hasher, smoothing=0.1)
     texts = ["Er", "ein ing", "berth ung", "qq", "st ach re"]
     for row in language_id.identify(documents(spark, list(enumerate(texts))), trained).collect():
         joint = {language: likelihood(language, row.text) for language in ("de", "en")}

@@ -1,7 +1,9 @@
 """The quality classifier and the fertility rules. The junk in these tests is made up."""
 
+import math
 import random
 from base64 import b64encode
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,33 @@ def test_violators_are_pooled_by_their_weights():
     assert (scores.tolist(), shares.tolist()) == ([0, 2, 4], [0, 0.5, 1])
 
 
+def test_statistics_are_those_of_a_plain_count():
+    def statistics(text):
+        words, lines = text.split(), [line for line in text.split("\n") if line.split()]
+        size, count = len("".join(words).encode()) or 1, len(words) or 1
+        *_, repeated_lines, repeated_words = brute_force.word_counts(text)
+        marks = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:", "!?", "#$%&*+/<=>@\\^_|~[]{}"]
+        shares = [
+            *(sum(map(text.count, each)) / size for each in marks),
+            sum(not any(map(str.isalpha, word)) for word in words) / count,
+            sum(word[0].isupper() for word in words) / count,
+            sum(word[-1] in ".?" for word in words) / count,
+            sum(word.isalpha() and len(word) <= 3 for word in words) / count,
+            sum(len(word) >= 20 for word in words) / count,
+            len(set(words)) / count,
+            sum(n * (n - 1) for n in Counter(words).values()) / count**2,
+            repeated_words / count,
+            repeated_lines / (len(lines) or 1),
+        ]
+        lengths = [len(words), size / count, count / (len(lines) or 1)]
+        return [*map(math.log1p, lengths), *map(math.sqrt, shares)]
+
+    chance, parts = random.Random(4), [*"aÉZ7.?!#   \n", "the end ", "x" * 20]
+    texts = ["".join(chance.choices(parts, k=n)) for n in range(120)] + [prose(1)]
+    found = quality_classifier.document_statistics(pa.array(texts))
+    assert found == pytest.approx(np.array([*map(statistics, texts)]))
+
+
 def test_sums_over_partitions_give_the_ridge_fit_of_all_rows(spark):
     texts = [prose(n, 20 + n).upper() if n % 3 else prose(n, 20 + n) for n in range(60)]
     targets = [int(n % 3 == 0) for n in range(60)]

@@ -96,7 +96,8 @@ def test_every_planted_value_is_a_candidate_however_it_is_assigned():
     chance, text, planted = random.Random(1), "", set()
     names = ["password", '"apiKey"', "DB_PASSWD_2", "x.client-secret", "env['TOKEN']"]
     blanks, quotes = ["", " ", "\t" * 2, " " * 300], ["", '"', "'", "`", "'''"]
-    for name, operator, blank, quote in product(names, ["=", ":", ":=", "=>", "=="], blanks, quotes):
+    operators = ["=", ":", ":=", "=>", "=="]
+    for name, operator, blank, quote in product(names, operators, blanks, quotes):
         characters = string.ascii_letters + string.digits + "&#!/é" + (" ,;:=" if quote else "")
         value = "".join(chance.choices(characters, k=chance.choice([1, 5, 40, 900])))
         text += f"{prose(len(text), 3)} {name}{blank}{operator}{blank}{quote}"
@@ -131,7 +132,7 @@ def test_features_are_those_of_a_plain_count(spark):
     entropy = sum(n / len(data) * math.log2(len(data) / n) for n in Counter(data).values())
     steps = Counter(pairwise(map(kind, data)))
     transitions = [steps[step] / len(data) for step in product(range(4), repeat=2)]
-    words = [*slots(["src", "app", "py"], 32), *slots(["db", "key"], 96), *slots(["then", "it"], 32)]
+    words = slots(["src", "app", "py"], 32) + slots(["db", "key"], 96) + slots(["then", "it"], 32)
     columns = "path string, before string, value string, after string"
     finding = frame(spark, columns, ("src/App.py", "set the DBKey = ", value, " then IT ends"))
     found = secret_scan._with_features(finding, frozenset(["pass", "sword", "other"])).first()
@@ -146,10 +147,10 @@ def test_sorts_that_are_held_out_whole_are_judged_by_what_the_others_teach(spark
     for _, name, sort in product(range(25), ["token", "password", "api_key"], range(4)):
         key = "".join(chance.choices(alphabets[sort], k=chance.randint(12, 40)))
         wording = "_-."[sort % 3].join(chance.choices(wordings[sort].split(), k=4))
-        labelled += [(f"{name} key {sort}", name, key, True), (f"text {sort}", name, wording, False)]
+        labelled += [(f"key {sort}", name, key, True), (f"text {sort}", name, wording, False)]
     rows_of = frame(spark, "sort string, before string, value string, is_secret boolean", *labelled)
     blank = rows_of.withColumns(dict.fromkeys(["path", "after"], F.lit("")))
-    judged = secret_scan.evaluate(blank, dictionary, "sort", folds=3)
+    judged = secret_scan.evaluate(blank, dictionary, "sort", folds=4)
     secrets, flagged, caught = judged.groupBy().sum("secrets", "flagged", "caught").first()
     assert secrets == 300 and caught / secrets > 0.95 and caught / flagged > 0.9
 
