@@ -3,7 +3,7 @@
 Each stage works on all that the one before it kept, and its result is written as Parquet before the
 next begins, so a lost executor repeats part of one stage at most. All stages but the last return
 the columns that they were given, extra ones included. An empty table passes through as an empty
-table.
+table. Every stage reads each text whole, however long, and a task's memory grows with the longest.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -28,28 +28,43 @@ from tallyhouse.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is not likely in a language that the corpus labels: null and letterless texts too.
 
-    If no document has a ``lang`` to learn from, none can be identified and all go.
+    A long text is judged by all its words. Repeated rows stay or go together. If no document has a
+    ``lang`` to learn from, none can be identified and all go.
     """
     return language_id.keep_identified(docs, language_id.train(docs.where(~is_held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% of their five-word shingles, and that once."""
+    """Keep the lowest id of each group linked by 80% of their five-word shingles, and that once.
+
+    Null and blank texts link with nothing and stay, except that rows with the same id and text
+    always become one. Null ids come last. A long text is compared by all its shingles.
+    """
     return keep_one_per_class(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that quotes ten words of a benchmark item. Null and empty texts stay."""
+    """Drop each row that quotes ten words of a benchmark item. Null and empty texts stay.
+
+    One quote anywhere drops a text of any length. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and revealing terms, and count ``n_chars`` anew. Every row stays."""
+    """Mask identifiers and revealing terms, and count ``n_chars`` anew. Every row stays.
+
+    A null text stays null, and an empty one empty. In a long text, a term is masked however far
+    from its identifier it stands. Repeated rows are masked alike.
+    """
     return with_sanitized_texts(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, with digests of them and of their decoding."""
+    """Each row's token ids, none for a null text, with digests of them and of their decoding.
+
+    An empty text has no ids either, a long one is never truncated, and repeated rows all stay.
+    """
     encoded = bpe.round_trip(docs, vocabulary_file(WORD_VOCABULARY))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
