@@ -15,13 +15,14 @@ from tallyhouse.claims.terms import (
     publishes,
     with_claim,
 )
-from tallyhouse.functions.dates import microseconds, midnights_between
+from tallyhouse.functions.dates import midnights_between
+from tallyhouse.operators.groups import with_group_values
 from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.plans.pruning import pruned_to
 from tallyhouse.sources.schemas import FLAG, ID, MOMENT, MONEY_TOTAL, TEXT, declare
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.state import leader_changes
+from tallyhouse.streaming.journal import Journal
 
 INCURRED = declare(
     claimant_id=ID, claim_number=TEXT, total_incurred_amount=MONEY_TOTAL, at_limit=FLAG
@@ -94,12 +95,23 @@ def current_examiner(claim_log: DataFrame, path: str) -> Feed:
     """The distinct examiners at each claim's latest assignment. The table is never read."""
     key = ["claim_id", "current_examiner"]
     table = StoredTable.create(claim_log.sparkSession, path, CURRENT_EXAMINERS, key=key)
+    logged = assignments(claim_log).toDF(*CURRENT_EXAMINERS.names)
+    journal = Journal(logged, ["claim_id"], "assigned_date", f"{path}/journal")
 
-    def apply(changes: DataFrame, batch: Batch) -> None:
-        # An examiner who is assigned again both leaves and enters, the latter at the later time.
-        outcome = (F.max(name).alias(name) for name in ("assigned_date", "sign"))
-        table.upsert(changes.groupBy(*key).agg(*outcome), batch, delete_when=F.col("sign") < 0)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        table.upsert(_handovers(journal.record(rows)), batch, delete_when=~F.col("leads"))
 
-    logged = assignments(claim_log).toDF(*CURRENT_EXAMINERS.names)
-    changes = leader_changes(logged, ["claim_id"], [microseconds("assigned_date")])
-    return Feed(changes, table, apply, writes_through=True)
+    return Feed(journal.changes(), table, apply)
+
+
+def _handovers(logged: DataFrame) -> DataFrame:
+    """The examiners whom a batch makes, renews or ends as current, and whether each ``leads``."""
+    date, earlier = F.col("assigned_date"), F.col("earlier")
+    latest = logged.groupBy("claim_id", "current_examiner").agg(
+        F.max(date).alias("assigned_date"), F.max(F.when(~F.col("is_new"), date)).alias("earlier")
+    )
+    ends = {"now": F.max(date), "before": F.max(earlier)}
+    compared = with_group_values(latest, ["claim_id"], ["current_examiner"], logged, **ends)
+    leads = date == F.col("now")
+    has_changed = F.when(leads, ~date.eqNullSafe(earlier)).otherwise(earlier == F.col("before"))
+    return compared.where(has_changed).withColumn("leads", leads)

@@ -1,8 +1,8 @@
 """Photo-sharing tables that follow the streams of sign-ups, photos and activity.
 
 The follower and like counts are adjusted by what each batch changes, never recounted, so a famous
-account or photo costs no more than its new rows. What is known of each follow and each like lies in
-Spark's state store, where a batch touches only its own keys.
+account or photo costs no more than its new rows. What is known of each like lies in Spark's state
+store, and each follow's past in a ``Journal``; in both, a batch looks only for its own keys.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import microseconds, week_start
+from tallyhouse.functions.dates import week_start
 from tallyhouse.operators.groups import top_k_per_group
 from tallyhouse.operators.inserts import insert
 from tallyhouse.operators.integrity import screen
@@ -24,11 +24,11 @@ from tallyhouse.plans.pruning import pruned_to
 from tallyhouse.social.follows import UNFOLLOWS
 from tallyhouse.social.hashtags import each_tag
 from tallyhouse.social.rules import adults_only, follow_rows, no_self_follow
-from tallyhouse.social.terms import EVENT_ORDER, PAIR, follow_events, like_rows
+from tallyhouse.social.terms import EVENT_ORDER, PAIR, ends_followed, follow_events, like_rows
 from tallyhouse.sources.schemas import COUNT, DATE, ID, INTEGER, MOMENT, TEXT, declare
 from tallyhouse.sources.stored import Batch, StoredTable
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.state import leader_changes
+from tallyhouse.streaming.journal import Journal
 
 FOLLOWER_COUNTS = declare(followee_id=ID, followers=COUNT)
 SELF_FOLLOWS = declare(event_id=ID, follower_id=ID, followee_id=ID, sql_state=TEXT, message=TEXT)
@@ -51,52 +51,50 @@ def signup_guard(accounts: DataFrame, path: str) -> Feed:
 def follower_counts(activity: DataFrame, path: str) -> Feed:
     """The followers of everyone who has any. Self-follows go to ``<path>/self_follows``.
 
-    The latest event of every pair is kept, even an unfollow, so that an older follow which arrives
-    afterwards cannot revive the pair.
+    A pair counts by its latest event before and after each batch, so an older follow that arrives
+    after an unfollow cannot revive it.
     """
     spark = activity.sparkSession
     counts = StoredTable.create(spark, path, FOLLOWER_COUNTS, key=["followee_id"])
     quarantine = StoredTable.create(spark, f"{path}/self_follows", SELF_FOLLOWS, key=["event_id"])
-    is_refused = F.col("sql_state").isNotNull()
+    journal, is_refused = _follow_journal(activity, path), F.col("sql_state").isNotNull()
+    was_followed = ends_followed(among=~F.col("is_new")).eqNullSafe(True)
+    gain = (ends_followed().cast("long") - was_followed.cast("long")).alias("followers")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         quarantine.upsert(rows.where(is_refused).select(*SELF_FOLLOWS.names).distinct(), batch)
-        gains = rows.where("is_follow").select("followee_id", F.col("sign").alias("followers"))
-        _adjust(counts, ["followee_id"], gains, batch)
+        gains = journal.record(rows).groupBy(*PAIR).agg(gain).where(F.col("followers") != 0)
+        _adjust(counts, ["followee_id"], gains.drop("follower_id"), batch)
 
-    latest = [microseconds("created_at"), F.col("event_id")]
-    changes = leader_changes(follow_events(activity), PAIR, latest)
     refused = screen(follow_rows(activity), [no_self_follow()]).where(is_refused)
-    return Feed(changes.unionByName(refused, allowMissingColumns=True), counts, apply)
+    return Feed(journal.changes().unionByName(refused, allowMissingColumns=True), counts, apply)
 
 
 def capture_unfollows(activity: DataFrame, path: str) -> Feed:
     """The log of unfollows that come directly after a follow, corrected as late events arrive.
 
-    A late event may fall anywhere in its pair's past, so all events are kept. They lie in the table
-    ``<path>/follow_events``, because the state store would hold a busy pair's past in one task. A
-    batch scans that table but sorts only its own pairs. The log is written first, so a batch that
-    is repeated finds the past as it was.
+    A late event may fall anywhere in its pair's past, so all events are kept. A batch reads only
+    those around its own.
     """
-    spark, events = activity.sparkSession, follow_events(activity)
-    log = StoredTable.create(spark, path, UNFOLLOWS, key=["event_id"])
-    history = StoredTable.create(spark, f"{path}/follow_events", events.schema)
+    log = StoredTable.create(activity.sparkSession, path, UNFOLLOWS, key=["event_id"])
+    journal = _follow_journal(activity, path)
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        log.upsert(_revised_unfollows(journal.record(rows)), batch, delete_when=~F.col("is_logged"))
+
+    return Feed(journal.changes(), log, apply)
 
-    def apply(new: DataFrame, batch: Batch) -> None:
-        past = pruned_to(history.read(), new.select(*PAIR))
-        log.upsert(_revised_unfollows(past, new), batch, delete_when=~F.col("is_logged"))
-        history.append(new, batch)
 
-    return Feed(events, log, apply)
+def _follow_journal(activity: DataFrame, path: str) -> Journal:
+    return Journal(follow_events(activity), PAIR, "created_at", f"{path}/journal")
 
 
-def _revised_unfollows(past: DataFrame, new: DataFrame) -> DataFrame:
+def _revised_unfollows(events: DataFrame) -> DataFrame:
     """The unfollows that a batch may put into the log or take out of it, with ``is_logged``.
 
     Only an unfollow that is new, or that a new event directly precedes, can be affected. Copies of
     an event sort side by side, and the first of them speaks for all.
     """
-    events = past.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     before = F.col("before")
     is_affected = F.when(F.col("is_new"), before["is_follow"]).otherwise(before["is_new"])
     return (

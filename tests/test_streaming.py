@@ -4,13 +4,25 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import equivalent_sql
+from tallyhouse.session import settings
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_tables, stream_table
-from tallyhouse.streaming import claims, jobs
+from tallyhouse.streaming import claims, jobs, social
+from tallyhouse.streaming.journal import Journal
 from tests.hostile_data import hostile_tables
-from tests.support import assert_matches_sql, at, bag, plans_of_writes, records, rows, write_tables
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    at,
+    bag,
+    plans_of_writes,
+    records,
+    rows,
+    write_tables,
+)
 
 DELIVERIES = 3
 
@@ -30,7 +42,7 @@ def event(event_id, kind, user_id, moment, **target):
         (jobs.signup_guard, ["accounts"], "admitted_users"),
         (jobs.follower_counts, ["activity"], "follower_counts"),
         (jobs.capture_unfollows, ["activity"], "unfollow_log"),
-        (jobs.capture_unfollows, ["activity"], "follow_events"),
+        (jobs.follower_counts, ["activity"], "self_follows"),
         (jobs.photo_likes, ["activity", "photos"], "photos"),
         (jobs.photo_likes, ["activity", "photos"], "corrected_likes"),
         (jobs.weekly_hashtags, ["photos"], "weekly_top_5_hashtags"),
@@ -57,6 +69,74 @@ def test_shuffled_deliveries_and_a_crash_give_the_batch_result(
     assert_matches_sql(deliver(2), equivalent_sql(job), data_dir)
 
 
+@pytest.mark.parametrize(
+    ("feed", "job", "table"),
+    [
+        (claims.current_examiner, jobs.current_examiner, "claim_log"),
+        (social.follower_counts, jobs.follower_counts, "activity"),
+        (social.capture_unfollows, jobs.capture_unfollows, "activity"),
+    ],
+)
+def test_a_partly_read_past_gives_the_whole_result_without_python(
+    spark, tmp_path, monkeypatch, feed, job, table
+):
+    def crash(*_):
+        monkeypatch.undo()
+        raise Crash
+
+    chance = random.Random(5)
+    stream = stream_table(spark, write_tables(tmp_path / "in"), table)
+    for delivery, first_day in enumerate([0, 30, 10, 40, 20]):
+        events, entries = [], []
+        for number in range(100 * delivery, 100 * delivery + 90):
+            key, moment = chance.randrange(40), at(days=first_day + chance.randrange(12))
+            kind, name = chance.choice(["follow", "unfollow"]), chance.choice(["a", "b", None])
+            events.append(event(number, kind, 0, moment, followee_id=key))
+            entries.append((key, "ExaminerCode", name, moment))
+        log = records("pk field_name new_value entry_date", *entries)
+        data_dir = write_tables(tmp_path / "in", activity=events, claim_log=log)
+        if delivery == 2:
+            monkeypatch.setattr(Journal, "record", crash)
+            with pytest.raises(StreamingQueryException, match="Crash"):
+                feed(stream, tmp_path / "out").run()
+        running = feed(stream, tmp_path / "out")
+        (query := running.start()).awaitTermination()
+        assert_matches_sql(running.table.read(), equivalent_sql(job), data_dir)
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and not any(n in plan for n in ("Python", "Pandas", "Arrow"))
+
+
+def test_a_small_batch_reads_about_as_much_of_a_history_ten_times_as_large(
+    spark, tmp_path, monkeypatch
+):
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    read, sizes = Journal._read, []
+
+    def measured_read(*arguments):
+        past, before = read(*arguments), statistics.get("file").getLong("bytesRead")
+        assert len(past.collect()) == 3
+        sizes.append(statistics.get("file").getLong("bytesRead") - before)
+        return past
+
+    monkeypatch.setattr(Journal, "_read", measured_read)
+    unfollows = [event(-n, "unfollow", n, at(days=1), followee_id=-1) for n in (1, 2, 3)]
+    for history in (40_000, 400_000):
+        folder = tmp_path / str(history)
+        data_dir = write_tables(folder, activity=[event(0, "follow", 0, at(), followee_id=-1)])
+        model = read_tables(spark, data_dir, "activity")["activity"]
+        follows = model.withColumn("event_id", F.explode(F.sequence(F.lit(1), F.lit(history))))
+        numbered = dict.fromkeys(["event_id", "user_id"], F.col("event_id").cast("long"))
+        follows.withColumns(numbered).write.parquet(f"{data_dir}/activity.parquet", mode="append")
+        jobs.capture_unfollows(spark, data_dir, folder / "out")
+        write_tables(folder, activity=unfollows)
+        # Hadoop does not count the bytes of vectored reads.
+        with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            assert jobs.capture_unfollows(spark, data_dir, folder / "out").count() == 3
+    stored = sum(file.stat().st_size for file in folder.glob("out/*/journal/*/*.parquet"))
+    # Every read fills a buffer of 64 KB, however small the page or footer that it is after.
+    assert 30_000 < sizes[1] < 2 * sizes[0] and sizes[1] < stored / 5
+
+
 def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_twice(spark, tmp_path):
     worksheets = hostile_tables(seed=3)["reserving_tool"]
     data_dir, output_dir = write_tables(tmp_path, reserving_tool=worksheets[:99]), tmp_path / "out"
