@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType, VarcharType
 from tallyhouse.claims.terms import ESTIMATES, FATALITY_TYPE, claimant_totals, codes, with_claim
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import joined
-from tallyhouse.operators.batches import batch_of
+from tallyhouse.operators.batches import batch_of, delivery_to
 from tallyhouse.operators.changes import update_from
 from tallyhouse.operators.inserts import SessionTable, insert, insert_values
 from tallyhouse.operators.integrity import require_foreign_key, require_primary_key
@@ -102,12 +102,12 @@ def _fill_medical_cases(table: StoredTable, reserving_tool: DataFrame) -> None:
     key = ["reserving_tool_id"]
     worst_case = (F.col("medical_amount") * WORST_CASE_FACTOR).alias("worst_case")
     cases = reserving_tool.select(*key, "claim_number", worst_case)
-    batch = batch_of(_FILL, cases)
+    delivered, batch = delivery_to(table, _FILL, cases)
     if table.has_batch(batch, replacing=True):
         return
     require_foreign_key(cases, key, reserving_tool, key)
     added_since = (F.lit(None).alias(name) for name in table.schema.names[len(MEDICAL_CASES) :])
-    insert(table, cases.select("*", *added_since), overwrite=True, batch=batch)
+    insert(table, delivered.select("*", *added_since), overwrite=True, batch=batch)
 
 
 def with_best_case(cases: DataFrame) -> DataFrame:

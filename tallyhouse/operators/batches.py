@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import microseconds
@@ -12,12 +12,49 @@ from tallyhouse.plans.checkpoints import Scratch
 from tallyhouse.sources.stored import Batch, BatchConflict, StoredTable
 
 
+class LateRows(BatchConflict):
+    """New rows are dated before some that a table has merged, so they would act out of order."""
+
+    def __init__(self, path: str, late: str, merged: str) -> None:
+        advice = "build the table in a new folder"
+        ValueError.__init__(self, f"{late} has new rows from before {path} took {merged}; {advice}")
+
+
+class ObservedBatch:
+    """Stands in for a ``Batch`` that is new to its table, and is fingerprinted as it is written."""
+
+    sequence = 0
+
+    def __init__(self, name: str, rows: DataFrame) -> None:
+        self.name, self._observation = name, Observation()
+        self.rows = rows.observe(self._observation, _fingerprint(rows).alias("fingerprint"))
+
+    @property
+    def fingerprint(self) -> str:
+        """Known once ``rows`` have been written."""
+        return self._observation.get["fingerprint"]
+
+
 def batch_of(name: str, *inputs: DataFrame) -> Batch:
     """A batch with the fingerprint of the rows that it is made from, whatever their order."""
     parts = (rows.agg(_fingerprint(rows)).first()[0] for rows in inputs)
     return Batch(name, fingerprint=" ".join(parts))
 
 
+def delivery_to(
+    table: StoredTable, name: str, rows: DataFrame
+) -> tuple[DataFrame, Batch | ObservedBatch]:
+    """The rows to write and their batch. Only a name that the table knows costs a pass of its own.
+
+    The returned rows must be used for nothing but one write without a further shuffle. There Spark
+    observes each row exactly once, even if tasks are repeated.
+    """
+    if name in table.batches():
+        return rows, batch_of(name, rows)
+    batch = ObservedBatch(name, rows)
+    return batch.rows, batch
+
+
 def unmerged_years(
     rows: DataFrame,
     table: StoredTable,
@@ -29,7 +66,8 @@ def unmerged_years(
 
     A year's batch records how far the year was merged, by ``time`` and then ``row_id``, so an open
     year is continued with its later rows. If the rows up to that point are no longer those that
-    were merged, ``BatchConflict`` is raised before anything is handed out.
+    were merged, or a new row of any year lies before the last that the table has taken,
+    ``BatchConflict`` is raised before anything is handed out.
 
     ``summarize`` may reduce the rows, which come with their ``year``, before they are split. They
     can be read until the iteration ends.
@@ -39,13 +77,16 @@ def unmerged_years(
     merged, is_merged = table.batches(), F.lit(False)
     for batch in merged.values():
         is_merged |= (name == batch.name) & (position <= F.lit(batch.sequence).cast("array<long>"))
+    first_new = F.min(F.when(~is_merged, position))
     years = rows.groupBy(F.year(time).alias("year"), name).agg(
-        F.max(position), _fingerprint(rows), _fingerprint(rows, among=is_merged)
+        first_new, F.max(position), _fingerprint(rows), _fingerprint(rows, among=is_merged)
     )
-    pending = {}
-    for year, batch_name, last, whole, known in sorted(years.collect()):
+    pending, furthest = {}, max(merged.values(), key=lambda batch: batch.sequence, default=None)
+    for year, batch_name, first, last, whole, known in sorted(years.collect()):
         if batch_name in merged and known != merged[batch_name].fingerprint:
             raise BatchConflict(table.path, batch_name)
+        if first and furthest and first <= furthest.sequence:
+            raise LateRows(table.path, batch_name, furthest.name)
         if whole != known:
             pending[str(year)] = Batch(batch_name, last, whole)
     if pending:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.batches import batch_of, delivery_to
 from tallyhouse.operators.integrity import (
     IntegrityError,
     Rule,
@@ -59,6 +60,15 @@ def insert(
     write(screened, batch, reject_when=rejected)
 
 
+def insert_delivery(
+    table: StoredTable, name: str, rows: DataFrame, rules: Sequence[Rule], strict: bool = False
+) -> None:
+    """``insert`` rows once under a ``name``. Other rows under that name raise ``BatchConflict``."""
+    # A strict insert reads the rows before it writes them, so they cannot be observed.
+    rows, batch = (rows, batch_of(name, rows)) if strict else delivery_to(table, name, rows)
+    insert(table, rows, rules, strict=strict, batch=batch)
+
+
 def insert_values(
     table: StoredTable,
     values: Sequence[tuple],

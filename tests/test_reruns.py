@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.catalog import all_jobs, equivalent_sql
 from tallyhouse.claims import jobs as claims
+from tallyhouse.operators import batches
 from tallyhouse.operators.batches import batch_of
 from tallyhouse.social import jobs as social
 from tallyhouse.sources.stored import BatchConflict
@@ -78,15 +79,52 @@ def test_a_row_before_those_that_were_merged_is_refused(spark, tmp_path, job):
         job(spark, deliver(tmp_path / "in", 2, at(hours=-1)), tmp_path / "out")
 
 
-@pytest.mark.parametrize("job", [claims.batch_run, social.follows_merge, social.guard_adult])
-def test_unchanged_input_writes_nothing(spark, tmp_path, job):
-    data_dir = deliver(tmp_path / "in", 1)
+@pytest.mark.parametrize("job", [claims.total_incurred_upsert, social.follows_merge])
+def test_a_row_of_an_older_unseen_year_is_refused_before_any_write(spark, tmp_path, job):
+    job(spark, deliver(tmp_path / "in", 1), tmp_path / "out")
+    deliver(tmp_path / "in", 3, at(days=400))
+    data_dir, before = deliver(tmp_path / "in", 2, at(days=-30)), set(tmp_path.glob("out/**"))
+    with pytest.raises(BatchConflict, match="year 2017 has new rows"):
+        job(spark, data_dir, tmp_path / "out")
+    assert set(tmp_path.glob("out/**")) == before
+    assert_matches_sql(job(spark, data_dir, tmp_path / "anew"), equivalent_sql(job), data_dir)
+
+
+def test_a_follow_of_an_earlier_year_cannot_revive_an_unfollowed_pair(spark, tmp_path):
+    def merge(*event):
+        sent = records("event_id kind created_at", event, user_id=1, followee_id=2)
+        return social.follows_merge(spark, write_tables(tmp_path, activity=sent), tmp_path / "out")
+
+    assert merge(2, "unfollow", at()).isEmpty()
+    with pytest.raises(BatchConflict):
+        merge(1, "follow", at(days=-30))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        claims.batch_run,
+        claims.worst_case,
+        social.follows_merge,
+        social.guard_adult,
+        social.guard_self_follow,
+    ],
+)
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_unchanged_input_writes_nothing(spark, tmp_path, job, is_empty):
+    data_dir = write_tables(tmp_path / "in") if is_empty else deliver(tmp_path / "in", 1)
     job(spark, data_dir, tmp_path / "out")
     before = set(tmp_path.rglob("*"))
     job(spark, data_dir, tmp_path / "out")
     assert set(tmp_path.rglob("*")) == before
 
 
+@pytest.mark.parametrize("job", [claims.worst_case, social.guard_adult, social.guard_self_follow])
+def test_a_first_write_takes_no_pass_for_its_fingerprint(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(batches, "batch_of", None)
+    assert not job(spark, deliver(tmp_path / "in", 1), tmp_path / "out").isEmpty()
+
+
 def test_a_fingerprint_ignores_order_but_not_repeats_or_where_a_null_stands(spark):
     def batch(*values):
         return batch_of("any", frame(spark, "a long, b long", *values))
