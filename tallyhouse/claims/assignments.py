@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.claims.terms import assignments
 from tallyhouse.operators.changes import update_where
-from tallyhouse.operators.groups import latest_per_key, repeat_rows
+from tallyhouse.operators.groups import deal_copies, latest_per_key
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import OrderedGroups, as_of_join
 
@@ -15,17 +15,14 @@ from tallyhouse.operators.ordered import OrderedGroups, as_of_join
 def current_examiner(claim_log: DataFrame) -> DataFrame:
     """Every assignment at its claim's latest time, ties and repeats included, by claim.
 
-    Repeated rows travel as one row with a count. Their numbers then break the ties of the sort, so
-    that even a flood of copies is sorted by many tasks.
+    Repeated rows travel as one row with a count. They are spelled out only after the sort, and even
+    a flood of copies by many tasks.
     """
     logged = assignments(claim_log)
     counted = logged.groupBy(*logged.columns).count()
     latest = latest_per_key(counted, ["claim_id"], "assigned_date", source=logged)
-    return (
-        repeat_rows(latest, "count")
-        .orderBy("claim_id", "examiner", "count")
-        .select("claim_id", F.col("examiner").alias("current_examiner"), "assigned_date")
-    )
+    listed = deal_copies(latest, "count", order=["claim_id", "examiner"])
+    return listed.select("claim_id", F.col("examiner").alias("current_examiner"), "assigned_date")
 
 
 def sync_examiners(claim: DataFrame, claim_log: DataFrame) -> DataFrame:

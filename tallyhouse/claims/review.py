@@ -21,7 +21,7 @@ from tallyhouse.claims.terms import (
 )
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import joined, matches
-from tallyhouse.operators.groups import repeat_rows
+from tallyhouse.operators.groups import deal_copies
 from tallyhouse.operators.hierarchy import with_ancestors
 from tallyhouse.plans.sizing import broadcast_if_small
 
@@ -124,7 +124,7 @@ def reserve_review(
     )
     if repeat_per_claimant:
         headcounts = _claimants_per_number(claimant, claim)
-        lines = repeat_rows(lines.join(headcounts, "claim_number"), "claimants", probe=headcounts)
+        lines = deal_copies(lines.join(headcounts, "claim_number"), "claimants")
     people = broadcast_if_small(chains.drop("office_desc", "reserve_limit"), staff, claim_codes)
     return lines.join(people, "examiner_code").select(*_REPORT_COLUMNS)
 

@@ -18,7 +18,7 @@ from tallyhouse.claims.terms import (
 )
 from tallyhouse.functions.dates import as_date, midnights_between
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.groups import first_last_per_key, repeat_rows
+from tallyhouse.operators.groups import deal_copies, first_last_per_key
 from tallyhouse.operators.inserts import stage
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import OrderedGroups
@@ -42,16 +42,12 @@ def first_last_medical(reserving_tool: DataFrame, use_windows: bool = False) ->
         row_id="reserving_tool_id",
         use_windows=use_windows,
     )
-    return (
-        repeat_rows(ends, "copies")
-        .orderBy("claim_number", "first_medical_amount", "last_medical_amount", "copies")
-        .select(
-            "claim_number",
-            F.col("first_entered_on").alias("first_publish_date"),
-            F.col("last_entered_on").alias("last_publish_date"),
-            "first_medical_amount",
-            "last_medical_amount",
-        )
+    amounts = ["first_medical_amount", "last_medical_amount"]
+    return deal_copies(ends, "copies", order=["claim_number", *amounts]).select(
+        "claim_number",
+        F.col("first_entered_on").alias("first_publish_date"),
+        F.col("last_entered_on").alias("last_publish_date"),
+        *amounts,
     )
 
 

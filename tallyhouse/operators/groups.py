@@ -110,22 +110,32 @@ def repeat_rows(rows: DataFrame, copies: str, probe: DataFrame | None = None) ->
     blocks dealt out to all tasks. That takes two branches of the plan. For costly rows, pass a
     cheap ``probe`` with the same counts, and only the way that suits them is planned.
     """
-    wanted, one = F.col(copies), F.lit(1).cast("long")
+    wanted = F.col(copies)
     rows, is_many = rows.where(wanted > 0), wanted > _COPIES_PER_BLOCK
 
     def in_place(chosen: DataFrame) -> DataFrame:
-        return chosen.withColumn(copies, F.explode(F.sequence(one, wanted)))
-
-    def dealt_out(chosen: DataFrame) -> DataFrame:
-        starts = F.explode(F.sequence(one, wanted, F.lit(_COPIES_PER_BLOCK)))
-        numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_PER_BLOCK - 1, wanted))
-        blocks = chosen.withColumn("_start", starts)
-        spread = blocks.repartition(shuffle_partitions(rows), *blocks.columns)
-        return spread.withColumn(copies, F.explode(numbers)).drop("_start")
+        return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), wanted)))
 
     if probe is None:
-        return in_place(rows.where(~is_many)).union(dealt_out(rows.where(is_many)))
-    return in_place(rows) if probe.where(is_many).isEmpty() else dealt_out(rows)
+        return in_place(rows.where(~is_many)).union(deal_copies(rows.where(is_many), copies))
+    return in_place(rows) if probe.where(is_many).isEmpty() else deal_copies(rows, copies)
+
+
+def deal_copies(rows: DataFrame, copies: str, order: Sequence[str] = ()) -> DataFrame:
+    """Like ``repeat_rows``, but planning the rows once, at the price of shuffling them all.
+
+    With an ``order``, that shuffle is the sort of the result, so it costs nothing extra. Only
+    blocks are sorted, and their copies are made afterwards.
+    """
+    wanted, start = F.col(copies), F.col("_start")
+    starts = F.sequence(F.lit(1).cast("long"), wanted, F.lit(_COPIES_PER_BLOCK))
+    blocks = rows.where(wanted > 0).withColumn("_start", F.explode(starts))
+    if order:
+        dealt = blocks.orderBy(*order, start)
+    else:
+        dealt = blocks.repartition(shuffle_partitions(rows), *blocks.columns)
+    numbers = F.sequence(start, F.least(start + _COPIES_PER_BLOCK - 1, wanted))
+    return dealt.withColumn(copies, F.explode(numbers)).drop("_start")
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import joined
-from tallyhouse.operators.groups import repeat_rows, top_k_per_group
+from tallyhouse.operators.groups import deal_copies, top_k_per_group
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.ratings.terms import (
     mean_rating,
@@ -67,7 +67,7 @@ def unreviewed(series: DataFrame, activity: DataFrame) -> DataFrame:
         .agg(F.count_distinct(unrated_event).alias("mentions"))
     )
     mentions = series.join(unrated, "id", "left").fillna(1, ["mentions"])
-    return repeat_rows(mentions.select("id", "title", "mentions"), "mentions").select(
+    return deal_copies(mentions.select("id", "title", "mentions"), "mentions").select(
         F.col("title").alias("unreviewed_series")
     )
 

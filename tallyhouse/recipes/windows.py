@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.claims.terms import claimant_totals
 from tallyhouse.operators.groups import (
+    deal_copies,
     first_last_per_key,
     latest_per_key,
-    repeat_rows,
     share_of_total,
 )
 from tallyhouse.operators.ordered import OrderedGroups
@@ -39,7 +39,7 @@ def first_and_last_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = first_last_per_key(
         rated, ["user_id"], "created_at", ["rating"], row_id="event_id", probe=delivered
     )
-    return repeat_rows(ends, "copies").drop("copies")
+    return deal_copies(ends, "copies").drop("copies")
 
 
 def claimant_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.claims import jobs as claims
-from tallyhouse.operators.groups import repeat_rows
+from tallyhouse.operators.groups import deal_copies, repeat_rows
 from tallyhouse.plans import hot_keys
 from tallyhouse.plans.pruning import pruned_to
 from tallyhouse.quality import jobs as quality
 from tallyhouse.ratings import jobs as ratings
 from tallyhouse.social import jobs as social
-from tests.support import physical_plan, rows
+from tests.support import frame, physical_plan, rows
 
 
 def test_the_foreign_key_audit_reads_each_table_once_and_shuffles_once(spark, hostile_dir):
@@ -20,6 +20,25 @@ def test_the_foreign_key_audit_reads_each_table_once_and_shuffles_once(spark, ho
     assert (plan.count("FileScan"), plan.count("Exchange")) == (10, 1)
 
 
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [
+        (claims.current_examiner, 2, 3),
+        (claims.first_last_medical, 2, 1),
+        (ratings.unreviewed, 2, 3),
+    ],
+)
+def test_rows_that_are_repeated_are_planned_once(spark, hostile_dir, job, scans, shuffles):
+    plan = physical_plan(job(spark, hostile_dir))
+    assert (plan.count("FileScan"), plan.count(" Exchange")) == (scans, shuffles)
+
+
+def test_copies_made_after_a_sort_come_in_order(spark):
+    wishes = frame(spark, "name string, n long", ("c", 2), ("a", 25_000), ("d", 0), ("b", 1))
+    expected = [(name, n + 1) for name, count in sorted(rows(wishes)) for n in range(count)]
+    assert rows(deal_copies(wishes, "n", order=["name"])) == expected
+
+
 def test_a_few_copies_are_made_in_the_task_that_has_their_row(spark):
     wishes = spark.range(40, numPartitions=4).select(F.spark_partition_id().alias("home"), "id")
     copies = repeat_rows(wishes, "id").select(F.col("home") == F.spark_partition_id())
@@ -43,6 +62,7 @@ def test_pruning_keeps_all_wanted_rows_and_few_others_without_shuffling_them(spa
 @pytest.mark.parametrize(
     "job",
     [
+        claims.approval_routing,
         claims.changes_by_assigned_examiner,
         claims.ledger_load,
         claims.org_rollup,
