@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.claims import (
     anomalies,
+    approvals,
     assignments,
     balances,
+    closings,
     derived,
     estimates,
     forecasts,
     ledger,
     offices,
+    projections,
     reserves,
     review,
     rollforward,
@@ -125,6 +128,26 @@ def development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return reserves.development_triangle(**tables)
 
 
+def ultimate_projection(
+    spark: SparkSession, data_dir: str, valuation_year: int = 2019
+) -> DataFrame:
+    """Project each opening year's reserves to their final level, and show what is yet to book."""
+    return projections.ultimate_projection(development_triangle(spark, data_dir), valuation_year)
+
+
+def approval_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route each open claim at its examiner's limit to the nearest superior who may approve it."""
+    return approvals.approval_routing(**read_tables(spark, data_dir, *_RESERVES_OF_CLAIMS, "staff"))
+
+
+def time_to_close(
+    spark: SparkSession, data_dir: str, as_of: date | str = "12/31/2019"
+) -> DataFrame:
+    """Measure how long each office's claims stay open, allowing for those not closed yet."""
+    tables = read_tables(spark, data_dir, "claim", "claim_log", "staff")
+    return closings.time_to_close(**tables, as_of=as_of)
+
+
 def reserve_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every reserve type to its root and total the reserves beneath it."""
     return reserves.reserve_type_rollup(**read_tables(spark, data_dir, "claim_codes", "reserve"))

@@ -1,4 +1,4 @@
-"""The key audits, run against a data folder. Sound data gives no rows."""
+"""The key audits, in which sound data gives no rows, and a profile of the claims tables."""
 
 from __future__ import annotations
 
@@ -9,8 +9,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import joined
 from tallyhouse.operators.integrity import all_orphans, key_violations
+from tallyhouse.quality import profiles
 from tallyhouse.sources.tables import read_table, read_tables
 
+CLAIMS_TABLES = (
+    "claim_codes",
+    "staff",
+    "claim",
+    "claimant",
+    "reserve",
+    "claim_log",
+    "reserving_tool",
+)
+
 UNIQUE_COLUMNS = (
     "claimant.claimant_id",
     "claim.claim_number",
@@ -56,6 +67,11 @@ def foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_orphans(read_tables(spark, data_dir, *sorted(names)), FOREIGN_KEYS)
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each column of the claims tables its nulls, distinct values, range and usual value."""
+    return profiles.column_profile(read_tables(spark, data_dir, *CLAIMS_TABLES))
+
+
 def _column(spark: SparkSession, data_dir: str, qualified_name: str) -> DataFrame:
     table, column = qualified_name.split(".")
     return read_table(spark, data_dir, table).select(column)

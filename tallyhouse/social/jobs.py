@@ -9,9 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.batches import batch_of, unmerged_years
-from tallyhouse.operators.inserts import insert, insert_outcomes
+from tallyhouse.operators.inserts import insert_delivery, insert_outcomes
 from tallyhouse.plans.checkpoints import output_folder
-from tallyhouse.social import accounts, follows, hashtags, likes, loading, network, rules, segments
+from tallyhouse.social import (
+    accounts,
+    feeds,
+    follows,
+    hashtags,
+    likes,
+    loading,
+    network,
+    rules,
+    segments,
+)
 from tallyhouse.social.terms import EVENT_ORDER, follow_events
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stored import StoredTable
@@ -103,6 +113,11 @@ def influence_rank(spark: SparkSession, data_dir: str, iterations: int = 20) ->
     return network.influence_rank(**tables, iterations=iterations)
 
 
+def home_feed(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Build every account's feed: the newest photos of those it follows, with their likes."""
+    return feeds.home_feed(**read_tables(spark, data_dir, *_SITE), k=k)
+
+
 def guard_adult(
     spark: SparkSession,
     data_dir: str,
@@ -114,8 +129,7 @@ def guard_adult(
     path = f"{output_folder(spark, output_dir)}/users"
     sign_ups = checked_table(spark, data_dir, "accounts")
     users = StoredTable.create(spark, path, SCHEMAS["accounts"])
-    batch = batch_of(delivery, sign_ups)
-    insert(users, sign_ups, [rules.adults_only()], strict=strict, batch=batch)
+    insert_delivery(users, delivery, sign_ups, [rules.adults_only()], strict)
     return insert_outcomes(users).drop("first_name", "last_name", "created_at")
 
 
@@ -130,8 +144,7 @@ def guard_self_follow(
     path = f"{output_folder(spark, output_dir)}/follow_requests"
     table = StoredTable.create(spark, path, rules.FOLLOW_REQUESTS)
     requests = rules.follow_requests(checked_table(spark, data_dir, "activity"))
-    batch = batch_of(delivery, requests)
-    insert(table, requests, [rules.no_self_follow()], strict=strict, batch=batch)
+    insert_delivery(table, delivery, requests, [rules.no_self_follow()], strict)
     return insert_outcomes(table)
 
 
