@@ -39,9 +39,9 @@ from tallyhouse.plans.checkpoints import Scratch, materialize
 _WINDOWS_PER_STEP = 1 << 16
 _PIECES_PER_SORT = 1 << 15
 
-# The lowest bit of a key is not part of its hash, and says that the key is hot.
+_SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("is_hot", "?")])
+# The lowest bit of a key is not part of its hash. Once settled, it says that the key is hot.
 _HOT = np.uint64(1)
-_SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8")])
 _SHARED_KEY = np.dtype([("doc_id", "i8"), ("key", "u8")])
 _PLACE = [("doc_id", "i8"), ("text_hash", "i4"), ("start", "i4")]
 # Windows to cut: in any case if ``like`` is -1. Otherwise they repeat the ``period`` windows from
@@ -173,7 +173,7 @@ class _Search:
         """
         limit = max(self.hot_copies // min(shares, self.fanout), 1)
         by_key = _by_key(parts["open"], limit)
-        is_hot = by_key.values["key"] & _HOT > 0
+        is_hot = by_key.values["is_hot"]
         return {
             "open": by_key.values.compress(~is_hot | (by_key.places == 0)),
             "settled": np.concatenate([parts["settled"], _settled(by_key.values.compress(is_hot))]),
@@ -182,7 +182,7 @@ class _Search:
     def shared(self, bucket: Records) -> Columns:
         """Send each key that is hot or has several documents to all of them."""
         by_key = _by_key(bucket["open"], self.hot_copies)
-        is_shared = (by_key.lengths > 1)[by_key.owners] | (by_key.values["key"] & _HOT > 0)
+        is_shared = (by_key.lengths > 1)[by_key.owners] | by_key.values["is_hot"]
         found = np.concatenate([bucket["settled"], _settled(by_key.values.compress(is_shared))])
         return self.shared_key_buckets.pack({"settled": found})
 
@@ -322,15 +322,18 @@ def _by_key(sightings: np.ndarray, limit: int) -> Ragged:
     Neighbours from the same document are merged.
     """
     seen = sightings.take(np.argsort(sightings["key"]))
+    hot_keys = seen["key"][seen["is_hot"]]
     seen = seen.take(run_offsets(seen["key"], seen["doc_id"])[:-1])
-    by_key = Ragged(seen, run_offsets(seen["key"] & ~_HOT))
-    marks = seen["key"][by_key.offsets[1:] - 1] & _HOT | (by_key.lengths > limit)
-    seen["key"] |= marks[by_key.owners]
+    by_key = Ragged(seen, run_offsets(seen["key"]))
+    is_hot = by_key.lengths > limit
+    is_hot[np.searchsorted(seen["key"][by_key.offsets[:-1]], hot_keys)] = True
+    seen["is_hot"] = is_hot[by_key.owners]
     return by_key
 
 
 def _settled(sightings: np.ndarray) -> np.ndarray:
-    return records(_SHARED_KEY, doc_id=sightings["doc_id"], key=sightings["key"])
+    marked = sightings["key"] | sightings["is_hot"] * _HOT
+    return records(_SHARED_KEY, doc_id=sightings["doc_id"], key=marked)
 
 
 def _gathered(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:

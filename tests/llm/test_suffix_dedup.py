@@ -21,9 +21,10 @@ from tests.support import bag
 
 
 def assert_equals_brute_force(spark, docs, min_bytes=50, **options):
+    in_three_tasks = documents(spark, docs).repartitionByRange(3, "doc_id")
     found = [
         (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes))
-        for row in remove_repeats(documents(spark, docs), min_bytes, **options).collect()
+        for row in remove_repeats(in_three_tasks, min_bytes, **options).collect()
     ]
     expected = brute_force.without_repeats(docs, min_bytes)
     assert bag(found) == bag(expected)
@@ -79,6 +80,14 @@ def test_odd_rows(spark, odd_rows):
     assert_equals_brute_force(spark, odd_rows)
 
 
+@pytest.mark.parametrize("fanout", [512, 3])
+def test_a_lone_copy_learns_that_its_passage_is_hot_in_another_task(spark, fanout):
+    texts = [f"{prose(0, 30)} {n}" if n < 12 else prose(n, 30) for n in range(89)] + [prose(0, 30)]
+    docs = [(-n, text) for n, text in enumerate(texts)]
+    found = assert_equals_brute_force(spark, docs, bucket_bytes=900, hot_copies=20, fanout=fanout)
+    assert all(spans for _, _, spans, _ in found[:12])
+
+
 def test_a_repeat_within_a_text_is_cut_wherever_its_model_is(spark):
     line, pattern = prose(1, 30), "abcdefg" * 30_000
     texts = [f"{line[20:90]} {pattern[3:56]}", f"{line} and {line}{pattern} or {line}", line * 3]
