@@ -103,22 +103,16 @@ def first_last_per_key(
     return pairs.withColumn("copies", F.col(counts[0]) * F.col(counts[1])).drop(*counts)
 
 
-def repeat_rows(rows: DataFrame, copies: str, probe: DataFrame | None = None) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, which then numbers them from 1.
 
     Up to one block of copies is made in place. A row that asks for more, even billions, has its
-    blocks dealt out to all tasks. That takes two branches of the plan. For costly rows, pass a
-    cheap ``probe`` with the same counts, and only the way that suits them is planned.
+    blocks dealt out to all tasks. That plans the rows twice; for costly ones, use ``deal_copies``.
     """
     wanted = F.col(copies)
-    rows, is_many = rows.where(wanted > 0), wanted > _COPIES_PER_BLOCK
-
-    def in_place(chosen: DataFrame) -> DataFrame:
-        return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), wanted)))
-
-    if probe is None:
-        return in_place(rows.where(~is_many)).union(deal_copies(rows.where(is_many), copies))
-    return in_place(rows) if probe.where(is_many).isEmpty() else deal_copies(rows, copies)
+    few = rows.where(wanted.between(1, _COPIES_PER_BLOCK))
+    in_place = few.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), wanted)))
+    return in_place.union(deal_copies(rows.where(wanted > _COPIES_PER_BLOCK), copies))
 
 
 def deal_copies(rows: DataFrame, copies: str, order: Sequence[str] = ()) -> DataFrame:
