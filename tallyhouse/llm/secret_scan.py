@@ -230,10 +230,15 @@ def _shapes(values: pa.Array) -> np.ndarray:
     return np.column_stack([spelled.lengths, entropy, transitions / sizes[:, None]])
 
 
-def _coverage(value: str, finder: Automaton) -> float:
-    found = finder.iter(value.lower()) if len(finder) else ()
-    covered = {place for last, length in found for place in range(last - length, last)}
-    return len(covered) / max(len(value), 1)
+def _coverage(value: str, finder: Automaton) -> tuple[float, float, int]:
+    """The share of the characters, and of the letters, in dictionary words, and the longest one.
+
+    Unlike transitions, these do not depend on case, so they carry over to unseen ways of spelling.
+    """
+    found = list(finder.iter(value.lower())) if len(finder) else []
+    covered = len({place for last, length in found for place in range(last - length, last)})
+    letters, longest = sum(map(str.isalpha, value)), max((size for _, size in found), default=0)
+    return covered / max(len(value), 1), covered / max(letters, 1), longest
 
 
 def _word_bags(texts: pa.Array, chosen: slice, slots: int) -> np.ndarray:

@@ -136,7 +136,8 @@ def test_features_are_those_of_a_plain_count(spark):
     columns = "path string, before string, value string, after string"
     finding = frame(spark, columns, ("src/App.py", "set the DBKey = ", value, " then IT ends"))
     found = secret_scan._with_features(finding, frozenset(["pass", "sword", "other"])).first()
-    expected = [len(data), entropy, *transitions, len("PassWord") / len(value), *map(int, words)]
+    in_words = [len("PassWord") / size for size in (len(value), len("myPassWordéx"))]
+    expected = [len(data), entropy, *transitions, *in_words, len("sword"), *map(int, words)]
     assert found.features.toArray().tolist() == pytest.approx(expected)
 
 
