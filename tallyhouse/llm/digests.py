@@ -2,7 +2,8 @@
 
 Every window of bytes has an entropy, and the corpus says how rare each entropy is. Within each run
 of neighbouring windows the rarest wins, and a window that wins often enough is a *feature*. That
-choice looks only at the bytes nearby, so a passage has the same features wherever it stands.
+choice looks only at the bytes nearby, so a passage has the same features wherever it stands. The
+margins of a text see too few such runs, so a few short pieces of them are features in any case.
 
 Features fill a chain of small Bloom filters in the order of the text. Two texts are alike as far as
 the filters of each have more bits in common with those of the other than chance would give them.
@@ -28,6 +29,8 @@ from tallyhouse.llm.words import byte_hashes, scramble
 FEATURE_BYTES = 32
 # A feature is the rarest window in at least so many runs of so many windows.
 MIN_WINS, CONTEST_WINDOWS = 8, 32
+# The pieces of a margin, and how far they lie from the text's end.
+MARGIN_BYTES, MARGIN_OFFSETS = 8, (0, 8, 16)
 # Entropy is measured in whole steps, from 0 for one repeated byte to this for all different bytes.
 MAX_ENTROPY = 1000
 FILTER_BITS, FEATURES_PER_FILTER, BITS_PER_FEATURE = 2048, 160, 5
@@ -77,8 +80,8 @@ def with_fingerprints(docs: DataFrame, rarity: Rarity, **versions: str) -> DataF
     that text's ``draft_fingerprint``, and its ``likeness`` to the row's own as ``near_draft``.
 
     Equal texts have equal fingerprints, and a null text is empty. Of equally rare windows the first
-    wins. A text that is too short or too monotonous to have features is one feature as a whole, so
-    it resembles only its copies.
+    wins. A text that is too short or too monotonous for any window to win also counts as a feature
+    as a whole, so even an empty one resembles its copies.
     """
 
     def measure(*columns: pa.Array) -> Iterator[Columns]:
@@ -154,16 +157,25 @@ def feature_starts(texts: Ragged, rarity: Rarity) -> np.ndarray:
 
 def features(texts: Ragged, rarity: Rarity) -> Ragged:
     """The hashes of each text's distinct features, in the order in which they first occur."""
-    starts = feature_starts(texts, rarity)
-    owners = np.searchsorted(texts.offsets, starts, "right") - 1
-    hashes = byte_hashes(texts.values, starts, FEATURE_BYTES)
+    rare, margins = feature_starts(texts, rarity), _margin_starts(texts)
+    sized = (rare, FEATURE_BYTES), (margins, MARGIN_BYTES)
+    hashes = np.concatenate([byte_hashes(texts.values, *each) for each in sized])
+    order = np.argsort(starts := np.append(rare, margins), kind="stable")
+    hashes, owners = hashes[order], np.searchsorted(texts.offsets, starts[order], "right") - 1
     firsts = np.sort(np.unique(hashes + scramble(owners.view(np.uint64)), return_index=True)[1])
-    bare = np.flatnonzero(np.bincount(owners, minlength=len(texts)) == 0)
+    bare = np.flatnonzero(np.diff(np.searchsorted(rare, texts.offsets)) == 0)
     whole = (texts.values[texts.offsets[text] : texts.offsets[text + 1]] for text in bare)
     hashes = np.append(hashes[firsts], np.fromiter(map(xxh3_64_intdigest, whole), np.uint64))
     return Ragged.grouped(hashes, np.append(owners[firsts], bare), len(texts))
 
 
+def _margin_starts(texts: Ragged) -> np.ndarray:
+    inward = np.array(MARGIN_OFFSETS)[:, None]
+    fits = inward + MARGIN_BYTES <= texts.lengths
+    heads, tails = texts.offsets[:-1] + inward, texts.offsets[1:] - inward - MARGIN_BYTES
+    return np.append(heads[fits], tails[fits])
+
+
 def _entropy_steps(texts: Ragged, windows: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """A position, the entropies from there on, and which runs of ``windows`` lie in one text."""
     reach = FEATURE_BYTES + windows - 2

@@ -73,6 +73,12 @@ def test_moved_and_shifted_passages_are_recognized_and_unrelated_texts_are_not(s
     assert min(found[:2]) > 0.85 and max(found[2:]) < 0.15 and np.mean(found[2:]) < 0.002
 
 
+def test_even_a_short_text_resembles_one_that_shares_half_of_it(spark, rarity):
+    text, other = prose(1), prose(2)
+    pairs = [(text[:size], text[: size // 2] + other[: size // 2]) for size in range(20, 300, 7)]
+    assert all(0.1 < row.near_other < 0.8 for row in compared(spark, rarity, pairs).collect())
+
+
 def test_stored_fingerprints_compare_alike_in_either_order(spark, rarity):
     pairs = [(prose(1, 900), prose(1, 900)[:2_000]), ("short", "short"), ("short", "shorn")]
     stored = compared(spark, rarity, pairs)
