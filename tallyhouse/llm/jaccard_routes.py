@@ -43,8 +43,9 @@ def visits(members: DataFrame, min_percent: int, orders: int, scratch: Scratch)
     """Each ``set_id`` with the ``host`` blocks in which it may link with another ``group``."""
     wanted = members.select("set_id", "block", "group", "n_shingles", "prefix", "shingles")
     postings = scratch.save(map_batches(wanted, partial(_postings, orders), _POSTING))
+    hopeful = scratch.save(_hopeful(postings, min_percent))
     # Few bytes can mean much work here, so partitions must not be merged by their size.
-    tiles, partitions = _in_tiles(postings, scratch), shuffle_partitions(members)
+    tiles, partitions = _in_tiles(hopeful, scratch), shuffle_partitions(members)
     route, schema = partial(_routes, min_percent), "set_id long, host long"
     return map_runs(tiles, "tile", route, schema, partitions).distinct()
 
@@ -67,6 +68,15 @@ def unbundled(sets: Ragged) -> Ragged:
     return Ragged(scramble(scramble(sets.values) + bundles.places.view(np.uint64)), sets.offsets)
 
 
+def _hopeful(postings: DataFrame, min_percent: int) -> DataFrame:
+    """The postings whose rest would suffice for a link with the smallest set of their bundle."""
+    is_contested = (F.min("group") < F.max("group")).alias("is_contested")
+    bundles = postings.groupBy("bundle").agg(F.min("n_shingles").alias("smallest"), is_contested)
+    joined = skew_join(postings, bundles.where("is_contested"), ["bundle"], spread_by=["set_id"])
+    needed = min_percent * (F.col("n_shingles") + F.col("smallest"))
+    return joined.where((100 + min_percent) * F.col("rest") >= needed).select(*postings.columns)
+
+
 def _in_tiles(postings: DataFrame, scratch: Scratch) -> DataFrame:
     """Lay out each bundle that several groups have as a grid, and send postings to its tiles.
 
