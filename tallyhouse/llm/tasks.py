@@ -28,7 +28,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 BATCH_BYTES = 4 << 20
 
 # Spark's own batches may be 16 times as large, and each is held several times outside its heap.
-_SPARK_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARK_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = __name__.partition(".")[0]
 _contexts_with_package: WeakSet = WeakSet()
@@ -141,9 +141,9 @@ def size_cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def prepare_workers(spark: SparkSession) -> None:
     """Ship this library, and bound the session's Arrow batches unless it has set that itself."""
     ship_package(spark)
-    if spark.conf.get(_SPARK_BATCH_BYTES, None) is None:
+    if spark.conf.get(SPARK_BATCH_BYTES, None) is None:
         # Spark ends a batch with the row that passes the limit, so some room is left for that.
-        spark.conf.set(_SPARK_BATCH_BYTES, BATCH_BYTES - BATCH_BYTES // 32)
+        spark.conf.set(SPARK_BATCH_BYTES, BATCH_BYTES - BATCH_BYTES // 32)
 
 
 def ship_package(spark: SparkSession) -> None:

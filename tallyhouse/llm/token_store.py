@@ -23,9 +23,10 @@ from tokenizers import Tokenizer, normalizers
 from tallyhouse.llm.bpe import drops_white_space
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.range_coder import CorruptBlock, compress, decompress
-from tallyhouse.llm.tasks import Columns, map_batches, text_batches
+from tallyhouse.llm.tasks import SPARK_BATCH_BYTES, Columns, map_batches, text_batches
 from tallyhouse.llm.words import WordCache
 from tallyhouse.plans.hot_keys import attach
+from tallyhouse.session import settings
 
 _BLOCKS = "start_in_shard long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, id_bytes binary"
@@ -84,7 +85,9 @@ def write_tokens(
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     blocks = map_batches(ordered, compress_shard, _BLOCKS)
     shards = blocks.withColumn("shard", F.spark_partition_id())
-    shards.write.options(**_PARQUET_OPTIONS).parquet(path)
+    # No block reaches across two of Spark's batches, so each of those must hold several.
+    with settings(docs.sparkSession, {SPARK_BATCH_BYTES: str(max(64 << 20, 2 * block_bytes))}):
+        shards.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.corpus import vocabulary_file
@@ -117,3 +118,10 @@ def test_files_hold_all_ids_in_order_in_blocks_that_decode_alone(spark, tmp_path
 
 def test_odd_rows(spark, tmp_path, odd_rows):
     assert_round_trip(spark, tmp_path / "store", odd_rows, "word_bpe_49k.json")
+
+
+def test_a_block_is_not_cut_short_by_the_session_s_small_batches(spark, tmp_path):
+    docs = spark.range(100).select(F.lit(1).alias("doc_id"), F.repeat(F.lit(" "), 70_000))
+    tokenizer = vocabulary_file("word_bpe_49k.json")
+    write_tokens(docs.toDF("doc_id", "text"), str(tmp_path / "store"), tokenizer, 1)
+    assert pq.read_table(tmp_path / "store")["n_ids"].to_pylist() == [100]
