@@ -9,8 +9,9 @@ apart. Neighbouring windows mostly share their key, and travel together as one *
    sees a key in many documents declares it *hot*, tells those documents, and passes one record on.
 2. The pieces with shared keys are shuffled by key, and their suffixes are sorted. In each run of
    equal windows, those of all documents but the first are cut. Equal pieces are merged before every
-   shuffle, and the windows of a hot key are spread by their own hashes.
-3. Cuts are shuffled to their documents and merged into spans.
+   shuffle. Those of a hot key travel by their content instead, and are only merged.
+3. The windows of the distinct hot pieces are spread by their own hashes, and sorted likewise.
+4. Cuts are shuffled to their documents and merged into spans.
 
 Records are *open* while they travel by key. Once *settled* they travel by document, so no bucket
 grows with the copies of a passage.
@@ -103,13 +104,15 @@ def _shared_keys(texts: DataFrame, search: _Search) -> DataFrame:
 
 def _spans(texts: DataFrame, search: _Search) -> DataFrame:
     """The ``spans`` to remove from each text, given its shared ``keys``."""
-    by_key, by_document = search.piece_buckets, search.cut_buckets
-    hashed = texts.withColumn("text_hash", F.hash("text"))
-    pieces = map_batches(hashed, search.pieces, by_key.schema)
-    cuts = by_key.deliver(
-        pieces, search.cuts, by_document.schema, lambda parts, _: search.without_equal(parts)
-    )
-    return by_document.deliver(cuts, search.spans, _SPANS)
+    buckets, hashed = search.piece_buckets, texts.withColumn("text_hash", F.hash("text"))
+
+    def sort(cells: DataFrame) -> DataFrame:
+        return buckets.deliver(
+            cells, search.cuts, buckets.schema, lambda parts, _: search.without_equal(parts)
+        )
+
+    hot_windows = sort(map_batches(hashed, search.pieces, buckets.schema))
+    return buckets.deliver(sort(hot_windows), search.spans, _SPANS)
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -143,10 +146,6 @@ class _Search:
     def piece_buckets(self) -> Buckets:
         return Buckets({"open": self._piece, "settled": _CUT}, self.buckets, self.fanout)
 
-    @property
-    def cut_buckets(self) -> Buckets:
-        return Buckets({"settled": _CUT}, self.buckets, self.fanout)
-
     @property
     def _gram(self) -> int:
         return max(8, 2 * self.window // 5)
@@ -197,12 +196,10 @@ class _Search:
         wanted = (pieces for batch in text_batches(batches) for pieces in self._wanted(batch))
         for pieces in _gathered(wanted, _PIECES_PER_SORT):
             merged = self.without_equal({"open": pieces, "settled": np.zeros(0, _CUT)})
-            is_hot = merged["open"]["key"] & _HOT > 0
-            yield self.piece_buckets.pack(merged | {"open": merged["open"].compress(~is_hot)})
-            hot = merged["open"].compress(is_hot)
-            for start, end in size_cuts(hot["data"][:, 0], _PIECES_PER_SORT):
-                singles = {"open": self._singles(hot[start:end]), "settled": np.zeros(0, _CUT)}
-                yield self.piece_buckets.pack(self.without_equal(singles))
+            keys, data = merged["open"]["key"], merged["open"]["data"]
+            hot, width = np.flatnonzero(keys & _HOT), data.shape[1]
+            keys[hot] = byte_hashes(data[hot].ravel(), np.arange(len(hot)) * width, width) | _HOT
+            yield self.piece_buckets.pack(merged)
 
     def without_equal(self, parts: Records) -> Records:
         """Of equal pieces the first stays open, in order of key and document. The rest settle."""
@@ -223,14 +220,21 @@ class _Search:
         }
 
     def cuts(self, bucket: Records) -> Columns:
-        """Sort a bucket's suffixes, and cut each window that an earlier document has too."""
+        """Cut each window that an earlier document has too. Those of hot pieces stay open."""
         merged = self.without_equal(bucket)
-        keys = Ragged(merged["open"]["doc_id"], run_offsets(merged["open"]["key"]))
+        is_hot = merged["open"]["key"] & _HOT > 0
+        plain, hot = merged["open"].compress(~is_hot), merged["open"].compress(is_hot)
+        keys = Ragged(plain["doc_id"], run_offsets(plain["key"]))
         is_shared = keys.values[keys.offsets[:-1]] < keys.values[keys.offsets[1:] - 1]
-        shared = Ragged(merged["open"], keys.offsets).take(np.flatnonzero(is_shared))
+        shared = Ragged(plain, keys.offsets).take(np.flatnonzero(is_shared))
         steps = size_cuts(shared.sums(shared.values["data"][:, 0]), _WINDOWS_PER_STEP)
         cuts = [self._cut_windows(shared.take(np.arange(*step))) for step in steps]
-        return self.cut_buckets.pack({"settled": np.concatenate([merged["settled"], *cuts])})
+
+        pack, settled = self.piece_buckets.pack, np.concatenate([merged["settled"], *cuts])
+        cells = [pack({"open": hot[:0], "settled": settled})]
+        for start, end in size_cuts(hot["data"][:, 0], _WINDOWS_PER_STEP):
+            cells.append(pack({"open": self._singles(hot[start:end]), "settled": settled[:0]}))
+        return {name: [cell for each in cells for cell in each[name]] for name in cells[0]}
 
     def spans(self, bucket: Records) -> Columns:
         """Merge the cuts of each text, with all texts of the bucket laid out on one line."""
@@ -296,7 +300,7 @@ class _Search:
         keys = byte_hashes(spelled.ravel(), np.arange(len(spelled)) * self.window, self.window)
         place = {name: pieces[name][windows.owners] for name, _ in _PLACE}
         place["start"] += windows.values
-        singles = records(self._piece, key=keys, **place)
+        singles = records(self._piece, key=keys & ~_HOT, **place)
         singles["data"][:, 0], singles["data"][:, 2 : 2 + self.window] = 1, spelled
         return singles
 

@@ -131,7 +131,7 @@ def test_a_run_of_one_letter_takes_a_few_times_its_size_in_memory():
     lists = search.key_lists(only_bucket(search.shared_key_buckets, [search.shared(seen)]))
     wanted = pa.record_batch(texts)[:2].append_column("keys", lists["keys"])
     pieces = only_bucket(search.piece_buckets, search.pieces(iter([wanted])))
-    found = search.spans(only_bucket(search.cut_buckets, [search.cuts(pieces)]))
+    found = search.spans(only_bucket(search.piece_buckets, [search.cuts(pieces)]))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert found["doc_id"].tolist() == [2]
