@@ -233,7 +233,8 @@ class _Search:
         pack, settled = self.piece_buckets.pack, np.concatenate([merged["settled"], *cuts])
         cells = [pack({"open": hot[:0], "settled": settled})]
         for start, end in size_cuts(hot["data"][:, 0], _WINDOWS_PER_STEP):
-            cells.append(pack({"open": self._singles(hot[start:end]), "settled": settled[:0]}))
+            singles = {"open": self._singles(hot[start:end]), "settled": settled[:0]}
+            cells.append(pack(self.without_equal(singles)))
         return {name: [cell for each in cells for cell in each[name]] for name in cells[0]}
 
     def spans(self, bucket: Records) -> Columns:
