@@ -76,7 +76,7 @@ def remove_repeats(
         raise ValueError("min_bytes must be from 8 to 400, and fanout at least 2")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    search = _Search(min_bytes, size // bucket_bytes | 1, hot_copies, fanout)
+    search = _Search(min_bytes, size, size // bucket_bytes | 1, hot_copies, fanout)
     with Scratch(docs.sparkSession) as scratch:
         shared_keys = scratch.save(_shared_keys(texts, search))
         spans = materialize(_spans(texts.join(shared_keys, "doc_id"), search))
@@ -95,11 +95,12 @@ def remove_repeats(
 
 
 def _shared_keys(texts: DataFrame, search: _Search) -> DataFrame:
-    """For each ``doc_id``, its ``keys`` that another document has too."""
+    """For each ``doc_id``, its ``keys`` that another document has too, and its ``hot_keys``."""
     by_key, by_document = search.sighting_buckets, search.shared_key_buckets
     sightings = map_batches(texts, search.sightings, by_key.schema)
     shared = by_key.deliver(sightings, search.shared, by_document.schema, search.without_hot)
-    return by_document.deliver(shared, search.key_lists, "doc_id long, keys binary")
+    schema = "doc_id long, keys binary, hot_keys binary"
+    return by_document.deliver(shared, search.key_lists, schema)
 
 
 def _spans(texts: DataFrame, search: _Search) -> DataFrame:
@@ -130,6 +131,7 @@ class _Search:
     """The work of each task, in the order of the steps."""
 
     window: int
+    text_bytes: int
     buckets: int
     hot_copies: int
     fanout: int
@@ -158,12 +160,13 @@ class _Search:
     def sightings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Each key once for each of its documents."""
         for batch in text_batches(batches):
-            doc_ids, seen = batch["doc_id"].to_numpy(), [np.zeros(0, _SIGHTING)]
-            for keys, owners, *_ in self._split(utf8_bytes(batch["text"])):
+            texts, doc_ids = utf8_bytes(batch["text"]), batch["doc_id"].to_numpy()
+            seen, shares = [np.zeros(0, _SIGHTING)], self.text_bytes // (len(texts.values) + 1) + 1
+            for keys, owners, *_ in self._split(texts):
                 firsts = run_offsets(keys, owners)[:-1]
                 seen.append(records(_SIGHTING, key=keys[firsts], doc_id=doc_ids[owners[firsts]]))
             parts = {"open": np.concatenate(seen), "settled": np.zeros(0, _SHARED_KEY)}
-            yield self.sighting_buckets.pack(self.without_hot(parts, self.buckets))
+            yield self.sighting_buckets.pack(self.without_hot(parts, shares))
 
     def without_hot(self, parts: Records, shares: int) -> Records:
         """Settle the keys that would be hot if all ``shares`` were like this one.
@@ -186,10 +189,18 @@ class _Search:
         return self.shared_key_buckets.pack({"settled": found})
 
     def key_lists(self, bucket: Records) -> Columns:
-        """One row for each document, with its shared keys as raw bytes."""
+        """One row for each document, with its shared keys as raw bytes.
+
+        Half a key will do, since a piece too many does no harm. Hot keys must be known exactly.
+        """
         shared = bucket["settled"].take(np.argsort(bucket["settled"]["doc_id"]))
         keys = Ragged(shared["key"], run_offsets(shared["doc_id"]))
-        return {"doc_id": shared["doc_id"][keys.offsets[:-1]], "keys": keys.to_binary()}
+        is_hot = keys.values & _HOT > 0
+        return {
+            "doc_id": shared["doc_id"][keys.offsets[:-1]],
+            "keys": Ragged(_halves(keys.values), keys.offsets).where(~is_hot).to_binary(),
+            "hot_keys": keys.where(is_hot).to_binary(),
+        }
 
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The distinct pieces with shared keys, and the cuts that a batch settles itself."""
@@ -279,13 +290,14 @@ class _Search:
             yield keys, owners, first + starts, windows, anchors[starts] - starts
 
     def _wanted(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The pieces whose keys are listed, with those keys marked as in the lists."""
+        """The pieces whose keys are listed, with the hot keys marked."""
         texts, width = utf8_bytes(batch["text"]), self._piece["data"].shape[0]
-        listed = np.sort(np.frombuffer(utf8_bytes(batch["keys"]).values, np.uint64))
+        plain = np.sort(np.frombuffer(utf8_bytes(batch["keys"]).values, np.uint32))
+        hot = np.sort(np.frombuffer(utf8_bytes(batch["hot_keys"]).values, np.uint64))
         views = sliding_window_view(np.pad(texts.values, (2, width)), width)
         for keys, *described in self._split(texts):
-            marked = listed.take(np.searchsorted(listed, keys), mode="clip")
-            is_listed = marked & ~_HOT == keys
+            is_hot = _is_among(keys | _HOT, hot)
+            marked, is_listed = keys | is_hot * _HOT, is_hot | _is_among(_halves(keys), plain)
             owners, starts, windows, leads = (each[is_listed] for each in described)
             data = views[starts] * (np.arange(width) <= windows[:, None] + self.window)
             data[:, 0], data[:, 1] = windows, leads
@@ -341,6 +353,17 @@ def _settled(sightings: np.ndarray) -> np.ndarray:
     return records(_SHARED_KEY, doc_id=sightings["doc_id"], key=marked)
 
 
+def _halves(keys: np.ndarray) -> np.ndarray:
+    # A key is chosen for its low upper half, so the lower one tells keys apart better.
+    return keys.astype(np.uint32)
+
+
+def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
 def _gathered(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """The same records in arrays of ``size``, and one of the rest."""
     held = []

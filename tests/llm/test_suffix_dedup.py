@@ -97,7 +97,7 @@ def test_a_repeat_within_a_text_is_cut_wherever_its_model_is(spark):
 @pytest.mark.parametrize("fanout", [512, 4])
 def test_buckets_stay_even_with_one_passage_in_a_third_of_the_documents(spark, fanout):
     texts = [prose(0, 20) if n % 3 == 0 else prose(n, 20) for n in range(9_000)]
-    search = _Search(window=50, buckets=61, hot_copies=64, fanout=fanout)
+    search = _Search(50, sum(map(len, texts)), buckets=61, hot_copies=64, fanout=fanout)
     docs = documents(spark, list(enumerate(texts))).select("doc_id", "text").repartition(24)
     sizes = search.sighting_buckets.deliver(
         map_batches(docs, search.sightings, search.sighting_buckets.schema),
@@ -111,12 +111,12 @@ def test_buckets_stay_even_with_one_passage_in_a_third_of_the_documents(spark, f
 
 def test_a_batch_makes_few_cells_however_many_buckets_there_are():
     batch = pa.record_batch({"doc_id": [1], "text": [prose(1, 50_000)]})
-    (cells,) = _Search(50, 50_000_001, 4096, 512).sightings(iter([batch]))
+    (cells,) = _Search(50, 10**14, 50_000_001, 4096, 512).sightings(iter([batch]))
     assert 100 < len(cells["bucket"]) <= 512
 
 
 def test_a_run_of_one_letter_takes_a_few_times_its_size_in_memory():
-    search, size = _Search(50, 1, 4096, 512), 4 << 20
+    search, size = _Search(50, 8 << 20, 1, 4096, 512), 4 << 20
 
     def only_bucket(buckets, packed):
         parts = defaultdict(bytes)
@@ -129,7 +129,7 @@ def test_a_run_of_one_letter_takes_a_few_times_its_size_in_memory():
     tracemalloc.start()
     seen = only_bucket(search.sighting_buckets, search.sightings(iter([pa.record_batch(texts)])))
     lists = search.key_lists(only_bucket(search.shared_key_buckets, [search.shared(seen)]))
-    wanted = pa.record_batch(texts)[:2].append_column("keys", lists["keys"])
+    wanted = pa.record_batch({name: values[:2] for name, values in texts.items()} | lists)
     pieces = only_bucket(search.piece_buckets, search.pieces(iter([wanted])))
     found = search.spans(only_bucket(search.piece_buckets, [search.cuts(pieces)]))
     _, peak = tracemalloc.get_traced_memory()
