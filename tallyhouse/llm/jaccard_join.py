@@ -33,7 +33,7 @@ from tallyhouse.llm.corpus import row_key, spare_name
 from tallyhouse.llm.jaccard_routes import BUNDLE_HASH_BITS, as_sets, reordered, unbundled, visits
 from tallyhouse.llm.ragged import Ragged, run_offsets
 from tallyhouse.llm.tasks import Columns, map_groups, with_text_measures
-from tallyhouse.llm.words import Words, scramble
+from tallyhouse.llm.words import Words
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.groups import repeat_rows, with_group_values
 from tallyhouse.operators.joins import skew_join
