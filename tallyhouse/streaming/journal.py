@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,10 @@ from tallyhouse.sources.schemas import ID, declare
 
 # Parquet skips whole pages by their lowest and highest hash, but reads a dictionary in any case.
 _LAYOUT = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
-# The hashes to look for are handed to Parquet as one range for each value of so many leading bits.
-_RANGE_BITS = 7
+# The hashes to look for reach the driver as one range for each value of so many leading bits.
+_SLOT_BITS = 14
+# Parquet holds every page against every range, so it is handed no more than these.
+_MAX_RANGES = 128
 
 
 @dataclass(frozen=True)
@@ -82,15 +86,25 @@ class Journal:
         return F.xxhash64(*self.keys)
 
     def _read(self, batches: Sequence[int], keys: DataFrame) -> DataFrame:
-        slots = keys.groupBy(F.shiftright(self._hash, 64 - _RANGE_BITS))
-        ends = slots.agg(F.min(self._hash), F.max(self._hash))
-        ranges = sorted(row[1:] for row in ends.collect())
+        ranges = covering_ranges(keys, self._hash)
         schema = StructType([*self.stream.schema, *declare(_hash=ID)])
         folders = (f"{self.path}/{batch}" for batch in batches)
         stored = keys.sparkSession.read.schema(schema).parquet(*folders)
         return pruned_to(stored.where(_within(ranges)), keys).select(*self.stream.columns)
 
 
+def covering_ranges(rows: DataFrame, hashes: Column) -> list[tuple[int, int]]:
+    """A bounded number of ascending, inclusive ranges that hold all ``hashes`` of some rows.
+
+    They are cut at the widest gaps, so a few hashes get a range each, with nothing else in it.
+    """
+    slots = rows.groupBy(F.shiftright(hashes, 64 - _SLOT_BITS)).agg(F.min(hashes), F.max(hashes))
+    ends = sorted(row[1:] for row in slots.collect())
+    gaps = {at: ends[at][0] - ends[at - 1][1] for at in range(1, len(ends))}
+    cuts = sorted({0, *nlargest(_MAX_RANGES - 1, gaps, key=gaps.get), len(ends)})
+    return [(ends[start][0], ends[end - 1][1]) for start, end in pairwise(cuts)]
+
+
 def _with_days(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     # Behind a generator the two are computed once, and not again for each visit they are held to.
     days = F.struct(first.alias("first"), last.alias("last"))
