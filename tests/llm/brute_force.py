@@ -1,14 +1,16 @@
-"""The slow and obvious way to each exact result, in plain Python."""
+"""The slow and obvious way to each exact result, without Spark."""
 
 from __future__ import annotations
 
-import math
 import re
 import string
 from collections import Counter
 from collections.abc import Sequence
+from functools import cache
 from itertools import accumulate, combinations, groupby
 
+import numpy as np
+
 Document = tuple[int | None, str | None]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -61,24 +63,31 @@ def revealing_spans(texts: Sequence[str], threshold: float) -> list[list[tuple[s
     def stem(term: str) -> str:
         return f"{term[: min(len(term) // 2, 3)]}*"
 
-    def reveals(form: str, entity: tuple) -> bool:
-        with_entity, both = len(holders[entity]), len(holders[entity] & holders[form])
-        information = math.log(len(texts) / with_entity)
-        share = both / max(len(holders[form]), both + 2 - both / with_entity)
-        return information > 0 and (information + math.log(share)) / information >= threshold
+    @cache
+    def revealed_by(form: str) -> np.ndarray:
+        both = holds[list(holders[form])].sum(axis=0)
+        share = both / np.maximum(len(holders[form]), both + 2 - both / with_entity)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return (information > 0) & ((information + np.log(share)) / information >= threshold)
 
     masks = [identifiers(text) for text in texts]
     terms = [list(re.finditer(r"[^\W_]+", text.lower())) for text in texts]
-    entities, holders, found = [], {}, []
+    entities, holders, found = {}, {}, []
     for row, text in enumerate(texts):
-        entities.append({(kind, text[start:end].lower()) for kind, start, end in masks[row]})
-        for each in (*entities[row], *(form for t in terms[row] for form in (t[0], stem(t[0])))):
-            holders.setdefault(each, set()).add(row)
+        for kind, start, end in masks[row]:
+            entities.setdefault((kind, text[start:end].lower()), []).append(row)
+        for form in (form for match in terms[row] for form in (match[0], stem(match[0]))):
+            holders.setdefault(form, set()).add(row)
+    holds = np.zeros((len(texts), len(entities)), bool)
+    for entity, rows in enumerate(entities.values()):
+        holds[rows, entity] = True
+    with_entity = holds.sum(axis=0)
+    information = np.log(len(texts) / with_entity)
     for row in range(len(texts)):
         kinds, masked = {}, {at for _, start, end in masks[row] for at in range(start, end)}
         for term in {match[0] for match in terms[row]}:
-            if revealed := [entity for entity in entities[row] if reveals(term, entity)]:
-                must_go = any(reveals(stem(term), entity) for entity in revealed)
+            if (revealed := holds[row] & revealed_by(term)).any():
+                must_go = (revealed & revealed_by(stem(term))).any()
                 kinds[term] = "removed" if must_go else "generalized"
         exposed = (t for t in terms[row] if t[0] in kinds and t.start() not in masked)
         found.append([(kinds[match[0]], *match.span()) for match in exposed])

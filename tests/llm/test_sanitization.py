@@ -129,7 +129,7 @@ def test_a_directory_of_addresses_that_recur_makes_pairs_in_proportion(spark, mo
 
     monkeypatch.setattr(disclosure, "_pairs", counted_pairs)
     assert assert_terms_equal_brute_force(spark, corpus(500), 0.8)
-    sanitize(documents(spark, list(enumerate(corpus(5_000)))))
+    assert assert_terms_equal_brute_force(spark, corpus(5_000), 0.8)
     assert made[0] <= 5 * 500 and made[1] <= 5 * 5_000
 
 
