@@ -47,6 +47,11 @@ class Buckets:
         """The columns of packed cells."""
         return ", ".join(["bucket long", *(f"{name} binary" for name in self.layouts)])
 
+    @property
+    def shuffles(self) -> int:
+        """How many times ``deliver`` shuffles each record."""
+        return len(self._widths)
+
     def pack(self, parts: Records) -> Columns:
         """The cells of one batch."""
         return self._pack(parts, self._widths[0])

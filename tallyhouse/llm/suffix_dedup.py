@@ -1,9 +1,10 @@
 """Cutting out of each document the passages that an earlier document already holds.
 
 This gives the result of one suffix array over the corpus (Lee et al., 2022) without building it in
-one place. A *window* is the first ``min_bytes`` of a suffix, and its *key* is the lowest hash of a
-shorter string within it. Equal windows have equal keys, so the suffixes of each key can be sorted
-apart. Neighbouring windows mostly share their key, and travel together as one *piece* of text.
+one place. A *window* is the first ``min_bytes`` of a suffix, and its *key* is the hash of the
+shorter string within it that ranks lowest. Equal windows have equal keys, so the suffixes of each
+key can be sorted apart. Neighbouring windows mostly share their key, and travel together as one
+*piece* of text.
 
 1. Keys alone are shuffled, to find those that two documents share. Most text ends here. A task that
    sees a key in many documents declares it *hot*, tells those documents, and passes one record on.
@@ -15,12 +16,19 @@ apart. Neighbouring windows mostly share their key, and travel together as one *
 
 Records are *open* while they travel by key. Once *settled* they travel by document, so no bucket
 grows with the copies of a passage.
+
+Pieces overlap, and a larger corpus both shares more of its keys and takes more shuffles, so all
+records together can be many times the text. The keys are therefore dealt into *sweeps* that run one
+after another. Each frees its shuffle files before the next begins. After step 1 the texts are saved
+with *notes* of where their pieces lie, so that no later sweep has to join or search them again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +42,16 @@ from tallyhouse.llm.ragged import Ragged, near_ends, run_offsets, sliding_minima
 from tallyhouse.llm.records import Buckets, Records, records
 from tallyhouse.llm.suffix_sort import sort_suffixes
 from tallyhouse.llm.tasks import Columns, map_batches, size_cuts, text_batches
-from tallyhouse.llm.words import byte_hashes
+from tallyhouse.llm.words import GOLDEN, byte_hashes
 from tallyhouse.plans.checkpoints import Scratch, materialize
+from tallyhouse.session import settings
 
 _WINDOWS_PER_STEP = 1 << 16
 _PIECES_PER_SORT = 1 << 15
+_BYTES_PER_LINE = 1 << 20
+_MIN_SWEEP_BYTES = 256 << 20
+# The low bits of a rank, which hold the place of its string within a step.
+_PLACE_MASK = 2 * _WINDOWS_PER_STEP - 1
 
 _SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("is_hot", "?")])
 # The lowest bit of a key is not part of its hash. Once settled, it says that the key is hot.
@@ -48,6 +61,9 @@ _PLACE = [("doc_id", "i8"), ("text_hash", "i4"), ("start", "i4")]
 # Windows to cut: in any case if ``like`` is -1. Otherwise they repeat the ``period`` windows from
 # ``like`` on, and are cut where those are.
 _CUT = np.dtype([*_PLACE, ("windows", "i4"), ("like", "i4"), ("period", "u1")])
+# A piece that begins ``skip`` windows after the one before it. Its ``tag`` is the end of its key.
+_NOTE = np.dtype([("skip", "i4"), ("windows", "u1"), ("lead", "u1"), ("tag", "u2")])
+_NOTED = "doc_id long, text_hash int, text string, notes binary, load long"
 _SPANS = "doc_id long, text_hash int, spans array<struct<start: int, end: int>>"
 
 
@@ -57,6 +73,7 @@ def remove_repeats(
     bucket_bytes: int = 2 << 20,
     hot_copies: int = 4096,
     fanout: int = 512,
+    sweep_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every byte within ``min_bytes`` that also stand in a document with a lower id.
 
@@ -64,9 +81,10 @@ def remove_repeats(
     ``kept_bytes``, which may begin or end within a character. Matches are judged on the input and
     never cross documents.
 
-    The other settings affect only speed and memory. The keys of about ``bucket_bytes`` of text are
-    sorted together, a key in more than about ``hot_copies`` documents is spread, and one shuffle
-    cuts a batch into at most ``fanout`` parts.
+    The other settings affect only speed, memory and disk. The keys of about ``bucket_bytes`` of
+    text are sorted together, a key in more than about ``hot_copies`` documents is spread, and one
+    shuffle cuts a batch into at most ``fanout`` parts. The shuffles of one sweep hold about
+    ``sweep_bytes`` before compression: by default 2.25 times the text, and at least 256 MB.
 
     Texts are searched whole, in steps of bounded size, and a null text is empty. Repeats within a
     document stay, and rows with equal ids do not cut each other. A row without an id neither cuts
@@ -74,12 +92,16 @@ def remove_repeats(
     """
     if not 8 <= min_bytes <= 400 or fanout < 2:
         raise ValueError("min_bytes must be from 8 to 400, and fanout at least 2")
+    if sweep_bytes is not None and sweep_bytes < 1:
+        raise ValueError("sweep_bytes must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     search = _Search(min_bytes, size, size // bucket_bytes | 1, hot_copies, fanout)
+    limit = sweep_bytes or max(9 * size // 4, _MIN_SWEEP_BYTES)
     with Scratch(docs.sparkSession) as scratch:
-        shared_keys = scratch.save(_shared_keys(texts, search))
-        spans = materialize(_spans(texts.join(shared_keys, "doc_id"), search))
+        noted = _noted_texts(texts, search.divided(search.key_load, limit), scratch)
+        sweeps = search.divided(noted.agg(F.sum("load")).first()[0] or 0, limit)
+        spans = materialize(_united([scratch.save(_spans(noted, sweep)) for sweep in sweeps]))
 
     found = spare_name()
     same = [F.col("doc_id") == F.col(found)["doc_id"], F.hash("text") == F.col(found)["text_hash"]]
@@ -94,6 +116,17 @@ def remove_repeats(
     return joined.withColumns(added).drop(found)
 
 
+def _noted_texts(texts: DataFrame, sweeps: list[_Search], scratch: Scratch) -> DataFrame:
+    """Save the texts that share keys, with ``notes`` of those keys' pieces and their ``load``."""
+    with Scratch(texts.sparkSession) as lists:
+        found = reduce(DataFrame.union, [lists.save(_shared_keys(texts, each)) for each in sweeps])
+        whole = [F.listagg(name).alias(name) for name in ("keys", "hot_keys")]
+        keyed = texts.join(found.repartition("doc_id").groupBy("doc_id").agg(*whole), "doc_id")
+        noted = map_batches(keyed.withColumn("text_hash", F.hash("text")), sweeps[0].notes, _NOTED)
+        with settings(texts.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+            return scratch.save(noted)
+
+
 def _shared_keys(texts: DataFrame, search: _Search) -> DataFrame:
     """For each ``doc_id``, its ``keys`` that another document has too, and its ``hot_keys``."""
     by_key, by_document = search.sighting_buckets, search.shared_key_buckets
@@ -105,17 +138,34 @@ def _shared_keys(texts: DataFrame, search: _Search) -> DataFrame:
 
 def _spans(texts: DataFrame, search: _Search) -> DataFrame:
     """The ``spans`` to remove from each text, given its shared ``keys``."""
-    buckets, hashed = search.piece_buckets, texts.withColumn("text_hash", F.hash("text"))
+    buckets = search.piece_buckets
 
     def sort(cells: DataFrame) -> DataFrame:
         return buckets.deliver(
             cells, search.cuts, buckets.schema, lambda parts, _: search.without_equal(parts)
         )
 
-    hot_windows = sort(map_batches(hashed, search.pieces, buckets.schema))
+    hot_windows = sort(map_batches(texts, search.pieces, buckets.schema))
     return buckets.deliver(sort(hot_windows), search.spans, _SPANS)
 
 
+def _united(parts: list[DataFrame]) -> DataFrame:
+    """The ``spans`` of each text in all parts, with those that overlap or touch made one."""
+    text, edges = ["doc_id", "text_hash"], ["start", "end"]
+    start, end = map(F.col, edges)
+    # With starts and ends sorted apart, there is a gap wherever a start lies past the end before.
+    starts = F.filter(start, lambda at, n: (n == 0) | (at > F.get(end, n - 1)))
+    ends = F.filter(end, lambda at, n: (n == F.size(end) - 1) | (F.get(start, n + 1) > at))
+    return (
+        reduce(DataFrame.union, parts)
+        .select(*text, *(F.col("spans")[edge].alias(edge) for edge in edges))
+        .repartition(*text)
+        .groupBy(*text)
+        .agg(*(F.sort_array(F.flatten(F.collect_list(edge))).alias(edge) for edge in edges))
+        .select(*text, F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
+    )
+
+
 def _without(data: Column, spans: Column) -> Column:
     def gaps(whole: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), spans["end"])
@@ -128,13 +178,27 @@ def _without(data: Column, spans: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Search:
-    """The work of each task, in the order of the steps."""
+    """The work of each task, in the order of the steps, on the keys of one of the ``sweeps``."""
 
     window: int
     text_bytes: int
     buckets: int
     hot_copies: int
     fanout: int
+    sweep: int = 0
+    sweeps: int = 1
+
+    def divided(self, load: int, limit: int) -> list[_Search]:
+        """The fewest sweeps that deliver ``load`` bytes with at most ``limit`` shuffled in each."""
+        for sweeps in count(1):
+            part = replace(self, buckets=self.buckets // sweeps | 1, sweeps=sweeps)
+            if load * part.piece_buckets.shuffles <= limit * sweeps:
+                return [replace(part, sweep=sweep) for sweep in range(sweeps)]
+
+    @property
+    def key_load(self) -> int:
+        """About how many bytes the search for shared keys delivers if all of them are shared."""
+        return self.text_bytes // self._stride * (_SIGHTING.itemsize + _SHARED_KEY.itemsize)
 
     @property
     def sighting_buckets(self) -> Buckets:
@@ -152,11 +216,20 @@ class _Search:
     def _gram(self) -> int:
         return max(8, 2 * self.window // 5)
 
+    @property
+    def _stride(self) -> int:
+        """The mean number of windows in a piece of varied text."""
+        return (self.window - self._gram + 2) // 2
+
     @property
     def _piece(self) -> np.dtype:
         """``data`` is the number of windows, the offset of the key's string, and the bytes."""
         return np.dtype([("key", "u8"), *_PLACE, ("data", "u1", 2 + 2 * self.window - self._gram)])
 
+    def _is_own(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys, or tags, belong to this sweep."""
+        return (keys.astype(_NOTE["tag"]) >> 1) % np.uint32(self.sweeps) == self.sweep
+
     def sightings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Each key once for each of its documents."""
         for batch in text_batches(batches):
@@ -164,6 +237,7 @@ class _Search:
             seen, shares = [np.zeros(0, _SIGHTING)], self.text_bytes // (len(texts.values) + 1) + 1
             for keys, owners, *_ in self._split(texts):
                 firsts = run_offsets(keys, owners)[:-1]
+                firsts = firsts.compress(self._is_own(keys[firsts]))
                 seen.append(records(_SIGHTING, key=keys[firsts], doc_id=doc_ids[owners[firsts]]))
             parts = {"open": np.concatenate(seen), "settled": np.zeros(0, _SHARED_KEY)}
             yield self.sighting_buckets.pack(self.without_hot(parts, shares))
@@ -202,14 +276,31 @@ class _Search:
             "hot_keys": keys.where(is_hot).to_binary(),
         }
 
+    def notes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Each text with notes of its pieces in place of its keys, whichever their sweep."""
+        for batch in text_batches(batches):
+            numbers = pa.array(np.arange(len(batch)))
+            numbered = batch.drop_columns("doc_id").append_column("doc_id", numbers)
+            parts, (counts, loads) = [np.zeros(0, _NOTE)], np.zeros((2, len(batch)), np.int64)
+            for pieces in _gathered(self._wanted(numbered), _PIECES_PER_SORT):
+                sizes = {"windows": pieces["data"][:, 0], "lead": pieces["data"][:, 1]}
+                parts.append(records(_NOTE, skip=pieces["start"], tag=pieces["key"], **sizes))
+                np.add.at(counts, pieces["doc_id"], 1)
+                np.add.at(loads, pieces["doc_id"], self._loads(pieces))
+            notes = Ragged.of(np.concatenate(parts), counts)
+            ends = (notes.values["skip"] + notes.values["windows"]) * ~near_ends(notes, 1)
+            notes.values["skip"][1:] -= ends[:-1]
+            kept = {name: batch[name] for name in ("doc_id", "text_hash", "text")}
+            yield {**kept, "notes": notes.to_binary(), "load": loads}
+
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The distinct pieces with shared keys, and the cuts that a batch settles itself."""
         wanted = (pieces for batch in text_batches(batches) for pieces in self._wanted(batch))
         for pieces in _gathered(wanted, _PIECES_PER_SORT):
             merged = self.without_equal({"open": pieces, "settled": np.zeros(0, _CUT)})
             keys, data = merged["open"]["key"], merged["open"]["data"]
-            hot, width = np.flatnonzero(keys & _HOT), data.shape[1]
-            keys[hot] = byte_hashes(data[hot].ravel(), np.arange(len(hot)) * width, width) | _HOT
+            hot = np.flatnonzero(keys & _HOT)
+            keys[hot] = _row_hashes(data[hot]) | _HOT
             yield self.piece_buckets.pack(merged)
 
     def without_equal(self, parts: Records) -> Records:
@@ -255,9 +346,14 @@ class _Search:
         reach = np.maximum(cuts["start"] + cuts["windows"], cuts["like"] + cuts["period"])
         extents = np.maximum.reduceat(reach, texts.offsets[:-1]) + self.window
         origins = np.cumulative_sum(extents, dtype=np.int64, include_initial=True)
-        is_cut = _cut_marks(cuts, origins[texts.owners], origins[-1])
-
-        runs = np.flatnonzero(np.diff(is_cut, prepend=False)).reshape(-1, 2) + [0, self.window - 1]
+        changes = [np.zeros(0, np.int64)]
+        for start, end in size_cuts(extents, _BYTES_PER_LINE):
+            own, origin = slice(texts.offsets[start], texts.offsets[end]), origins[start]
+            places = origins[texts.owners[own]] - origin
+            is_cut = _cut_marks(cuts[own], places, origins[end] - origin)
+            changes.append(origin + np.flatnonzero(np.diff(is_cut, prepend=False)))
+
+        runs = np.concatenate(changes).reshape(-1, 2) + [0, self.window - 1]
         is_apart = np.ones(len(runs) + 1, bool)
         is_apart[1:-1] = runs[1:, 0] > runs[:-1, 1]
         starts, ends = runs[is_apart[:-1], 0], runs[is_apart[1:], 1]
@@ -278,39 +374,64 @@ class _Search:
         crosses_end = near_ends(texts, self.window - 1)
         for first in range(0, len(data) - self.window + 1, _WINDOWS_PER_STEP):
             end = min(first + _WINDOWS_PER_STEP + choices - 1, len(data) - self._gram + 1)
-            hashes = byte_hashes(data, slice(first, end), self._gram)
-            placed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-            anchors = sliding_minima(placed, choices).astype(np.int32)
+            anchors = sliding_minima(_ranks(data, first, end, self._gram), choices) & _PLACE_MASK
             anchors[crosses_end[first : first + len(anchors)]] = -1
             runs = run_offsets(anchors)
             is_piece = anchors[runs[:-1]] >= 0
             starts, windows = runs[:-1][is_piece], np.diff(runs)[is_piece]
+            keys = byte_hashes(data[first:], anchors[starts].astype(np.intp), self._gram) & ~_HOT
             owners = np.searchsorted(texts.offsets, first + starts, "right") - 1
-            keys = hashes[anchors[starts]] & ~_HOT
             yield keys, owners, first + starts, windows, anchors[starts] - starts
 
-    def _wanted(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The pieces whose keys are listed, with the hot keys marked."""
-        texts, width = utf8_bytes(batch["text"]), self._piece["data"].shape[0]
+    def _listed(self, batch: pa.RecordBatch, texts: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+        """The steps of ``_split``, with only the pieces whose keys are listed."""
         plain = np.sort(np.frombuffer(utf8_bytes(batch["keys"]).values, np.uint32))
         hot = np.sort(np.frombuffer(utf8_bytes(batch["hot_keys"]).values, np.uint64))
-        views = sliding_window_view(np.pad(texts.values, (2, width)), width)
         for keys, *described in self._split(texts):
             is_hot = _is_among(keys | _HOT, hot)
-            marked, is_listed = keys | is_hot * _HOT, is_hot | _is_among(_halves(keys), plain)
-            owners, starts, windows, leads = (each[is_listed] for each in described)
+            listed = np.flatnonzero(is_hot | _is_among(_halves(keys), plain))
+            yield tuple(each[listed] for each in (keys | is_hot * _HOT, *described))
+
+    def _noted(self, batch: pa.RecordBatch, texts: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+        """Steps like those of ``_split``, with only the noted pieces of this sweep."""
+        raw = utf8_bytes(batch["notes"])
+        notes, offsets = np.frombuffer(raw.values, _NOTE), raw.offsets // _NOTE.itemsize
+        passed = np.cumulative_sum(notes["skip"] + notes["windows"], include_initial=True)
+        for first in range(0, len(notes), _PIECES_PER_SORT):
+            own = first + np.flatnonzero(self._is_own(notes["tag"][first:][:_PIECES_PER_SORT]))
+            owners = np.searchsorted(offsets, own, "right") - 1
+            windows, leads = (notes[name][own].astype(np.int64) for name in ("windows", "lead"))
+            starts = texts.offsets[owners] + passed[own + 1] - passed[offsets[owners]] - windows
+            keys = byte_hashes(texts.values, starts + leads, self._gram) & ~_HOT
+            yield keys | notes["tag"][own] & _HOT, owners, starts, windows, leads
+
+    def _wanted(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """The pieces that a batch names by notes or by keys, with the hot keys marked."""
+        texts, width = utf8_bytes(batch["text"]), self._piece["data"].shape[0]
+        views = sliding_window_view(np.pad(texts.values, (2, width)), width)
+        named = self._noted if "notes" in batch.column_names else self._listed
+        for keys, owners, starts, windows, leads in named(batch, texts):
             data = views[starts] * (np.arange(width) <= windows[:, None] + self.window)
             data[:, 0], data[:, 1] = windows, leads
             texts_of = {name: batch[name].to_numpy()[owners] for name in ("doc_id", "text_hash")}
             local = starts - texts.offsets[owners]
-            yield records(self._piece, key=marked[is_listed], start=local, data=data, **texts_of)
+            yield records(self._piece, key=keys, start=local, data=data, **texts_of)
+
+    def _loads(self, pieces: np.ndarray) -> np.ndarray:
+        """About how many bytes are delivered for each piece: itself, its hot windows and cuts."""
+        _, distinct = np.unique(_row_hashes(pieces["data"]), return_index=True)
+        windows = pieces["data"][:, 0].astype(np.int64)
+        singles = (windows * (pieces["key"] & _HOT > 0))[distinct]
+        loads = 2 * _CUT.itemsize * windows // self._stride
+        loads[distinct] += self._piece.itemsize + singles * (self._piece.itemsize + _CUT.itemsize)
+        return loads
 
     def _singles(self, pieces: np.ndarray) -> np.ndarray:
         """Each window of these pieces as a piece, with its own hash for a key."""
         windows = Ragged.ranges(np.zeros(len(pieces), np.int64), pieces["data"][:, 0])
         views = sliding_window_view(pieces["data"][:, 2:], self.window, axis=1)
         spelled = views[windows.owners, windows.values]
-        keys = byte_hashes(spelled.ravel(), np.arange(len(spelled)) * self.window, self.window)
+        keys = _row_hashes(spelled)
         place = {name: pieces[name][windows.owners] for name, _ in _PLACE}
         place["start"] += windows.values
         singles = records(self._piece, key=keys & ~_HOT, **place)
@@ -333,6 +454,21 @@ class _Search:
         return _joined(records(_CUT, **place, windows=1, like=-1))
 
 
+def _ranks(data: np.ndarray, first: int, end: int, length: int) -> np.ndarray:
+    """Orders the strings of a step by a short hash, cheap enough for every sweep, then by place."""
+    words, mixed = np.ndarray(len(data) - 7, "<u8", data, strides=1), np.zeros(end - first, "u8")
+    for offset in [*range(0, length - 8, 8), length - 8]:
+        mixed += words[first + offset : end + offset]
+        mixed *= GOLDEN
+    mixed >>= 32
+    return mixed.astype(np.int32) & ~_PLACE_MASK | np.arange(end - first, dtype=np.int32)
+
+
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    width = rows.shape[1]
+    return byte_hashes(rows.ravel(), np.arange(len(rows)) * width, width)
+
+
 def _by_key(sightings: np.ndarray, limit: int) -> Ragged:
     """The sightings of each key, all marked hot if one is or if there are more than ``limit``.
 
@@ -354,7 +490,6 @@ def _settled(sightings: np.ndarray) -> np.ndarray:
 
 
 def _halves(keys: np.ndarray) -> np.ndarray:
-    # A key is chosen for its low upper half, so the lower one tells keys apart better.
     return keys.astype(np.uint32)
 
 

@@ -3,6 +3,8 @@
 import random
 import tracemalloc
 from collections import defaultdict
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.suffix_dedup import _Search, remove_repeats
 from tallyhouse.llm.suffix_sort import BASES, sort_suffixes
 from tallyhouse.llm.tasks import map_batches
+from tallyhouse.plans import checkpoints
+from tallyhouse.session import settings as session_settings
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, prose
 from tests.support import bag
@@ -109,6 +113,43 @@ def test_buckets_stay_even_with_one_passage_in_a_third_of_the_documents(spark, f
     assert len(records) == 61 and records[-1] < 1.5 * records[30]
 
 
+def test_the_spans_of_all_sweeps_are_united(spark, as_if_huge):
+    line, pattern = prose(1, 60), "abcdefg" * 40
+    texts = [edited(line, n, n % 5) for n in range(20)] + [f"{line}{pattern}{line}", pattern, None]
+    docs = [(n // 2, text) for n, text in enumerate(texts)] + [(None, line), (11, texts[20])] * 2
+    assert_equals_brute_force(spark, docs, bucket_bytes=2_000, sweep_bytes=18_000)
+
+
+def test_shuffle_files_stay_near_the_size_of_texts_that_share_all_keys(spark, monkeypatch):
+    docs = list(enumerate([prose(n, 4_000) for n in range(30)] * 2))
+    size, held, write = sum(len(text) for _, text in docs), [], checkpoints.write_new
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        sizes = {}
+        for path in (each for folder in folders for each in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    def write_and_weigh(rows, path):
+        before = shuffle_files()
+        with session_settings(spark, dict.fromkeys(checkpoints._FREE_SHUFFLE_FILES, "false")):
+            write(rows, path)
+        held.append(sum(n for file, n in shuffle_files().items() if file not in before))
+
+    monkeypatch.setattr(checkpoints, "write_new", write_and_weigh)
+    monkeypatch.setattr("tallyhouse.llm.suffix_dedup._MIN_SWEEP_BYTES", 1, raising=False)
+    assert_equals_brute_force(spark, docs, bucket_bytes=size // 15, fanout=4)
+    assert size / 4 < max(held) < 2 * size
+
+
+@pytest.mark.parametrize("size", [10**6, 10**10, 10**14])
+def test_sweeps_allow_for_the_further_shuffles_of_a_larger_corpus(size):
+    sweeps = _Search(50, size, size >> 21 | 1, 4096, 512).divided(10 * size, 2 * size)
+    assert 10 * sweeps[0].piece_buckets.shuffles / len(sweeps) <= 2 and len(sweeps) <= 15
+
+
 def test_a_batch_makes_few_cells_however_many_buckets_there_are():
     batch = pa.record_batch({"doc_id": [1], "text": [prose(1, 50_000)]})
     (cells,) = _Search(50, 10**14, 50_000_001, 4096, 512).sightings(iter([batch]))
