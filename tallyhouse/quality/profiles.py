@@ -9,19 +9,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tallyhouse.plans.sizing import estimated_bytes
 from tallyhouse.sources.schemas import MOMENT, TEXT
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_profile(tables: Mapping[str, DataFrame], small_bytes: int = 8 << 20) -> DataFrame:
     """One row for each column of the named tables, even of an empty one. All figures are exact.
 
     Beside the counts of rows, nulls and distinct values stand the lowest, the highest and the most
     frequent value, ties to the lowest. They are compared in their own type and shown as text.
     ``max_length`` is the longest text in code points. A column without values has none of these.
 
-    Each table is read once. Its cells are counted by value before the shuffle, so a value in a
-    third of all rows costs no more than any other.
+    Cells are counted by value before the shuffle, so a value in a third of all rows costs no more
+    than any other. Tables of up to ``small_bytes`` are read once and counted together. Any other
+    is read column by column, so that a task holds only the bare values of one column. That reads no
+    more of a Parquet file; rows that are costly to compute are best saved first.
     """
+    small = {name: rows for name, rows in tables.items() if estimated_bytes(rows) <= small_bytes}
+    parts = [_profile_together(small)] if small else []
+    for name, rows in tables.items():
+        if name not in small:
+            parts += [_profile_apart(name, rows, place) for place in range(len(rows.columns))]
+    return reduce(DataFrame.union, parts)
+
+
+def _profile_apart(name: str, rows: DataFrame, place: int) -> DataFrame:
+    """The profile of the column at this place. Its figures form one group, so nothing is sorted."""
+    field = rows.schema[place]
+    kinds = [field.dataType]
+    values = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    by_value = values.groupBy(F.col(f"_{place}").alias(_slot(kinds, field.dataType)))
+    names = F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name")
+    return by_value.agg(F.count("*").alias("rows")).agg(*names, *_figures(kinds))
+
+
+def _profile_together(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The profiles of all columns in one scan of each table and two shuffles."""
     columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
     kinds = list(dict.fromkeys([TEXT, *(field.dataType for _, field in columns)]))
     numbers = {(name, field.name): number for number, (name, field) in enumerate(columns)}
@@ -31,38 +54,43 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     unused = cells[0].sparkSession.range(len(columns), numPartitions=1)
     cells.append(unused.select(F.col("id").cast("int").alias("column"), F.lit(0).alias("rows")))
-    slots, rows = [_slot(kinds, kind) for kind in kinds], F.col("rows")
-    is_null = F.coalesce(*(F.when(F.isnotnull(slot), False) for slot in slots), F.lit(True))
-    value = F.when(~is_null, F.struct(*slots))
-    by_frequency = F.when(~is_null, F.struct((-rows).alias("lack"), value.alias("value")))
-
-    def shown(typed: Column) -> Column:
-        return F.coalesce(*(_as_text(typed[_slot(kinds, kind)], kind) for kind in kinds))
 
     def name(part: int) -> Column:
         return F.get(F.lit([each[part] for each in numbers]), "column")
 
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), cells)
-        .groupBy("column", *slots)
-        .agg(F.sum(rows).alias("rows"))
+        .groupBy("column", *(_slot(kinds, kind) for kind in kinds))
+        .agg(F.sum("rows").alias("rows"))
         .groupBy("column")
-        .agg(
-            name(0).alias("table_name"),
-            name(1).alias("column_name"),
-            F.sum(rows).alias("row_count"),
-            F.sum(rows * is_null.cast("int")).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            shown(F.min(value)).alias("min_value"),
-            shown(F.max(value)).alias("max_value"),
-            shown(F.min(by_frequency)["value"]).alias("top_value"),
-            F.max(F.when(~is_null, rows)).alias("top_count"),
-            F.max(F.length(_slot(kinds, TEXT))).alias("max_length"),
-        )
+        .agg(name(0).alias("table_name"), name(1).alias("column_name"), *_figures(kinds))
         .drop("column")
     )
 
 
+def _figures(kinds: Sequence[DataType]) -> list[Column]:
+    """Aggregates over the distinct values of a column, each in its slot and with its ``rows``."""
+    slots, rows = [_slot(kinds, kind) for kind in kinds], F.col("rows")
+    is_null = F.coalesce(*(F.when(F.isnotnull(slot), False) for slot in slots), F.lit(True))
+    value = F.when(~is_null, F.struct(*slots))
+    by_frequency = F.when(~is_null, F.struct((-rows).alias("lack"), value.alias("value")))
+    text = F.col(_slot(kinds, TEXT)) if TEXT in kinds else F.lit(None).cast(TEXT)
+
+    def shown(typed: Column) -> Column:
+        return F.coalesce(*(_as_text(typed[_slot(kinds, kind)], kind) for kind in kinds))
+
+    return [
+        F.coalesce(F.sum(rows), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(rows * is_null.cast("int")), F.lit(0)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        shown(F.min(value)).alias("min_value"),
+        shown(F.max(value)).alias("max_value"),
+        shown(F.min(by_frequency)["value"]).alias("top_value"),
+        F.max(F.when(~is_null, rows)).alias("top_count"),
+        F.max(F.length(text)).alias("max_length"),
+    ]
+
+
 def _cells(rows: DataFrame, numbers: Sequence[int], kinds: Sequence[DataType]) -> DataFrame:
     """One row for each cell: the number of its ``column``, and its value in its type's slot."""
 

@@ -1,7 +1,10 @@
 """Home feeds and column profiles on cases worked out by hand. All names are made up."""
 
+import re
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.quality import jobs as quality
 from tallyhouse.quality.profiles import column_profile
@@ -75,3 +78,23 @@ def test_values_are_ordered_by_their_type_and_shown_as_text(spark):
 def test_the_profile_reads_each_table_once_and_shuffles_twice(spark, hostile_dir):
     plan = physical_plan(quality.column_profile(spark, hostile_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (7, 2)
+
+
+def test_columns_counted_apart_have_the_same_profile(spark):
+    when = datetime(2018, 3, 11, 2, 30)
+    columns = "n long, `a.b` string, money decimal(19,4), flag boolean, at timestamp_ntz, gap int"
+    rows = [(10, "", -0.5, True, when, None), (9, "😀 ", 100, False, None, None)] * 2
+    table = frame(spark, columns, *rows, (None, "～", 20, None, None, None))
+    tables = {"t": table, "empty": frame(spark, "n string")}
+    apart, together = (column_profile(tables, small_bytes) for small_bytes in (-1, 2**63))
+    assert apart.dtypes == together.dtypes and bag(apart) == bag(together)
+
+
+def test_a_task_holds_the_values_of_one_column_of_a_large_table(spark, tmp_path):
+    size, path = 500_000, str(tmp_path / "large")
+    spark.range(size).select(*(F.xxhash64("id", F.lit(c)).alias(c) for c in "abc")).write.save(path)
+    profile = column_profile({"large": spark.read.load(path)})
+    plan = physical_plan(profile)
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["a:bigint", "b:bigint", "c:bigint"]
+    assert "Sort [" not in plan
+    assert [row.distinct_count for row in profile.collect()] == [size] * 3
