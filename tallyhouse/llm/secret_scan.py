@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from ahocorasick import STORE_LENGTH, Automaton
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import row_key, spare_name, with_findings
@@ -33,7 +33,8 @@ from tallyhouse.llm.tasks import Columns, map_batches, ship_package, text_batche
 from tallyhouse.llm.words import tallies
 from tallyhouse.operators.groups import numbered_overall
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.checkpoints import Scratch, leaves_only_its_result, materialize
+from tallyhouse.plans.checkpoints import Scratch, leaves_only_its_result, materialize, shared_folder
+from tallyhouse.sources.files import DisposableFolder
 
 _CONTEXT_CHARACTERS = 48
 _FINDING = ("path", "before", "value", "after")
@@ -100,7 +101,20 @@ def train(
         learner = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.2", seed=seed
         )
-        return SecretModel(learner.fit(_with_features(laid_out, dictionary)), dictionary)
+        forest = learner.fit(_with_features(laid_out, dictionary))
+    return SecretModel(_without_summary(forest, findings.sparkSession), dictionary)
+
+
+def _without_summary(
+    forest: RandomForestClassificationModel, spark: SparkSession
+) -> RandomForestClassificationModel:
+    """A training summary holds its session, which cannot be sent to tasks after an observation."""
+    folder = DisposableFolder(spark, shared_folder(spark))
+    try:
+        forest.save(folder.path)
+        return RandomForestClassificationModel.load(folder.path)
+    finally:
+        folder.dispose()
 
 
 def classify(candidates: DataFrame, model: SecretModel) -> DataFrame:
