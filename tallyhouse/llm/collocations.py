Stop counting each prefix twice in collocations

Symptom: Five times the text made collocations shuffle 6.6 times the bytes.
Evidence: More prefixes reach the minimum count in a larger corpus, and each sent a stripe even where no frequent phrase could follow, only to repeat a count from the pass before. The last pass grew from 75 to 668 MB between 0.10 and 0.51 GB of input.
Fix: Stripes hold only next words that may make a frequent phrase, and the counts of a phrase's parts are read from the earlier passes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 809 -> 655 s, shuffle 2.62 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 9547 -> 4795 s, shuffle 53.70 -> 34.00 GB, spill 0.00 -> 0.00 GB, read 26.52 -> 25.41 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 0.6 GB of input CPU 369 -> 304 s, shuffle 0.51 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.75 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 304 -> 226 MB.

@@ -68,18 +68,19 @@ def score_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     levels = [materialize(merged_stripes(texts, None, mining.min_count, buckets))]
     for words in range(1, mining.max_words):
         guide = Guide.of(extensions(levels[-1]), words, mining.shard_size, mining.filter_bytes)
-        levels.append(materialize(merged_stripes(texts, guide, mining.min_count, buckets)))
+        level = merged_stripes(texts, guide, mining.min_count, buckets)
+        levels.append(materialize(level.where(F.size("next_words") > 0)))
     sizes = materialize(levels[0].groupBy("lang").agg(F.sum("total").alias("n")))
     stripes = reduce(DataFrame.union, levels[1:])
-    total, most = F.sum("total"), F.max(F.array_max(F.map_values("next_words")))
-    by_prefix = stripes.groupBy("lang", "prefix")
-    prefixes = materialize(by_prefix.agg(total.alias("total"), most.alias("most")))
+    # Each part of a candidate is frequent itself, so a shorter prefix's stripe has counted it.
+    shorter = extensions(reduce(DataFrame.union, levels[:-1]))
+    prefixes = materialize(shorter.toDF("lang", "prefix", "total"))
 
     candidates = extensions(stripes)
     is_subsumed = 100 * F.col("most") >= mining.subsumed_percent * F.col("a")
     return (
         _weakest_cuts(candidates, prefixes)
-        .join(_commonest_extensions(candidates, prefixes), ["lang", "phrase"], "left")
+        .join(_commonest_extensions(candidates, stripes), ["lang", "phrase"], "left")
         .join(broadcast_if_small(sizes), "lang")
         .withColumn("is_subsumed", is_subsumed.eqNullSafe(True))
         .select("lang", "phrase", "a", "l", "r", "n", "score", "is_subsumed")
@@ -116,12 +117,13 @@ def _weakest_cuts(candidates: DataFrame, prefixes: DataFrame) -> DataFrame:
     return by_phrase.select("lang", "phrase", "a", "weakest.*")
 
 
-def _commonest_extensions(candidates: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _commonest_extensions(candidates: DataFrame, stripes: DataFrame) -> DataFrame:
     """The count, ``most``, of the commonest candidate that holds each ``phrase``.
 
     That candidate has one more word, since further words cannot make a phrase more frequent.
     """
-    to_right = prefixes.select("lang", F.col("prefix").alias("phrase"), "most").dropna()
+    most = F.array_max(F.map_values("next_words")).alias("most")
+    to_right = stripes.select("lang", F.col("prefix").alias("phrase"), most)
     to_left = candidates.select("lang", F.split("phrase", " ", 2)[1], "a")
     both = to_right.union(to_left).where(F.col("phrase").contains(" "))
     return both.groupBy("lang", "phrase").agg(F.max("most").alias("most"))

@@ -1,8 +1,8 @@
 """Counting phrases as stripes (Lin and Dyer, 2010): one counter of next words for each prefix.
 
 Each batch of texts sends one map for each of its prefixes, and the maps of a prefix are added up
-element by element. The sum gives at once the phrases that extend the prefix, the prefix's own count
-and the count of its commonest extension.
+element by element. The sum gives at once the phrases that extend the prefix and the count of its
+commonest extension. The prefix's own count stands in the stripe that it extends in turn.
 
 Prefixes are lengthened one word at a time, beginning with the empty one, and each length is guided
 by the frequent phrases of the one before. A rare prefix gets no stripe, and the stripe of a very
@@ -29,8 +29,6 @@ from tallyhouse.llm.words import Words, scramble
 # No phrase reaches across these characters.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
-# The counter for the end of a piece, and for all next words that cannot make a frequent phrase.
-_REST = ""
 _COUNTER = pa.map_(pa.string(), pa.int64())
 _PARTIAL = pa.schema({"slot": "int64", "lang": "utf8", "prefix": "utf8", "next_words": _COUNTER})
 _MERGED = "lang string, prefix string, total long, next_words map<string, long>"
@@ -98,8 +96,8 @@ def merged_stripes(
 ) -> DataFrame:
     """The stripes of each ``lang``: for the prefixes of a guide, or without one the empty prefix.
 
-    A sharded ``prefix`` has several rows. Their ``total`` adds up to its occurrences, and
-    ``next_words`` counts the words that follow it at least ``min_count`` times.
+    A sharded ``prefix`` has several rows. Their ``next_words`` count the words that follow it at
+    least ``min_count`` times, and their ``total`` all those that the guide did not rule out.
     """
     shared = texts.sparkSession.sparkContext.broadcast(guide)
 
@@ -153,26 +151,23 @@ class _Pieces:
         return self._counted(0, np.arange(len(numbers)), slots.take(numbers), numbers)
 
     def stripes(self, guide: Guide) -> Columns:
-        """The stripes of the prefixes that may be frequent.
+        """The stripes of the phrases that may be frequent.
 
-        A phrase cannot be frequent unless it is so without its first word, too.
+        A phrase cannot be frequent unless it is so without its last word, and without its first.
         """
         numbers, size = self.words.numbers, guide.words
         in_language = _hashes(self.languages).take(self.language_of)
         hashes = scramble(self.words.shingles(size).values + in_language)
         room = numbers.lengths[numbers.owners] - numbers.places
-        is_frequent = (room >= size) & guide.may_be_frequent(hashes)
-        starts = np.flatnonzero(is_frequent)
-        extends = (room[starts] > size) & is_frequent.take(starts + 1, mode="clip")
-        following = numbers.values.take(starts + size, mode="clip")
-        shard = hashes.take(starts + 1, mode="clip") % guide.shards_of(hashes[starts]) * extends
-        next_words = np.where(extends, following, len(self.words.vocabulary))
-        return self._counted(size, starts, hashes[starts] + shard, next_words)
+        is_frequent = guide.may_be_frequent(hashes)
+        starts = np.flatnonzero((room[:-1] > size) & is_frequent[:-1] & is_frequent[1:])
+        shard = hashes[starts + 1] % guide.shards_of(hashes[starts])
+        return self._counted(size, starts, hashes[starts] + shard, numbers.values[starts + size])
 
     def _counted(
         self, size: int, starts: np.ndarray, stripes: np.ndarray, next_words: np.ndarray
     ) -> Columns:
-        vocabulary = pa.concat_arrays([self.words.vocabulary, pa.array([_REST])])
+        vocabulary = self.words.vocabulary
         prefixes = [self.words.numbers.values[starts + step] for step in range(size)]
         owners, samples = _numbered(stripes, self.language_of[starts], *prefixes)
         entries = np.sort(owners << 32 | next_words)
@@ -201,7 +196,7 @@ def _merged(stripes: pa.RecordBatch, min_count: int | None = None) -> Columns:
     entries, counts = entries[order[runs]], np.add.reduceat(counts[order], runs)
     kept = slice(None)
     if min_count is not None:
-        is_word = np.asarray(pc.not_equal(words.dictionary, _REST))
+        is_word = np.asarray(pc.not_equal(words.dictionary, ""))
         kept = (counts >= min_count) & is_word[entries.astype(np.int32)]
     return {name: stripes[name].take(samples) for name in ("slot", "lang", "prefix")} | {
         "total": np.add.reduceat(counts, run_offsets(entries >> 32)[:-1]),

@@ -83,6 +83,24 @@ def test_the_stripe_of_a_word_in_a_third_of_all_places_is_cut_into_even_shards(s
     assert len(sizes) > 24 and max(sizes) < 350
 
 
+def test_a_frequent_prefix_that_starts_no_frequent_phrase_sends_no_stripe(spark):
+    docs = [("en", f"new york. alone. before rare{n}") for n in range(10)]
+    texts = frame(spark, LABELLED, *docs)
+    buckets = stripes.stripe_buckets(texts, bucket_bytes=2_000, fanout=512)
+    words = stripes.extensions(stripes.merged_stripes(texts, None, 10, buckets))
+    guide = stripes.Guide.of(materialize(words), 1, shard_size=1_000, filter_bytes=1 << 20)
+    sent = stripes.merged_stripes(texts, guide, 10, buckets).select("prefix", "next_words")
+    assert rows(sent) == [("new", {"york": 10})]
+
+
+def test_parts_are_counted_at_the_ends_of_pieces_and_in_repeated_and_unlabelled_rows(spark):
+    docs = [(None, "p q r"), (None, "p q. q r. r"), (None, None), ("en", "p. q"), ("en", "")] * 10
+    docs += [("und", f"p q rare{n}") for n in range(5)]
+    expected = brute_force.collocations(docs, 3, 10, 50)
+    assert ("und", "p q r", 10, 25, 30) in [row[:5] for row in expected]
+    assert bag(score_phrases(frame(spark, LABELLED, *docs))) == bag(expected)
+
+
 def test_prefixes_whose_hashes_collide_stay_apart():
     counters = [[("x", 6)], [("x", 7), ("", 20)], [("x", 5), ("y", 1)]]
     partial = {"slot": np.zeros(3, np.int64), "lang": ["en"] * 3, "prefix": ["a", "b", "a"]}
