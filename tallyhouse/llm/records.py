Send one stripe of words to each bucket in collocations

Symptom: Counting single words in collocations shuffled 51 MB at 0.10 GB of input and 324 MB at 0.51 GB, though that pass prunes nothing.
Evidence: The words were cut into 32 stripes for each bucket and language, and buckets grow with the corpus. The same 4 MB of text made 10,614 stripes with 83 buckets and 43,979 with 411.
Fix: A stripe names its bucket directly, so a batch sends one stripe of words for each bucket and language, and the addresses compress well in every pass.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 809 -> 655 s, shuffle 2.62 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 9547 -> 4795 s, shuffle 53.70 -> 34.00 GB, spill 0.00 -> 0.00 GB, read 26.52 -> 25.41 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 0.6 GB of input CPU 369 -> 304 s, shuffle 0.51 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.75 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 304 -> 226 MB.

@@ -36,11 +36,15 @@ def records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Buckets:
-    """``count`` buckets for records of the named ``layouts``, by their first, 64-bit field."""
+    """``count`` buckets for records of the named ``layouts``, by their first, 64-bit field.
+
+    That field is hashed, unless the records are ``addressed``: then it is their bucket's number.
+    """
 
     layouts: Mapping[str, np.dtype | pa.Schema]
     count: int
     fanout: int
+    addressed: bool = False
 
     @property
     def schema(self) -> str:
@@ -85,9 +89,12 @@ class Buckets:
             widths.insert(0, widths[0] * self.fanout)
         return widths
 
+    def _bucket_of(self, keys: np.ndarray) -> np.ndarray:
+        return keys if self.addressed else scramble(keys) % self.count
+
     def _pack(self, parts: Records, width: int) -> Columns:
         keys = {name: np.asarray(rows[self.layouts[name].names[0]]) for name, rows in parts.items()}
-        targets = {name: scramble(keys[name].view("u8")) % self.count // width for name in parts}
+        targets = {name: self._bucket_of(keys[name].view("u8")) // width for name in parts}
         used = np.unique(np.concatenate(list(targets.values())))
         packed, compress = {"bucket": used.view(np.int64)}, ZstdCompressor(level=1).compress
         for name, target in targets.items():

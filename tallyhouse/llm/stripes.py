@@ -30,12 +30,11 @@ from tallyhouse.llm.words import Words, scramble
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 _COUNTER = pa.map_(pa.string(), pa.int64())
+# A stripe's slot is the number of its bucket, which compresses far better than its hash.
 _PARTIAL = pa.schema({"slot": "int64", "lang": "utf8", "prefix": "utf8", "next_words": _COUNTER})
 _MERGED = "lang string, prefix string, total long, next_words map<string, long>"
 _MAX_SHARDED_PREFIXES = 1 << 18
 _PHRASES_PER_FILTER_CELL = 4
-# Stripes are addressed by slots, which compress far better than their hashes.
-_SLOTS_PER_BUCKET = 32
 _TO_LINE_BREAKS = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS))
 
 
@@ -88,7 +87,7 @@ class Guide:
 def stripe_buckets(texts: DataFrame, bucket_bytes: int, fanout: int) -> Buckets:
     """Enough buckets for each to take the stripes of about ``bucket_bytes`` of these texts."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return Buckets({"stripes": _PARTIAL}, size // bucket_bytes | 1, fanout)
+    return Buckets({"stripes": _PARTIAL}, size // bucket_bytes | 1, fanout, addressed=True)
 
 
 def merged_stripes(
@@ -103,7 +102,7 @@ def merged_stripes(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches):
-            pieces = _Pieces.of(batch["text"], batch["lang"], buckets.count * _SLOTS_PER_BUCKET)
+            pieces = _Pieces.of(batch["text"], batch["lang"], buckets.count)
             found = pieces.stripes(shared.value) if shared.value else pieces.word_stripes()
             yield buckets.pack({"stripes": pa.record_batch(found, _PARTIAL)})
 

@@ -83,6 +83,16 @@ def test_the_stripe_of_a_word_in_a_third_of_all_places_is_cut_into_even_shards(s
     assert len(sizes) > 24 and max(sizes) < 350
 
 
+@pytest.mark.parametrize("fanout", [512, 4])
+def test_each_bucket_gets_the_words_of_a_language_as_one_stripe(spark, fanout):
+    text = F.format_string("w%d", "id")
+    texts = spark.range(8_000).select(F.lit("en").alias("lang"), text.alias("text"))
+    buckets = stripes.stripe_buckets(texts, bucket_bytes=2_000, fanout=fanout)
+    totals = [stripe.total for stripe in stripes.merged_stripes(texts, None, 1, buckets).collect()]
+    assert (len(totals), sum(totals)) == (buckets.count, 8_000)
+    assert max(totals) < 1.5 * min(totals)
+
+
 def test_a_frequent_prefix_that_starts_no_frequent_phrase_sends_no_stripe(spark):
     docs = [("en", f"new york. alone. before rare{n}") for n in range(10)]
     texts = frame(spark, LABELLED, *docs)
