Shuffle two ratings, not six totals, in ratings_similar_series

Symptom: ratings_similar_series wrote 194 MB of shuffle and read 200 MB for 31 MB of input.
Evidence: 158 MB were 6.4 million rows of partial totals. Most pairs of series meet only once in a task, so adding up before the shuffle only made the rows wider.
Fix: A pair with a rarely rated series travels as its two ratings to the task of the rarer series and is added up there. Pairs of two popular series, which do repeat, are still added up first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 531 -> 476 s, shuffle 2.28 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 111 MB; at 6 GB of input CPU 1555 -> 1543 s, shuffle 13.53 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.59 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 453 -> 285 MB; with hot keys, at 1 GB of input CPU 469 -> 540 s, shuffle 1.67 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 302 -> 111 MB.

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import grid_join, skew_join
 from tallyhouse.plans.checkpoints import materialize
-from tallyhouse.plans.hot_keys import find_wide_groups, widest_groups
+from tallyhouse.plans.hot_keys import HotKeys, find_wide_groups, widest_groups
+from tallyhouse.plans.sizing import shuffle_partitions
 
 PairMeasure = Callable[[Column, Column], Column]
 
+# An item that a task sees only so often repeats too few pairs there to pay for a row of totals.
+_RARE_PER_TASK = 8
+# Fewer pairs than this are not worth a task of their own.
+_MIN_PAIRS_PER_TASK = 100_000
+
 
 def co_occurrences(
     members: DataFrame,
@@ -35,6 +41,9 @@ def co_occurrences(
     * The ``min_shared - 1`` widest groups are not paired either. A pair that qualifies must meet in
       some other group, so it is found there and only looked up in these.
     * Wide groups that remain are split over many tasks.
+
+    Partial ``sums`` take more room than the two values, which pays off only for pairs that repeat
+    within a task. So only pairs of two common items are added up before they are shuffled.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
@@ -52,20 +61,68 @@ def co_occurrences(
     paired = members.where(~F.col("group").isin(spared))
     wide = find_wide_groups(paired, ["group"]) if len(spared) == min_shared - 1 else None
 
-    left, right = (paired.toDF("group", f"item_{side}", side, f"groups_{side}") for side in "ab")
-    counts = (F.max(name).alias(name) for name in ("groups_a", "groups_b"))
-    totals = (F.sum(measure(F.col("a"), F.col("b"))).alias(name) for name, measure in sums.items())
-    pairs = (
-        grid_join(left, right, ["group"], hot=wide)
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"), *counts, *totals)
-    )
+    if sums:
+        is_rare = F.col("count") <= _RARE_PER_TASK * shuffle_partitions(members)
+        of_rare = _pairs_of_rare_items(paired, is_rare, wide, sums)
+        pairs = _pairs_among(paired.where(~is_rare), wide, sums).unionByName(of_rare)
+    else:
+        pairs = _pairs_among(paired, wide, sums)
     if spared:
         pairs = _with_spared_groups(pairs, members, spared, sums)
     return pairs.where(F.col("shared") >= min_shared)
 
 
+def _pairs_among(
+    members: DataFrame, wide: HotKeys | None, sums: Mapping[str, PairMeasure]
+) -> DataFrame:
+    """The totals of all pairs of these members, added up in part where their groups are."""
+    meetings = grid_join(_as_side(members, "a"), _as_side(members, "b"), ["group"], hot=wide)
+    ascending = meetings.where(F.col("item_a") < F.col("item_b"))
+    return ascending.groupBy("item_a", "item_b").agg(*_totals(sums))
+
+
+def _pairs_of_rare_items(
+    members: DataFrame, is_rare: Column, wide: HotKeys | None, sums: Mapping[str, PairMeasure]
+) -> DataFrame:
+    """The totals of all pairs that hold a rare item, added up only after the shuffle.
+
+    A pair goes to the task of its rarer item, so a popular item draws no rows to one task.
+    """
+    is_ascending = F.col("item_a") < F.col("item_b")
+    groups_a, groups_b = F.col("groups_a"), F.col("groups_b")
+    meetings = (
+        grid_join(_as_side(members.where(is_rare), "a"), _as_side(members, "b"), ["group"], hot=wide)
+        .where((groups_a < groups_b) | ((groups_a == groups_b) & is_ascending))
+        .repartition(_tasks_for_rare_pairs(members, is_rare), "item_a")
+        .withColumn("rarer", F.col("item_a"))
+    )
+    ascending = {
+        name + own: F.when(is_ascending, F.col(name + own)).otherwise(F.col(name + other))
+        for name in ("item_", "", "groups_")
+        for own, other in ("ab", "ba")
+    }
+    by_pair = meetings.withColumns(ascending).groupBy("rarer", "item_a", "item_b")
+    return by_pair.agg(*_totals(sums)).drop("rarer")
+
+
+def _tasks_for_rare_pairs(members: DataFrame, is_rare: Column) -> int:
+    """Up to three times the usual number, since each holds both partial and final totals."""
+    rare, size = F.count_if(is_rare), F.count("*")
+    groups = members.groupBy("group").agg((rare * (size - (rare + 1) / 2)).alias("pairs"))
+    pairs = int(groups.agg(or_zero(F.sum("pairs"))).first()[0])
+    return min(3 * shuffle_partitions(members), pairs // _MIN_PAIRS_PER_TASK + 1)
+
+
+def _as_side(members: DataFrame, side: str) -> DataFrame:
+    return members.toDF("group", f"item_{side}", side, f"groups_{side}")
+
+
+def _totals(sums: Mapping[str, PairMeasure]) -> list[Column]:
+    counts = (F.max(name).alias(name) for name in ("groups_a", "groups_b"))
+    totals = (F.sum(measure(F.col("a"), F.col("b"))).alias(name) for name, measure in sums.items())
+    return [F.count("*").alias("shared"), *counts, *totals]
+
+
 def _with_spared_groups(
     pairs: DataFrame, members: DataFrame, spared: Sequence, sums: Mapping[str, PairMeasure]
 ) -> DataFrame:

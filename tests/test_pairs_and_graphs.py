@@ -1,6 +1,7 @@
 """The shortcuts of the pairing and graph operators give what brute force gives."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -18,7 +19,7 @@ from tallyhouse.operators.pairs import co_occurrences
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.session import settings
-from tests.support import bag, frame, largest_partition_share, rows
+from tests.support import bag, frame, largest_partition_share, physical_plan, rows
 
 EDGES = "src long, dst long"
 
@@ -45,6 +46,36 @@ def test_co_occurrences_count_wide_groups_in_full(spark, as_if_huge, min_shared)
     assert bag(found.drop("groups_a", "groups_b")) == bag(expected)
 
 
+@pytest.mark.parametrize("min_shared", [1, 3])
+def test_rare_and_common_items_keep_their_sides_in_a_pair(spark, as_if_huge, min_shared):
+    chance = random.Random(min_shared)
+    sizes = [40, 38, 35, 30, *(chance.randint(0, 4) for _ in range(200))]
+    sets = {
+        group: {*chance.sample(range(40), size), *chance.sample([0, 20, 39], 2)}
+        for group, size in enumerate(sizes)
+    }
+    counts = Counter(item for items in sets.values() for item in items)
+    shared, leads = Counter(), Counter()
+    for group, items in sets.items():
+        for a, b in combinations(sorted(items), 2):
+            shared[a, b] += 1
+            leads[a, b] += 2 * (group + a) - (group + b)
+
+    value, sums = F.col("owner") + F.col("element"), {"lead": lambda a, b: 2 * a - b}
+    found = co_occurrences(memberships(spark, sets), "owner", "element", min_shared, value, sums)
+    expected = [(a, b, n, counts[a], counts[b], leads[a, b]) for (a, b), n in shared.items()]
+    assert bag(found) == bag([pair for pair in expected if pair[2] >= min_shared])
+
+
+def test_pairs_of_rare_items_are_shuffled_once_and_without_totals(spark):
+    members = memberships(spark, {1: range(400), 2: range(400)})
+    sums = {"product": lambda a, b: a * b}
+    found = co_occurrences(members, "owner", "element", 2, F.col("owner"), sums)
+    plan = re.sub(r"#\d+L?", "", physical_plan(found.drop("groups_a", "groups_b")))
+    sent = re.findall(r"Exchange hashpartitioning\((?:item_a, \d|rarer).*\n.*?\[(.*)\]", plan)
+    assert sent == ["item_a, a, item_b, b"]
+
+
 def test_neither_a_giant_group_nor_a_huge_one_beside_it_is_paired_up(spark):
     members = memberships(spark, {1: [5, 6]})
     for group, size in {2: 500_000, 3: 60_000}.items():

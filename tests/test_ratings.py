@@ -60,6 +60,14 @@ def test_correlations_use_latest_ratings_and_are_exact(spark, ratings, correlati
     assert rows(similarity.similar_series(activity, min_reviewers=3)) == [(0, 1, 3, correlation)]
 
 
+def test_reviews_without_an_author_a_series_or_a_rating_are_in_no_pair(spark):
+    rated = [(user, id_, user + id_) for user in (1, 2) for id_ in (0, 1)]
+    odd = [(None, 0, 9), (None, 1, 1), (1, None, 5), (2, None, 6), (3, 0, 4), (3, 1, None)]
+    assert rows(similarity.similar_series(reviews(spark, *rated, *odd), 2)) == [(0, 1, 2, 1.0)]
+    assert rows(similarity.similar_series(reviews(spark, *odd), 1)) == []
+    assert rows(similarity.similar_series(reviews(spark))) == []
+
+
 @pytest.mark.parametrize(
     ("job", "column", "descending"),
     [
