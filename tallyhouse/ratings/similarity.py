Find the latest ratings once in ratings_similar_series

Symptom: ratings_similar_series scanned the activity table and shuffled its reviews three times.
Evidence: The search for hot series, the count of each series and the join each derived the latest ratings anew, reading 2.0 million rows every time.
Fix: The latest ratings are written once to the checkpoint folder, and all three steps read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 531 -> 476 s, shuffle 2.28 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 111 MB; at 6 GB of input CPU 1555 -> 1543 s, shuffle 13.53 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.59 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 453 -> 285 MB; with hot keys, at 1 GB of input CPU 469 -> 540 s, shuffle 1.67 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 302 -> 111 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.pairs import co_occurrences
+from tallyhouse.plans.checkpoints import materialize
 from tallyhouse.ratings.terms import rating_tenths, review_rows
 
 _MOMENTS = {
@@ -30,6 +31,8 @@ def similar_series(activity: DataFrame, min_reviewers: int = 5) -> DataFrame:
         .groupBy("user_id", "series_id")
         .agg(F.max_by("rating", F.struct("created_at", "event_id")).alias("rating"))
     )
+    # Pairing reads these up to three times: to find hot series, to count series and to join.
+    latest = materialize(latest)
     pairs = co_occurrences(latest, "user_id", "series_id", min_reviewers, rating_tenths(), _MOMENTS)
     spread = F.sqrt(_scaled_covariance("a", "a") * _scaled_covariance("b", "b"))
     return pairs.select(

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.ratings import jobs, reports, similarity
-from tests.support import at, bag, rows, table
+from tests.support import at, bag, plans_of_writes, rows, table
 
 
 def reviews(spark, *entries):
@@ -60,6 +60,14 @@ def test_correlations_use_latest_ratings_and_are_exact(spark, ratings, correlati
     assert rows(similarity.similar_series(activity, min_reviewers=3)) == [(0, 1, 3, correlation)]
 
 
+def test_similar_series_scans_the_activity_once(spark, hostile_dir):
+    plans = []
+    with plans_of_writes(plans.append):
+        jobs.similar_series(spark, hostile_dir)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("kind#" in scan for scan in scans) == 1
+
+
 def test_reviews_without_an_author_a_series_or_a_rating_are_in_no_pair(spark):
     rated = [(user, id_, user + id_) for user in (1, 2) for id_ in (0, 1)]
     odd = [(None, 0, 9), (None, 1, 1), (1, None, 5), (2, None, 6), (3, 0, 4), (3, 1, None)]
