Merge stripes before the second shuffle in collocations

Symptom: Once a corpus has more buckets than the fanout, at about 1 GB of text, collocations shuffles nearly every stripe twice.
Evidence: The first shuffle cut each batch into as few as two cells, so hardly any batches met and merged. One pass read 668 MB between its shuffles and wrote 698 MB.
Fix: The first shuffle uses the whole fanout and the last takes the remainder, so many batches are merged in between. The number of shuffles is unchanged. repeated_passages shares this code; its cost was not measured.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 809 -> 655 s, shuffle 2.62 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 9547 -> 4795 s, shuffle 53.70 -> 34.00 GB, spill 0.00 -> 0.00 GB, read 26.52 -> 25.41 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 0.6 GB of input CPU 369 -> 304 s, shuffle 0.51 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.75 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 304 -> 226 MB.

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -83,10 +84,13 @@ class Buckets:
 
     @property
     def _widths(self) -> list[int]:
-        """For each shuffle, the number of buckets that a cell stands for."""
-        widths = [1]
-        while widths[0] * self.fanout < self.count:
-            widths.insert(0, widths[0] * self.fanout)
+        """For each shuffle, the number of buckets that a cell stands for.
+
+        The first shuffles use the whole fanout, so that many batches meet and are merged early.
+        """
+        widths = [ceil(self.count / self.fanout)]
+        while widths[-1] > 1:
+            widths.append(ceil(widths[-1] / self.fanout))
         return widths
 
     def _bucket_of(self, keys: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import collocations, stripes
 from tallyhouse.llm.collocations import Mining, score_phrases, top_phrases
+from tallyhouse.llm.records import Buckets
 from tallyhouse.plans.checkpoints import materialize
 from tests.llm import brute_force
 from tests.llm.samples import documents
@@ -93,6 +94,14 @@ def test_each_bucket_gets_the_words_of_a_language_as_one_stripe(spark, fanout):
     assert max(totals) < 1.5 * min(totals)
 
 
+@pytest.mark.parametrize(("count", "shuffles"), [(64, 1), (65, 2), (4_096, 2), (4_097, 3)])
+def test_the_first_shuffle_uses_most_of_the_fanout(count, shuffles):
+    batch = pa.record_batch({"slot": np.arange(100_000)})
+    buckets = Buckets({"stripes": batch.schema}, count, fanout=64)
+    assert 32 < len(buckets.pack({"stripes": batch})["bucket"]) <= 64
+    assert buckets.shuffles == shuffles
+
+
 def test_a_frequent_prefix_that_starts_no_frequent_phrase_sends_no_stripe(spark):
     docs = [("en", f"new york. alone. before rare{n}") for n in range(10)]
     texts = frame(spark, LABELLED, *docs)
