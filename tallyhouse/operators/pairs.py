Wrap a long line in the pairing of ratings_similar_series

Symptom: One line of the pair operator was hard to read.
Evidence: It passed the project's limit of 100 characters.
Fix: The two sides of the join are named first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 531 -> 476 s, shuffle 2.28 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 111 MB; at 6 GB of input CPU 1555 -> 1543 s, shuffle 13.53 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.59 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 453 -> 285 MB; with hot keys, at 1 GB of input CPU 469 -> 540 s, shuffle 1.67 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 302 -> 111 MB.

@@ -90,8 +90,9 @@ def _pairs_of_rare_items(
     """
     is_ascending = F.col("item_a") < F.col("item_b")
     groups_a, groups_b = F.col("groups_a"), F.col("groups_b")
+    left, right = _as_side(members.where(is_rare), "a"), _as_side(members, "b")
     meetings = (
-        grid_join(_as_side(members.where(is_rare), "a"), _as_side(members, "b"), ["group"], hot=wide)
+        grid_join(left, right, ["group"], hot=wide)
         .where((groups_a < groups_b) | ((groups_a == groups_b) & is_ascending))
         .repartition(_tasks_for_rare_pairs(members, is_rare), "item_a")
         .withColumn("rarer", F.col("item_a"))
